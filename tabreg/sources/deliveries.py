@@ -119,7 +119,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .groupBy("file_id", (F.col("place") + 1).alias("ordinal"), "column_name")
         .agg(
             F.count_if(value != "").alias("n_values"),
-            F.count_if(value == "").alias("n_empty"),
+            (F.count("fields") - F.count_if(value != "")).alias("n_empty"),
             F.count_if((value != "") & ~csv_text.is_number(value)).alias("n_not_numeric"),
             F.count_if(csv_text.is_integer(value)).alias("n_integers"),
         )
