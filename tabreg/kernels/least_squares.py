@@ -19,10 +19,15 @@ class Moments(NamedTuple):
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, variables: Sequence[Mapping]) -> "Moments":
-        """From one record per variable, as `operators.linear_family` aggregates them."""
-        arrays = (np.array([v[field] for v in variables]) for field in cls._fields[1:])
-        return cls(variables[0]["n"], *arrays)
+    def of(cls, pairs: Sequence[Mapping]) -> "Moments":
+        """From one group's rows of `operators.moments.vector_moments`, for rows without gaps."""
+        width = max(pair["index_b"] for pair in pairs) + 1
+        own, covariance = np.empty((3, width)), np.empty((width, width))
+        for pair in pairs:
+            a, b = pair["index_a"], pair["index_b"]
+            own[:, a] = pair["mean_a"], pair["low_a"], pair["high_a"]
+            covariance[a, b] = covariance[b, a] = pair["products"] / pair["n"]
+        return cls(pairs[0]["n"], *own, covariance)
 
     def merge(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""

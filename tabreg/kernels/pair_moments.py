@@ -1,6 +1,7 @@
 """Moments of all pairs of vector positions, each pair over the rows where both are finite.
 
-They are kept as an array of shape (6, width, width), one layer per entry of `FIELDS`. Cell [a, b]
+They are kept as an array of shape (6, width, width), whose layers are the count, the sum of
+centered products, the mean, the sum of centered squares, the minimum and the maximum. Cell [a, b]
 of a layer describes position a over the rows of the pair (a, b).
 """
 
@@ -8,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-FIELDS = ("n", "mean", "squares", "products", "low", "high")
+SHARED_FIELDS = ("n", "products")
+SIDE_FIELDS = ("mean", "squares", "low", "high")
 
 
-def no_rows(width: int) -> np.ndarray:
+def no_rows(width: int = 0) -> np.ndarray:
     """The moments of an empty set of rows."""
-    moments = np.zeros((len(FIELDS), width, width))
+    moments = np.zeros((6, width, width))
     moments[-2], moments[-1] = np.inf, -np.inf
     return moments
 
@@ -25,6 +27,8 @@ def of_vectors(vectors: pa.ListArray) -> np.ndarray:
     rows = np.full((len(vectors), width), np.nan)
     rows[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     complete = np.isfinite(rows).all(axis=1)
+    if complete.all():
+        return _of_complete(rows)
     return merge(_of_complete(rows[complete]), _of_gapped(rows[~complete & (lengths > 0)]))
 
 
@@ -35,7 +39,7 @@ def _of_complete(rows: np.ndarray) -> np.ndarray:
     mean = rows.mean(axis=0)
     centered = rows - mean
     products = centered.T @ centered
-    layers = (len(rows), mean, products.diagonal(), products, rows.min(axis=0), rows.max(axis=0))
+    layers = (len(rows), products, mean, products.diagonal(), rows.min(axis=0), rows.max(axis=0))
     return np.stack([layer.T for layer in np.broadcast_arrays(*layers)])
 
 
@@ -50,7 +54,7 @@ def _of_gapped(rows: np.ndarray) -> np.ndarray:
         own, partner = (own - mean) * paired, partner - partner_mean
         low = rows.min(axis=0, where=paired, initial=np.inf)
         high = rows.max(axis=0, where=paired, initial=-np.inf)
-        moments[:, :, b] = n, mean, (own * own).sum(axis=0), (own * partner).sum(axis=0), low, high
+        moments[:, :, b] = n, (own * partner).sum(axis=0), mean, (own * own).sum(axis=0), low, high
     return moments
 
 
@@ -59,24 +63,26 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     narrow, wide = sorted((first, second), key=np.shape)
     padded = no_rows(wide.shape[1])
     padded[:, : narrow.shape[1], : narrow.shape[1]] = narrow
-    n, mean, squares, products, low, high = np.stack([wide, padded], axis=1)
+    n, products, mean, squares, low, high = np.stack([wide, padded], axis=1)
     share = n[1] / n.sum(axis=0).clip(1)
     shift = mean[1] - mean[0]
     merged = (
         n.sum(axis=0),
+        products.sum(axis=0) + n[0] * share * shift * shift.T,
         mean[0] + share * shift,
         squares.sum(axis=0) + n[0] * share * shift * shift,
-        products.sum(axis=0) + n[0] * share * shift * shift.T,
         low.min(axis=0),
         high.max(axis=0),
     )
     return np.stack(merged)
 
 
-def to_pairs(moments: np.ndarray) -> pa.RecordBatch:
-    """One row per pair of positions a < b, with the fields of both its sides."""
-    a, b = np.triu_indices(moments.shape[1], k=1)
-    columns = {"index_a": a.astype(np.int32), "index_b": b.astype(np.int32)}
-    for field, layer in zip(FIELDS, moments):
-        columns |= {f"{field}_a": layer[a, b], f"{field}_b": layer[b, a]}
-    return pa.record_batch(columns)
+def to_pairs(groups: np.ndarray) -> dict[str, np.ndarray]:
+    """Columns with one entry per pair of positions a <= b, for a stack of equally wide moments."""
+    a, b = np.triu_indices(groups.shape[-1])
+    layers = dict(zip(SHARED_FIELDS + SIDE_FIELDS, groups.swapaxes(0, 1)))
+    columns = {"index_a": np.tile(a, len(groups)), "index_b": np.tile(b, len(groups))}
+    columns |= {field: layers[field][:, a, b] for field in SHARED_FIELDS}
+    for field in SIDE_FIELDS:
+        columns |= {f"{field}_a": layers[field][:, a, b], f"{field}_b": layers[field][:, b, a]}
+    return {name: values.ravel() for name, values in columns.items()}

@@ -1,13 +1,26 @@
-"""Send a batch of rows down regression trees, all rows one level at a time."""
+"""Send a batch of rows down regression trees.
+
+Walking node by node is slow in NumPy, so each tree's first 63 cuts, its crown, are passed in one
+go. The 64 ways out of a crown are the bits of a word. A feature's value rules some of them out,
+and one table lookup per feature gives those words for many trees at once (Lucchese et al.,
+"QuickScorer", 2015). Only rows that end up below a crown are walked.
+"""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
+_EXITS = 64
+_ALL_EXITS = 2**_EXITS - 1
+# Lookup tables grow with the square of the trees in a block. A run of rows fits the CPU's cache.
+_TREES_PER_BLOCK = 100
+_ROWS_PER_RUN = 256
+
 
-def pack_trees(nodes: pa.Table) -> list[tuple]:
-    """Turn node rows into flat arrays: one tuple per tree that has a root, by ascending tree_id.
+def pack_trees(nodes: pa.Table) -> list[dict]:
+    """Turn node rows into blocks of flat arrays, for the trees with a root, by ascending tree_id.
 
     The columns are tree_id, node_no (at least 1), position (the feature's place in a row, -1 at
     a node that doesn't cut), threshold and node_value.
@@ -16,30 +29,71 @@ def pack_trees(nodes: pa.Table) -> list[tuple]:
     tree_id, *columns = (column.to_numpy() for column in nodes.columns)
     starts = np.flatnonzero(tree_id[1:] != tree_id[:-1]) + 1
     trees = zip(*(np.split(column, starts) for column in columns))
-    return [_pack(node_no, *rest) for node_no, *rest in trees if 1 in node_no[:1]]
+    rooted = (tree for tree in trees if 1 in tree[0][:1])
+    return [_pack_block(block) for block in batched(rooted, _TREES_PER_BLOCK)]
+
+
+def _pack_block(trees: Sequence[tuple]) -> dict:
+    _, position, threshold, value = map(np.concatenate, zip(*trees))
+    # Slots 2i and 2i + 1 of `step` say where rows go from node i: to i again if they can't go on.
+    step = np.arange(len(value), dtype=np.int32).repeat(2)
+    exits, cuts, root = np.zeros((len(trees), _EXITS), dtype=np.intp), {}, 0
+    for tree, (node_no, cuts_on, *_) in enumerate(trees):
+        parent = np.searchsorted(node_no, node_no // 2)
+        child = np.flatnonzero((node_no[parent] == node_no // 2) & (cuts_on[parent] >= 0))
+        step[2 * (root + parent[child]) + node_no[child] % 2] = root + child
+        crown, ways_out = set(root + np.flatnonzero(cuts_on >= 0)[: _EXITS - 1]), []
+        for node, still_open in _visit(root, crown, step, ways_out):
+            cuts.setdefault(position[node], []).append((threshold[node], tree, still_open))
+        exits[tree, : len(ways_out)] = ways_out
+        root += len(node_no)
+    tables = {feature: _lookup(sorted(own), len(trees)) for feature, own in cuts.items()}
+    return dict(
+        tables=tables, exits=exits, position=position, threshold=threshold, step=step, value=value
+    )
+
 
+def _visit(node: int, crown: set, step: np.ndarray, ways_out: list) -> Iterator[tuple[int, int]]:
+    """List a crown's exits left to right; yield each cut with the exits open to values above it."""
+    if node not in crown:
+        ways_out.append(node)
+        return
+    crown.remove(node)
+    first = len(ways_out)
+    yield from _visit(step[2 * node], crown, step, ways_out)
+    yield node, _ALL_EXITS - (2 ** len(ways_out) - 2**first)
+    yield from _visit(step[2 * node + 1], crown, step, ways_out)
 
-def _pack(node_no, position, threshold, value) -> tuple:
-    # Slots 2i and 2i + 1 of `step` say where rows go from node i. Where they can't go on, that is
-    # node i again, so every row can take the same number of steps.
-    parent = np.searchsorted(node_no, node_no // 2)
-    linked = np.flatnonzero((node_no[parent] == node_no // 2) & (position[parent] >= 0))
-    step = np.arange(len(node_no), dtype=np.int32).repeat(2)
-    step[2 * parent[linked] + node_no[linked] % 2] = linked
-    depth = int(node_no[-1]).bit_length() - 1
-    return depth, position.clip(0), threshold, step, value
 
+def _lookup(cuts: list[tuple], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """One feature's sorted thresholds, and per tree the exits open after passing k of them."""
+    thresholds, trees, still_open = zip(*cuts)
+    words = np.full((len(cuts) + 1, n_trees), _ALL_EXITS, dtype=np.uint64)
+    words[np.arange(len(cuts)) + 1, trees] = np.array(still_open, dtype=np.uint64)
+    return np.array(thresholds), np.bitwise_and.accumulate(words)
 
-def tree_votes(trees: Sequence[tuple], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-    """Each tree's votes for the rows whose features are given column by column."""
+
+def tree_votes(blocks: Sequence[dict], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    """The votes for rows given column by column: one array of rows by trees per run of rows."""
     rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    for depth, position, threshold, step, value in trees:
-        node = np.zeros(len(rows), dtype=np.intp)
-        for _ in range(depth):
-            goes_right = cells.take(row_starts + position.take(node)) > threshold.take(node)
-            node = step.take(2 * node + goes_right).astype(np.intp)
-        yield value.take(node)
+    for run in np.split(rows, range(_ROWS_PER_RUN, len(rows), _ROWS_PER_RUN)):
+        yield np.hstack([_block_votes(run, **block) for block in blocks])
+
+
+def _block_votes(rows, tables, exits, position, threshold, step, value) -> np.ndarray:
+    words = np.full((len(rows), len(exits)), _ALL_EXITS, dtype=np.uint64)
+    for feature, (thresholds, still_open) in tables.items():
+        words &= still_open.take(thresholds.searchsorted(rows[:, feature]), axis=0)
+    leftmost = np.bitwise_count(~words & (words - 1))
+    node = exits.take(leftmost + np.arange(len(exits)) * _EXITS).ravel()
+
+    walking = np.flatnonzero(position.take(node) >= 0)
+    while walking.size:
+        at = node.take(walking)
+        values = rows.take(walking // len(exits) * rows.shape[1] + position.take(at))
+        node[walking] = to = step.take(2 * at + (values > threshold.take(at))).astype(np.intp)
+        walking = walking.compress((to != at) & (position.take(to) >= 0))
+    return value.take(node).reshape(words.shape)
 
 
 def heap_numbers(left: np.ndarray, right: np.ndarray) -> np.ndarray:

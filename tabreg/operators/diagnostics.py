@@ -9,7 +9,7 @@ from tabreg.functions.draws import SEED, poisson_weight
 from tabreg.functions.metrics import bias, error_metrics, rmse, varies
 from tabreg.functions.numeric import TOLERANCE, comparable
 from tabreg.operators.evaluation import METRICS
-from tabreg.operators.ordering import running_sums
+from tabreg.operators.ordering import running_counts
 from tabreg.operators.profile import sketch_accuracy
 
 
@@ -45,7 +45,7 @@ def calibration(
     rows = scored.select(*by, prediction, *tie_break, label, F.lit(1).alias("rows"))
     decile = F.expr("int((running_rows - 1) * 10 DIV total_rows) + 1").alias("decile")
     return (
-        running_sums(rows, by, [prediction, *tie_break], ["rows"])
+        running_counts(rows, by, [prediction, *tie_break], ["rows"])
         .groupBy(*by, decile)
         .agg(
             F.count("*").alias("n"),

@@ -1,11 +1,12 @@
 """How far two sets of rows differ in distribution, column by column."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.operators.ordering import exact_quantiles, running_sums
+from tabreg.operators.ordering import exact_quantiles, running_counts
 from tabreg.operators.reshape import finite_values, for_every_column
 from tabreg.operators.sampling import TEST, TRAIN
 from tabreg.runtime import compute_once
@@ -24,7 +25,7 @@ def split_balance(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     train_share, test_share = (F.try_divide(f"running_{side}", f"total_{side}") for side in sides)
     measured = (
-        running_sums(counts, ["column_name"], ["value"], sides)
+        running_counts(counts, ["column_name"], ["value"], sides)
         .groupBy("column_name")
         .agg(
             *(F.sum(side).alias(f"n_{side}") for side in sides),
@@ -42,38 +43,31 @@ def population_stability(
 
     The bins are the baseline's exact quantiles. `psi` is null if the baseline has no values.
     """
-    cuts = compute_once(
-        exact_quantiles(finite_values(baseline, columns), ["column_name"], bins)
-        .groupBy("column_name")
-        .agg(F.collect_list("lower").alias("cuts"))
+    in_order = "sort_array(collect_list(struct(cut_no, lower, n_up_to)))"
+    expected = compute_once(
+        exact_quantiles(baseline, columns, bins)
+        .groupBy("column_name", "n")
+        .agg(F.expr(f"{in_order}.lower AS cuts"), F.expr(f"{in_order}.n_up_to AS up_to"))
+        .select("column_name", "cuts", _bin_shares(bins).alias("expected"))
     )
-    expected = _bin_shares(finite_values(baseline, columns), cuts, [], bins).selectExpr(
-        "column_name", "shares AS expected"
+    counts = ", ".join(f"count_if(value <= cuts[{k}])" for k in range(bins - 1))
+    seen = (
+        finite_values(current, columns, [period])
+        .join(F.broadcast(expected.drop("expected")), "column_name", "left")
+        .groupBy(period, "column_name")
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.expr(f"array({counts}) up_to"))
     )
-    terms = F.zip_with("shares", "expected", lambda p, q: (p - q) * F.log(p / q))
+    terms = F.zip_with(_bin_shares(bins), "expected", lambda p, q: (p - q) * F.log(p / q))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return (
-        _bin_shares(finite_values(current, columns, [period]), cuts, [period], bins)
-        .join(F.broadcast(expected), "column_name", "left")
-        .select(period, "column_name", "n", "mean", psi.alias("psi"))
-    )
-
+    compared = seen.join(F.broadcast(expected.drop("cuts")), "column_name", "left")
+    return compared.select(period, "column_name", "n", "mean", psi.alias("psi"))
 
-def _bin_shares(values: DataFrame, cuts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """Smoothed shares of the bins, where a value's bin is the number of cuts below it."""
 
-    def share(bin_no: int) -> Column:
-        count = F.count_if(F.col("bin") == bin_no)
-        return (count + _SMOOTHING) / (F.count("*") + _SMOOTHING * bins)
-
-    cuts_below = " + ".join(f"int(cuts[{k}] < value)" for k in range(bins - 1))
-    return (
-        values.join(F.broadcast(cuts), "column_name", "left")
-        .withColumn("bin", F.expr(cuts_below))
-        .groupBy(*by, "column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.array(*map(share, range(bins))).alias("shares"),
-        )
+def _bin_shares(bins: int) -> Column:
+    """The bins' smoothed shares of `n` values, given in `up_to` how many lie up to each cut."""
+    totals = ["0", *(f"up_to[{k}]" for k in range(bins - 1)), "n"]
+    shares = (
+        f"({high} - {low} + {_SMOOTHING}D) / (n + {_SMOOTHING * bins}D)"
+        for low, high in pairwise(totals)
     )
+    return F.expr(f"array({', '.join(shares)})")

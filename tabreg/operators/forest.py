@@ -133,28 +133,31 @@ class _Scorer:
 
     def with_prediction(self, df: DataFrame) -> DataFrame:
         trees = self.trees
+        if not self.has_trees:
+            return df.withColumn("prediction", F.lit(None).cast("double"))
         if trees is None:
             last = F.try_element_at("predictions", F.lit(-1))
             return self._walk_by_joins(df).withColumn("prediction", last).drop("predictions")
 
         @F.arrow_udf("double")
         def mean_vote(*columns: pa.Array) -> pa.Array:
-            if not trees.value:
-                return pa.nulls(len(columns[0]), pa.float64())
-            return pa.array(sum(tree_votes(trees.value, columns)) / len(trees.value))
+            means = [votes.mean(axis=1) for votes in tree_votes(trees.value, columns)]
+            return pa.array(np.concatenate(means))
 
         return df.withColumn("prediction", self._if_scorable(mean_vote(*self._values(df))))
 
     def with_staged_predictions(self, df: DataFrame) -> DataFrame:
         trees = self.trees
+        if not self.has_trees:
+            return df.withColumn("predictions", F.lit(None).cast("array<double>"))
         if trees is None:
             return self._walk_by_joins(df)
 
         @F.arrow_udf("array<double>")
         def running_mean_votes(*columns: pa.Array) -> pa.Array:
-            n_rows, n_trees = len(columns[0]), len(trees.value)
-            votes = np.reshape(list(tree_votes(trees.value, columns)), (n_trees, n_rows))
-            means = votes.cumsum(axis=0).T / np.arange(1, n_trees + 1)
+            votes = np.vstack(list(tree_votes(trees.value, columns)))
+            n_rows, n_trees = votes.shape
+            means = votes.cumsum(axis=1) / np.arange(1, n_trees + 1)
             return pa.ListArray.from_arrays(np.arange(n_rows + 1) * n_trees, means.ravel())
 
         staged = running_mean_votes(*self._values(df))

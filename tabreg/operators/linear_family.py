@@ -1,9 +1,8 @@
 """Many linear models for the price of one pass over the rows.
 
 A least-squares fit needs only means and covariances. Spark aggregates those per fold, month or
-region, combining them before the shuffle so that a huge group costs no more than a small one.
-Every penalty, feature subset and union of groups is then a small solve. All functions here take
-usable rows.
+region. Every penalty, feature subset and union of groups is then a small solve. All functions
+here take usable rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,43 +20,19 @@ from tabreg.functions.metrics import error_metrics
 from tabreg.functions.numeric import TOLERANCE
 from tabreg.kernels.least_squares import Moments, elastic_net, forward_steps
 from tabreg.operators.linear import MIX, PENALTY, terms
+from tabreg.operators.moments import as_vector, merge_moments, vector_moments
 from tabreg.operators.sampling import TEST, TRAIN, assign_folds, train_rows
-from tabreg.runtime import compute_once, local_frame
+from tabreg.runtime import collect_report, local_frame, write_through
 from tabreg.spec import TableSpec
 
 
-def variable_moments(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and variable: count, mean, range and covariances. Works on a stream too."""
-    places = range(len(spec.variables))
-    values = [f"{sql_text.as_double(name)} AS value_{i}" for i, name in enumerate(spec.variables)]
-    cells = ", ".join(f"{i}, value_{i}" for i in places)
-    covariances = ", ".join(f"covar_pop(value, value_{i})" for i in places)
-    return (
-        rows.selectExpr(*map(sql_text.name, by), *values)
-        .selectExpr("*", f"stack({len(places)}, {cells}) AS (position, value)")
-        .groupBy(*by, "position")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.expr(f"array({covariances}) AS covariance"),
-        )
-    )
-
-
-def _variables(condition: Column) -> Column:
-    """Gather a group's rows of `variable_moments` into the list that `Moments.of` reads."""
-    return F.sort_array(F.collect_list(F.when(condition, F.struct("position", *Moments._fields))))
-
-
 def collect_moments(rows: DataFrame, spec: TableSpec, part: Column) -> dict[object, Moments]:
     """The moments of each part of the rows, for a `part` of few values: folds, splits, months."""
-    per_variable = variable_moments(rows.withColumn("_part", part), spec, ["_part"])
+    pairs = vector_moments(rows.withColumn("_part", part), as_vector(spec.variables), ["_part"])
     parts = {}
-    for record in sorted(compute_once(per_variable).collect(), key=lambda row: row.position):
-        parts.setdefault(record["_part"], []).append(record)
-    return {name: Moments.of(variables) for name, variables in parts.items()}
+    for pair in collect_report(pairs).to_pylist():
+        parts.setdefault(pair["_part"], []).append(pair)
+    return {name: Moments.of(own) for name, own in parts.items()}
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -142,16 +117,18 @@ def fit_per_group(
 
     The groups may be any number: they are solved on the executors.
     """
-    overall_rows = collect_moments(train_rows(rows), spec, F.lit(TRAIN))
-    require_parts(overall_rows, [TRAIN])
-    overall = elastic_net(overall_rows[TRAIN], penalty, mix)
-
-    def errors_of(train_variables: list, test_variables: list) -> tuple:
-        train = Moments.of(train_variables)
+    per_group = write_through(vector_moments(rows, as_vector(spec.variables), [group, "split"]))
+    all_train = merge_moments(train_rows(per_group)).collect()
+    if not all_train:
+        raise NoTrainingRows("no usable rows to fit the overall model on")
+    overall = elastic_net(Moments.of(all_train), penalty, mix)
+
+    def errors_of(train_pairs: list, test_pairs: list) -> tuple:
+        train = Moments.of(train_pairs)
         own = elastic_net(train, penalty, mix)
-        if not test_variables:
+        if not test_pairs:
             return own.rmse(train), None, None
-        test = Moments.of(test_variables)
+        test = Moments.of(test_pairs)
         return own.rmse(train), own.rmse(test), overall.rmse(test)
 
     names = ("train_rmse", "test_rmse", "overall_test_rmse")
@@ -161,10 +138,11 @@ def fit_per_group(
         errors = list(map(errors_of, train.to_pylist(), test.to_pylist()))
         return pa.array(errors, pa.struct([(name, pa.float64()) for name in names]))
 
+    pair = F.struct("index_a", "index_b", "n", "products", "mean_a", "low_a", "high_a")
     return (
-        variable_moments(rows.where(F.isnotnull(group)), spec, [group, "split"])
+        per_group.where(F.isnotnull(group))
         .groupBy(group)
-        .agg(*(_variables(F.col("split") == side).alias(side) for side in (TRAIN, TEST)))
+        .agg(*(F.collect_list(F.when(F.col("split") == s, pair)).alias(s) for s in (TRAIN, TEST)))
         .withColumns({f"n_{s}": F.expr(f"coalesce(get({s}, 0).n, 0)") for s in (TRAIN, TEST)})
         .where(F.col("n_train") >= max(min_train_rows, 1))
         .select(group, "n_train", "n_test", fit_and_test(TRAIN, TEST).alias("errors"))

@@ -1,15 +1,17 @@
-"""Exact running aggregates and quantiles within groups of any size.
+"""Exact running counts and quantiles within groups of any size.
 
-A plain window sorts each group in one task, and `percentile` holds it in one buffer. Neither
-survives a group with a third of a large table, so both are rebuilt here on range partitioning.
+A window sorts each group in one task, and `percentile` holds it in one buffer. Neither survives
+a group with a third of a large table, so both are done here by range partitioning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabreg.functions.numeric import all_finite
+from tabreg.operators.reshape import aggregate_each, finite_values, join_groups, null_unless_finite
 from tabreg.runtime import lookup_table, write_through
 
 # The sketch misses a rank by at most 1 / accuracy of the group; brackets allow three times that.
@@ -17,102 +19,112 @@ _SKETCH_ACCURACY = 500
 _BRACKET = 3 / _SKETCH_ACCURACY
 
 
-def _group(by: Sequence[str]) -> Column:
-    # One value for the whole grouping key, which in a join also matches where a part is null.
-    return F.struct(*by) if by else F.lit(0)
-
-
-def _running(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    columns: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+def running_counts(
+    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], counts: Sequence[str]
 ) -> DataFrame:
-    """Cut the ordered rows into even slices, scan each, and carry results from slice to slice."""
+    """Append, for each column of counts, its sum so far in the group and the group's whole sum.
+
+    They are named `running_*`, which includes the row itself, and `total_*`. The ordered rows are
+    cut into even slices, whatever the sizes of the groups. Each slice is summed up on its own, and
+    a small table of offsets then makes those sums right for the whole.
+    """
+    keys = [*by, *order]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    starts = {f"running_{name}": F.col(name).cast("bigint") for name in counts}
+    ordered = ordered.withColumns({"_slice": F.spark_partition_id(), **starts})
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    ranged = df.repartitionByRange(*by, *order)
-    place = F.struct(F.spark_partition_id().alias("slice_no"), _group(by).alias("key"))
-    sliced = write_through(ranged.withColumn("_slice", place))
-
-    slices = Window.partitionBy("_slice.key").orderBy("_slice.slice_no")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_slice = sliced.groupBy("_slice").agg(*(aggregate(name).alias(name) for name in columns))
-    carried = per_slice.select(
-        "_slice",
-        *(aggregate(name).over(earlier).alias(f"_before_{name}") for name in columns),
-        *(aggregate(name).over(whole).alias(f"total_{name}") for name in columns),
-    )
+    sliced = write_through(_accumulate(ordered, list(starts)))
 
-    within = Window.partitionBy("_slice").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": combine(F.col(f"_before_{name}"), aggregate(name).over(so_far))
-        for name in columns
-    }
-    helpers = ["_slice", *(f"_before_{name}" for name in columns)]
-    return sliced.join(carried, "_slice").withColumns(running).drop(*helpers)
+    group = Window.partitionBy(*by)
+    so_far = group.orderBy("_slice")
+    offsets = (
+        sliced.groupBy(*by, "_slice")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.max(name).alias(name) for name in starts),
+        )
+        .select(
+            *by,
+            "_slice",
+            *((F.sum(n).over(so_far) - F.col(f"running_{n}")).alias(f"_to_{n}") for n in counts),
+            *(F.sum(name).over(group).alias(f"total_{name}") for name in counts),
+        )
+    )
+    return (
+        join_groups(sliced, lookup_table(offsets), [*by, "_slice"])
+        .withColumns({f"running_{n}": F.col(f"running_{n}") + F.col(f"_to_{n}") for n in counts})
+        .drop("_slice", *(f"_to_{name}" for name in counts))
+    )
 
 
-def running_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], columns: Sequence[str]
-) -> DataFrame:
-    """Append each column's sum up to and including the row, `running_*`, and its `total_*`."""
-    return _running(df, by, order, columns, F.sum, lambda before, own: F.zeroifnull(before) + own)
+def _accumulate(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace the columns by their cumulative sums within each partition, as it streams by."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(columns, 0)
+        for batch in filter(len, batches):
+            for name in columns:
+                sums = pc.cumulative_sum(batch[name], start=carried[name])
+                carried[name] = sums[-1]
+                batch = batch.set_column(batch.schema.get_field_index(name), name, sums)
+            yield batch
 
-def running_minima(
-    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], columns: Sequence[str]
-) -> DataFrame:
-    """Like `running_sums`, for the smallest value that isn't null."""
-    return _running(df, by, order, columns, F.min, F.least)
+    return df.mapInArrow(add_up, df.schema)
 
 
-def exact_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """The cuts that divide each group's finite `value` column into `parts` equal parts.
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """The cuts that divide each column's finite values into `parts` equal parts.
 
-    One row per group and `cut_no` k, from 1. Of the group's n values, `lower` is the
+    One row per group, `column_name` and `cut_no` k, from 1. Of the `n` values, `lower` is the
     ceil(k n / parts)-th smallest and `upper` the floor(k n / parts) + 1-th; they differ only
-    where the cut falls between two values.
+    where the cut falls between two values. `n_up_to` counts the values at or below `lower`.
 
-    A sketch first brackets each cut. Values outside the bracket only need counting, so about one
-    value in a hundred is shuffled and sorted per cut.
+    A sketch first brackets each cut. Values between the brackets only need counting, so about
+    one value in a hundred is shuffled and sorted per cut.
     """
-    grouped = values.withColumn("_group", _group(by))
-    in_bracket = (
-        F.when(F.col("value") < F.col("low"), float("-inf"))
-        .when(F.col("value") > F.col("high"), float("inf"))
-        .otherwise(F.col("value"))
-    )
+    keys = [*by, "column_name"]
+    brackets = lookup_table(_brackets(df, columns, parts, by), row_bytes=F.lit(16 * parts))
+    # A value outside all brackets moves up to the next one, which changes no rank inside any.
+    moves = (f"WHEN value <= ends[{k + 1}] THEN greatest(value, ends[{k}])" for k in _lows(parts))
     counts = (
-        grouped.join(lookup_table(_brackets(values, by, parts)), "_group")
-        .groupBy(*by, "cut_no", in_bracket.alias("value"))
+        join_groups(finite_values(df, columns, by), brackets, keys)
+        .withColumn("moved", F.expr(f"CASE {' '.join(moves)} ELSE double('Infinity') END"))
+        .groupBy(*keys, "moved", (F.col("moved") == F.col("value")).alias("in_bracket"))
         .agg(F.count("*").alias("n"))
     )
+
     surplus = F.col("running_n") * parts - F.col("total_n") * F.col("cut_no")
-    cuts = (
-        running_sums(counts, [*by, "cut_no"], ["value"], ["n"])
-        .groupBy(*by, "cut_no")
-        .agg(
-            F.min(F.when(surplus >= 0, F.col("value"))).alias("lower"),
-            F.min(F.when(surplus > 0, F.col("value"))).alias("upper"),
-        )
-    )
+    place = F.struct("running_n", "moved", "in_bracket")
     missed = F.raise_error(F.lit("a quantile fell outside the sketch's error bound"))
-    return cuts.where(F.when(all_finite("lower", "upper"), True).otherwise(missed))
-
-
-def _brackets(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """Per group and cut, two of its values, `low` and `high`, between which the cut must lie."""
-    shares = [k / parts + side for k in range(1, parts) for side in (-_BRACKET, _BRACKET)]
-    shares = [min(max(share, 0.0), 1.0) for share in shares]
-    ends = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
     return (
-        values.groupBy(*by)
-        .agg(ends.alias("ends"))
-        .select(_group(by).alias("_group"), "ends")
+        running_counts(counts, keys, ["moved", "in_bracket"], ["n"])
         .withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
-        .selectExpr("_group", "cut_no", "ends[2 * cut_no - 2] low", "ends[2 * cut_no - 1] high")
+        .where(surplus.between(0, F.col("n") * parts))
+        .groupBy(*keys, "cut_no", F.col("total_n").alias("n"))
+        .agg(F.min(place).alias("lower"), F.max(place).alias("upper"))
+        .select(
+            *keys,
+            "cut_no",
+            "n",
+            F.col("lower.running_n").alias("n_up_to"),
+            *(
+                F.when(F.col(f"{end}.in_bracket"), F.col(f"{end}.moved")).otherwise(missed).alias(end)
+                for end in ("lower", "upper")
+            ),
+        )
     )
+
+
+def _lows(parts: int) -> range:
+    """Where each cut's bracket starts in the array `ends`."""
+    return range(0, 2 * (parts - 1), 2)
+
+
+def _brackets(df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]) -> DataFrame:
+    """Per group and column, `ends`: for each cut two values between which it must lie."""
+    shares = (k / parts + side for k in range(1, parts) for side in (-_BRACKET, _BRACKET))
+    literals = ", ".join(f"{min(max(share, 0.0), 1.0)}D" for share in shares)
+    sketch = f"percentile_approx({{x}}, array({literals}), {_SKETCH_ACCURACY})"
+    return aggregate_each(null_unless_finite(df, columns), columns, by, ends=sketch)

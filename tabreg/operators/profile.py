@@ -10,7 +10,13 @@ from tabreg.functions.metrics import varies
 from tabreg.functions.numeric import all_finite
 from tabreg.operators.features import numeric_columns
 from tabreg.operators.ordering import exact_quantiles
-from tabreg.operators.reshape import finite_values, for_every_column
+from tabreg.operators.reshape import (
+    aggregate_each,
+    finite_values,
+    for_every_column,
+    join_groups,
+    null_unless_finite,
+)
 from tabreg.operators.sampling import TEST, TRAIN
 from tabreg.runtime import local_frame
 
@@ -37,23 +43,6 @@ def split_sizes(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     )
 
 
-def _per_column(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **aggregates: str
-) -> DataFrame:
-    """Apply the same SQL aggregates of `{x}` to many columns at once; one row per column."""
-    records = []
-    for column in columns:
-        fields = [f"{sql_text.string(column)} AS column_name"]
-        fields += [f"{sql.format(x=sql_text.name(column))} AS {n}" for n, sql in aggregates.items()]
-        records.append(f"struct({', '.join(fields)})")
-    summary = df.groupBy(*by).agg(F.expr(f"array({', '.join(records)})").alias("_records"))
-    return summary.select(*by, F.inline("_records"))
-
-
-def _finite_only(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.withColumns({name: F.expr(sql_text.finite(name)) for name in columns})
-
-
 def describe_columns(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,8 +51,8 @@ def describe_columns(
     Works on a stream too.
     """
     columns = numeric_columns(df.drop(*by), columns)
-    return _per_column(
-        _finite_only(df, columns),
+    return aggregate_each(
+        null_unless_finite(df, columns),
         columns,
         by,
         n="count({x})",
@@ -78,16 +67,14 @@ def describe_columns(
 def describe_with_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """`describe_columns` plus the exact `median_value`, however large a group is."""
     keys = [*by, "column_name"]
-    group = F.struct(*keys).alias("_group")
-    middle = exact_quantiles(finite_values(df, columns, by), keys, parts=2)
-    medians = middle.select(group, F.expr("lower / 2 + upper / 2 AS median_value"))
-    summary = describe_columns(df, columns, by).select("*", group)
-    return summary.join(medians, "_group", "left").drop("_group")
+    middle = exact_quantiles(df, columns, parts=2, by=by)
+    medians = middle.select(*keys, F.expr("lower / 2 + upper / 2 AS median_value"))
+    return join_groups(describe_columns(df, columns, by), medians, keys, "left")
 
 
 def count_invalid_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """How many values of each column are null, NaN, infinite, finite and zero."""
-    return _per_column(
+    return aggregate_each(
         df,
         numeric_columns(df, columns),
         n_null="count(*) - count({x})",
@@ -125,8 +112,8 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 5
     widened by 0.5 on each side; a column without finite values has no rows.
     """
     columns = numeric_columns(df, columns)
-    values = _finite_only(df, columns)
-    extremes = _per_column(values, columns, low="min({x})", high="max({x})").collect()
+    values = null_unless_finite(df, columns)
+    extremes = aggregate_each(values, columns, low="min({x})", high="max({x})").collect()
     ranges = {
         name: (low, high) if low < high else (low - 0.5, high + 0.5)
         for name, low, high in extremes
@@ -179,8 +166,8 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     columns = numeric_columns(df, columns)
     # The sketch takes integers, not doubles. Adding zero turns -0.0 into 0.0 before hashing.
     sketch = "hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x} + 0D)), 14)"
-    return _per_column(
-        _finite_only(df, columns),
+    return aggregate_each(
+        null_unless_finite(df, columns),
         columns,
         n="count({x})",
         n_distinct=f"least(hll_sketch_estimate({sketch}), count({{x}}))",

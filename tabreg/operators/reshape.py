@@ -10,17 +10,42 @@ from tabreg.functions.numeric import all_finite
 from tabreg.runtime import local_frame
 
 
-def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
-    """One row of `column_name` and double `value` per row and column, beside those to keep."""
-    values = [F.expr(f"{sql_text.as_double(name)} AS {sql_text.name(name)}") for name in columns]
-    return df.unpivot(list(keep), values, "column_name", "value")
+def null_unless_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Widen the columns to double, and turn their NaN and infinities into null."""
+    return df.withColumns({name: F.expr(sql_text.finite(name)) for name in columns})
 
 
 def finite_values(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()
 ) -> DataFrame:
-    """`melt`, without the values that are null, NaN or infinite."""
-    return melt(df, columns, keep).where(all_finite("value"))
+    """One row of `column_name` and double `value` per finite cell, beside the columns to keep."""
+    values = [F.expr(f"{sql_text.as_double(name)} AS {sql_text.name(name)}") for name in columns]
+    return df.unpivot(list(keep), values, "column_name", "value").where(all_finite("value"))
+
+
+def aggregate_each(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
+    """Apply the same SQL aggregates of `{x}` to many columns; one row per group and column.
+
+    The table stays wide while it is aggregated, so each row's group is looked up only once.
+    """
+    records = []
+    for column in columns:
+        fields = [f"{sql_text.string(column)} AS column_name"]
+        fields += [f"{sql.format(x=sql_text.name(column))} AS {n}" for n, sql in aggregates.items()]
+        records.append(f"struct({', '.join(fields)})")
+    summary = df.groupBy(*by).agg(F.expr(f"array({', '.join(records)})").alias("_records"))
+    return summary.select(*by, F.inline("_records"))
+
+
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on grouping keys, where null is a value like any other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def for_every_column(

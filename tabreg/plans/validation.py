@@ -60,6 +60,6 @@ def refit_on_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: fit on all readings received before a month, test on the month."""
-    readings = usable_rows(without_redeliveries(read_feed(spark, data_dir)), HOUSING)
+    readings = without_redeliveries(usable_rows(read_feed(spark, data_dir), HOUSING))
     monthly = readings.withColumn("received_month", utc_month("received_at"))
     return linear_family.backtest(monthly, HOUSING, "received_month")

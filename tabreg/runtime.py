@@ -68,12 +68,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def compute_once(report: DataFrame) -> DataFrame:
-    """Compute a small report now, so that its many readers don't each repeat the work."""
+def collect_report(report: DataFrame) -> pa.Table:
+    """Fetch a table that is meant to be small, and refuse it if it is not."""
     table = report.limit(MAX_REPORT_ROWS + 1).toArrow()
     if table.num_rows > MAX_REPORT_ROWS:
         raise ValueError(f"not a small report: it has more than {MAX_REPORT_ROWS} rows")
-    return report.sparkSession.createDataFrame(table, report.schema)
+    return table
+
+
+def compute_once(report: DataFrame) -> DataFrame:
+    """Compute a small report now, so that its many readers don't each repeat the work."""
+    return report.sparkSession.createDataFrame(collect_report(report), report.schema)
 
 
 def lookup_table(df: DataFrame, row_bytes: Column | None = None) -> DataFrame:

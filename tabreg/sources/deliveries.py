@@ -41,44 +41,42 @@ def judge_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     `columns` maps header names to output columns. A header is valid if it has exactly these
     names, in any order. Empty lines and repeats of the header are skipped. A line is accepted if
-    its header is valid and each name has a field that is empty or a number; its values then fill
-    the output columns. Any other line is rejected with a `reason`.
+    its header is valid and each name has a field that is empty or a number.
     """
-    text, verdict = F.col("text"), F.col("verdict")
-    decision = (
+    numeric = csv_text.holds_numbers(F.col("text"), len(columns))
+    verdict = (
         F.when(F.col("line_no") == F.col("header_no"), HEADER)
         .when(~F.col("is_data"), SKIPPED)
-        .when(F.col("header_valid") & csv_text.holds_numbers(text, len(columns)), ACCEPTED)
+        .when(F.col("header_valid") & numeric, ACCEPTED)
         .otherwise(REJECTED)
     )
-    reason = (
-        F.when(~F.col("header_valid"), "invalid header")
-        .when(~csv_text.quotes_closed(text), "unclosed quote")
-        .when(F.size(csv_text.split_fields(text)) != len(columns), "wrong number of fields")
-        .otherwise("not a number")
+    return _with_headers(lines, list(columns)).select(
+        *LINE_KEY, "line_text", "header_valid", "places", verdict.alias("verdict")
     )
+
+
+def accepted_rows(judged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The typed rows, keyed by file and line. `columns` is what the lines were judged against."""
+    text = csv_text.without_carriage_return(F.col("line_text"))
     values = [
-        csv_text.to_number(F.expr(f"get(fields, places[{place}] - 1)")).alias(name)
+        csv_text.to_number(F.expr(f"element_at(fields, places[{place}])")).alias(name)
         for place, name in enumerate(columns.values())
     ]
-    return (
-        _with_headers(lines, list(columns))
-        .withColumn("verdict", decision)
-        .withColumn("fields", F.when(verdict == ACCEPTED, csv_text.number_fields(text)))
-        .withColumn("reason", F.when(verdict == REJECTED, reason))
-        .select(*LINE_KEY, "line_text", "header_valid", "verdict", "reason", *values)
-    )
-
-
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """The typed rows, keyed by file and line."""
     accepted = judged.where(F.col("verdict") == ACCEPTED)
-    return accepted.drop("line_text", "header_valid", "verdict", "reason")
+    return accepted.withColumn("fields", csv_text.number_fields(text)).select(*LINE_KEY, *values)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The lines to quarantine, as they were delivered, each with its reason."""
-    return judged.where(F.col("verdict") == REJECTED).select(*LINE_KEY, "line_text", "reason")
+    """The lines to quarantine, as they were delivered, each with its `reason`."""
+    text = csv_text.without_carriage_return(F.col("line_text"))
+    reason = (
+        F.when(~F.col("header_valid"), "invalid header")
+        .when(~csv_text.quotes_closed(text), "unclosed quote")
+        .when(F.size(csv_text.split_fields(text)) != F.size("places"), "wrong number of fields")
+        .otherwise("not a number")
+    )
+    rejected = judged.where(F.col("verdict") == REJECTED)
+    return rejected.select(*LINE_KEY, "line_text", reason.alias("reason"))
 
 
 def tally_files(judged: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def tally_files(judged: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, columns: Mapping[str, str], output_dir: str) -> DataFrame:
     """Replace the tables `rows` and `quarantine` in `output_dir`; return the stored rows."""
     judged = judge_lines(lines, columns)
-    tables = {"rows": accepted_rows(judged), "quarantine": rejected_lines(judged)}
+    tables = {"rows": accepted_rows(judged, columns), "quarantine": rejected_lines(judged)}
     rows, _ = in_parallel(
         lines.sparkSession, lambda name: write_through(tables[name], f"{output_dir}/{name}"), tables
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabreg.functions import sql_text
-from tabreg.runtime import cached, in_parallel, lookup_table, write_through
+from tabreg.runtime import cached, lookup_table, write_through
 from tabreg.sources import deliveries
 from tabreg.streaming.job import StreamJob
 
@@ -78,13 +78,10 @@ class CsvLoader(StreamJob):
         return stream.writeStream.foreachBatch(self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        parts = {
-            self.rows: deliveries.accepted_rows,
-            self.quarantine: deliveries.rejected_lines,
-            self.tally: deliveries.tally_files,
-        }
         with cached(deliveries.judge_lines(number_lines(batch), self._columns)) as judged:
-            in_parallel(self.spark, lambda table: table.write(parts[table](judged), batch_id), parts)
+            self.rows.write(deliveries.accepted_rows(judged, self._columns), batch_id)
+            self.quarantine.write(deliveries.rejected_lines(judged), batch_id)
+            self.tally.write(deliveries.tally_files(judged), batch_id)
 
     def result(self) -> DataFrame:
         return self.tally.read()

@@ -14,7 +14,7 @@ from tabreg.functions.numeric import all_finite
 from tabreg.housing import HOUSING
 from tabreg.operators.features import scorable_rows
 from tabreg.operators.forest import Forest
-from tabreg.operators.ordering import running_minima
+from tabreg.operators.ordering import running_counts
 from tabreg.runtime import cached
 from tabreg.sources.tables import read_feed_stream, read_stored_forest, without_redeliveries
 from tabreg.streaming.job import StreamJob
@@ -76,16 +76,19 @@ class LateLabelMatcher(StreamJob):
         return events.select("record_id", "block_id", "time", is_request, "prediction", "answer")
 
     def _with_next_labels(self, events: DataFrame) -> DataFrame:
-        """Walk each block back in time, carrying the earliest label seen so far."""
-        # At equal times the request is passed first, so only strictly later labels answer it.
-        order = [F.desc("time"), F.desc("is_request"), "record_id"]
-        labels_only = events.withColumn("answer", F.when(~F.col("is_request"), F.col("answer")))
-        in_time = F.col("running_answer.time") <= self._deadline
-        return (
-            running_minima(labels_only, ["block_id"], order, ["answer"])
-            .withColumn("answer", F.when(in_time, F.col("running_answer")))
-            .select(*events.columns)
+        """Number each block's labels by arrival; a request that follows k of them gets the next."""
+        # At equal times the labels come first, so only strictly later ones answer a request.
+        order = ["time", "is_request", "record_id"]
+        flagged = events.withColumn("labels", (~F.col("is_request")).cast("int"))
+        counted = running_counts(flagged, ["block_id"], order, ["labels"])
+        labels, requests = counted.where("NOT is_request"), counted.where("is_request")
+        answers = labels.selectExpr("block_id", "running_labels - 1 AS running_labels", "answer")
+        answered = (
+            requests.drop("answer")
+            .join(answers, ["block_id", "running_labels"], "left")
+            .withColumn("answer", F.when(F.col("answer.time") <= self._deadline, F.col("answer")))
         )
+        return answered.unionByName(labels).select(*events.columns)
 
     def result(self) -> DataFrame:
         done = self._waiting.versions()

@@ -1,7 +1,7 @@
 """Summaries of all readings so far, published anew after each batch.
 
-Each is a streaming aggregate with a few rows of state, so a batch costs the same however long
-the history is. None has a watermark: a reading counts however late it comes.
+Each keeps only a few rows of totals, so a batch costs the same however long the history is.
+None has a watermark: a reading counts however late it comes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tabreg.kernels.least_squares import Moments, elastic_net
 from tabreg.operators.features import usable_rows
 from tabreg.operators.forest import Forest
 from tabreg.operators.linear import MIX, PENALTY, terms
-from tabreg.operators.linear_family import variable_moments
+from tabreg.operators.moments import MOMENTS_SCHEMA, as_vector, merge_moments, vector_moments
 from tabreg.operators.profile import describe_columns
 from tabreg.operators.reshape import for_every_column
 from tabreg.runtime import local_frame
@@ -89,17 +89,21 @@ class LinearRefit(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
+        self._moments = self.table("moments", MOMENTS_SCHEMA)
         self._model = self.table("model", self._SCHEMA)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        moments = variable_moments(without_redeliveries(usable_rows(stream, HOUSING)), HOUSING)
-        return moments.writeStream.outputMode("complete").foreachBatch(self._refit)
-
-    def _refit(self, per_variable: DataFrame, batch_id: int) -> None:
-        variables = sorted(per_variable.collect(), key=lambda row: row.position)
-        if not variables:
+        readings = without_redeliveries(usable_rows(stream, HOUSING))
+        return readings.select(*HOUSING.variables).writeStream.foreachBatch(self._refit)
+
+    def _refit(self, readings: DataFrame, batch_id: int) -> None:
+        arrived = vector_moments(readings, as_vector(HOUSING.variables))
+        earlier = self._moments.latest(before=batch_id)
+        self._moments.write(merge_moments(earlier.unionByName(arrived)), batch_id)
+        pairs = self._moments.read([batch_id]).collect()
+        if not pairs:
             return
-        moments = Moments.of(variables)
+        moments = Moments.of(pairs)
         fit = elastic_net(moments, PENALTY, MIX)
         scaled, raw = (dict(terms(f, HOUSING.features)) for f in (fit.standardized(moments), fit))
         table = [(term, scaled[term], raw[term], moments.n) for term in scaled]
