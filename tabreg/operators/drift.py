@@ -6,7 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.operators.ordering import exact_quantiles, running_counts
+from tabreg.operators.ordering import running_counts
+from tabreg.operators.quantiles import exact_quantiles
 from tabreg.operators.reshape import finite_values, for_every_column
 from tabreg.operators.sampling import TEST, TRAIN
 from tabreg.runtime import compute_once
@@ -50,12 +51,12 @@ def population_stability(
         .agg(F.expr(f"{in_order}.lower AS cuts"), F.expr(f"{in_order}.n_up_to AS up_to"))
         .select("column_name", "cuts", _bin_shares(bins).alias("expected"))
     )
-    counts = ", ".join(f"count_if(value <= cuts[{k}])" for k in range(bins - 1))
+    up_to = F.array(*(F.expr(f"count_if(value <= cuts[{k}])") for k in range(bins - 1)))
     seen = (
         finite_values(current, columns, [period])
         .join(F.broadcast(expected.drop("expected")), "column_name", "left")
         .groupBy(period, "column_name")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.expr(f"array({counts}) up_to"))
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), up_to.alias("up_to"))
     )
     terms = F.zip_with(_bin_shares(bins), "expected", lambda p, q: (p - q) * F.log(p / q))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

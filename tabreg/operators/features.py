@@ -107,7 +107,8 @@ def drop_invalid_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(subset=[sql_text.name(column) for column in columns])
 
 
-def _assembler(features: Sequence[str], output: str) -> VectorAssembler:
+def assembly_stage(features: Sequence[str], output: str = RAW_FEATURES) -> VectorAssembler:
+    """The stage that packs the features of rows without gaps into one vector column."""
     return VectorAssembler(inputCols=list(features), outputCol=output)
 
 
@@ -121,7 +122,7 @@ def assemble_features(
     df: DataFrame, features: Sequence[str], output: str = RAW_FEATURES
 ) -> DataFrame:
     """Pack the features into one vector column, skipping rows where one is null or NaN."""
-    return _assembler(features, output).transform(drop_invalid_rows(df, features))
+    return assembly_stage(features, output).transform(drop_invalid_rows(df, features))
 
 
 def standardize(df: DataFrame, with_mean: bool = True, with_std: bool = True) -> DataFrame:
@@ -137,7 +138,7 @@ def fit_preprocessor(df: DataFrame, spec: TableSpec) -> PipelineModel:
     fitted_on = usable_rows(df, spec).select(*map(sql_text.name, spec.sources))
     if fitted_on.isEmpty():
         raise NoTrainingRows("no usable rows to fit the scaling on")
-    stages = [derivation_stage(spec), _assembler(spec.features, RAW_FEATURES), _scaler()]
+    stages = [derivation_stage(spec), assembly_stage(spec.features), _scaler()]
     return Pipeline(stages=stages).fit(fitted_on)
 
 

@@ -8,25 +8,26 @@ side by side. Every tree still samples from all the rows.
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED
 from tabreg.kernels.trees import heap_numbers
-from tabreg.operators.features import RAW_FEATURES, assemble_features
+from tabreg.operators.features import RAW_FEATURES, assembly_stage
 from tabreg.operators.forest import NODE_SCHEMA, Forest
 from tabreg.operators.sampling import materialize
-from tabreg.runtime import in_parallel, scratch_path, write_through
+from tabreg.runtime import heap_bytes, in_parallel, scratch_path, write_through
 from tabreg.spec import TableSpec
 
 TREES_PER_GROUP = 10
+_MAX_DEPTH = 30
 _SMALL_PARTITION_ROWS = 100_000
 _LARGE_PARTITION_ROWS = 1_000_000
+_HEAP_BYTES_PER_GROUP = 2**29
 
 
 @dataclass(frozen=True, order=True)
@@ -37,6 +38,13 @@ class ForestParams:
     max_depth: int = 10
     min_rows: int = 1
 
+    def check(self) -> None:
+        """Raise `ValueError` if no forest of this size can be fitted."""
+        if not 0 <= self.max_depth <= _MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 0 and {_MAX_DEPTH}: {self}")
+        if self.num_trees < 1 or self.min_rows < 1:
+            raise ValueError(f"num_trees and min_rows must be at least 1: {self}")
+
 
 def training_partitions(n_rows: int) -> int:
     """Enough partitions for 100,000 rows each in a small table, up to a million in a large one.
@@ -47,6 +55,12 @@ def training_partitions(n_rows: int) -> int:
     return math.ceil(max(few, n_rows / _LARGE_PARTITION_ROWS))
 
 
+def _concurrent_groups(spark: SparkSession, partitions: int) -> int:
+    """As many groups as keep every core busy, if there is memory for their growing trees."""
+    busy = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
+    return max(min(busy, heap_bytes(spark) // _HEAP_BYTES_PER_GROUP), 1)
+
+
 def fit_forest(
     train: DataFrame,
     spec: TableSpec,
@@ -57,12 +71,11 @@ def fit_forest(
     """Fit bagged regression trees that each try a random third of the features per node.
 
     `train` holds usable rows. Trees are indifferent to scaling, so they are grown on the
-    features' own units. The same rows and seed give the same forest, whatever their layout.
+    features' own units. The same rows and seed give the same draws, whatever the rows' layout.
     `options` go to `RandomForestRegressor`, such as `maxBins` or `maxMemoryInMB`.
     """
     spark = train.sparkSession
-    if params.num_trees < 1:
-        raise ValueError(f"a forest needs at least one tree, not {params.num_trees}")
+    params.check()
     rows = train.select(*map(sql_text.name, (*spec.key, *spec.variables)))
     partitions = training_partitions(rows.count())
     if not partitions:
@@ -77,34 +90,32 @@ def fit_forest(
         "cacheNodeIds": True,
         **options,
     }
-    vectors = assemble_features(rows, spec.features).drop(*spec.features)
+    vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)
     vectors = materialize(vectors, spec.key, partitions)
+    folder = scratch_path(spark, "trees")
 
-    def grow_group(trees_before: int) -> DataFrame:
+    def grow_group(trees_before: int) -> None:
         size = min(TREES_PER_GROUP, params.num_trees - trees_before)
         # MLlib adds the partition number to the seed, so the groups' seeds must lie far apart.
         group_seed = seed + (trees_before << 32)
         model = RandomForestRegressor(numTrees=size, seed=group_seed, **settings).fit(vectors)
-        folder = scratch_path(spark, "trees")
-        model.save(folder)
-        return _saved_nodes(spark.read.parquet(f"{folder}/data"), spec, trees_before)
+        model.save(f"{folder}/trees_before={trees_before}")
 
-    # Each running group caches its own bootstrap, so run only as many as there are cores for.
-    threads = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
     try:
         vectors.count()
         starts = range(0, params.num_trees, TREES_PER_GROUP)
-        groups = in_parallel(spark, grow_group, starts, threads)
+        in_parallel(spark, grow_group, starts, _concurrent_groups(spark, partitions))
     finally:
         vectors.unpersist()
-    return Forest(write_through(_number_nodes(reduce(DataFrame.union, groups))), spec.features)
+    return Forest(write_through(_number_nodes(_saved_nodes(spark, folder, spec))), spec.features)
 
 
-def _saved_nodes(saved: DataFrame, spec: TableSpec, trees_before: int) -> DataFrame:
-    """Flatten the table in which MLlib saves trees, the only place it shows their inner nodes."""
+def _saved_nodes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Flatten the tables in which MLlib saves trees, the only place it shows their inner nodes."""
+    saved = spark.read.option("basePath", folder).parquet(f"{folder}/*/data")
     names = ", ".join(map(sql_text.string, spec.features))
-    return saved.select("treeID", "nodeData.*").selectExpr(
-        f"bigint(treeID + {trees_before + 1}) AS tree_id",
+    return saved.select("trees_before", "treeID", "nodeData.*").selectExpr(
+        "bigint(trees_before) + treeID + 1 AS tree_id",
         f"get(array({names}), split.featureIndex) AS feature",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         "prediction AS node_value",

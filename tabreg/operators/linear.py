@@ -1,4 +1,7 @@
-"""One elastic-net regression, fitted with MLlib. For many at once, see `linear_family`."""
+"""The elastic net as an MLlib model, for pipelines that are saved and handed on.
+
+Jobs that only need coefficients or predictions get them faster from `linear_family`.
+"""
 
 from collections.abc import Sequence
 

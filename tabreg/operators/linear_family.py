@@ -1,4 +1,4 @@
-"""Many linear models for the price of one pass over the rows.
+"""Any number of linear models for the price of one pass over the rows.
 
 A least-squares fit needs only means and covariances. Spark aggregates those per fold, month or
 region. Every penalty, feature subset and union of groups is then a small solve. All functions
@@ -11,6 +11,7 @@ from itertools import accumulate, islice, product
 from statistics import fmean
 
 import pyarrow as pa
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,26 @@ def require_parts(moments: dict[object, Moments], parts: Iterable) -> None:
         raise NoTrainingRows(f"no usable rows in {empty}")
 
 
+def solve_linear(
+    train: DataFrame, spec: TableSpec, penalty: float = PENALTY, mix: float = MIX
+) -> SQLTransformer:
+    """The elastic net as a stage that appends `prediction` to rows with unscaled features.
+
+    It predicts what `linear.fit_linear` does, from one pass instead of three and with no vectors.
+    """
+    pairs = vector_moments(train, as_vector(spec.variables)).collect()
+    if not pairs:
+        raise NoTrainingRows("no usable rows to fit a linear model on")
+    fit = elastic_net(Moments.of(pairs), penalty, mix)
+    formula = _formula(sql_text.double(fit.intercept), map(sql_text.double, fit.coefficients), spec)
+    return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")
+
+
+def _formula(intercept: str, weights: Iterable[str], spec: TableSpec) -> str:
+    products = (f"{w} * {sql_text.as_double(name)}" for w, name in zip(weights, spec.features))
+    return " + ".join([intercept, *products])
+
+
 def regularization_path(
     rows: DataFrame, spec: TableSpec, penalties: Sequence[float], mix: float = MIX
 ) -> DataFrame:
@@ -165,10 +186,10 @@ def backtest(
 
     key = f"{sql_text.name(period)} {rows.schema[period].dataType.simpleString()}"
     schema = f"{key}, n_train bigint, _intercept double, _weights array<double>"
-    products = (f"_weights[{i}] * {sql_text.name(name)}" for i, name in enumerate(spec.features))
+    weights = (f"_weights[{position}]" for position in range(len(spec.features)))
     return (
         rows.join(F.broadcast(local_frame(rows.sparkSession, models(), schema)), period)
-        .withColumn("prediction", F.expr(" + ".join(["_intercept", *products])))
+        .withColumn("prediction", F.expr(_formula("_intercept", weights, spec)))
         .groupBy(period, "n_train")
         .agg(F.count("*").alias("n_test"), *error_metrics(spec.label))
     )

@@ -1,22 +1,32 @@
-"""Exact running counts and quantiles within groups of any size.
+"""Ordered scans that no single task has to do alone.
 
-A window sorts each group in one task, and `percentile` holds it in one buffer. Neither survives
-a group with a third of a large table, so both are done here by range partitioning.
+A window sorts each group in one task, which fails for a group with a third of a large table.
+Here the ordered rows are cut into even slices, whatever the sizes of the groups. Each slice is
+scanned on its own, and a small table then tells it what came before.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabreg.operators.reshape import aggregate_each, finite_values, join_groups, null_unless_finite
+from tabreg.operators.reshape import join_groups
 from tabreg.runtime import lookup_table, write_through
 
-# The sketch misses a rank by at most 1 / accuracy of the group; brackets allow three times that.
-_SKETCH_ACCURACY = 500
-_BRACKET = 3 / _SKETCH_ACCURACY
+Batches = Iterator[pa.RecordBatch]
+
+
+def _scan_slices(
+    df: DataFrame, order: Sequence[str | Column], scan: Callable[[Batches], Batches]
+) -> DataFrame:
+    """Append `_slice`, and pass each slice's rows through `scan` in order."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = ordered.withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from a sample, so the slices are stored before they are read twice.
+    return write_through(sliced.mapInArrow(scan, sliced.schema))
 
 
 def running_counts(
@@ -24,16 +34,21 @@ def running_counts(
 ) -> DataFrame:
     """Append, for each column of counts, its sum so far in the group and the group's whole sum.
 
-    They are named `running_*`, which includes the row itself, and `total_*`. The ordered rows are
-    cut into even slices, whatever the sizes of the groups. Each slice is summed up on its own, and
-    a small table of offsets then makes those sums right for the whole.
+    They are named `running_*`, which includes the row itself, and `total_*`.
     """
-    keys = [*by, *order]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    starts = {f"running_{name}": F.col(name).cast("bigint") for name in counts}
-    ordered = ordered.withColumns({"_slice": F.spark_partition_id(), **starts})
-    # Range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = write_through(_accumulate(ordered, list(starts)))
+    running = {f"running_{name}": name for name in counts}
+
+    def add_up(batches: Batches) -> Batches:
+        carried = dict.fromkeys(running, 0)
+        for batch in filter(len, batches):
+            for name in running:
+                sums = pc.cumulative_sum(batch[name], start=carried[name])
+                carried[name] = sums[-1]
+                batch = batch.set_column(batch.schema.get_field_index(name), name, sums)
+            yield batch
+
+    starts = {name: F.col(count).cast("bigint") for name, count in running.items()}
+    sliced = _scan_slices(df.withColumns(starts), [*by, *order], add_up)
 
     group = Window.partitionBy(*by)
     so_far = group.orderBy("_slice")
@@ -41,7 +56,7 @@ def running_counts(
         sliced.groupBy(*by, "_slice")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
-            *(F.max(name).alias(name) for name in starts),
+            *(F.max(name).alias(name) for name in running),
         )
         .select(
             *by,
@@ -57,74 +72,33 @@ def running_counts(
     )
 
 
-def _accumulate(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace the columns by their cumulative sums within each partition, as it streams by."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = dict.fromkeys(columns, 0)
-        for batch in filter(len, batches):
-            for name in columns:
-                sums = pc.cumulative_sum(batch[name], start=carried[name])
-                carried[name] = sums[-1]
-                batch = batch.set_column(batch.schema.get_field_index(name), name, sums)
+def fill_forward(df: DataFrame, order: Sequence[str | Column], column: str) -> DataFrame:
+    """Replace each null in `column` by the last value before it, in the whole table's order."""
+
+    def fill(batches: Batches) -> Batches:
+        last = None
+        for batch_no, batch in enumerate(filter(len, batches), start=1):
+            own = batch[column]
+            values = pa.concat_arrays([pa.nulls(1, own.type) if last is None else last, own])
+            places = np.arange(len(values))
+            known = values.is_valid().to_numpy(zero_copy_only=False)
+            filled = values.take(np.maximum.accumulate(places * known)[1:])
+            last = filled[-1:]
+            ends = pa.array(np.full(len(own), batch_no), mask=places[1:] < len(own))
+            for name, array in ((column, filled), ("_ends_batch", ends)):
+                batch = batch.set_column(batch.schema.get_field_index(name), name, array)
             yield batch
 
-    return df.mapInArrow(add_up, df.schema)
-
-
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """The cuts that divide each column's finite values into `parts` equal parts.
-
-    One row per group, `column_name` and `cut_no` k, from 1. Of the `n` values, `lower` is the
-    ceil(k n / parts)-th smallest and `upper` the floor(k n / parts) + 1-th; they differ only
-    where the cut falls between two values. `n_up_to` counts the values at or below `lower`.
-
-    A sketch first brackets each cut. Values between the brackets only need counting, so about
-    one value in a hundred is shuffled and sorted per cut.
-    """
-    keys = [*by, "column_name"]
-    brackets = lookup_table(_brackets(df, columns, parts, by), row_bytes=F.lit(16 * parts))
-    # A value outside all brackets moves up to the next one, which changes no rank inside any.
-    moves = (f"WHEN value <= ends[{k + 1}] THEN greatest(value, ends[{k}])" for k in _lows(parts))
-    counts = (
-        join_groups(finite_values(df, columns, by), brackets, keys)
-        .withColumn("moved", F.expr(f"CASE {' '.join(moves)} ELSE double('Infinity') END"))
-        .groupBy(*keys, "moved", (F.col("moved") == F.col("value")).alias("in_bracket"))
-        .agg(F.count("*").alias("n"))
+    sliced = _scan_slices(df.withColumn("_ends_batch", F.lit(None).cast("bigint")), order, fill)
+    ends = (
+        sliced.where(F.isnotnull("_ends_batch"))
+        .groupBy("_slice")
+        .agg(F.max_by(column, "_ends_batch").alias(column))
     )
-
-    surplus = F.col("running_n") * parts - F.col("total_n") * F.col("cut_no")
-    place = F.struct("running_n", "moved", "in_bracket")
-    missed = F.raise_error(F.lit("a quantile fell outside the sketch's error bound"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = ends.select("_slice", F.last(column, True).over(earlier).alias("_inherited"))
     return (
-        running_counts(counts, keys, ["moved", "in_bracket"], ["n"])
-        .withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
-        .where(surplus.between(0, F.col("n") * parts))
-        .groupBy(*keys, "cut_no", F.col("total_n").alias("n"))
-        .agg(F.min(place).alias("lower"), F.max(place).alias("upper"))
-        .select(
-            *keys,
-            "cut_no",
-            "n",
-            F.col("lower.running_n").alias("n_up_to"),
-            *(
-                F.when(F.col(f"{end}.in_bracket"), F.col(f"{end}.moved")).otherwise(missed).alias(end)
-                for end in ("lower", "upper")
-            ),
-        )
+        sliced.join(lookup_table(inherited), "_slice")
+        .withColumn(column, F.coalesce(column, "_inherited"))
+        .select(*df.columns)
     )
-
-
-def _lows(parts: int) -> range:
-    """Where each cut's bracket starts in the array `ends`."""
-    return range(0, 2 * (parts - 1), 2)
-
-
-def _brackets(df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]) -> DataFrame:
-    """Per group and column, `ends`: for each cut two values between which it must lie."""
-    shares = (k / parts + side for k in range(1, parts) for side in (-_BRACKET, _BRACKET))
-    literals = ", ".join(f"{min(max(share, 0.0), 1.0)}D" for share in shares)
-    sketch = f"percentile_approx({{x}}, array({literals}), {_SKETCH_ACCURACY})"
-    return aggregate_each(null_unless_finite(df, columns), columns, by, ends=sketch)

@@ -9,7 +9,7 @@ from tabreg.functions import sql_text
 from tabreg.functions.metrics import varies
 from tabreg.functions.numeric import all_finite
 from tabreg.operators.features import numeric_columns
-from tabreg.operators.ordering import exact_quantiles
+from tabreg.operators.quantiles import exact_quantiles
 from tabreg.operators.reshape import (
     aggregate_each,
     finite_values,
@@ -124,7 +124,8 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 5
         for name, (low, high) in ranges.items()
         for k in range(bins)
     ]
-    all_bins = local_frame(df.sparkSession, edges, "column_name string, bin int, lo double, hi double")
+    schema = "column_name string, bin int, lo double, hi double"
+    all_bins = local_frame(df.sparkSession, edges, schema)
     if not ranges:
         return all_bins.withColumn("n", F.lit(0).cast("long"))
 

@@ -6,12 +6,32 @@ a key with very many revisions is no burden.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.numeric import all_finite
 
 
+def drop_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """Keep one row per value of the never-null `row_id`, in a table or a stream.
+
+    For a table Spark drops most copies before it shuffles. For a stream it doesn't, and a row
+    that is sent over and over would flood one task, so each task first thins out its own.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), dtype=bool)
+        is_first[np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(is_first)
+
+    if df.isStreaming:
+        df = df.where(first_in_batch.asNondeterministic()(row_id))
+    return df.dropDuplicates([row_id])
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by the `order` columns, where null comes first."""
     values = F.struct(*(name for name in df.columns if name not in key))

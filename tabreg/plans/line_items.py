@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators.evaluation import LINEAR, METRICS, evaluate_models
 from tabreg.operators.features import ratio_features
+from tabreg.operators.linear_family import solve_linear
 from tabreg.operators.profile import describe_columns
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.sources.tables import read_table
 from tabreg.spec import TableSpec
-from tabreg.workflow import Dataset, train_linear
+from tabreg.workflow import Dataset
 
 # Keyed by order, so that the lines of one order never straddle the split.
 LINE_PRICE = TableSpec(
@@ -32,4 +33,4 @@ def lineitem_regression(
 ) -> DataFrame:
     """Split the lines, fit the elastic net and measure it, knowing only the columns' roles."""
     data = Dataset(read_table(spark, data_dir, "lineitem"), spec)
-    return evaluate_models({LINEAR: train_linear(data)}, data.scaled, spec.label)
+    return evaluate_models({LINEAR: solve_linear(data.train, spec)}, data.rows, spec.label)

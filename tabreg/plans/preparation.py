@@ -9,7 +9,7 @@ from tabreg.operators import features, profile
 from tabreg.operators.features import FEATURES, RAW_FEATURES
 from tabreg.operators.sampling import TRAIN, assign_folds, sample_rows, split_rows
 from tabreg.plans.results import doubles, fitted_result
-from tabreg.runtime import scratch_path, write_through
+from tabreg.runtime import concurrently, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
@@ -81,10 +81,13 @@ def prepare_train_test(
     """
     output_dir = output_dir or scratch_path(spark, "prepared")
     data = Dataset(read_blocks(spark, data_dir), HOUSING)
-    write_reports(data.reports(), f"{output_dir}/reports")
-    save_model(data.preprocessor, f"{output_dir}/models/preprocessor")
     sets = data.scaled.select("block_id", FEATURES, F.col(HOUSING.label).alias("label"), "split")
-    stored = write_through(sets, f"{output_dir}/sets", partition_by=["split"])
+    stored, *_ = concurrently(
+        spark,
+        lambda: write_through(sets, f"{output_dir}/sets", partition_by=["split"]),
+        lambda: save_model(data.preprocessor, f"{output_dir}/models/preprocessor"),
+        lambda: write_reports(data.reports(), f"{output_dir}/reports"),
+    )
     return features.unpack_features(stored, HOUSING.features)
 
 

@@ -7,13 +7,14 @@ from tabreg.housing import HOUSING
 from tabreg.operators.evaluation import FOREST, LINEAR, METRICS, predict, predicted_vs_actual
 from tabreg.operators.forest import feature_importances, top_features
 from tabreg.operators.forest_training import fit_forest
-from tabreg.operators.linear import coefficient_table
+from tabreg.operators.linear import PENALTY
+from tabreg.operators.linear_family import regularization_path, solve_linear
 from tabreg.plans.results import doubles, fitted_result
-from tabreg.runtime import in_parallel, scratch_path, write_through
+from tabreg.runtime import concurrently, in_parallel, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_models
 from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
-from tabreg.workflow import Dataset, compare_models, train_linear, train_models
+from tabreg.workflow import Dataset, compare_models, train_models
 
 _SCORED_ROWS = "block_id bigint, split string, label double, prediction double"
 
@@ -25,14 +26,15 @@ def _blocks(spark: SparkSession, data_dir: str) -> Dataset:
 @fitted_result("term string, coefficient double")
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net's intercept and its coefficient for each standardized feature."""
-    return coefficient_table(spark, train_linear(_blocks(spark, data_dir)), HOUSING.features)
+    return regularization_path(_blocks(spark, data_dir).rows, HOUSING, [PENALTY])
 
 
 @fitted_result(_SCORED_ROWS)
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test block, valued by the elastic net."""
     data = _blocks(spark, data_dir)
-    return predict(train_linear(data), data.scaled).withColumn("label", F.col(HOUSING.label))
+    scored = predict(solve_linear(data.train, HOUSING), data.rows)
+    return scored.withColumn("label", F.col(HOUSING.label))
 
 
 @fitted_result(_SCORED_ROWS)
@@ -67,11 +69,15 @@ def train_base_models(
     """
     output_dir = output_dir or scratch_path(spark, "base-models")
     base = train_models(_blocks(spark, data_dir))
-    save_models(spark, base.pipelines(), f"{output_dir}/models")
     scored = predict(base.forest, base.data.test).select("block_id", HOUSING.label, "prediction")
-    write_through(scored, f"{output_dir}/scored_test")
-    write_reports({"feature_importance": base.top_features()}, f"{output_dir}/reports")
-    return base.metrics
+    metrics, *_ = concurrently(
+        spark,
+        lambda: base.metrics,
+        lambda: save_models(spark, base.pipelines(), f"{output_dir}/models"),
+        lambda: write_through(scored, f"{output_dir}/scored_test"),
+        lambda: write_reports({"feature_importance": base.top_features()}, f"{output_dir}/reports"),
+    )
+    return metrics
 
 
 @fitted_result(

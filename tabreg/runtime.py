@@ -5,21 +5,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
+
+from tabreg.functions import sql_text
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_REPORT_ROWS = 100_000
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under `spark.checkpoint.dir`, which all executors can reach.
@@ -81,18 +79,24 @@ def compute_once(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(collect_report(report), report.schema)
 
 
-def lookup_table(df: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+def lookup_table(df: DataFrame) -> DataFrame:
     """Store the smaller side of a join and measure it; mark it for broadcast only if it fits.
 
-    A larger one joins by shuffle, where adaptive execution splits the hot keys. `row_bytes` is
-    the size of the columns of unbounded width, if there are any.
+    A larger one joins by shuffle, where adaptive execution splits the hot keys.
     """
     stored = write_through(df)
-    size = F.lit(16 * len(df.columns)) + (0 if row_bytes is None else row_bytes)
-    total = stored.agg(F.sum(size)).collect()[0][0] or 0
+    row_bytes = " + ".join(map(_cell_bytes, stored.schema))
+    total = stored.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
     return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
+def _cell_bytes(field: StructField) -> str:
+    """SQL for a generous estimate of the memory that one of the column's values takes."""
+    if isinstance(field.dataType, NumericType):
+        return "16L"
+    return f"16L + 4L * coalesce(octet_length(string({sql_text.name(field.name)})), 0)"
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give each core a share of a scan that has fewer splits than the cluster has cores.
 
@@ -102,7 +106,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def in_parallel(
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def in_parallel[Item, Result](
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],
@@ -115,3 +124,8 @@ def in_parallel(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def concurrently[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that don't depend on each other, so that one's pauses are another's turn."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))

@@ -18,7 +18,7 @@ LINE_KEY = ("file_id", "line_no")
 
 
 def _with_headers(lines: DataFrame, expected: list[str]) -> DataFrame:
-    """Each line's `text`, with its file's header: as written, as `names`, and against `expected`."""
+    """Each line's `text` with its file's header: as written, as `names`, and as judged."""
     lines = lines.withColumn("text", csv_text.without_carriage_return(F.col("line_text")))
     header, names = F.col("header"), F.col("names")
     wanted = F.lit(expected).cast("array<string>")
@@ -30,8 +30,7 @@ def _with_headers(lines: DataFrame, expected: list[str]) -> DataFrame:
         .withColumn("names", F.transform(csv_text.split_fields(header), csv_text.field_value))
         .withColumns({"header_valid": valid, "places": places})
     )
-    width = 2 * F.octet_length(header) + 16 * F.size(names)
-    return lines.join(lookup_table(headers, width), "file_id").withColumn(
+    return lines.join(lookup_table(headers), "file_id").withColumn(
         "is_data", F.expr("text != '' AND text != header")
     )
 

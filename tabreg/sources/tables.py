@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.housing import HOUSING
 from tabreg.operators.forest import NODE_SCHEMA, Forest
+from tabreg.operators.revisions import drop_copies
 from tabreg.sources import files
 
 MEASURES_SCHEMA = ", ".join(f"{name} double" for name in HOUSING.measures)
@@ -50,7 +51,7 @@ def read_feed_stream(
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Each reading once. A stream remembers every id, as a copy may come any time later."""
-    return feed.dropDuplicates(["record_id"])
+    return drop_copies(feed, "record_id")
 
 
 def read_stored_forest(spark: SparkSession, data_dir: str) -> Forest:

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabreg.functions.dates import MICROS_PER_HOUR
 from tabreg.functions.numeric import all_finite
 from tabreg.housing import HOUSING
-from tabreg.operators.features import scorable_rows
+from tabreg.operators.features import derive
 from tabreg.operators.forest import Forest
-from tabreg.operators.ordering import running_counts
+from tabreg.operators.ordering import fill_forward
 from tabreg.runtime import cached
 from tabreg.sources.tables import read_feed_stream, read_stored_forest, without_redeliveries
 from tabreg.streaming.job import StreamJob
@@ -22,10 +22,10 @@ from tabreg.streaming.job import StreamJob
 _PAIR_SCHEMA = (
     "record_id bigint, block_id bigint, prediction double, answer_record_id bigint, actual double"
 )
-# An event is a request or a label; `time` is its arrival in microseconds. A label is its own answer.
+# An event is a request or a label, and `time` its arrival in microseconds. A label answers itself.
 _EVENT_SCHEMA = (
     "record_id bigint, block_id bigint, time bigint, is_request boolean, prediction double, "
-    "answer struct<time: bigint, record_id: bigint, actual: double>"
+    "answer struct<block_id: bigint, time: bigint, record_id: bigint, actual: double>"
 )
 
 
@@ -52,43 +52,34 @@ class LateLabelMatcher(StreamJob):
         self._waiting = self.table("waiting", _EVENT_SCHEMA)
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        time = F.unix_micros("received_at").alias("time")
-        readings = stream.select("record_id", "block_id", time, *HOUSING.measures)
-        return without_redeliveries(readings).writeStream.foreachBatch(self._match)
+        valued = self._forest.transform(derive(without_redeliveries(stream), HOUSING.derived))
+        own = F.struct("block_id", "time", "record_id", F.col(HOUSING.label).alias("actual"))
+        events = (
+            valued.withColumn("time", F.unix_micros("received_at"))
+            .withColumn("answer", F.when(all_finite(HOUSING.label), own))
+            .withColumn("is_request", F.isnull("answer"))
+            .select("record_id", "block_id", "time", "is_request", "prediction", "answer")
+        )
+        return events.writeStream.foreachBatch(self._match)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self._waiting.latest(before=batch_id)
-        with cached(batch) as readings, cached(self._events(readings).union(waiting)) as events:
-            now = F.lit(events.agg(F.max("time")).first()[0]).cast("bigint")
-            answered = self._with_next_labels(events)
+        with cached(batch):
+            arrived = batch.where("NOT is_request OR prediction IS NOT NULL")
+            events = self._with_next_labels(self._waiting.latest(before=batch_id).union(arrived))
+        now = F.lit(events.agg(F.max("time")).first()[0]).cast("bigint")
         settled = F.coalesce(F.col("answer.time"), self._deadline) < now
-        with cached(answered):
-            self._pairs.write(_pairs(answered.where(settled)), batch_id)
-            self._waiting.write(answered.where(~settled), batch_id)
-
-    def _events(self, readings: DataFrame) -> DataFrame:
-        labelled = all_finite(HOUSING.label).eqNullSafe(True)
-        own = F.struct("time", "record_id", F.col(HOUSING.label).alias("actual"))
-        labels = readings.where(labelled).withColumn("answer", own)
-        unlabelled = self._forest.within_reach(scorable_rows(readings.where(~labelled), HOUSING))
-        events = self._forest.transform(unlabelled).unionByName(labels, allowMissingColumns=True)
-        is_request = F.isnull("answer").alias("is_request")
-        return events.select("record_id", "block_id", "time", is_request, "prediction", "answer")
+        self._pairs.write(_pairs(events.where(settled)), batch_id)
+        self._waiting.write(events.where(~settled), batch_id)
 
     def _with_next_labels(self, events: DataFrame) -> DataFrame:
-        """Number each block's labels by arrival; a request that follows k of them gets the next."""
-        # At equal times the labels come first, so only strictly later ones answer a request.
-        order = ["time", "is_request", "record_id"]
-        flagged = events.withColumn("labels", (~F.col("is_request")).cast("int"))
-        counted = running_counts(flagged, ["block_id"], order, ["labels"])
-        labels, requests = counted.where("NOT is_request"), counted.where("is_request")
-        answers = labels.selectExpr("block_id", "running_labels - 1 AS running_labels", "answer")
-        answered = (
-            requests.drop("answer")
-            .join(answers, ["block_id", "running_labels"], "left")
-            .withColumn("answer", F.when(F.col("answer.time") <= self._deadline, F.col("answer")))
-        )
-        return answered.unionByName(labels).select(*events.columns)
+        """Go back in time through each block, and hand every request the label seen last."""
+        # At equal times the requests come first, so only strictly later labels answer them.
+        backwards = [F.desc(name) for name in ("block_id", "time", "is_request", "record_id")]
+        answer = F.col("answer")
+        unanswered = events.withColumn("answer", F.when(~F.col("is_request"), answer))
+        fits = (answer["block_id"] == F.col("block_id")) & (answer["time"] <= self._deadline)
+        answered = fill_forward(unanswered, backwards, "answer")
+        return answered.withColumn("answer", F.when(fits, answer))
 
     def result(self) -> DataFrame:
         done = self._waiting.versions()

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,10 @@ from tabreg.operators.features import (
 )
 from tabreg.operators.forest import Forest, feature_importances, top_features
 from tabreg.operators.forest_training import ForestParams, fit_forest
-from tabreg.operators.linear import fit_linear
+from tabreg.operators.linear import coefficient_table, fit_linear
 from tabreg.operators.sampling import held_out_rows, sample_rows, split_rows, train_rows
 from tabreg.operators.tuning import DEFAULT_GRID, Tuned, tune_with_fallback
-from tabreg.runtime import compute_once, local_frame, scratch_path
+from tabreg.runtime import compute_once, concurrently, local_frame, scratch_path
 from tabreg.sources.csv_files import read_csv, write_csv, write_reports
 from tabreg.sources.models import chain, load_model, save_model
 from tabreg.spec import TableSpec
@@ -131,9 +131,9 @@ def explore(
     return bins.union(correlations)
 
 
-def _timed(fit: Callable):
+def _timed[Model](fit: Callable[..., Model], *args, **kwargs) -> tuple[Model, float]:
     start = time.perf_counter()
-    return fit(), time.perf_counter() - start
+    return fit(*args, **kwargs), time.perf_counter() - start
 
 
 @dataclass(frozen=True)
@@ -171,16 +171,26 @@ def train_linear(data: Dataset) -> LinearRegressionModel:
 
 
 def train_models(data: Dataset, forest_params: ForestParams = ForestParams()) -> BaseModels:
-    """Fit both base models on the train rows, timing each."""
-    linear, linear_seconds = _timed(lambda: train_linear(data))
-    forest, forest_seconds = _timed(lambda: fit_forest(data.train, data.spec, forest_params))
+    """Fit both base models on the train rows, side by side, timing each."""
+    (linear, linear_seconds), (forest, forest_seconds) = concurrently(
+        data.raw.sparkSession,
+        lambda: _timed(train_linear, data),
+        lambda: _timed(fit_forest, data.train, data.spec, forest_params),
+    )
     seconds = {LINEAR: linear_seconds, FOREST: forest_seconds}
     return BaseModels(data, linear, forest, forest_params, seconds)
 
 
-def _write_sample(model: Transformer, rows: DataFrame, spec: TableSpec, path: str) -> None:
-    scored = model.transform(held_out_rows(rows))
-    write_csv(evaluation.predicted_vs_actual(scored, spec.label, spec.key), path)
+def _publish(
+    reports: dict[str, DataFrame], name: str, scored: DataFrame, spec: TableSpec, output_dir: str
+) -> None:
+    """Write the reports, and a sample of the test rows that the model of this name has scored."""
+    sample = evaluation.predicted_vs_actual(scored, spec.label, spec.key)
+    concurrently(
+        scored.sparkSession,
+        lambda: write_reports(reports, f"{output_dir}/reports"),
+        lambda: write_csv(sample, f"{output_dir}/samples/{name}"),
+    )
 
 
 def _read_report(like: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -188,7 +198,8 @@ def _read_report(like: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def compare_models(base: BaseModels, output_dir: str) -> DataFrame:
-    """Write the comparison, the top features and a sample; return the comparison as stored."""
+    """Write the comparison, what each model has learned and a sample; return the comparison."""
+    spark, spec = base.data.raw.sparkSession, base.data.spec
     verdict = evaluation.pick_best_model(base.metrics).first()
     winner, gap = (verdict.best_model, verdict.gap_pct) if verdict else (LINEAR, None)
     comparison = (
@@ -197,9 +208,12 @@ def compare_models(base: BaseModels, output_dir: str) -> DataFrame:
         .withColumn("gap_pct", F.lit(gap).cast("double"))
         .orderBy(F.col("model_name") != LINEAR)
     )
-    reports = {"comparison": comparison, "feature_importance": base.top_features()}
-    write_reports(reports, f"{output_dir}/reports")
-    _write_sample(base.forest, base.data.rows, base.data.spec, f"{output_dir}/samples/{FOREST}")
+    reports = {
+        "comparison": comparison,
+        "feature_importance": base.top_features(),
+        "coefficients": coefficient_table(spark, base.linear, spec.features),
+    }
+    _publish(reports, FOREST, base.forest.transform(base.data.test), spec, output_dir)
     return _read_report(comparison, output_dir, "comparison")
 
 
@@ -224,7 +238,7 @@ def tune_forest(
     data, spec = base.data, base.data.spec
     fallback, search_dir = (base.forest, base.forest_params), f"{output_dir}/search"
     tuned, seconds = _timed(
-        lambda: tune_with_fallback(data.train, spec, grid, fallback, search_dir=search_dir)
+        tune_with_fallback, data.train, spec, grid, fallback, search_dir=search_dir
     )
     save_model(chain(derivation_stage(spec), tuned.forest), f"{output_dir}/models/{TUNED}")
     model = load_model(f"{output_dir}/models/{TUNED}")
@@ -237,8 +251,7 @@ def tune_forest(
         "leaderboard": _leaderboard(metrics, tuned, fit_seconds),
         "tuning": _tuning_summary(metrics, final, tuned),
     }
-    write_reports(reports, f"{output_dir}/reports")
-    _write_sample(model, data.underived, spec, f"{output_dir}/samples/{TUNED}")
+    _publish(reports, TUNED, model.transform(held_out_rows(data.underived)), spec, output_dir)
     return Outcome(model, *(_read_report(df, output_dir, name) for name, df in reports.items()))
 
 
