@@ -29,8 +29,13 @@ def by_group(
         yield from (((), batch[column]) for batch in batches)
         return
     for chunk in _chunks(batches):
-        values = chunk[column].combine_chunks()
-        numbered = chunk.select(keys).append_column("_row", pa.array(np.arange(len(chunk))))
-        groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-        for key, rows in zip(groups.select(keys).to_pylist(), groups["_row_list"]):
-            yield tuple(key.values()), values.take(rows.values)
+        yield from split_table(chunk, keys, column)
+
+
+def split_table(table: pa.Table, keys: list[str], column: str) -> Iterator[tuple[tuple, pa.Array]]:
+    """Each combination of the keys, with its values of the column."""
+    values = table[column].combine_chunks()
+    numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    for key, rows in zip(groups.select(keys).to_pylist(), groups["_row_list"]):
+        yield tuple(key.values()), values.take(rows.values)

@@ -1,9 +1,12 @@
 """Linear fits from means and covariances, whose size doesn't depend on the number of rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+PAIR_FIELDS = ("index_a", "index_b", "n", "products", "mean_a", "low_a", "high_a")
 
 # On the scale of correlations, anything smaller is rounding noise.
 _NOISE = 1e-11
@@ -19,15 +22,13 @@ class Moments(NamedTuple):
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, pairs: Sequence[Mapping]) -> "Moments":
+    def of(cls, pairs: pa.StructArray) -> "Moments":
         """From one group's rows of `operators.moments.vector_moments`, for rows without gaps."""
-        width = max(pair["index_b"] for pair in pairs) + 1
-        own, covariance = np.empty((3, width)), np.empty((width, width))
-        for pair in pairs:
-            a, b = pair["index_a"], pair["index_b"]
-            own[:, a] = pair["mean_a"], pair["low_a"], pair["high_a"]
-            covariance[a, b] = covariance[b, a] = pair["products"] / pair["n"]
-        return cls(pairs[0]["n"], *own, covariance)
+        a, b, n, products, *own = (pairs.field(name).to_numpy() for name in PAIR_FIELDS)
+        _, first_pairs = np.unique(a, return_index=True)
+        covariance = np.empty((len(first_pairs), len(first_pairs)))
+        covariance[a, b] = covariance[b, a] = products / n
+        return cls(int(n[0]), *(values[first_pairs] for values in own), covariance)
 
     def merge(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together."""

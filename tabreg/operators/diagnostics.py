@@ -1,4 +1,4 @@
-"""Where a model errs, and how sure its metrics are. Rows must have finite labels and predictions."""
+"""Where a model errs, and how sure its metrics are. Labels and predictions must be finite."""
 
 from collections.abc import Sequence
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.operators.ordering import running_counts
+from tabreg.operators.ordering import summarize_running_sum
 from tabreg.operators.quantiles import exact_quantiles
 from tabreg.operators.reshape import finite_values, for_every_column
 from tabreg.operators.sampling import TEST, TRAIN
@@ -19,21 +19,26 @@ _SMOOTHING = 0.5
 def split_balance(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sizes and means of the train and test rows, and their exact Kolmogorov-Smirnov distance."""
     sides = (TRAIN, TEST)
-    counts = (
-        finite_values(df, columns, ["split"])
-        .groupBy("column_name", "value")
-        .agg(*(F.count_if(F.col("split") == side).alias(side) for side in sides))
-    )
-    train_share, test_share = (F.try_divide(f"running_{side}", f"total_{side}") for side in sides)
-    measured = (
-        running_counts(counts, ["column_name"], ["value"], sides)
-        .groupBy("column_name")
-        .agg(
-            *(F.sum(side).alias(f"n_{side}") for side in sides),
-            *(F.expr(f"try_divide(sum(value * {s}), sum({s})) AS {s}_mean") for s in sides),
-            F.max(F.abs(train_share - test_share)).alias("max_gap"),
+    values = finite_values(df, columns, ["split"])
+    sizes = compute_once(
+        values.groupBy("column_name").agg(
+            *(F.expr(f"count_if(split = '{side}') AS n_{side}") for side in sides),
+            *(F.expr(f"avg(IF(split = '{side}', value, NULL)) AS {side}_mean") for side in sides),
         )
     )
+    # Each value moves the gap between the two cumulative shares by its `step`.
+    steps = (
+        values.groupBy("column_name", "value")
+        .agg(*(F.expr(f"count_if(split = '{side}') AS {side}") for side in sides))
+        .join(F.broadcast(sizes.where("n_train > 0 AND n_test > 0")), "column_name")
+        .selectExpr("column_name", "value", "train / n_train - test / n_test AS step")
+    )
+    widest = "least(max(greatest(offset + high, -offset - low, 0D)), 1D) AS max_gap"
+    slices = summarize_running_sum(
+        steps, ["column_name"], "value", "step", low="min(running)", high="max(running)"
+    )
+    gaps = slices.groupBy("column_name").agg(F.expr(widest))
+    measured = sizes.join(F.broadcast(gaps), "column_name", "left")
     return for_every_column(measured, columns, ["n_train", "n_test"])
 
 

@@ -184,5 +184,8 @@ def predicted_vs_actual(
     """A sample of scored rows for a scatter plot: key, `actual`, `prediction` and `residual`."""
     actual = F.col(sql_text.name(label))
     return sample_rows(scored, fraction, seed, key).select(
-        *key, actual.alias("actual"), "prediction", (actual - F.col("prediction")).alias("residual")
+        *map(sql_text.name, key),
+        actual.alias("actual"),
+        "prediction",
+        (actual - F.col("prediction")).alias("residual"),
     )

@@ -16,6 +16,8 @@ from tabreg.spec import Derived, TableSpec, distance, ratio
 
 FEATURES = "features"
 RAW_FEATURES = "raw_features"
+# What a label is called while MLlib has it, as MLlib can't take a name with a dot in it.
+LABEL = "_label"
 
 
 def require_columns(df: DataFrame, numeric: Sequence[str], others: Sequence[str] = ()) -> None:
@@ -109,7 +111,7 @@ def drop_invalid_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def assembly_stage(features: Sequence[str], output: str = RAW_FEATURES) -> VectorAssembler:
     """The stage that packs the features of rows without gaps into one vector column."""
-    return VectorAssembler(inputCols=list(features), outputCol=output)
+    return VectorAssembler(inputCols=list(map(sql_text.name, features)), outputCol=output)
 
 
 def _scaler(with_mean: bool = True, with_std: bool = True) -> StandardScaler:

@@ -17,7 +17,7 @@ from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED
 from tabreg.kernels.trees import heap_numbers
-from tabreg.operators.features import RAW_FEATURES, assembly_stage
+from tabreg.operators.features import LABEL, RAW_FEATURES, assembly_stage
 from tabreg.operators.forest import NODE_SCHEMA, Forest
 from tabreg.operators.sampling import materialize
 from tabreg.runtime import heap_bytes, in_parallel, scratch_path, write_through
@@ -83,7 +83,7 @@ def fit_forest(
 
     settings = {
         "featuresCol": RAW_FEATURES,
-        "labelCol": spec.label,
+        "labelCol": LABEL,
         "maxDepth": params.max_depth,
         "minInstancesPerNode": params.min_rows,
         "featureSubsetStrategy": "onethird",
@@ -91,7 +91,8 @@ def fit_forest(
         **options,
     }
     vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)
-    vectors = materialize(vectors, spec.key, partitions)
+    # Sorted by their features, neighbors tend to reach the same nodes, which suits the CPU's cache.
+    vectors = materialize(vectors.withColumnRenamed(spec.label, LABEL), [RAW_FEATURES], partitions)
     folder = scratch_path(spark, "trees")
 
     def grow_group(trees_before: int) -> None:

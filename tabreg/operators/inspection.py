@@ -43,10 +43,11 @@ def error_by_tree_count(forest: Forest, rows: DataFrame, label: str) -> DataFram
     # The outer form of explode keeps the optimizer from scoring once more to test for emptiness.
     return (
         forest.with_staged_predictions(rows)
-        .select(label, F.posexplode_outer("predictions").alias("place", "prediction"))
+        .withColumnRenamed(label, "_label")
+        .select("_label", F.posexplode_outer("predictions").alias("place", "prediction"))
         .where(F.isnotnull("place"))
         .groupBy((F.col("place") + 1).alias("n_trees"))
-        .agg(F.count("*").alias("n"), rmse(label).alias("rmse"), mae(label).alias("mae"))
+        .agg(F.count("*").alias("n"), rmse("_label").alias("rmse"), mae("_label").alias("mae"))
     )
 
 

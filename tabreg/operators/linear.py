@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.errors import NoTrainingRows
-from tabreg.operators.features import FEATURES
+from tabreg.operators.features import FEATURES, LABEL
 from tabreg.runtime import local_frame
 
 PENALTY = 0.01
@@ -34,12 +34,12 @@ def fit_linear(
         raise NoTrainingRows("no usable rows to fit a linear model on")
     return LinearRegression(
         featuresCol=FEATURES,
-        labelCol=label,
+        labelCol=LABEL,
         regParam=penalty,
         elasticNetParam=mix,
         maxIter=max_iter,
         tol=tolerance,
-    ).fit(train)
+    ).fit(train.withColumnRenamed(label, LABEL))
 
 
 def terms(model, features: Sequence[str]) -> list[tuple[str, float]]:

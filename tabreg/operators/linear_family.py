@@ -19,7 +19,8 @@ from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.metrics import error_metrics
 from tabreg.functions.numeric import TOLERANCE
-from tabreg.kernels.least_squares import Moments, elastic_net, forward_steps
+from tabreg.kernels.batches import split_table
+from tabreg.kernels.least_squares import PAIR_FIELDS, Moments, elastic_net, forward_steps
 from tabreg.operators.linear import MIX, PENALTY, terms
 from tabreg.operators.moments import as_vector, merge_moments, vector_moments
 from tabreg.operators.sampling import TEST, TRAIN, assign_folds, train_rows
@@ -30,10 +31,16 @@ from tabreg.spec import TableSpec
 def collect_moments(rows: DataFrame, spec: TableSpec, part: Column) -> dict[object, Moments]:
     """The moments of each part of the rows, for a `part` of few values: folds, splits, months."""
     pairs = vector_moments(rows.withColumn("_part", part), as_vector(spec.variables), ["_part"])
-    parts = {}
-    for pair in collect_report(pairs).to_pylist():
-        parts.setdefault(pair["_part"], []).append(pair)
-    return {name: Moments.of(own) for name, own in parts.items()}
+    report = collect_report(pairs.select("_part", F.struct(*PAIR_FIELDS).alias("pair")))
+    return {name: Moments.of(own) for (name,), own in split_table(report, ["_part"], "pair")}
+
+
+def fetch_moments(pairs: DataFrame) -> Moments:
+    """The moments in an ungrouped result of `vector_moments`. Raises `NoTrainingRows` if none."""
+    report = collect_report(pairs.select(*PAIR_FIELDS))
+    if not report.num_rows:
+        raise NoTrainingRows("no usable rows to fit a linear model on")
+    return Moments.of(report.to_struct_array().combine_chunks())
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -54,10 +61,7 @@ def solve_linear(
 
     It predicts what `linear.fit_linear` does, from one pass instead of three and with no vectors.
     """
-    pairs = vector_moments(train, as_vector(spec.variables)).collect()
-    if not pairs:
-        raise NoTrainingRows("no usable rows to fit a linear model on")
-    fit = elastic_net(Moments.of(pairs), penalty, mix)
+    fit = elastic_net(fetch_moments(vector_moments(train, as_vector(spec.variables))), penalty, mix)
     formula = _formula(sql_text.double(fit.intercept), map(sql_text.double, fit.coefficients), spec)
     return SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")
 
@@ -139,27 +143,24 @@ def fit_per_group(
     The groups may be any number: they are solved on the executors.
     """
     per_group = write_through(vector_moments(rows, as_vector(spec.variables), [group, "split"]))
-    all_train = merge_moments(train_rows(per_group)).collect()
-    if not all_train:
-        raise NoTrainingRows("no usable rows to fit the overall model on")
-    overall = elastic_net(Moments.of(all_train), penalty, mix)
+    overall = elastic_net(fetch_moments(merge_moments(train_rows(per_group))), penalty, mix)
 
-    def errors_of(train_pairs: list, test_pairs: list) -> tuple:
-        train = Moments.of(train_pairs)
+    def errors_of(train_pairs: pa.ListScalar, test_pairs: pa.ListScalar) -> tuple:
+        train = Moments.of(train_pairs.values)
         own = elastic_net(train, penalty, mix)
-        if not test_pairs:
+        if not len(test_pairs):
             return own.rmse(train), None, None
-        test = Moments.of(test_pairs)
+        test = Moments.of(test_pairs.values)
         return own.rmse(train), own.rmse(test), overall.rmse(test)
 
     names = ("train_rmse", "test_rmse", "overall_test_rmse")
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def fit_and_test(train: pa.Array, test: pa.Array) -> pa.Array:
-        errors = list(map(errors_of, train.to_pylist(), test.to_pylist()))
+        errors = list(map(errors_of, train, test))
         return pa.array(errors, pa.struct([(name, pa.float64()) for name in names]))
 
-    pair = F.struct("index_a", "index_b", "n", "products", "mean_a", "low_a", "high_a")
+    pair = F.struct(*PAIR_FIELDS)
     return (
         per_group.where(F.isnotnull(group))
         .groupBy(group)

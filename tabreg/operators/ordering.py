@@ -22,52 +22,86 @@ Batches = Iterator[pa.RecordBatch]
 def _scan_slices(
     df: DataFrame, order: Sequence[str | Column], scan: Callable[[Batches], Batches]
 ) -> DataFrame:
-    """Append `_slice`, and pass each slice's rows through `scan` in order."""
+    """Append `_slice`, and pass each slice's rows through `scan` in order.
+
+    The slices' bounds come from a sample, so the result must be stored if it is read twice.
+    """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = ordered.withColumn("_slice", F.spark_partition_id())
-    # Range bounds come from a sample, so the slices are stored before they are read twice.
-    return write_through(sliced.mapInArrow(scan, sliced.schema))
+    return sliced.mapInArrow(scan, sliced.schema)
 
 
-def running_counts(
-    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], counts: Sequence[str]
+def _sums_within_slices(
+    df: DataFrame, order: Sequence[str | Column], sums: dict[str, Column]
 ) -> DataFrame:
-    """Append, for each column of counts, its sum so far in the group and the group's whole sum.
-
-    They are named `running_*`, which includes the row itself, and `total_*`.
-    """
-    running = {f"running_{name}": name for name in counts}
+    """Append `_slice` and, under each name, the running sum of its column since the slice began."""
+    names = list(sums)
 
     def add_up(batches: Batches) -> Batches:
-        carried = dict.fromkeys(running, 0)
+        carried = dict.fromkeys(names, 0)
         for batch in filter(len, batches):
-            for name in running:
-                sums = pc.cumulative_sum(batch[name], start=carried[name])
-                carried[name] = sums[-1]
-                batch = batch.set_column(batch.schema.get_field_index(name), name, sums)
+            for name in names:
+                so_far = pc.cumulative_sum(batch[name], start=carried[name])
+                carried[name] = so_far[-1]
+                batch = batch.set_column(batch.schema.get_field_index(name), name, so_far)
             yield batch
 
-    starts = {name: F.col(count).cast("bigint") for name, count in running.items()}
-    sliced = _scan_slices(df.withColumns(starts), [*by, *order], add_up)
+    return _scan_slices(df.withColumns(sums), order, add_up)
+
+
+def summarize_running_sum(
+    df: DataFrame, by: Sequence[str], order: str, amount: str, **aggregates: str
+) -> DataFrame:
+    """Aggregate over a running sum, without ever storing it: one row per group and slice.
 
+    The SQL `aggregates` see the column `running`. Adding the slice's `offset` to it gives the sum
+    of `amount` over the group up to and including the row; `total` is that over the whole group.
+    A group must not hold a value of `order` twice.
+    """
     group = Window.partitionBy(*by)
-    so_far = group.orderBy("_slice")
+    slices = (
+        _sums_within_slices(df, [*by, order], {"running": F.col(amount)})
+        .groupBy(*by, "_slice")
+        .agg(
+            F.sum(amount).alias("_own"),
+            F.max_by("running", order).alias("_last"),
+            *(F.expr(sql).alias(name) for name, sql in aggregates.items()),
+        )
+    )
+    offset = F.sum("_own").over(group.orderBy("_slice")) - F.col("_last")
+    total = F.sum("_own").over(group)
+    return slices.select(*by, offset.alias("offset"), total.alias("total"), *aggregates)
+
+
+def running_counts(
+    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], counts: Sequence[str]
+) -> DataFrame:
+    """Append, for each column of counts, its sum so far in the group and the group's whole sum.
+
+    They are named `running_*`, which includes the row itself, and `total_*`.
+    """
+    running = {f"running_{name}": F.col(name).cast("bigint") for name in counts}
+    sliced = write_through(_sums_within_slices(df, [*by, *order], running))
+
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            *(F.max(name).alias(name) for name in running),
+            *(F.expr(f"sum({name}) AS {name}") for name in counts),
+            *(F.expr(f"max({name}) AS {name}") for name in running),
         )
-        .select(
+        .selectExpr(
             *by,
             "_slice",
-            *((F.sum(n).over(so_far) - F.col(f"running_{n}")).alias(f"_to_{n}") for n in counts),
-            *(F.sum(name).over(group).alias(f"total_{name}") for name in counts),
+            *(f"sum({n}) OVER ({group} ORDER BY _slice) - running_{n} AS _to_{n}" for n in counts),
+            *(f"sum({name}) OVER ({group}) AS total_{name}" for name in counts),
         )
     )
+    # Without groups there is one offset per shuffle partition, which needs no measuring.
+    offsets = lookup_table(offsets) if by else F.broadcast(offsets)
     return (
-        join_groups(sliced, lookup_table(offsets), [*by, "_slice"])
-        .withColumns({f"running_{n}": F.col(f"running_{n}") + F.col(f"_to_{n}") for n in counts})
+        join_groups(sliced, offsets, [*by, "_slice"])
+        .withColumns({f"running_{name}": F.expr(f"running_{name} + _to_{name}") for name in counts})
         .drop("_slice", *(f"_to_{name}" for name in counts))
     )
 
@@ -89,7 +123,8 @@ def fill_forward(df: DataFrame, order: Sequence[str | Column], column: str) -> D
                 batch = batch.set_column(batch.schema.get_field_index(name), name, array)
             yield batch
 
-    sliced = _scan_slices(df.withColumn("_ends_batch", F.lit(None).cast("bigint")), order, fill)
+    unmarked = df.withColumn("_ends_batch", F.lit(None).cast("bigint"))
+    sliced = write_through(_scan_slices(unmarked, order, fill))
     ends = (
         sliced.where(F.isnotnull("_ends_batch"))
         .groupBy("_slice")

@@ -1,0 +1,18 @@
+"""The block groups of a data folder, as the dataset that models learn from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabreg.housing import HOUSING
+from tabreg.runtime import spread
+from tabreg.sources.tables import read_blocks
+from tabreg.workflow import Dataset
+
+
+def usable_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable blocks with their features and split, for jobs that only sum them up."""
+    return Dataset(read_blocks(spark, data_dir), HOUSING).rows
+
+
+def block_dataset(spark: SparkSession, data_dir: str, scale_on_train: bool = False) -> Dataset:
+    """The blocks spread over all cores, for jobs that build vectors or walk trees for each."""
+    return Dataset(spread(read_blocks(spark, data_dir)), HOUSING, scale_on_train)

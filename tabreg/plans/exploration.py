@@ -6,6 +6,7 @@ from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING
 from tabreg.operators import correlation, drift, profile
 from tabreg.operators.features import derive
+from tabreg.plans.datasets import usable_blocks
 from tabreg.sources.tables import read_blocks, read_feed, read_table, without_redeliveries
 from tabreg.workflow import Dataset, explore
 
@@ -74,8 +75,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the test set is distributed like the train set in each feature and the label."""
-    rows = Dataset(read_blocks(spark, data_dir), HOUSING).rows
-    return drift.split_balance(rows, HOUSING.variables)
+    return drift.split_balance(usable_blocks(spark, data_dir), HOUSING.variables)
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

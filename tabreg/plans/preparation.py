@@ -8,8 +8,9 @@ from tabreg.housing import HOUSING
 from tabreg.operators import features, profile
 from tabreg.operators.features import FEATURES, RAW_FEATURES
 from tabreg.operators.sampling import TRAIN, assign_folds, sample_rows, split_rows
+from tabreg.plans.datasets import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
-from tabreg.runtime import concurrently, scratch_path, write_through
+from tabreg.runtime import concurrently, scratch_path, spread, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
@@ -20,7 +21,8 @@ def stage_and_load_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write all blocks as CSV and load them back with inferred types, cached and unchanged."""
-    return stage_as_csv(read_blocks(spark, data_dir), output_dir or scratch_path(spark, "staging"))
+    blocks = spread(read_blocks(spark, data_dir))
+    return stage_as_csv(blocks, output_dir or scratch_path(spark, "staging"))
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,7 @@ def sample_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means and deviations that standardize features, over all usable rows and over train."""
-    rows = Dataset(read_blocks(spark, data_dir), HOUSING).rows
-    return profile.scaling_statistics(rows, HOUSING.features)
+    return profile.scaling_statistics(usable_blocks(spark, data_dir), HOUSING.features)
 
 
 @fitted_result("block_id bigint, split string", doubles(*HOUSING.features, "label"))
@@ -80,7 +81,7 @@ def prepare_train_test(
     Stores the vectors as the table `sets`, beside the fitted preprocessing and the reports.
     """
     output_dir = output_dir or scratch_path(spark, "prepared")
-    data = Dataset(read_blocks(spark, data_dir), HOUSING)
+    data = block_dataset(spark, data_dir)
     sets = data.scaled.select("block_id", FEATURES, F.col(HOUSING.label).alias("label"), "split")
     stored, *_ = concurrently(
         spark,
@@ -97,7 +98,7 @@ def apply_saved_preprocessor(
 ) -> DataFrame:
     """Fit the preprocessing on train blocks only, save it, and scale the feed with what loads."""
     path = f"{output_dir or scratch_path(spark, 'prepared')}/models/preprocessor"
-    data = Dataset(read_blocks(spark, data_dir), HOUSING, scale_on_train=True)
+    data = block_dataset(spark, data_dir, scale_on_train=True)
     save_model(data.preprocessor, path)
     readings = without_redeliveries(read_feed(spark, data_dir))
     return features.unpack_features(load_model(path).transform(readings), HOUSING.features)

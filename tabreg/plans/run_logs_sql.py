@@ -14,7 +14,8 @@ _LOG = f"""
     forest AS (FROM tested WHERE model_name = 'forest'),
     tuned AS (FROM tested WHERE model_name = 'tuned')"""
 
-_BOTH_SPLITS = "max($) FILTER (split = 'train') AS train_$, max($) FILTER (split = 'test') AS test_$"
+_BOTH_SPLITS = """
+    max($) FILTER (split = 'train') AS train_$, max($) FILTER (split = 'test') AS test_$"""
 
 EVALUATE_SCORED_RUNS_SQL = f"WITH {_LOG} FROM metrics"
 

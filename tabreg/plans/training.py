@@ -9,38 +9,36 @@ from tabreg.operators.forest import feature_importances, top_features
 from tabreg.operators.forest_training import fit_forest
 from tabreg.operators.linear import PENALTY
 from tabreg.operators.linear_family import regularization_path, solve_linear
+from tabreg.operators.sampling import train_rows
+from tabreg.plans.datasets import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.runtime import concurrently, in_parallel, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_models
-from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
-from tabreg.workflow import Dataset, compare_models, train_models
+from tabreg.sources.tables import read_feed, without_redeliveries
+from tabreg.workflow import compare_models, train_models
 
 _SCORED_ROWS = "block_id bigint, split string, label double, prediction double"
 
 
-def _blocks(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset(read_blocks(spark, data_dir), HOUSING)
-
-
 @fitted_result("term string, coefficient double")
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net's intercept and its coefficient for each standardized feature."""
-    return regularization_path(_blocks(spark, data_dir).rows, HOUSING, [PENALTY])
+    return regularization_path(usable_blocks(spark, data_dir), HOUSING, [PENALTY])
 
 
 @fitted_result(_SCORED_ROWS)
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test block, valued by the elastic net."""
-    data = _blocks(spark, data_dir)
-    scored = predict(solve_linear(data.train, HOUSING), data.rows)
+    rows = usable_blocks(spark, data_dir)
+    scored = predict(solve_linear(train_rows(rows), HOUSING), rows)
     return scored.withColumn("label", F.col(HOUSING.label))
 
 
 @fitted_result(_SCORED_ROWS)
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test block, valued by a forest of 100 trees of depth 10."""
-    data = _blocks(spark, data_dir)
+    data = block_dataset(spark, data_dir)
     scored = predict(fit_forest(data.train, HOUSING), data.rows)
     return scored.withColumn("label", F.col(HOUSING.label))
 
@@ -48,13 +46,14 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @fitted_result("rank_no int, feature string, importance double")
 def forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that matter most to a freshly trained forest."""
-    return top_features(feature_importances(fit_forest(_blocks(spark, data_dir).train, HOUSING)))
+    forest = fit_forest(block_dataset(spark, data_dir).train, HOUSING)
+    return top_features(feature_importances(forest))
 
 
 @fitted_result("block_id bigint", doubles("actual", "prediction", "residual"))
 def predicted_vs_actual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the test blocks, with the forest's value beside the true one."""
-    data = _blocks(spark, data_dir)
+    data = block_dataset(spark, data_dir)
     scored = predict(fit_forest(data.train, HOUSING), data.test)
     return predicted_vs_actual(scored, HOUSING.label, HOUSING.key)
 
@@ -68,7 +67,7 @@ def train_base_models(
     Stores the two models, the forest's scored test rows and its top features.
     """
     output_dir = output_dir or scratch_path(spark, "base-models")
-    base = train_models(_blocks(spark, data_dir))
+    base = train_models(block_dataset(spark, data_dir))
     scored = predict(base.forest, base.data.test).select("block_id", HOUSING.label, "prediction")
     metrics, *_ = concurrently(
         spark,
@@ -89,7 +88,7 @@ def compare_and_save_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train both models, name the winner, and write the comparison and importance reports."""
-    base = train_models(_blocks(spark, data_dir))
+    base = train_models(block_dataset(spark, data_dir))
     return compare_models(base, output_dir or scratch_path(spark, "comparison"))
 
 
@@ -101,7 +100,7 @@ def save_reload_and_score(
 ) -> DataFrame:
     """Save both models, and value the raw feed with nothing but what is loaded back."""
     folder = f"{output_dir or scratch_path(spark, 'base-models')}/models"
-    paths = save_models(spark, train_models(_blocks(spark, data_dir)).pipelines(), folder)
+    paths = save_models(spark, train_models(block_dataset(spark, data_dir)).pipelines(), folder)
     readings = without_redeliveries(read_feed(spark, data_dir))
     for name, model in zip(paths, in_parallel(spark, load_model, paths.values())):
         output = f"{name}_prediction"

@@ -6,26 +6,22 @@ from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING
 from tabreg.operators import linear_family, validation
 from tabreg.operators.features import usable_rows
+from tabreg.plans.datasets import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
-from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
-from tabreg.workflow import Dataset
-
-
-def _usable_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(read_blocks(spark, data_dir), HOUSING).rows
+from tabreg.sources.tables import read_feed, without_redeliveries
 
 
 @fitted_result("penalty double, term string, coefficient double")
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the linear coefficients enter and grow as the penalty falls from 1 to 0.001."""
     penalties = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
-    return linear_family.regularization_path(_usable_blocks(spark, data_dir), HOUSING, penalties)
+    return linear_family.regularization_path(usable_blocks(spark, data_dir), HOUSING, penalties)
 
 
 @fitted_result("round_no int, feature string", doubles("train_rmse", "test_rmse"))
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a small linear model from up to ten features, adding the most helpful one each time."""
-    return linear_family.select_forward(_usable_blocks(spark, data_dir), HOUSING)
+    return linear_family.select_forward(usable_blocks(spark, data_dir), HOUSING)
 
 
 @fitted_result(
@@ -34,19 +30,19 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def county_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One elastic net per county with 30 train rows or more, tested against the overall one."""
-    return linear_family.fit_per_group(_usable_blocks(spark, data_dir), HOUSING, "county_id")
+    return linear_family.fit_per_group(usable_blocks(spark, data_dir), HOUSING, "county_id")
 
 
 @fitted_result("fold int, n_counties bigint, n_rows bigint", doubles("linear_rmse", "forest_rmse"))
 def county_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both models carry over to unseen places: each is tested on counties it never saw."""
-    folds = validation.group_holdout(_usable_blocks(spark, data_dir), HOUSING, "county_id")
+    folds = validation.group_holdout(block_dataset(spark, data_dir).rows, HOUSING, "county_id")
     return folds.withColumnRenamed("n_groups", "n_counties")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more data still helps: test errors after fitting on 10, 25, 50 and 100% of train."""
-    return validation.learning_curve(_usable_blocks(spark, data_dir), HOUSING)
+    return validation.learning_curve(block_dataset(spark, data_dir).rows, HOUSING)
 
 
 @fitted_result(
@@ -55,7 +51,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def refit_on_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it costs to keep only the forest's ten most important features."""
-    return validation.refit_on_top_features(_usable_blocks(spark, data_dir), HOUSING)
+    return validation.refit_on_top_features(block_dataset(spark, data_dir).rows, HOUSING)
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

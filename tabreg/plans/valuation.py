@@ -1,4 +1,4 @@
-"""Jobs that value blocks with the stored forest and examine how well it does. Nothing is trained."""
+"""Jobs that value blocks with the stored forest and examine it. Nothing is trained."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

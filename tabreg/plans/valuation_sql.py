@@ -19,7 +19,8 @@ SAVED_FOREST_IMPORTANCES_SQL = f"""
         WHERE feature IN {names(FEATURES)} AND isfinite(gain) AND gain > 0 AND n_rows > 0),
     features AS (
         SELECT feature,
-               coalesce(sum(share) / (SELECT count(DISTINCT tree_id) FROM counted), 0) AS importance,
+               coalesce(sum(share) / (SELECT count(DISTINCT tree_id) FROM counted), 0)
+                   AS importance,
                count(share) AS n_nodes
         FROM {names(FEATURES, "feature")} LEFT JOIN counted USING (feature) GROUP BY feature)
     SELECT *, row_number() OVER (ORDER BY round(importance, 9) DESC, feature)::INTEGER AS rank_no

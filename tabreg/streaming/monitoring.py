@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabreg.errors import NoTrainingRows
 from tabreg.functions import metrics
 from tabreg.functions.dates import more_hours_apart, utc_day
 from tabreg.housing import HOUSING
-from tabreg.kernels.least_squares import Moments, elastic_net
+from tabreg.kernels.least_squares import elastic_net
 from tabreg.operators.features import usable_rows
 from tabreg.operators.forest import Forest
 from tabreg.operators.linear import MIX, PENALTY, terms
+from tabreg.operators.linear_family import fetch_moments
 from tabreg.operators.moments import MOMENTS_SCHEMA, as_vector, merge_moments, vector_moments
 from tabreg.operators.profile import describe_columns
 from tabreg.operators.reshape import for_every_column
@@ -100,10 +102,10 @@ class LinearRefit(StreamJob):
         arrived = vector_moments(readings, as_vector(HOUSING.variables))
         earlier = self._moments.latest(before=batch_id)
         self._moments.write(merge_moments(earlier.unionByName(arrived)), batch_id)
-        pairs = self._moments.read([batch_id]).collect()
-        if not pairs:
+        try:
+            moments = fetch_moments(self._moments.read([batch_id]))
+        except NoTrainingRows:
             return
-        moments = Moments.of(pairs)
         fit = elastic_net(moments, PENALTY, MIX)
         scaled, raw = (dict(terms(f, HOUSING.features)) for f in (fit.standardized(moments), fit))
         table = [(term, scaled[term], raw[term], moments.n) for term in scaled]

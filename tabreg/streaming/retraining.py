@@ -115,8 +115,8 @@ class RetrainingServer(StreamJob):
                     self._log.write(self._as_table(log[-1:]), len(log))
                 version = sum(d.action == "promoted" for d in log if d.received_month < month)
                 readings = derive(batch.where(F.col("month") == month), HOUSING.derived)
-                valued = self._forest(version).transform(readings)
-                self.served(month).write(valued.withColumn("model_version", F.lit(version)), batch_id)
+                readings = readings.withColumn("model_version", F.lit(version))
+                self.served(month).write(self._forest(version).transform(readings), batch_id)
 
     def _measure(self, month: str, log: list[Decision]) -> Decision:
         """The state of a month that follows those in the log."""
@@ -192,6 +192,6 @@ def stream_retrain_on_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Serve the stored forest on the feed, replacing it when it drifts; one log row per month."""
-    snapshot, forest = tables.read_blocks(spark, data_dir), tables.read_stored_forest(spark, data_dir)
-    server = RetrainingServer(snapshot, forest, output_dir)
+    forest = tables.read_stored_forest(spark, data_dir)
+    server = RetrainingServer(tables.read_blocks(spark, data_dir), forest, output_dir)
     return server.catch_up(tables.read_feed_stream(spark, data_dir))

@@ -28,6 +28,7 @@ from tabreg.operators.features import (
     derivation_stage,
     derive,
     fit_preprocessor,
+    numeric_columns,
     require_columns,
     usable_rows,
 )
@@ -45,13 +46,17 @@ from tabreg.spec import TableSpec
 def stage_as_csv(df: DataFrame, output_dir: str) -> DataFrame:
     """Write the table as CSV, load it back, and report its shape and a preview.
 
-    Inference may pick a narrower type, or text for a column without values, so the columns are
-    cast back. The result is cached for repeated passes; the caller unpersists it.
+    The types of an all-numeric table are inferred, then cast back where inference picked a
+    narrower one. Any other table keeps its schema, as its text might be taken for numbers.
+    The result is cached for repeated passes; the caller unpersists it.
     """
-    write_csv(df, f"{output_dir}/staged")
-    inferred = read_csv(df.sparkSession, f"{output_dir}/staged")
-    types = {f.name: F.col(sql_text.name(f.name)).cast(f.dataType) for f in df.schema}
-    loaded = inferred.withColumns(types).persist()
+    spark, path = df.sparkSession, f"{output_dir}/staged"
+    write_csv(df, path)
+    if numeric_columns(df) == df.columns:
+        types = {f.name: F.col(sql_text.name(f.name)).cast(f.dataType) for f in df.schema}
+        loaded = read_csv(spark, path).withColumns(types).persist()
+    else:
+        loaded = read_csv(spark, path, df.schema, multiline=True).persist()
     reports = {"shape": profile.table_shape(loaded), "preview": profile.preview(loaded)}
     write_reports(reports, f"{output_dir}/reports")
     return loaded

@@ -15,6 +15,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -25,10 +26,11 @@ def spark():
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles spread out and joins shuffled, as they are on large tables."""
+    """Give small tables what large ones have: many tasks, many batches and shuffled joins."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -53,6 +55,12 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables(), files=3)
 
 
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request):
+    """Ordinary tables, then odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     tables = {name: [] for name in made_up.SCHEMAS}

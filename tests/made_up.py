@@ -46,8 +46,9 @@ SCHEMAS = {
 
 REMARKS = [
     *(None, "", " ", "  padded  ", "null", "NaN", "#hash", "a,b", 'say "hi"', '"', '""', '","'),
-    *("back\\slash", "ends in \\", '\\"', "two\nlines", "\n", "dos\r\nline", "lone\rreturn", "end\r"),
-    *("tab\t", "é é \U0001f3e1", "﻿mark", "nul\x00byte", "long " * 20_000),
+    *("back\\slash", "ends in \\", '\\"'),
+    *("two\nlines", "\n", "dos\r\nline", "lone\rreturn", "end\r"),
+    *("tab\t", "e\u0301 é \U0001f3e1", "\ufeffmark", "nul\x00byte", "long " * 20_000),
 ]
 
 ODD_LINES = [
@@ -62,7 +63,7 @@ ODD_LINES = [
         for field in ('"3,75"', '"1', '1"', '"1""2"', "n/a", "nan", "+Inf", "Infinity", "1 2", ".")
         + ("1d", "0x1p3", "1e", "--1", "1_0", "\t1", "１２", "1.2.3", "-", "-NaN")
     ),
-    GOOD_LINE + " ",
+    GOOD_LINE + "\u2028",
 ]
 
 
@@ -216,11 +217,12 @@ def odd_tables():
     block_groups = [
         *blocks(range(-10, 600), fault_rate=0.03),
         *blocks([2**62], county_id=5, **dict.fromkeys(HOUSING.measures)),
-        *blocks([700], county_id=6, ave_rooms=1.005, ave_bedrms=1.0, population=-2.675, ave_occup=1),
+        *blocks([700], county_id=6, ave_rooms=1.005, ave_bedrms=1, population=-2.675, ave_occup=1),
         *blocks([701], seed=9),
         *blocks([702], seed=9),
     ]
-    counties = [(1, "Alder", "coast"), (2, "Alder", "coast"), (3, "Öst", None), (4, "Elm", "Hills ")]
+    counties = [(1, "Alder", "coast"), (2, "Alder", "coast")]
+    counties += [(3, "Öst", None), (4, "Elm", "Hills ")]
     return {
         "block_groups": block_groups,
         "block_feed": readings(400, fault_rate=0.02),
