@@ -1,5 +1,6 @@
 """Spark SQL fragments, for expressions that are saved with a model or repeated per column."""
 
+import math
 from collections.abc import Iterable
 
 # A double holds 15 decimal digits exactly; one of them is the 5 that marks a tie.
@@ -17,8 +18,8 @@ def string(text: str) -> str:
 
 
 def double(number: float) -> str:
-    """A finite double literal that keeps every digit."""
-    return f"({float(number)!r}D)"
+    """A double literal that keeps every digit."""
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{number}')"
 
 
 def as_double(column: str) -> str:

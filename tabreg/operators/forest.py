@@ -20,7 +20,7 @@ from tabreg.functions.numeric import all_finite, comparable
 from tabreg.kernels.trees import pack_trees, tree_votes
 from tabreg.operators.features import require_columns
 from tabreg.operators.reshape import for_every_column, rank_columns
-from tabreg.runtime import write_through
+from tabreg.runtime import collect_report, lookup_table, write_through
 
 NODE_SCHEMA = (
     "tree_id bigint, node_no bigint, feature string, threshold double, node_value double, "
@@ -171,11 +171,13 @@ class _Scorer:
         return F.when(all_finite(*self.features), result)
 
     def _walk_by_joins(self, df: DataFrame) -> DataFrame:
-        """Staged predictions with the nodes left on the executors: one join per tree level."""
+        """Staged predictions by one join per tree level.
+
+        The upper levels, whose few nodes every row passes, are still small enough to broadcast.
+        """
         values = F.array(*self._values(df)).alias("values")
-        roots, last_node = self.nodes.agg(
-            F.expr("collect_list(tree_id) FILTER (WHERE node_no = 1)"), F.max("node_no")
-        ).first()
+        roots = collect_report(self.nodes.where("node_no = 1"))["tree_id"].to_pylist()
+        last_node = self.nodes.agg(F.max("node_no")).first()[0]
         rows = write_through(df.withColumn("_row", F.monotonically_increasing_id()))
         walkers = rows.where(all_finite(*self.features)).select(
             "_row",
@@ -184,8 +186,9 @@ class _Scorer:
             F.lit(1).cast("bigint").alias("node_no"),
             F.lit(None).cast("double").alias("vote"),
         )
-        for _ in range((last_node or 0).bit_length()):
-            walkers = walkers.join(self.nodes, ["tree_id", "node_no"], "left").selectExpr(
+        for depth in range(last_node.bit_length()):
+            level = lookup_table(self.nodes.where(F.shiftright("node_no", depth) == 1))
+            walkers = walkers.join(level, ["tree_id", "node_no"], "left").selectExpr(
                 "_row",
                 "values",
                 "tree_id",

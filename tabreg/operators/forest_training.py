@@ -88,6 +88,8 @@ def fit_forest(
         "minInstancesPerNode": params.min_rows,
         "featureSubsetStrategy": "onethird",
         "cacheNodeIds": True,
+        # Lost node ids are rebuilt without a shuffle, so they are rarely worth storing.
+        "checkpointInterval": 30,
         **options,
     }
     vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)

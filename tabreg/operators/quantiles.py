@@ -2,8 +2,8 @@
 
 `percentile` holds a whole group in one buffer. Here the values are counted in narrow cells, the
 counts tell which cells hold a cut, and only those are looked at again. Nothing but counts is
-shuffled. That takes two passes, and one more for every few thousand times that a cell is larger
-than one task should sort.
+shuffled. That takes two passes. While a cell is still too full for one task to sort, a further
+pass splits it into a few thousand.
 """
 
 from collections.abc import Sequence

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
 from tabreg.runtime import spread
 from tabreg.sources.tables import read_blocks
-from tabreg.workflow import Dataset
 
 
 def usable_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

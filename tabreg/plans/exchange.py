@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.dataset import Dataset
 from tabreg.functions.dates import utc_month
 from tabreg.housing import CSV_COLUMNS, HOUSING, READING_ORDER
 from tabreg.operators.evaluation import LINEAR, METRICS, evaluate_models
@@ -16,7 +17,7 @@ from tabreg.sources import deliveries, tables
 from tabreg.sources.csv_files import read_csv, write_csv
 from tabreg.sources.models import chain, save_model
 from tabreg.sources.versions import VersionedTable
-from tabreg.workflow import Dataset, train_linear
+from tabreg.workflow import train_linear
 
 
 def ingest_csv_files(

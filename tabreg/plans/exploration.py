@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabreg.dataset import Dataset
 from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING
 from tabreg.operators import correlation, drift, profile
 from tabreg.operators.features import derive
-from tabreg.plans.datasets import usable_blocks
+from tabreg.plans.blocks import usable_blocks
 from tabreg.sources.tables import read_blocks, read_feed, read_table, without_redeliveries
-from tabreg.workflow import Dataset, explore
+from tabreg.workflow import explore
 
 
 def preview_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

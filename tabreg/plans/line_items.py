@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabreg.dataset import Dataset
 from tabreg.operators.evaluation import LINEAR, METRICS, evaluate_models
 from tabreg.operators.features import ratio_features
 from tabreg.operators.linear_family import solve_linear
@@ -9,7 +10,6 @@ from tabreg.operators.profile import describe_columns
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.sources.tables import read_table
 from tabreg.spec import TableSpec
-from tabreg.workflow import Dataset
 
 # Keyed by order, so that the lines of one order never straddle the split.
 LINE_PRICE = TableSpec(

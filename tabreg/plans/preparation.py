@@ -4,17 +4,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
 from tabreg.operators import features, profile
 from tabreg.operators.features import FEATURES, RAW_FEATURES
 from tabreg.operators.sampling import TRAIN, assign_folds, sample_rows, split_rows
-from tabreg.plans.datasets import block_dataset, usable_blocks
+from tabreg.plans.blocks import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.runtime import concurrently, scratch_path, spread, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.tables import read_blocks, read_feed, without_redeliveries
-from tabreg.workflow import Dataset, stage_as_csv
+from tabreg.workflow import stage_as_csv
 
 
 def stage_and_load_csv(

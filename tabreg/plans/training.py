@@ -10,7 +10,7 @@ from tabreg.operators.forest_training import fit_forest
 from tabreg.operators.linear import PENALTY
 from tabreg.operators.linear_family import regularization_path, solve_linear
 from tabreg.operators.sampling import train_rows
-from tabreg.plans.datasets import block_dataset, usable_blocks
+from tabreg.plans.blocks import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.runtime import concurrently, in_parallel, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports

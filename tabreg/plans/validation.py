@@ -6,7 +6,7 @@ from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING
 from tabreg.operators import linear_family, validation
 from tabreg.operators.features import usable_rows
-from tabreg.plans.datasets import block_dataset, usable_blocks
+from tabreg.plans.blocks import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.sources.tables import read_feed, without_redeliveries
 

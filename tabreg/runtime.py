@@ -11,11 +11,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tabreg.functions import sql_text
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_REPORT_ROWS = 100_000
 
 
@@ -94,7 +94,9 @@ def _cell_bytes(field: StructField) -> str:
     """SQL for a generous estimate of the memory that one of the column's values takes."""
     if isinstance(field.dataType, NumericType):
         return "16L"
-    return f"16L + 4L * coalesce(octet_length(string({sql_text.name(field.name)})), 0)"
+    # Arrays and structs are measured as text, which is several times denser.
+    factor = 1 if isinstance(field.dataType, StringType) else 4
+    return f"16L + {factor}L * coalesce(octet_length(string({sql_text.name(field.name)})), 0)"
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ over many tasks.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions import csv_text
@@ -17,22 +17,20 @@ HEADER, SKIPPED, ACCEPTED, REJECTED = "header", "skipped", "accepted", "rejected
 LINE_KEY = ("file_id", "line_no")
 
 
-def _with_headers(lines: DataFrame, expected: list[str]) -> DataFrame:
-    """Each line's `text` with its file's header: as written, as `names`, and as judged."""
+def _header_names() -> Column:
+    return F.transform(csv_text.split_fields(F.col("header")), csv_text.field_value)
+
+
+def _with_headers(lines: DataFrame, **about_header: Column) -> DataFrame:
+    """Each line's `text`, with its file's `header` and the given columns computed from that."""
     lines = lines.withColumn("text", csv_text.without_carriage_return(F.col("line_text")))
-    header, names = F.col("header"), F.col("names")
-    wanted = F.lit(expected).cast("array<string>")
-    valid = csv_text.quotes_closed(header) & (F.sort_array(names) == F.sort_array(wanted))
-    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
     headers = (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by("text", "line_no").alias("header"))
-        .withColumn("names", F.transform(csv_text.split_fields(header), csv_text.field_value))
-        .withColumns({"header_valid": valid, "places": places})
-    )
-    return lines.join(lookup_table(headers), "file_id").withColumn(
-        "is_data", F.expr("text != '' AND text != header")
+        .withColumns(about_header)
     )
+    is_data = F.expr("text != '' AND text != header")
+    return lines.join(lookup_table(headers), "file_id").withColumn("is_data", is_data)
 
 
 def judge_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -42,6 +40,9 @@ def judge_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     names, in any order. Empty lines and repeats of the header are skipped. A line is accepted if
     its header is valid and each name has a field that is empty or a number.
     """
+    names, wanted = _header_names(), F.lit(list(columns))
+    valid = csv_text.quotes_closed(F.col("header")) & (F.sort_array(names) == F.sort_array(wanted))
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
     numeric = csv_text.holds_numbers(F.col("text"), len(columns))
     verdict = (
         F.when(F.col("line_no") == F.col("header_no"), HEADER)
@@ -49,7 +50,7 @@ def judge_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .when(F.col("header_valid") & numeric, ACCEPTED)
         .otherwise(REJECTED)
     )
-    return _with_headers(lines, list(columns)).select(
+    return _with_headers(lines, header_valid=valid, places=places).select(
         *LINE_KEY, "line_text", "header_valid", "places", verdict.alias("verdict")
     )
 
@@ -109,7 +110,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
     # Lines that don't count stay with null values, so that a lone header is still reported.
     return (
-        _with_headers(lines, [])
+        _with_headers(lines, names=_header_names())
         .withColumn("fields", F.when(counted, csv_text.split_fields(text)))
         .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
         .withColumn("value", csv_text.field_value(F.get("fields", F.col("place"))))

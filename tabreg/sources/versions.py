@@ -8,6 +8,7 @@ folders are left to the storage's retention rules.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +52,9 @@ class VersionedTable:
 
     def latest(self, before: float = math.inf) -> DataFrame:
         """The rows of the last complete version below `before`; none if there is no such one."""
+        # A stream asks this in every batch, and shouldn't have to list its whole history for it.
+        if before < math.inf and files.glob(self.spark, self._folder(before - 1), "_SUCCESS"):
+            return self.read([before - 1])
         return self.read(self.versions(before)[-1:])
 
 
@@ -80,15 +84,20 @@ class KeyedTable:
         if version % self._compact_every:
             self._changes.write(rows, version)
             return
-        current = self._unsettled(before=version)
-        merged = current.union(rows.select(*current.columns))
-        self._snapshots.write(latest_per_key(merged, self._key, self._order), version)
+        snapshot, changes = self._stored(before=version)
+        self._snapshots.write(self._settle(snapshot, *changes, rows), version)
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return latest_per_key(self._unsettled(), self._key, self._order)
-
-    def _unsettled(self, before: float = math.inf) -> DataFrame:
-        snapshot = self._snapshots.versions(before)[-1:]
-        since = [v for v in self._changes.versions(before) if v > max(snapshot, default=-1)]
-        return self._snapshots.read(snapshot).union(self._changes.read(since))
+        snapshot, changes = self._stored()
+        return self._settle(snapshot, *changes) if changes else snapshot
+
+    def _stored(self, before: float = math.inf) -> tuple[DataFrame, list[DataFrame]]:
+        """The last snapshot, and the batches that came after it."""
+        last = self._snapshots.versions(before)[-1:]
+        since = [v for v in self._changes.versions(before) if v > max(last, default=-1)]
+        return self._snapshots.read(last), [self._changes.read([version]) for version in since]
+
+    def _settle(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
+        parts = (part.select(*snapshot.columns) for part in (snapshot, *changes))
+        return latest_per_key(reduce(DataFrame.union, parts), self._key, self._order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabreg.dataset import Dataset
 from tabreg.errors import NoTrainingRows
 from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING, READING_ORDER
@@ -23,7 +24,6 @@ from tabreg.runtime import cached, local_frame, write_through
 from tabreg.sources import files, tables
 from tabreg.sources.versions import VersionedTable
 from tabreg.streaming.job import StreamJob
-from tabreg.workflow import Dataset
 
 _SERVED_SCHEMA = (
     f"record_id bigint, block_id bigint, surveyed_at timestamp, {tables.MEASURES_SCHEMA}, "
@@ -40,11 +40,15 @@ _DECISION_SCHEMA = (
 class RetrainingPolicy:
     """Retrain when a month's RMSE exceeds the expected one by the share `tolerance`.
 
-    A month with fewer than `min_labelled` labels is too noisy to act on.
+    A month with fewer than `min_labelled` labels is too noisy to act on. A challenger learns from
+    the last `window_months`, since older values are what the feed has drifted away from. Only if
+    those hold fewer than `min_window_rows` usable readings are they merged into the snapshot.
     """
 
     tolerance: float = 0.05
     min_labelled: int = 100
+    window_months: int = 2
+    min_window_rows: int = 5000
     forest: ForestParams = ForestParams()
 
 
@@ -72,9 +76,8 @@ class RetrainingServer(StreamJob):
     """Writes valuations to `served`, promoted forests to `models` and its log to `decisions`.
 
     Version 0 is the forest given, and is expected to do as well as on the snapshot's test blocks.
-    A challenger learns from the snapshot refreshed with all labelled readings so far, train blocks
-    only. It meets the serving forest on the month's readings of test blocks, and if it wins, its
-    error there is the new expectation.
+    A challenger learns from train blocks only. It meets the serving forest on the month's readings
+    of test blocks, and if it wins, its error there is the new expectation.
     """
 
     def __init__(
@@ -97,10 +100,10 @@ class RetrainingServer(StreamJob):
         return tables.without_redeliveries(readings).writeStream.foreachBatch(self._serve)
 
     def result(self) -> DataFrame:
-        """One `Decision` per month."""
+        """One `Decision` per month, in order."""
         log = self._decisions()
         current = [self._measure(month, log) for month in self._open_months(log)]
-        return self._log.read().union(self._as_table(current))
+        return self._as_table(log + current)
 
     def served(self, month: str) -> VersionedTable:
         """A month's readings, each with its valuation and the version of the model that gave it."""
@@ -144,24 +147,25 @@ class RetrainingServer(StreamJob):
             return replace(month, action="kept")
         rivals = {"challenger": challenger, "serving": self._forest(month.model_version)}
         new, old = sorted(evaluate_models(rivals, holdout, HOUSING.label, by=()).collect())
-        if new.rmse < old.rmse:
+        wins = old.rmse is None or new.rmse < old.rmse
+        if wins:
             self._models.write(challenger.nodes, month.model_version + 1)
         return replace(
             month,
-            action="promoted" if new.rmse < old.rmse else "rejected",
+            action="promoted" if wins else "rejected",
             n_holdout=new.n,
             serving_holdout_rmse=old.rmse,
             challenger_holdout_rmse=new.rmse,
         )
 
     def _retrain(self, through: str) -> Forest:
-        history = self._readings([month for month in self._months() if month <= through])
-        labelled = usable_rows(history, HOUSING)
-        refreshed = upsert_revisions(
-            self._snapshot, labelled, HOUSING.key, READING_ORDER, HOUSING.label, "record_id"
-        )
-        train = write_through(Dataset(refreshed, HOUSING).train)
-        return fit_forest(train, HOUSING, self._policy.forest)
+        policy, months = self._policy, [month for month in self._months() if month <= through]
+        rows = usable_rows(self._readings(months[-policy.window_months :]), HOUSING)
+        if rows.count() < policy.min_window_rows:
+            rows = upsert_revisions(
+                self._snapshot, rows, HOUSING.key, READING_ORDER, HOUSING.label, "record_id"
+            )
+        return fit_forest(write_through(Dataset(rows, HOUSING).train), HOUSING, policy.forest)
 
     def _forest(self, version: int) -> Forest:
         """The forest of this version. The last one used stays broadcast from batch to batch."""

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreg import SchemaError, TableSpec
+from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
 from tabreg.operators import features, sampling
 from tabreg.plans import preparation
 from tabreg.runtime import local_frame
 from tabreg.sources.models import load_model
 from tabreg.sources.tables import read_blocks
-from tabreg.workflow import Dataset
 from tests.brute_force import assert_rows, read_report, sides, usable_blocks
 from tests.made_up import INF, NAN, draw
 

@@ -1,11 +1,11 @@
 """Training, cutting, scoring and saving forests."""
 
-import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tabreg import NoTrainingRows, TableSpec
+from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
 from tabreg.operators import forest_training
 from tabreg.operators.features import RAW_FEATURES, assemble_features, derive
@@ -14,7 +14,6 @@ from tabreg.operators.forest_training import ForestParams, fit_forest
 from tabreg.runtime import local_frame
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.tables import read_blocks, read_stored_forest
-from tabreg.workflow import Dataset
 from tests.brute_force import FEATURES, LABEL, assert_rows
 from tests.compare import assert_same_rows
 

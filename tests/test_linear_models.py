@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
 from tabreg.operators.linear import coefficient_table
 from tabreg.plans import exchange, line_items, shared_sql, training, tuning, validation
@@ -12,7 +13,7 @@ from tabreg.plans.exchange_sql import INGEST_CSV_FILES_SQL
 from tabreg.sources.models import load_model
 from tabreg.sources.tables import read_blocks
 from tabreg.streaming import monitoring
-from tabreg.workflow import Dataset, train_linear
+from tabreg.workflow import train_linear
 from tests import made_up
 from tests.brute_force import (
     FEATURES,

@@ -7,11 +7,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabreg.dataset import Dataset
+from tabreg.functions.metrics import bias
 from tabreg.housing import CSV_COLUMNS, HOUSING
 from tabreg.operators.forest_training import ForestParams, fit_forest
 from tabreg.plans.exchange_sql import INGEST_CSV_FILES_SQL
 from tabreg.runtime import local_frame
-from tabreg.sources.tables import read_blocks, read_feed_stream
+from tabreg.sources.tables import read_blocks, read_feed, read_feed_stream
 from tabreg.sources.versions import KeyedTable, VersionedTable
 from tabreg.streaming import (
     late_labels,
@@ -23,7 +25,6 @@ from tabreg.streaming import (
 )
 from tabreg.streaming.csv_landing import CsvLoader, read_landing
 from tabreg.streaming.retraining import RetrainingPolicy, RetrainingServer
-from tabreg.workflow import Dataset
 from tests import made_up
 from tests.brute_force import LABEL, ElasticNet, assert_rows, usable_readings
 from tests.compare import assert_matches_sql, run_sql
@@ -180,8 +181,8 @@ class TestRetraining:
         snapshot = read_blocks(spark, data_dir)
         forest = fit_forest(Dataset(snapshot, HOUSING).train, HOUSING, ForestParams(10, 7))
 
-        def serve(challenger):
-            policy = RetrainingPolicy(tolerance=0.4, forest=challenger)
+        def serve(challenger, **settings):
+            policy = RetrainingPolicy(tolerance=0.4, forest=challenger, **settings)
             server = RetrainingServer(snapshot, forest, f"{tmp_path}/out", policy)
             return server, sorted(server.catch_up(read_feed_stream(spark, data_dir)).collect())
 
@@ -204,7 +205,22 @@ class TestRetraining:
             errors = served.prediction - served[LABEL]
             assert month.rmse == pytest.approx(math.sqrt((errors**2).mean()))
 
-    def test_a_worse_forest_does_not(self, months, serve, tmp_path):
+    def test_enough_recent_readings_replace_the_snapshot(self, spark, months, serve, tmp_path):
+        elsewhere = [{**row, "block_id": row["record_id"] + 1000} for row in sum(months[:3], [])]
+        made_up.add_file(tmp_path, "block_feed", elsewhere)
+        server, log = serve(ForestParams(10, 7), window_months=1, min_window_rows=500)
+        assert [month.action for month in log] == ["kept", "promoted", "open"]
+
+        feed = read_feed(spark, str(tmp_path))
+        window = Dataset(feed.where("record_id BETWEEN 600 AND 1199"), HOUSING)
+        alone = fit_forest(window.train, HOUSING, ForestParams(10, 7))
+        expected = alone.transform(Dataset(feed.where("record_id >= 1200"), HOUSING).rows)
+        served = server.served("2024-03").read()
+        columns = ["record_id", "prediction"]
+        assert_rows(served.select(*columns), expected.select(*columns).collect(), tolerance=0)
+        assert abs(served.agg(bias(LABEL)).first()[0]) < 0.06
+
+    def test_a_worse_forest_does_not_take_over(self, months, serve, tmp_path):
         made_up.add_file(tmp_path, "block_feed", months[1] + months[2])
         _, (drifted, following) = serve(ForestParams(num_trees=1, max_depth=0))
         assert drifted.action == "rejected"

@@ -57,6 +57,7 @@ def test_all_outputs_of_the_workflow_agree(spark, odd_dir, tmp_path):
     on_train = metrics(train[LABEL], train.block_id.map(predictions))
     assert (summary.train_rmse, summary.train_mae, summary.train_r2) == pytest.approx(on_train)
     assert len(read_report(tmp_path / "reports/exploration")) == 50 + 9
+    assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(MODELS)
 
 
 def test_a_rerun_replaces_all_outputs_even_without_test_rows(spark, tmp_path):
