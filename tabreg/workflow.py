@@ -112,12 +112,9 @@ def train_linear(data: Dataset) -> LinearRegressionModel:
 
 
 def train_models(data: Dataset, forest_params: ForestParams = ForestParams()) -> BaseModels:
-    """Fit both base models on the train rows, side by side, timing each."""
-    (linear, linear_seconds), (forest, forest_seconds) = concurrently(
-        data.raw.sparkSession,
-        lambda: _timed(train_linear, data),
-        lambda: _timed(fit_forest, data.train, data.spec, forest_params),
-    )
+    """Fit both base models on the train rows, one after the other, so each time is its own."""
+    linear, linear_seconds = _timed(train_linear, data)
+    forest, forest_seconds = _timed(fit_forest, data.train, data.spec, forest_params)
     seconds = {LINEAR: linear_seconds, FOREST: forest_seconds}
     return BaseModels(data, linear, forest, forest_params, seconds)
 
