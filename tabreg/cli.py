@@ -117,6 +117,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     _add_jobs(commands.add_parser("job", help="run one job on a folder of housing tables"))
     args = parser.parse_args(argv)
 
+    if not all("=" in setting for setting in args.conf):
+        parser.error("--conf takes KEY=VALUE")
     settings = dict(setting.split("=", 1) for setting in args.conf)
     spark = SparkSession.builder.config(map=settings).getOrCreate()
     try:

@@ -165,7 +165,9 @@ class RetrainingServer(StreamJob):
             rows = upsert_revisions(
                 self._snapshot, rows, HOUSING.key, READING_ORDER, HOUSING.label, "record_id"
             )
-        return fit_forest(write_through(Dataset(rows, HOUSING).train), HOUSING, policy.forest)
+        # With the reading's id in the key, even one block's identical readings are spread out.
+        by_reading = replace(HOUSING, key=(*HOUSING.key, "record_id"))
+        return fit_forest(write_through(Dataset(rows, HOUSING).train), by_reading, policy.forest)
 
     def _forest(self, version: int) -> Forest:
         """The forest of this version. The last one used stays broadcast from batch to batch."""

@@ -72,6 +72,22 @@ def test_neither_layout_nor_test_labels_change_the_forest(data, monkeypatch):
     assert_same_rows(*(fit.nodes.toArrow() for fit in fits), tolerance=0)
 
 
+def test_losing_cached_and_shuffled_rows_does_not_change_the_forest(spark, data, monkeypatch):
+    monkeypatch.setattr(forest_training, "training_partitions", lambda n_rows: 4)
+    undisturbed = fit_forest(data.train, HOUSING, ForestParams(3, 6))
+    fit, env = RandomForestRegressor.fit, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_everything_and_fit(estimator, rows):
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(rdd_id, True)
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", lose_everything_and_fit)
+    rebuilt = fit_forest(data.train, HOUSING, ForestParams(3, 6))
+    assert_same_rows(rebuilt.nodes.toArrow(), undisturbed.nodes.toArrow(), tolerance=0)
+
+
 def test_training_partitions_stay_bounded_in_size():
     for n_rows in (1, 10**5, 10**6, 10**8, 10**12):
         assert 1 <= n_rows / forest_training.training_partitions(n_rows) <= 10**6

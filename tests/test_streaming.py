@@ -146,6 +146,23 @@ def test_landing_files_are_loaded_once_and_numbered_across_splits(
     assert loader.quarantine.read().count() == tally.n_rejected.sum()
 
 
+def test_a_running_loader_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    loader = CsvLoader(spark, CSV_COLUMNS, f"{tmp_path}/out")
+    query = loader.start(read_landing(spark, f"{tmp_path}/in"), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        assert loader.result().isEmpty()
+        (tmp_path / "upload").write_text(f"{made_up.HEADER}\n{made_up.GOOD_LINE}\n1,2\n\n")
+        (tmp_path / "upload").rename(tmp_path / "in/delivery-7.csv")
+        # The first wait may be ended by a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(loader.result(), [(7, True, 1, 1, 1)])
+
+
 def test_a_keyed_table_keeps_the_latest_rows_through_compactions(spark, tmp_path):
     schema = "key int, time int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["time"], compact_every=2)
