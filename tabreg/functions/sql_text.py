@@ -1,7 +1,7 @@
 """Spark SQL fragments, for expressions that are saved with a model or repeated per column."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 # A double holds 15 decimal digits exactly; one of them is the 5 that marks a tie.
 _EXACT_DIGITS = 14
@@ -27,6 +27,12 @@ def as_double(column: str) -> str:
     return f"double({name(column)})"
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of the terms, by halves: a chain of hundreds would nest too deeply for Spark."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+
+
 def all_finite(expressions: Iterable[str]) -> str:
     """True only if no expression is null, NaN or infinite. Spark orders NaN above infinity."""
     return " AND ".join(f"abs({e}) < double('Infinity')" for e in dict.fromkeys(expressions))

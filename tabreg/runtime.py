@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,12 +20,16 @@ from tabreg.functions import sql_text
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_REPORT_ROWS = 100_000
 
+_fixed_folders: ContextVar[Iterator[str] | None] = ContextVar("fixed_folders", default=None)
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under `spark.checkpoint.dir`, which all executors can reach.
 
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
+    if folders := _fixed_folders.get():
+        return f"{next(folders)}-{name}"
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -34,6 +40,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tabreg/{context.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def reusing_scratch(folder: str) -> Iterator[None]:
+    """Number the scratch folders of a `with` block under `folder`, instead of taking new ones.
+
+    Repeated work, such as a stream's batches, then overwrites what it staged the time before.
+    """
+    token = _fixed_folders.set(f"{folder}/{number}" for number in count())
+    try:
+        yield
+    finally:
+        _fixed_folders.reset(token)
+
+
 def write_through(
     df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,9 +104,13 @@ def lookup_table(df: DataFrame) -> DataFrame:
     A larger one joins by shuffle, where adaptive execution splits the hot keys.
     """
     stored = write_through(df)
-    row_bytes = " + ".join(map(_cell_bytes, stored.schema))
-    total = stored.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
-    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a table against `MAX_BROADCAST_BYTES`."""
+    row_bytes = sql_text.total(list(map(_cell_bytes, stored.schema)))
+    return (stored.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _cell_bytes(field: StructField) -> str:
