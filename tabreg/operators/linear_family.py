@@ -19,28 +19,30 @@ from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.metrics import error_metrics
 from tabreg.functions.numeric import TOLERANCE
-from tabreg.kernels.batches import split_table
 from tabreg.kernels.least_squares import PAIR_FIELDS, Moments, elastic_net, forward_steps
 from tabreg.operators.linear import MIX, PENALTY, terms
 from tabreg.operators.moments import as_vector, merge_moments, vector_moments
 from tabreg.operators.sampling import TEST, TRAIN, assign_folds, train_rows
-from tabreg.runtime import collect_report, local_frame, write_through
+from tabreg.runtime import local_frame, write_through
 from tabreg.spec import TableSpec
 
 
 def collect_moments(rows: DataFrame, spec: TableSpec, part: Column) -> dict[object, Moments]:
-    """The moments of each part of the rows, for a `part` of few values: folds, splits, months."""
+    """The moments of each part of the rows, such as folds, splits or days: one row per part."""
     pairs = vector_moments(rows.withColumn("_part", part), as_vector(spec.variables), ["_part"])
-    report = collect_report(pairs.select("_part", F.struct(*PAIR_FIELDS).alias("pair")))
-    return {name: Moments.of(own) for (name,), own in split_table(report, ["_part"], "pair")}
+    packed = pairs.groupBy("_part").agg(F.collect_list(F.struct(*PAIR_FIELDS))).toArrow()
+    return {name.as_py(): Moments.of(own.values) for name, own in zip(*packed.columns)}
 
 
 def fetch_moments(pairs: DataFrame) -> Moments:
-    """The moments in an ungrouped result of `vector_moments`. Raises `NoTrainingRows` if none."""
-    report = collect_report(pairs.select(*PAIR_FIELDS))
-    if not report.num_rows:
+    """The moments in an ungrouped result of `vector_moments`. Raises `NoTrainingRows` if none.
+
+    Their size depends on the number of variables alone.
+    """
+    matrix = pairs.select(*PAIR_FIELDS).toArrow()
+    if not matrix.num_rows:
         raise NoTrainingRows("no usable rows to fit a linear model on")
-    return Moments.of(report.to_struct_array().combine_chunks())
+    return Moments.of(matrix.to_struct_array().combine_chunks())
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -68,7 +70,7 @@ def solve_linear(
 
 def _formula(intercept: str, weights: Iterable[str], spec: TableSpec) -> str:
     products = (f"{w} * {sql_text.as_double(name)}" for w, name in zip(weights, spec.features))
-    return " + ".join([intercept, *products])
+    return sql_text.total([intercept, *products])
 
 
 def regularization_path(

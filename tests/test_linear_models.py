@@ -3,10 +3,14 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from tabreg import TableSpec
 from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
+from tabreg.operators import linear_family
 from tabreg.operators.linear import coefficient_table
 from tabreg.plans import exchange, line_items, shared_sql, training, tuning, validation
 from tabreg.plans.exchange_sql import INGEST_CSV_FILES_SQL
@@ -157,3 +161,27 @@ def test_degenerate_tables(spark, tmp_path, case):
     assert_rows(training.linear_coefficients(spark, data_dir), expected)
     model = train_linear(Dataset(read_blocks(spark, data_dir), HOUSING))
     assert_rows(coefficient_table(spark, model, FEATURES), expected, tolerance=1e-4)
+
+
+def test_five_hundred_features_are_fitted(spark):
+    rng, names = np.random.default_rng(1), [f"x{i}" for i in range(500)]
+    rows = pd.DataFrame(rng.normal(size=(1500, 500)), columns=names)
+    rows = rows.assign(y=rows.to_numpy() @ rng.normal(size=500), id=range(1500))
+    table = spark.createDataFrame(pa.Table.from_pandas(rows)).coalesce(2)
+    spec = TableSpec(("id",), "y", tuple(names))
+    scored = linear_family.solve_linear(table, spec).transform(table)
+    expected = ElasticNet(rows, features=names, label="y").predict(rows)
+    assert_rows(scored.select("id", "prediction"), zip(rows.id, expected))
+
+
+def test_a_thousand_periods_are_backtested(spark):
+    rng, names = np.random.default_rng(2), [f"x{i}" for i in range(13)]
+    rows = pd.DataFrame(rng.normal(size=(5000, 13)), columns=names)
+    rows = rows.assign(y=rows.x0 + rng.normal(size=5000), day=np.arange(5000) // 5)
+    table = spark.createDataFrame(pa.Table.from_pandas(rows))
+    report = linear_family.backtest(table, TableSpec(("day",), "y", tuple(names)), "day").toPandas()
+    assert sorted(report.day) == list(range(1, 1000))
+    for day in (20, 500, 999):
+        model = ElasticNet(rows[rows.day < day], features=names, label="y")
+        expected = model.rmse(rows[rows.day == day])
+        assert report.rmse[report.day == day].item() == pytest.approx(expected)
