@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 SHARED_FIELDS = ("n", "products")
 SIDE_FIELDS = ("mean", "squares", "low", "high")
 
+# A difference is trusted while it keeps this share of the sum that it was taken from.
+_LEAST_REMAINDER = 1e-4
+
 
 def no_rows(width: int = 0) -> np.ndarray:
     """The moments of an empty set of rows."""
@@ -44,18 +47,44 @@ def _of_complete(rows: np.ndarray) -> np.ndarray:
 
 
 def _of_gapped(rows: np.ndarray) -> np.ndarray:
-    moments, present = no_rows(rows.shape[1]), np.isfinite(rows)
-    rows = np.where(present, rows, 0.0)
-    for b in np.flatnonzero(present.any(axis=0)):
-        paired = present & present[:, [b]]
-        n = paired.sum(axis=0)
-        own, partner = rows * paired, rows[:, [b]] * paired
-        mean, partner_mean = (values.sum(axis=0) / n.clip(1) for values in (own, partner))
-        own, partner = (own - mean) * paired, partner - partner_mean
-        low = rows.min(axis=0, where=paired, initial=np.inf)
-        high = rows.max(axis=0, where=paired, initial=-np.inf)
-        moments[:, :, b] = n, (own * partner).sum(axis=0), mean, (own * own).sum(axis=0), low, high
-    return moments
+    """Products with the mask of present values give each pair its own count, sums and squares."""
+    if not rows.size:
+        return no_rows(rows.shape[1])
+    present = np.isfinite(rows)
+    # Each position's rows by ascending value, with its gaps last.
+    order = np.where(present, rows, np.inf).T.copy().argsort(axis=1)
+    counts, positions = present.sum(axis=0), np.arange(rows.shape[1])
+    median = np.where(counts > 0, rows[order[positions, counts // 2], positions], 0.0)
+
+    mask, shifted = present.astype(float), np.where(present, rows - median, 0.0)
+    n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
+    offset = sums / n.clip(1)
+    products, squares = shifted.T @ shifted - offset * sums.T, raw_squares - offset * sums
+    low = _first_paired(rows, present, order, np.zeros_like(counts), 1, n > 0)
+    high = _first_paired(rows, present, order, counts - 1, -1, n > 0)
+
+    # Where a pair's rows lie far off the median, the subtraction has cancelled too many digits.
+    varies = low < high
+    for a, b in zip(*np.nonzero(varies & (squares < _LEAST_REMAINDER * raw_squares))):
+        pair = rows[:, [a, b]][present[:, a] & present[:, b]]
+        own, partner = (pair - pair.mean(axis=0)).T
+        squares[a, b] = own @ own
+        products[a, b] = products[b, a] = own @ partner
+    mean = median[:, None] + offset
+    return np.stack([n, products * (varies & varies.T), mean, squares * varies, low, high])
+
+
+def _first_paired(rows, present, order, start, step, wanted) -> np.ndarray:
+    """For each wanted pair (a, b), the first value of a, in steps from `start`, whose row has b."""
+    found = np.full(wanted.shape, step * np.inf)
+    a, b = np.nonzero(wanted)
+    rank = start[a]
+    while a.size:
+        row = order[a, rank]
+        hit = present[row, b]
+        found[a[hit], b[hit]] = rows[row[hit], a[hit]]
+        a, b, rank = a[~hit], b[~hit], rank[~hit] + step
+    return found
 
 
 def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:

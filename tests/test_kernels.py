@@ -58,11 +58,29 @@ def test_pairs_cover_the_rows_where_both_are_finite(rng, cut):
     rows[rng.random(rows.shape) < 0.15] = rng.choice([np.nan, np.inf])
     vectors = pa.array(rows.tolist())
     halves = map(pair_moments.of_vectors, (vectors[:cut], vectors[cut:]))
-    n, products, *_ = pair_moments.merge(*halves)
+    n, products, mean, squares, low, high = pair_moments.merge(*halves)
     for a, b in np.ndindex(4, 4):
         pair = rows[:, [a, b]][np.isfinite(rows[:, [a, b]]).all(axis=1)]
         assert n[a, b] == len(pair)
         assert products[a, b] == pytest.approx((pair - pair.mean(0)).prod(1).sum(), abs=1e-6)
+        own = pair[:, 0]
+        assert (mean[a, b], squares[a, b]) == pytest.approx((own.mean(), own.var() * len(own)))
+        assert (low[a, b], high[a, b]) == (own.min(), own.max())
+
+
+def test_wide_ragged_vectors_with_gaps_keep_their_digits():
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(2000, 60)) + rng.normal(size=(2000, 1))
+    rows[rng.random(rows.shape) < 0.01] = np.nan
+    # Position 1 is known only where position 0 lies far from all its other values.
+    rows[:50, 0] += 1e6
+    rows[50:, 1] = rows[3:, -1] = np.nan
+    vectors = pa.array([*rows[:3].tolist(), *rows[3:, :-1].tolist(), None, []])
+    _, products, _, squares, _, _ = pair_moments.of_vectors(vectors)
+    for a, b in np.ndindex(60, 60):
+        pair = rows[:, [a, b]][np.isfinite(rows[:, [a, b]]).all(axis=1)]
+        correlation = products[a, b] / math.sqrt(squares[a, b] * squares[b, a])
+        assert correlation == pytest.approx(np.corrcoef(pair.T)[0, 1], abs=1e-9)
 
 
 def random_tree(rng, tree, node_no, depth):
