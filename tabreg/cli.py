@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabreg.errors import NoTrainingRows, SchemaError
-from tabreg.functions import sql_text
 from tabreg.housing import CSV_COLUMNS, HOUSING
 from tabreg.jobs import JOBS
+from tabreg.operators.evaluation import predict
 from tabreg.operators.features import select_features
-from tabreg.operators.forest_training import ForestParams
+from tabreg.operators.forest_training import ForestParams, Layout
+from tabreg.operators.sampling import CONTENT_KEY, with_content_key
 from tabreg.operators.tuning import DEPTHS, TREE_COUNTS, parameter_grid
 from tabreg.runtime import write_through
 from tabreg.sources.csv_files import read_csv, write_csv
@@ -21,8 +21,6 @@ from tabreg.sources.models import load_model
 from tabreg.spec import TableSpec
 from tabreg.workflow import run_workflow
 
-_CONTENT_KEY = "row_hash"
-
 
 def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The input table. Housing columns may go by the names they have in delivered files."""
@@ -33,9 +31,9 @@ def _read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _with_roles(table: DataFrame, args: argparse.Namespace) -> tuple[DataFrame, TableSpec]:
     """Without a key a row is known by its content, so its copies never straddle the split."""
-    key = tuple(args.key or [_CONTENT_KEY])
+    key = tuple(args.key or [CONTENT_KEY])
     if not args.key:
-        table = table.withColumn(_CONTENT_KEY, F.xxhash64(*map(sql_text.name, table.columns)))
+        table = with_content_key(table, HOUSING.measures if args.housing else table.columns)
     if args.housing:
         return table, replace(HOUSING, key=key)
     return table, select_features(table, args.label, key)
@@ -45,14 +43,13 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     table, spec = _with_roles(_read_input(spark, args).drop(*args.ignore), args)
     base = ForestParams(args.trees, args.depth)
     grid = parameter_grid(args.try_trees, args.try_depth)
-    run_workflow(table, spec, args.output, base, grid).leaderboard.show(truncate=False)
+    layout = Layout(args.rows_per_partition, args.trees_per_fit)
+    run_workflow(table, spec, args.output, base, grid, layout).leaderboard.show(truncate=False)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = _read_input(spark, args)
-    kept = [*map(sql_text.name, table.columns), "prediction"]
     write = write_csv if args.format == "csv" else write_through
-    write(load_model(args.model).transform(table).select(*kept), f"{args.output}/scores")
+    write(predict(load_model(args.model), _read_input(spark, args)), f"{args.output}/scores")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,6 +75,8 @@ def _add_train(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--depth", type=int, default=ForestParams.max_depth)
     parser.add_argument("--try-trees", type=int, nargs="+", default=TREE_COUNTS)
     parser.add_argument("--try-depth", type=int, nargs="+", default=DEPTHS)
+    parser.add_argument("--rows-per-partition", type=int, default=Layout.rows_per_partition)
+    parser.add_argument("--trees-per-fit", type=int, default=Layout.trees_per_fit)
     parser.set_defaults(run=_train)
 
 

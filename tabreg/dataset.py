@@ -6,10 +6,12 @@ from functools import cached_property
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from tabreg.functions.numeric import all_finite
 from tabreg.operators import profile
-from tabreg.operators.features import derive, fit_preprocessor, require_columns, usable_rows
+from tabreg.operators.features import derive, preprocessor_for, require_columns, usable_rows
 from tabreg.operators.sampling import held_out_rows, split_rows, train_rows
-from tabreg.spec import TableSpec
+from tabreg.runtime import write_through
+from tabreg.spec import TableSpec, is_reserved
 
 
 @dataclass(frozen=True)
@@ -17,19 +19,34 @@ class Dataset:
     """A raw table with the views of it that training needs. Nothing runs until one is used.
 
     The scaling is fitted on all usable rows, unless `scale_on_train` keeps the test rows out.
+    Jobs that make many passes set `store`: the raw table is then read once, and stored with its
+    derived features and split. The views leave out columns that have a reserved name and no role.
     """
 
     raw: DataFrame
     spec: TableSpec
     scale_on_train: bool = False
+    store: bool = False
 
     def __post_init__(self) -> None:
         require_columns(self.raw, self.spec.measures, self.spec.key)
 
+    @property
+    def _split(self) -> DataFrame:
+        return split_rows(self.raw.drop(*filter(is_reserved, self.raw.columns)), key=self.spec.key)
+
+    @cached_property
+    def all_rows(self) -> DataFrame:
+        """Every row, usable or not, with its unscaled features and its `split`."""
+        rows = derive(self._split, self.spec.derived)
+        return write_through(rows) if self.store else rows
+
     @cached_property
     def rows(self) -> DataFrame:
-        """The usable rows, with their unscaled features and their `split`."""
-        return split_rows(usable_rows(self.raw, self.spec), key=self.spec.key)
+        """The usable ones of `all_rows`."""
+        if self.store:
+            return self.all_rows.where(all_finite(*self.spec.variables))
+        return usable_rows(self._split, self.spec)
 
     @property
     def train(self) -> DataFrame:
@@ -49,22 +66,19 @@ class Dataset:
     @cached_property
     def preprocessor(self) -> PipelineModel:
         """The fitted derivation, assembly and scaling."""
-        rows = self.raw
-        if self.scale_on_train:
-            rows = train_rows(split_rows(rows, key=self.spec.key))
-        return fit_preprocessor(rows, self.spec)
+        return preprocessor_for(self.train if self.scale_on_train else self.rows, self.spec)
 
     @cached_property
     def scaled(self) -> DataFrame:
         """`rows` with the standardized `features` vector."""
-        return self.preprocessor.transform(self.underived)
+        _, assembly, scaling = self.preprocessor.stages
+        return scaling.transform(assembly.transform(self.rows))
 
     def sizes(self) -> DataFrame:
         """One row: the counts of rows, features, dropped rows, train rows and test rows."""
-        rows = split_rows(derive(self.raw, self.spec.derived), key=self.spec.key)
-        return profile.split_sizes(rows, self.spec.features, self.spec.label)
+        return profile.split_sizes(self.all_rows, self.spec.features, self.spec.label)
 
     def reports(self) -> dict[str, DataFrame]:
         """What is known about the table before training, by report name."""
-        statistics = profile.describe_columns(self.raw, self.spec.measures)
+        statistics = profile.describe_columns(self.all_rows, self.spec.measures)
         return {"column_statistics": statistics, "split_sizes": self.sizes()}

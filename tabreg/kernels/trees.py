@@ -34,7 +34,7 @@ def pack_trees(nodes: pa.Table) -> list[dict]:
 
 
 def _pack_block(trees: Sequence[tuple]) -> dict:
-    _, position, threshold, value = map(np.concatenate, zip(*trees))
+    numbers, position, threshold, value = map(np.concatenate, zip(*trees))
     # Slots 2i and 2i + 1 of `step` say where rows go from node i: to i again if they can't go on.
     step = np.arange(len(value), dtype=np.int32).repeat(2)
     exits, cuts, root = np.zeros((len(trees), _EXITS), dtype=np.intp), {}, 0
@@ -48,9 +48,8 @@ def _pack_block(trees: Sequence[tuple]) -> dict:
         exits[tree, : len(ways_out)] = ways_out
         root += len(node_no)
     tables = {feature: _lookup(sorted(own), len(trees)) for feature, own in cuts.items()}
-    return dict(
-        tables=tables, exits=exits, position=position, threshold=threshold, step=step, value=value
-    )
+    nodes = dict(position=position, threshold=threshold, step=step, value=value)
+    return dict(tables=tables, exits=exits, roots=np.flatnonzero(numbers == 1), **nodes)
 
 
 def _visit(node: int, crown: set, step: np.ndarray, ways_out: list) -> Iterator[tuple[int, int]]:
@@ -75,25 +74,56 @@ def _lookup(cuts: list[tuple], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
 
 def tree_votes(blocks: Sequence[dict], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
     """The votes for rows given column by column: one array of rows by trees per run of rows."""
+    for run in _runs(columns):
+        yield np.hstack([_block_votes(run, block) for block in blocks])
+
+
+def path_credits(blocks: Sequence[dict], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    """Per run of rows, the summed votes taken apart: the roots' values, then each feature's credit.
+
+    A step down a tree credits its change of value to the feature that was cut on.
+    """
+    for run in _runs(columns):
+        credits, at_roots = np.zeros(run.size), 0.0
+        for block in blocks:
+            value, roots = block["value"], block["roots"]
+            at_roots += value[roots].sum()
+            for cell, at, to in _walk(run, np.tile(roots, len(run)), block):
+                credits += np.bincount(cell, value.take(to) - value.take(at), run.size)
+        yield np.column_stack([np.full(len(run), at_roots), credits.reshape(run.shape)])
+
+
+def _runs(columns: Sequence[pa.Array]) -> list[np.ndarray]:
     rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    for run in np.split(rows, range(_ROWS_PER_RUN, len(rows), _ROWS_PER_RUN)):
-        yield np.hstack([_block_votes(run, **block) for block in blocks])
+    return np.split(rows, range(_ROWS_PER_RUN, len(rows), _ROWS_PER_RUN))
 
 
-def _block_votes(rows, tables, exits, position, threshold, step, value) -> np.ndarray:
+def _block_votes(rows: np.ndarray, block: dict) -> np.ndarray:
+    exits = block["exits"]
     words = np.full((len(rows), len(exits)), _ALL_EXITS, dtype=np.uint64)
-    for feature, (thresholds, still_open) in tables.items():
+    for feature, (thresholds, still_open) in block["tables"].items():
         words &= still_open.take(thresholds.searchsorted(rows[:, feature]), axis=0)
     leftmost = np.bitwise_count(~words & (words - 1))
     node = exits.take(leftmost + np.arange(len(exits)) * _EXITS).ravel()
+    for _ in _walk(rows, node, block):
+        pass
+    return block["value"].take(node).reshape(words.shape)
+
 
+def _walk(rows: np.ndarray, node: np.ndarray, block: dict) -> Iterator[tuple[np.ndarray, ...]]:
+    """Move each row's `node` in each tree down as far as it goes, in place.
+
+    Yields, level by level, the cells of `rows` that are read and the nodes left and reached.
+    """
+    position, threshold, step = block["position"], block["threshold"], block["step"]
     walking = np.flatnonzero(position.take(node) >= 0)
     while walking.size:
         at = node.take(walking)
-        values = rows.take(walking // len(exits) * rows.shape[1] + position.take(at))
-        node[walking] = to = step.take(2 * at + (values > threshold.take(at))).astype(np.intp)
+        cell = walking // len(block["roots"]) * rows.shape[1] + position.take(at)
+        goes_right = rows.take(cell) > threshold.take(at)
+        node[walking] = to = step.take(2 * at + goes_right).astype(np.intp)
+        yield cell, at, to
         walking = walking.compress((to != at) & (position.take(to) >= 0))
-    return value.take(node).reshape(words.shape)
 
 
 def heap_numbers(left: np.ndarray, right: np.ndarray) -> np.ndarray:

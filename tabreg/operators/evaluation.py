@@ -14,6 +14,7 @@ from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED
 from tabreg.functions.metrics import error_metrics
 from tabreg.functions.numeric import all_finite, comparable, percent_of
+from tabreg.operators.features import require_free
 from tabreg.operators.sampling import TEST, TRAIN, sample_rows
 
 LINEAR, FOREST, TUNED = "linear", "forest", "tuned"
@@ -22,8 +23,10 @@ METRICS = ("rmse", "mae", "r2")
 
 
 def predict(model: Transformer, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Append the model's prediction under the given name."""
-    return model.transform(df).withColumnRenamed("prediction", output)
+    """Append the model's prediction under the given name, and none of its working columns."""
+    require_free(df, "prediction", output)
+    own = F.col("prediction").alias(output)
+    return model.transform(df).select(*map(sql_text.name, df.columns), own)
 
 
 def evaluate_predictions(
@@ -47,13 +50,20 @@ def evaluate_models(
     models: Mapping[str, Transformer], df: DataFrame, label: str, by: Sequence[str] = ("split",)
 ) -> DataFrame:
     """All metrics of all models on all splits, from one pass over the rows."""
-    cells = []
-    for number, (name, model) in enumerate(models.items()):
-        df = predict(model, df, f"_prediction_{number}")
-        cells.append(f"{sql_text.string(name)}, _prediction_{number}")
+    columns = {name: f"_prediction_{number}" for number, name in enumerate(models)}
+    for name, model in models.items():
+        df = predict(model, df, columns[name])
+    return evaluate_columns(columns, df, label, by)
+
+
+def evaluate_columns(
+    columns: Mapping[str, str], df: DataFrame, label: str, by: Sequence[str] = ("split",)
+) -> DataFrame:
+    """`evaluate_models` for rows that hold each named model's prediction in the given column."""
+    cells = [f"{sql_text.string(name)}, {sql_text.name(own)}" for name, own in columns.items()]
     stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (model_name, prediction)")
-    scored = df.select(*by, sql_text.name(label), stacked)
-    return evaluate_predictions(scored, label, by=["model_name", *by]).drop("n_invalid")
+    scored = df.select(*by, F.col(sql_text.name(label)).alias("_label"), stacked)
+    return evaluate_predictions(scored, "_label", by=["model_name", *by]).drop("n_invalid")
 
 
 def _side_by_side(

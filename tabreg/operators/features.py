@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -33,6 +33,12 @@ def require_columns(df: DataFrame, numeric: Sequence[str], others: Sequence[str]
         raise SchemaError("; ".join(faults))
 
 
+def require_free(df: DataFrame, *names: str) -> None:
+    """Raise `SchemaError` if appending columns of these names would overwrite any."""
+    if taken := [name for name in df.columns if name.lower() in map(str.lower, names)]:
+        raise SchemaError(f"rename or drop {', '.join(taken)}: the result would overwrite it")
+
+
 def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
     """The given columns, checked to be numeric, or else all numeric columns of the table."""
     if columns is None:
@@ -124,11 +130,13 @@ def assemble_features(
     df: DataFrame, features: Sequence[str], output: str = RAW_FEATURES
 ) -> DataFrame:
     """Pack the features into one vector column, skipping rows where one is null or NaN."""
+    require_free(df, output)
     return assembly_stage(features, output).transform(drop_invalid_rows(df, features))
 
 
 def standardize(df: DataFrame, with_mean: bool = True, with_std: bool = True) -> DataFrame:
     """Append `features`: the z-scores of the assembled vector. A constant feature becomes 0."""
+    require_free(df, FEATURES)
     return _scaler(with_mean, with_std).fit(df).transform(df)
 
 
@@ -137,11 +145,17 @@ def fit_preprocessor(df: DataFrame, spec: TableSpec) -> PipelineModel:
 
     The result turns raw rows, labelled or not, into scorable rows with a `features` vector.
     """
-    fitted_on = usable_rows(df, spec).select(*map(sql_text.name, spec.sources))
+    return preprocessor_for(usable_rows(df, spec), spec)
+
+
+def preprocessor_for(usable: DataFrame, spec: TableSpec) -> PipelineModel:
+    """`fit_preprocessor` for usable rows whose features are derived already."""
+    fitted_on = usable.select(*map(sql_text.name, spec.features))
     if fitted_on.isEmpty():
         raise NoTrainingRows("no usable rows to fit the scaling on")
-    stages = [derivation_stage(spec), assembly_stage(spec.features), _scaler()]
-    return Pipeline(stages=stages).fit(fitted_on)
+    assembly = assembly_stage(spec.features)
+    scaling = _scaler().fit(assembly.transform(fitted_on))
+    return PipelineModel([derivation_stage(spec), assembly, scaling])
 
 
 def unpack_features(df: DataFrame, features: Sequence[str]) -> DataFrame:

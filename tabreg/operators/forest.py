@@ -1,9 +1,6 @@
-"""A random forest as a table of nodes: score with it, cut it down, rank its features, save it.
+"""A random forest as a table of nodes: score with it, explain it, cut it down, save it."""
 
-Freshly trained and long-stored forests share this one form, so every job works on both.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -12,15 +9,15 @@ from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions import sql_text
 from tabreg.functions.numeric import all_finite, comparable
-from tabreg.kernels.trees import pack_trees, tree_votes
-from tabreg.operators.features import require_columns
+from tabreg.kernels.trees import pack_trees, path_credits, tree_votes
+from tabreg.operators.features import require_columns, require_free
 from tabreg.operators.reshape import for_every_column, rank_columns
-from tabreg.runtime import collect_report, lookup_table, write_through
+from tabreg.runtime import write_through
 
 NODE_SCHEMA = (
     "tree_id bigint, node_no bigint, feature string, threshold double, node_value double, "
@@ -30,6 +27,9 @@ NODE_SCHEMA = (
 # Room for 100 full trees of depth 15. A packed node takes 28 bytes.
 MAX_BROADCAST_NODES = 7_000_000
 
+# What a group of trees adds to each row's result, for one run of rows after the other.
+_Sums = Iterator[np.ndarray]
+
 
 class Forest(Transformer, HasInputCols, MLReadable, MLWritable):
     """A pipeline stage that appends `prediction`, the mean vote of the trees in `nodes`.
@@ -39,21 +39,25 @@ class Forest(Transformer, HasInputCols, MLReadable, MLWritable):
     finite or that child is missing, and the `node_value` there is the tree's vote. Trees without
     a root don't vote. The prediction is null if a feature isn't finite or no tree votes.
 
-    A forest of up to `max_broadcast_nodes` is broadcast and scores rows where they lie. A larger
-    one is joined to the rows level by level.
+    Rows are scored where they lie, with no shuffle. The trees are broadcast in groups of at most
+    `max_broadcast_nodes` nodes, or of one tree, and each group adds its votes in a pass of its own.
     """
 
     def __init__(
         self,
-        nodes: DataFrame,
+        nodes: DataFrame | Callable[[], DataFrame],
         features: Sequence[str],
         max_broadcast_nodes: int = MAX_BROADCAST_NODES,
     ) -> None:
         super().__init__()
         self._set(inputCols=list(features))
-        self.nodes = nodes
         self.max_broadcast_nodes = max_broadcast_nodes
-        self._scorer = _Scorer(nodes, list(features), max_broadcast_nodes)
+        self._trees = _Trees(nodes, list(features), max_broadcast_nodes)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """The node table. If a function was given for it, that is called on first use."""
+        return self._trees.nodes
 
     @property
     def features(self) -> list[str]:
@@ -61,18 +65,49 @@ class Forest(Transformer, HasInputCols, MLReadable, MLWritable):
         return self.getInputCols()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._scorer.with_prediction(dataset)
+        def total_vote(blocks: list[dict], columns: Sequence[pa.Array], _: int) -> _Sums:
+            return (votes.sum(axis=1, keepdims=True) for votes in tree_votes(blocks, columns))
+
+        summed = self._trees.add_up(dataset, "prediction", total_vote)
+        return summed.withColumn("prediction", self._mean(F.col("prediction")[0]))
+
+    def with_staged_predictions(
+        self, df: DataFrame, tree_counts: Sequence[int] | None = None, output: str = "predictions"
+    ) -> DataFrame:
+        """Append an array with the mean vote of the first k trees, for each k given or for all."""
+        counts = np.array(tree_counts or range(1, self._trees.count + 1), int)
+        counts = counts.clip(max=self._trees.count)
+
+        def shares(blocks: list[dict], columns: Sequence[pa.Array], trees_before: int) -> _Sums:
+            for votes in tree_votes(blocks, columns):
+                so_far = np.pad(votes, ((0, 0), (1, 0))).cumsum(axis=1)
+                yield so_far[:, (counts - trees_before).clip(0, votes.shape[1])] / counts
+
+        return self._trees.add_up(df, output, shares)
+
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Append `prediction` and what it adds up from: `base_value` and each `<feature>_effect`.
+
+        The base is the roots' mean value. Every step down a tree credits its change of value to
+        the feature that was cut on, and an effect is a feature's mean credit per tree.
+        """
+        names = ["base_value", *(f"{feature}_effect" for feature in self.features)]
+        require_free(df, "prediction", *names)
+        summed = self._trees.add_up(df, "_parts", lambda trees, rows, _: path_credits(trees, rows))
+        parts = [f"_parts[{place}]" for place in range(len(names))]
+        sums = {"prediction": sql_text.total(parts), **dict(zip(names, parts))}
+        means = {name: self._mean(F.expr(total)) for name, total in sums.items()}
+        return summed.withColumns(means).drop("_parts")
 
-    def with_staged_predictions(self, df: DataFrame) -> DataFrame:
-        """Append `predictions`: an array whose k-th entry is the mean vote of the first k trees."""
-        return self._scorer.with_staged_predictions(df)
+    def _mean(self, total: Column) -> Column:
+        return F.try_divide(total, F.lit(self._trees.count))
 
     def within_reach(self, scorable: DataFrame) -> DataFrame:
         """Those of the scorable rows that get a prediction: all, unless no tree has a root.
 
         Filtering on the prediction itself would make Spark compute it twice.
         """
-        return scorable if self._scorer.has_trees else scorable.where(F.lit(False))
+        return scorable if self._trees.count else scorable.where(F.lit(False))
 
     def cut(self, num_trees: int, max_depth: int) -> "Forest":
         """The trees numbered up to `num_trees`, without their nodes below `max_depth`."""
@@ -105,103 +140,74 @@ class _ForestReader(DefaultParamsReader):
         return Forest(write_through(nodes), metadata["paramMap"]["inputCols"])
 
 
-class _Scorer:
-    """The two ways to bring rows and nodes together. Broadcasts at most once, on first use."""
+class _Trees:
+    """A forest's voting trees on their way to the tasks. Each step is taken once, on first use."""
 
-    def __init__(self, nodes: DataFrame, features: list[str], max_broadcast_nodes: int) -> None:
-        names = ", ".join(map(sql_text.string, features))
-        cuts_on = F.expr(f"int(array_position(array({names}), feature)) - 1")
-        position = F.coalesce(F.when(all_finite("threshold"), cuts_on), F.lit(-1))
-        self.nodes = nodes.where("node_no >= 1").select(
-            "tree_id", "node_no", position.alias("position"), "threshold", "node_value"
-        )
-        self.features = features
-        self.max_broadcast_nodes = max_broadcast_nodes
+    def __init__(
+        self, nodes: DataFrame | Callable[[], DataFrame], features: list[str], group_nodes: int
+    ) -> None:
+        self._source, self._features, self._group_nodes = nodes, features, group_nodes
 
     @cached_property
-    def trees(self) -> Broadcast | None:
-        """The packed trees, or None if they are too many to broadcast."""
-        if self.nodes.count() > self.max_broadcast_nodes:
-            return None
-        return self.nodes.sparkSession.sparkContext.broadcast(pack_trees(self.nodes.toArrow()))
+    def nodes(self) -> DataFrame:
+        return self._source() if callable(self._source) else self._source
 
     @cached_property
-    def has_trees(self) -> bool:
-        if self.trees is None:
-            return not self.nodes.where("node_no = 1").isEmpty()
-        return bool(self.trees.value)
-
-    def with_prediction(self, df: DataFrame) -> DataFrame:
-        trees = self.trees
-        if not self.has_trees:
-            return df.withColumn("prediction", F.lit(None).cast("double"))
-        if trees is None:
-            last = F.try_element_at("predictions", F.lit(-1))
-            return self._walk_by_joins(df).withColumn("prediction", last).drop("predictions")
-
-        @F.arrow_udf("double")
-        def mean_vote(*columns: pa.Array) -> pa.Array:
-            means = [votes.mean(axis=1) for votes in tree_votes(trees.value, columns)]
-            return pa.array(np.concatenate(means))
-
-        return df.withColumn("prediction", self._if_scorable(mean_vote(*self._values(df))))
-
-    def with_staged_predictions(self, df: DataFrame) -> DataFrame:
-        trees = self.trees
-        if not self.has_trees:
-            return df.withColumn("predictions", F.lit(None).cast("array<double>"))
-        if trees is None:
-            return self._walk_by_joins(df)
-
-        @F.arrow_udf("array<double>")
-        def running_mean_votes(*columns: pa.Array) -> pa.Array:
-            votes = np.vstack(list(tree_votes(trees.value, columns)))
-            n_rows, n_trees = votes.shape
-            means = votes.cumsum(axis=1) / np.arange(1, n_trees + 1)
-            return pa.ListArray.from_arrays(np.arange(n_rows + 1) * n_trees, means.ravel())
-
-        staged = running_mean_votes(*self._values(df))
-        return df.withColumn("predictions", self._if_scorable(staged))
-
-    def _values(self, df: DataFrame) -> list[Column]:
-        require_columns(df, self.features)
-        return [F.expr(sql_text.as_double(name)) for name in self.features]
-
-    def _if_scorable(self, result: Column) -> Column:
-        return F.when(all_finite(*self.features), result)
-
-    def _walk_by_joins(self, df: DataFrame) -> DataFrame:
-        """Staged predictions by one join per tree level.
-
-        The upper levels, whose few nodes every row passes, are still small enough to broadcast.
+    def _sizes(self) -> dict[int, int]:
+        """The number of nodes of each tree that has a root, by ascending id."""
+        trees = self.nodes.where("node_no >= 1").groupBy("tree_id")
+        found = sorted(trees.agg(F.count("*"), F.min("node_no")).collect())
+        return {tree_id: size for tree_id, size, top in found if top == 1}
+
+    @property
+    def count(self) -> int:
+        return len(self._sizes)
+
+    @cached_property
+    def _groups(self) -> dict[int, Broadcast]:
+        """The packed groups, each under the number of trees that come before it."""
+        groups, room = {}, 0
+        for place, (tree_id, size) in enumerate(self._sizes.items()):
+            if size > room:
+                members, room = groups.setdefault(place, []), self._group_nodes
+            members.append(tree_id)
+            room -= size
+        return {before: self._broadcast(members) for before, members in groups.items()}
+
+    def _broadcast(self, tree_ids: list[int]) -> Broadcast:
+        names = ", ".join(map(sql_text.string, self._features))
+        cuts_on = F.expr(f"int(array_position(array({names}), feature)) - 1")
+        position = F.coalesce(F.when(all_finite("threshold"), cuts_on), F.lit(-1)).alias("position")
+        own = self.nodes.where(f"node_no >= 1 AND tree_id IN ({', '.join(map(str, tree_ids))})")
+        rows = own.select("tree_id", "node_no", position, "threshold", "node_value")
+        return own.sparkSession.sparkContext.broadcast(pack_trees(rows.toArrow()))
+
+    def add_up(self, df: DataFrame, output: str, kernel: Callable[..., _Sums]) -> DataFrame:
+        """Append the sum of the kernel's arrays over all groups; null for an unscorable row.
+
+        A table is stored between groups, so that a worker holds only one of them at a time.
         """
-        values = F.array(*self._values(df)).alias("values")
-        roots = collect_report(self.nodes.where("node_no = 1"))["tree_id"].to_pylist()
-        last_node = self.nodes.agg(F.max("node_no")).first()[0]
-        rows = write_through(df.withColumn("_row", F.monotonically_increasing_id()))
-        walkers = rows.where(all_finite(*self.features)).select(
-            "_row",
-            values,
-            F.explode(F.lit(roots).cast("array<bigint>")).alias("tree_id"),
-            F.lit(1).cast("bigint").alias("node_no"),
-            F.lit(None).cast("double").alias("vote"),
-        )
-        for depth in range(last_node.bit_length()):
-            level = lookup_table(self.nodes.where(F.shiftright("node_no", depth) == 1))
-            walkers = walkers.join(level, ["tree_id", "node_no"], "left").selectExpr(
-                "_row",
-                "values",
-                "tree_id",
-                "try_multiply(node_no, 2) + int(get(values, position) > threshold) AS node_no",
-                "coalesce(node_value, vote) AS vote",
-            )
-        so_far = F.avg("vote").over(Window.partitionBy("_row").orderBy("tree_id"))
-        staged = (
-            walkers.withColumn("mean", so_far)
-            .groupBy("_row")
-            .agg(F.expr("sort_array(collect_list(struct(tree_id, mean))).mean AS predictions"))
-        )
-        return rows.join(staged, "_row", "left").drop("_row")
+        require_columns(df, self._features)
+        require_free(df, output)
+        values = [F.expr(sql_text.as_double(name)) for name in self._features]
+        total = F.lit(None).cast("array<double>")
+        for trees_before, packed in self._groups.items():
+            own = _group_udf(kernel, packed, trees_before)(*values)
+            if trees_before:
+                df = df.withColumn(output, total)
+                df = df if df.isStreaming else write_through(df)
+                own = F.zip_with(output, own, lambda so_far, added: so_far + added)
+            total = own
+        return df.withColumn(output, F.when(all_finite(*self._features), total))
+
+
+def _group_udf(kernel: Callable[..., _Sums], packed: Broadcast, trees_before: int) -> Callable:
+    @F.arrow_udf("array<double>")
+    def tree_sums(*columns: pa.Array) -> pa.Array:
+        sums = np.vstack(list(kernel(packed.value, columns, trees_before)))
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+
+    return tree_sums
 
 
 def feature_importances(forest: Forest) -> DataFrame:

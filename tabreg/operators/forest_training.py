@@ -1,33 +1,38 @@
-"""Train random forests with MLlib, in a way that is repeatable and keeps the cluster busy.
+"""Train random forests with MLlib, by one plan for tables of every size.
 
-At each tree level, every MLlib task sends one histogram per open node, however few rows it
-holds. For deep trees these histograms cost far more than the rows. So the rows are kept in few,
-large partitions, and the parallelism that this gives up is won back by growing groups of trees
-side by side. Every tree still samples from all the rows.
+The result is a standard MLlib model. It scores rows inside the JVM, and any Spark installation
+can load it once it is saved.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED
+from tabreg.functions.numeric import all_finite
 from tabreg.kernels.trees import heap_numbers
-from tabreg.operators.features import LABEL, RAW_FEATURES, assembly_stage
+from tabreg.operators.features import (
+    LABEL,
+    RAW_FEATURES,
+    assembly_stage,
+    require_columns,
+    require_free,
+)
 from tabreg.operators.forest import NODE_SCHEMA, Forest
 from tabreg.operators.sampling import materialize
 from tabreg.runtime import heap_bytes, in_parallel, scratch_path, write_through
 from tabreg.spec import TableSpec
 
-TREES_PER_GROUP = 10
 _MAX_DEPTH = 30
-_SMALL_PARTITION_ROWS = 100_000
-_LARGE_PARTITION_ROWS = 1_000_000
-_HEAP_BYTES_PER_GROUP = 2**29
+_HEAP_BYTES_PER_FIT = 2**29
 
 
 @dataclass(frozen=True, order=True)
@@ -46,19 +51,45 @@ class ForestParams:
             raise ValueError(f"num_trees and min_rows must be at least 1: {self}")
 
 
-def training_partitions(n_rows: int) -> int:
-    """Enough partitions for 100,000 rows each in a small table, up to a million in a large one.
+@dataclass(frozen=True)
+class Layout:
+    """How the work of a fit is divided. Like the seed, it decides the random draws.
 
-    The cluster's size plays no part, as it would change the forest.
+    At each tree level, every task sends one histogram per open node, however few rows it holds.
+    So raise `rows_per_partition` until a large table has just a few partitions per core.
+
+    The trees are grown in groups of `trees_per_fit`, side by side, and each group makes its own
+    passes over the cached rows. Small groups keep their histograms in the CPU's cache and their
+    task descriptions short. With at least as many as there are trees, it is one plain MLlib fit.
     """
-    few = math.sqrt(n_rows / _SMALL_PARTITION_ROWS)
-    return math.ceil(max(few, n_rows / _LARGE_PARTITION_ROWS))
 
+    rows_per_partition: int = 30_000
+    trees_per_fit: int = 10
+
+    def __post_init__(self) -> None:
+        if min(self.rows_per_partition, self.trees_per_fit) < 1:
+            raise ValueError(f"partitions need rows, and fits need trees: {self}")
+
+
+class FittedForest(Forest):
+    """A forest that is at hand as an MLlib `model` of the vector `raw_features`.
+
+    It scores through that model. Its node table is only made if something asks for it.
+    """
 
-def _concurrent_groups(spark: SparkSession, partitions: int) -> int:
-    """As many groups as keep every core busy, if there is memory for their growing trees."""
-    busy = math.ceil(2 * spark.sparkContext.defaultParallelism / partitions)
-    return max(min(busy, heap_bytes(spark) // _HEAP_BYTES_PER_GROUP), 1)
+    def __init__(
+        self, spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
+    ) -> None:
+        super().__init__(partial(node_table, spark, model, features), features)
+        self.model = model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.features)
+        require_free(dataset, "prediction")
+        rows = assembly_stage(self.features, "_vector").setHandleInvalid("keep").transform(dataset)
+        scored = self.model.transform(rows, {self.model.featuresCol: "_vector"})
+        prediction = F.when(all_finite(*self.features), F.col("prediction"))
+        return scored.withColumn("prediction", prediction).drop("_vector")
 
 
 def fit_forest(
@@ -66,18 +97,20 @@ def fit_forest(
     spec: TableSpec,
     params: ForestParams = ForestParams(),
     seed: int = SEED,
+    layout: Layout = Layout(),
     **options,
-) -> Forest:
+) -> FittedForest:
     """Fit bagged regression trees that each try a random third of the features per node.
 
-    `train` holds usable rows. Trees are indifferent to scaling, so they are grown on the
-    features' own units. The same rows and seed give the same draws, whatever the rows' layout.
-    `options` go to `RandomForestRegressor`, such as `maxBins` or `maxMemoryInMB`.
+    `train` holds usable rows, and every tree samples from all of them. Trees are indifferent to
+    scaling, so they are grown on the features' own units. The same rows, seed and `layout` give
+    the same draws, however the rows are stored and however large the cluster is.
+    `options` go to `RandomForestRegressor`, such as `maxBins`.
     """
     spark = train.sparkSession
     params.check()
     rows = train.select(*map(sql_text.name, (*spec.key, *spec.variables)))
-    partitions = training_partitions(rows.count())
+    partitions = math.ceil(rows.count() / layout.rows_per_partition)
     if not partitions:
         raise NoTrainingRows("no usable rows to fit a forest on")
 
@@ -87,6 +120,8 @@ def fit_forest(
         "maxDepth": params.max_depth,
         "minInstancesPerNode": params.min_rows,
         "featureSubsetStrategy": "onethird",
+        # Room for the histograms of a whole level, which then takes a single pass.
+        "maxMemoryInMB": 1024,
         "cacheNodeIds": True,
         # Lost node ids are rebuilt without a shuffle, so they are rarely worth storing.
         "checkpointInterval": 30,
@@ -95,30 +130,49 @@ def fit_forest(
     vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)
     # Sorted by their features, neighbors tend to reach the same nodes, which suits the CPU's cache.
     vectors = materialize(vectors.withColumnRenamed(spec.label, LABEL), [RAW_FEATURES], partitions)
-    folder = scratch_path(spark, "trees")
 
-    def grow_group(trees_before: int) -> None:
-        size = min(TREES_PER_GROUP, params.num_trees - trees_before)
+    def grow_group(trees_before: int) -> RandomForestRegressionModel:
+        size = min(layout.trees_per_fit, params.num_trees - trees_before)
         # MLlib adds the partition number to the seed, so the groups' seeds must lie far apart.
         group_seed = seed + (trees_before << 32)
-        model = RandomForestRegressor(numTrees=size, seed=group_seed, **settings).fit(vectors)
-        model.save(f"{folder}/trees_before={trees_before}")
+        return RandomForestRegressor(numTrees=size, seed=group_seed, **settings).fit(vectors)
 
     try:
         vectors.count()
-        starts = range(0, params.num_trees, TREES_PER_GROUP)
-        in_parallel(spark, grow_group, starts, _concurrent_groups(spark, partitions))
+        starts = range(0, params.num_trees, layout.trees_per_fit)
+        threads = max(heap_bytes(spark) // _HEAP_BYTES_PER_FIT, 1)
+        groups = in_parallel(spark, grow_group, starts, threads)
     finally:
         vectors.unpersist()
-    return Forest(write_through(_number_nodes(_saved_nodes(spark, folder, spec))), spec.features)
-
-
-def _saved_nodes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Flatten the tables in which MLlib saves trees, the only place it shows their inner nodes."""
-    saved = spark.read.option("basePath", folder).parquet(f"{folder}/*/data")
-    names = ", ".join(map(sql_text.string, spec.features))
-    return saved.select("trees_before", "treeID", "nodeData.*").selectExpr(
-        "bigint(trees_before) + treeID + 1 AS tree_id",
+    return FittedForest(spark, _as_one_model(spark, groups), spec.features)
+
+
+def _as_one_model(
+    spark: SparkSession, groups: Sequence[RandomForestRegressionModel]
+) -> RandomForestRegressionModel:
+    """A model with the trees of all groups. PySpark has no call for that, so the JVM is asked."""
+    if len(groups) == 1:
+        return groups[0]
+    regression, first = spark._jvm.org.apache.spark.ml.regression, groups[0]._java_obj
+    trees = [tree for group in groups for tree in group._java_obj.trees()]
+    gateway = spark.sparkContext._gateway
+    array = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    array[:] = trees
+    joined = regression.RandomForestRegressionModel(first.uid(), array, first.numFeatures())
+    settings = first.extractParamMap().put(first.getParam("numTrees"), len(trees))
+    return RandomForestRegressionModel._from_java(joined.copy(settings))
+
+
+def node_table(
+    spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
+) -> DataFrame:
+    """An MLlib forest as a stored node table. Only a saved model shows its inner nodes."""
+    folder = scratch_path(spark, "trees")
+    model.write().overwrite().save(folder)
+    names = ", ".join(map(sql_text.string, features))
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    linked = saved.selectExpr(
+        "bigint(treeID) + 1 AS tree_id",
         f"get(array({names}), split.featureIndex) AS feature",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         "prediction AS node_value",
@@ -128,6 +182,7 @@ def _saved_nodes(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame
         "leftChild",
         "rightChild",
     )
+    return write_through(_number_nodes(linked))
 
 
 def _number_nodes(nodes: DataFrame) -> DataFrame:

@@ -74,24 +74,24 @@ def permutation_importance(
 ) -> DataFrame:
     """The mean squared error that is added when one feature is shuffled among the usable rows."""
     swapped = {
-        feature: F.expr(f"IF(variant = {variant}, donor.{column}, {column})")
+        feature: F.expr(f"IF(_variant = {variant}, donor.{column}, {column})")
         for variant, feature in enumerate(spec.features, start=1)
         for column in [sql_text.name(feature)]
     }
     # Variant 0 is the row as it is.
     variants = (
         with_donors(rows, spec, seed)
-        .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(swapped)))))
+        .withColumn("_variant", F.explode(F.sequence(F.lit(0), F.lit(len(swapped)))))
         .withColumns(swapped)
     )
     return (
         model.transform(variants)
-        .groupBy("variant")
+        .groupBy("_variant")
         .agg(F.count("prediction").alias("n"), mse(spec.label).alias("shuffled_mse"))
-        .withColumn("base_mse", F.first("shuffled_mse").over(Window.orderBy("variant")))
-        .where("variant > 0 AND n > 0")
+        .withColumn("base_mse", F.first("shuffled_mse").over(Window.orderBy("_variant")))
+        .where("_variant > 0 AND n > 0")
         .select(
-            F.element_at(F.lit(list(spec.features)), F.col("variant")).alias("feature"),
+            F.element_at(F.lit(list(spec.features)), F.col("_variant")).alias("feature"),
             "n",
             "base_mse",
             "shuffled_mse",

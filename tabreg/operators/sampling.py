@@ -7,8 +7,22 @@ from pyspark.sql import functions as F
 
 from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED, draw_below, draw_choice
+from tabreg.operators.features import require_columns, require_free
 
 TRAIN, TEST = "train", "test"
+CONTENT_KEY = "row_hash"
+
+
+def with_content_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Append `row_hash`, a key for a table that has none, from the values of numeric columns.
+
+    Copies of a row then never straddle a split. Whether a column is read as whole numbers
+    depends on the other rows, so all values are hashed as doubles.
+    """
+    require_columns(df, columns)
+    require_free(df, CONTENT_KEY)
+    values = (F.expr(sql_text.as_double(name)) for name in columns)
+    return df.withColumn(CONTENT_KEY, F.xxhash64(*values))
 
 
 def split_rows(
@@ -23,6 +37,7 @@ def split_rows(
     """
     if min(weights) < 0 or not sum(weights) > 0:
         raise ValueError(f"weights must not be negative, nor all zero: {weights}")
+    require_free(df, "split")
     edges = [weights[0] / sum(weights)]
     split = draw_choice(key or df.columns, (TRAIN, TEST), edges, "split", seed)
     return df.withColumn("split", split)
@@ -42,6 +57,7 @@ def assign_folds(df: DataFrame, key: Sequence[str], folds: int = 2, seed: int =
     """Append `fold`, from 0. A coarser key, such as a region, holds out whole groups."""
     if folds < 2:
         raise ValueError(f"validation needs at least two folds, not {folds}")
+    require_free(df, "fold")
     edges = [fold / folds for fold in range(1, folds)]
     return df.withColumn("fold", draw_choice(key, range(folds), edges, "fold", seed))
 

@@ -14,5 +14,5 @@ def usable_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_dataset(spark: SparkSession, data_dir: str, scale_on_train: bool = False) -> Dataset:
-    """The blocks spread over all cores, for jobs that build vectors or walk trees for each."""
-    return Dataset(spread(read_blocks(spark, data_dir)), HOUSING, scale_on_train)
+    """The blocks prepared once and spread over all cores, for jobs that make many passes."""
+    return Dataset(spread(read_blocks(spark, data_dir)), HOUSING, scale_on_train, store=True)

@@ -68,15 +68,13 @@ def train_base_models(
     """
     output_dir = output_dir or scratch_path(spark, "base-models")
     base = train_models(block_dataset(spark, data_dir))
-    scored = predict(base.forest, base.data.test).select("block_id", HOUSING.label, "prediction")
-    metrics, *_ = concurrently(
+    concurrently(
         spark,
-        lambda: base.metrics,
+        lambda: write_through(base.scored_test(), f"{output_dir}/scored_test"),
         lambda: save_models(spark, base.pipelines(), f"{output_dir}/models"),
-        lambda: write_through(scored, f"{output_dir}/scored_test"),
         lambda: write_reports({"feature_importance": base.top_features()}, f"{output_dir}/reports"),
     )
-    return metrics
+    return base.metrics
 
 
 @fitted_result(
@@ -103,6 +101,5 @@ def save_reload_and_score(
     paths = save_models(spark, train_models(block_dataset(spark, data_dir)).pipelines(), folder)
     readings = without_redeliveries(read_feed(spark, data_dir))
     for name, model in zip(paths, in_parallel(spark, load_model, paths.values())):
-        output = f"{name}_prediction"
-        readings = predict(model, readings, output).select(*readings.columns, output)
+        readings = predict(model, readings, f"{name}_prediction")
     return readings

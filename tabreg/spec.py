@@ -1,9 +1,22 @@
 """The roles of a table's columns, which is all that operators need to know about its schema."""
 
+import re
 from dataclasses import dataclass
 
+from tabreg.errors import SchemaError
 from tabreg.functions import sql_text
 
+# The columns that operators and saved models append. Their private ones start with an underscore.
+RESERVED_NAMES = ("split", "fold", "features", "raw_features", "prediction", "predictions", "donor")
+
+# What Spark calls the columns of tuples, and of CSV files without a header.
+_UNNAMED = re.compile(r"_c?\d+")
+
+
+def is_reserved(name: str) -> bool:
+    """Whether an operator may need this name for a column of its own."""
+    return name.lower() in RESERVED_NAMES or (name[:1] == "_" and not _UNNAMED.fullmatch(name))
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -43,7 +56,9 @@ def distance(name: str, lat: str, lon: str, center: tuple[float, float], digits:
 class TableSpec:
     """Which columns identify a row, which one is predicted, and from what.
 
-    Rows with equal keys always land in the same split, fold and sample.
+    Rows with equal keys always land in the same split, fold and sample. A column with a role must
+    not have one of the `RESERVED_NAMES`, in any case, nor start with an underscore,
+    except for names such as `_1` and `_c0`.
     """
 
     key: tuple[str, ...]
@@ -57,6 +72,9 @@ class TableSpec:
             raise ValueError("a table needs at least one key column and one feature")
         if len(set(names)) < len(names):
             raise ValueError(f"a column can have only one role: {names}")
+        used = dict.fromkeys([*names, *self.sources])
+        if taken := [name for name in used if is_reserved(name)]:
+            raise SchemaError(f"rename {', '.join(taken)}: such names are kept for working columns")
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -6,16 +6,16 @@ before:
     staged/                 the input as CSV
     reports/<name>/         one CSV file per report
     samples/<model>/        predicted and actual values of a tenth of the test rows
-    models/<name>/          pipelines that score raw rows
+    models/<name>/          standard Spark ML pipelines that score raw rows
     search/                 the candidates and finished scores of the grid search
 """
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,13 @@ from tabreg.functions import sql_text
 from tabreg.operators import evaluation, profile
 from tabreg.operators.correlation import target_correlations
 from tabreg.operators.evaluation import FOREST, LINEAR, TUNED
-from tabreg.operators.features import derivation_stage, numeric_columns, require_columns
-from tabreg.operators.forest import Forest, feature_importances, top_features
-from tabreg.operators.forest_training import ForestParams, fit_forest
+from tabreg.operators.features import numeric_columns, require_columns
+from tabreg.operators.forest import feature_importances, top_features
+from tabreg.operators.forest_training import FittedForest, ForestParams, Layout, fit_forest
 from tabreg.operators.linear import coefficient_table, fit_linear
 from tabreg.operators.sampling import held_out_rows, sample_rows, train_rows
 from tabreg.operators.tuning import DEFAULT_GRID, Tuned, tune_with_fallback
-from tabreg.runtime import compute_once, concurrently, local_frame, scratch_path
+from tabreg.runtime import compute_once, concurrently, local_frame, scratch_path, write_through
 from tabreg.sources.csv_files import read_csv, write_csv, write_reports
 from tabreg.sources.models import chain, load_model, save_model, save_models
 from tabreg.spec import TableSpec
@@ -65,7 +65,7 @@ def explore(
     bins = profile.histogram(labels, [spec.label]).selectExpr(
         "'histogram' AS panel", "bin AS ordinal", "column_name", "n", "lo AS stat"
     )
-    sample = sample_rows(data.raw, correlation_fraction, key=spec.key)
+    sample = sample_rows(data.all_rows, correlation_fraction, key=spec.key)
     correlations = target_correlations(sample, spec.label, spec.measures).selectExpr(
         "'correlation'", "rank_no - 1", "column_name", "n", "correlation"
     )
@@ -77,28 +77,54 @@ def _timed[Model](fit: Callable[..., Model], *args, **kwargs) -> tuple[Model, fl
     return fit(*args, **kwargs), time.perf_counter() - start
 
 
+def _score_once(models: Mapping[str, Transformer], rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Store each row's key, label and split with one `_<name>` prediction per model."""
+    for name, model in models.items():
+        rows = evaluation.predict(model, rows, f"_{name}")
+    kept = [*spec.key, spec.label, "split", *(f"_{name}" for name in models)]
+    return write_through(rows.select(*map(sql_text.name, kept)))
+
+
+def _measure(scored: DataFrame, spec: TableSpec, *names: str) -> DataFrame:
+    columns = {name: f"_{name}" for name in names}
+    return compute_once(evaluation.evaluate_columns(columns, scored, spec.label))
+
+
+def _test_rows(scored: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    kept = map(sql_text.name, (*spec.key, spec.label))
+    return held_out_rows(scored).select(*kept, F.col(f"_{name}").alias("prediction"))
+
+
 @dataclass(frozen=True)
 class BaseModels:
     """The linear model and the untuned forest of a dataset."""
 
     data: Dataset
     linear: LinearRegressionModel
-    forest: Forest
+    forest: FittedForest
     forest_params: ForestParams
+    layout: Layout
     fit_seconds: dict[str, float]
 
+    @cached_property
+    def _scored(self) -> DataFrame:
+        models = {LINEAR: self.linear, FOREST: self.forest}
+        return _score_once(models, self.data.scaled, self.data.spec)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """Both models' metrics on both splits."""
-        models = {LINEAR: self.linear, FOREST: self.forest}
-        label = self.data.spec.label
-        return compute_once(evaluation.evaluate_models(models, self.data.scaled, label))
+        return _measure(self._scored, self.data.spec, LINEAR, FOREST)
+
+    def scored_test(self) -> DataFrame:
+        """The test rows' key and label, with the forest's `prediction` that `metrics` rest on."""
+        return _test_rows(self._scored, self.data.spec, FOREST)
 
     def pipelines(self) -> dict[str, PipelineModel]:
         """Each model behind its preprocessing, ready to score raw rows or to be saved."""
         return {
             LINEAR: chain(self.data.preprocessor, self.linear),
-            FOREST: chain(derivation_stage(self.data.spec), self.forest),
+            FOREST: chain(self.data.preprocessor, self.forest.model),
         }
 
     def top_features(self) -> DataFrame:
@@ -111,12 +137,14 @@ def train_linear(data: Dataset) -> LinearRegressionModel:
     return fit_linear(train_rows(data.scaled), data.spec.label)
 
 
-def train_models(data: Dataset, forest_params: ForestParams = ForestParams()) -> BaseModels:
+def train_models(
+    data: Dataset, forest_params: ForestParams = ForestParams(), layout: Layout = Layout()
+) -> BaseModels:
     """Fit both base models on the train rows, one after the other, so each time is its own."""
     linear, linear_seconds = _timed(train_linear, data)
-    forest, forest_seconds = _timed(fit_forest, data.train, data.spec, forest_params)
+    forest, forest_seconds = _timed(fit_forest, data.train, data.spec, forest_params, layout=layout)
     seconds = {LINEAR: linear_seconds, FOREST: forest_seconds}
-    return BaseModels(data, linear, forest, forest_params, seconds)
+    return BaseModels(data, linear, forest, forest_params, layout, seconds)
 
 
 def _publish(
@@ -151,14 +179,16 @@ def compare_models(base: BaseModels, output_dir: str) -> DataFrame:
         "feature_importance": base.top_features(),
         "coefficients": coefficient_table(spark, base.linear, spec.features),
     }
-    _publish(reports, FOREST, base.forest.transform(base.data.test), spec, output_dir)
+    _publish(reports, FOREST, base.scored_test(), spec, output_dir)
     return _read_report(comparison, output_dir, "comparison")
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What tuning leaves behind, each part as loaded back from the output folder."""
+    """The final `forest` as it was trained, and what was then loaded back from the folder."""
 
+    data: Dataset
+    forest: FittedForest
     model: PipelineModel
     leaderboard: DataFrame
     summary: DataFrame
@@ -174,13 +204,13 @@ def tune_forest(
     final metrics come from the saved model, loaded back and run on raw rows.
     """
     data, spec = base.data, base.data.spec
-    fallback, search_dir = (base.forest, base.forest_params), f"{output_dir}/search"
-    tuned, seconds = _timed(
-        tune_with_fallback, data.train, spec, grid, fallback, search_dir=search_dir
-    )
-    save_model(chain(derivation_stage(spec), tuned.forest), f"{output_dir}/models/{TUNED}")
+    fallback = base.forest, base.forest_params
+    settings = {"search_dir": f"{output_dir}/search", "layout": base.layout}
+    tuned, seconds = _timed(tune_with_fallback, data.train, spec, grid, fallback, **settings)
+    save_model(chain(data.preprocessor, tuned.forest.model), f"{output_dir}/models/{TUNED}")
     model = load_model(f"{output_dir}/models/{TUNED}")
-    final = compute_once(evaluation.evaluate_models({TUNED: model}, data.underived, spec.label))
+    scored = _score_once({TUNED: model}, data.underived, spec)
+    final = _measure(scored, spec, TUNED)
 
     # Comparisons recognize a fallback by the absence of tuned metrics.
     metrics = base.metrics if tuned.error else base.metrics.union(final)
@@ -189,8 +219,9 @@ def tune_forest(
         "leaderboard": _leaderboard(metrics, tuned, fit_seconds),
         "tuning": _tuning_summary(metrics, final, tuned),
     }
-    _publish(reports, TUNED, model.transform(held_out_rows(data.underived)), spec, output_dir)
-    return Outcome(model, *(_read_report(df, output_dir, name) for name, df in reports.items()))
+    _publish(reports, TUNED, _test_rows(scored, spec, TUNED), spec, output_dir)
+    stored = (_read_report(report, output_dir, name) for name, report in reports.items())
+    return Outcome(data, tuned.forest, model, *stored)
 
 
 def _leaderboard(metrics: DataFrame, tuned: Tuned, fit_seconds: dict[str, float]) -> DataFrame:
@@ -234,6 +265,7 @@ def run_workflow(
     output_dir: str | None = None,
     forest_params: ForestParams = ForestParams(),
     grid: Sequence[ForestParams] = DEFAULT_GRID,
+    layout: Layout = Layout(),
 ) -> Outcome:
     """Run every stage on a raw table. Raises `NoTrainingRows` if there is nothing to learn from.
 
@@ -243,12 +275,15 @@ def run_workflow(
     require_columns(df, spec.measures, spec.key)
     output_dir = output_dir or scratch_path(df.sparkSession, "workflow")
     loaded = stage_as_csv(df, output_dir)
+    data = Dataset(loaded, spec, store=True)
     try:
-        data = Dataset(loaded, spec)
         write_reports({**data.reports(), "exploration": explore(data)}, f"{output_dir}/reports")
-        base = train_models(data, forest_params)
-        compare_models(base, output_dir)
-        save_models(df.sparkSession, base.pipelines(), f"{output_dir}/models")
-        return tune_forest(base, output_dir, grid)
     finally:
         loaded.unpersist()
+    base = train_models(data, forest_params, layout)
+    concurrently(
+        df.sparkSession,
+        lambda: compare_models(base, output_dir),
+        lambda: save_models(df.sparkSession, base.pipelines(), f"{output_dir}/models"),
+    )
+    return tune_forest(base, output_dir, grid)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from tabreg import NoTrainingRows, TableSpec
 from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
-from tabreg.operators import forest_training
 from tabreg.operators.features import RAW_FEATURES, assemble_features, derive
 from tabreg.operators.forest import Forest, feature_importances
-from tabreg.operators.forest_training import ForestParams, fit_forest
+from tabreg.operators.forest_training import ForestParams, Layout, fit_forest
 from tabreg.runtime import local_frame
 from tabreg.sources.models import load_model, save_model
 from tabreg.sources.tables import read_blocks, read_stored_forest
 from tests.brute_force import FEATURES, LABEL, assert_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 SMALL = ForestParams(num_trees=12, max_depth=4)
+FOUR_PARTITIONS = Layout(rows_per_partition=110)
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +38,9 @@ def test_the_node_table_predicts_and_ranks_as_mllib_does(data):
     ).fit(train.repartition(1).sortWithinPartitions(RAW_FEATURES))
 
     rows = assemble_features(data.rows, FEATURES)
-    scored = [model.transform(rows).select("block_id", "prediction") for model in (ours, theirs)]
-    assert_rows(scored[0], scored[1].collect(), tolerance=1e-12)
+    expected = theirs.transform(rows).select("block_id", "prediction").collect()
+    for model in (ours, Forest(ours.nodes, FEATURES)):
+        assert_rows(model.transform(rows).select("block_id", "prediction"), expected, 1e-12)
     importances = feature_importances(ours).select("feature", "importance")
     assert_rows(importances, zip(FEATURES, theirs.featureImportances.toArray()), tolerance=1e-12)
 
@@ -64,17 +65,15 @@ def test_a_cut_forest_is_the_one_that_a_smaller_fit_gives(data, forest):
     assert_same_rows(*scored)
 
 
-def test_neither_layout_nor_test_labels_change_the_forest(data, monkeypatch):
-    monkeypatch.setattr(forest_training, "training_partitions", lambda n_rows: 4)
+def test_neither_storage_nor_test_labels_change_the_full_forest(data):
     changed = data.underived.withColumn(LABEL, F.expr(f"IF(split = 'test', -99D, {LABEL})"))
     shuffled = Dataset(changed.drop("split").repartition(5), HOUSING)
-    fits = [fit_forest(rows.train, HOUSING, ForestParams(3, 8)) for rows in (data, shuffled)]
+    fits = [fit_forest(rows.train, HOUSING, layout=FOUR_PARTITIONS) for rows in (data, shuffled)]
     assert_same_rows(*(fit.nodes.toArrow() for fit in fits), tolerance=0)
 
 
 def test_losing_cached_and_shuffled_rows_does_not_change_the_forest(spark, data, monkeypatch):
-    monkeypatch.setattr(forest_training, "training_partitions", lambda n_rows: 4)
-    undisturbed = fit_forest(data.train, HOUSING, ForestParams(3, 6))
+    undisturbed = fit_forest(data.train, HOUSING, ForestParams(3, 6), layout=FOUR_PARTITIONS)
     fit, env = RandomForestRegressor.fit, spark._jvm.org.apache.spark.SparkEnv.get()
 
     def lose_everything_and_fit(estimator, rows):
@@ -84,13 +83,30 @@ def test_losing_cached_and_shuffled_rows_does_not_change_the_forest(spark, data,
         return fit(estimator, rows)
 
     monkeypatch.setattr(RandomForestRegressor, "fit", lose_everything_and_fit)
-    rebuilt = fit_forest(data.train, HOUSING, ForestParams(3, 6))
+    rebuilt = fit_forest(data.train, HOUSING, ForestParams(3, 6), layout=FOUR_PARTITIONS)
     assert_same_rows(rebuilt.nodes.toArrow(), undisturbed.nodes.toArrow(), tolerance=0)
 
 
-def test_training_partitions_stay_bounded_in_size():
-    for n_rows in (1, 10**5, 10**6, 10**8, 10**12):
-        assert 1 <= n_rows / forest_training.training_partitions(n_rows) <= 10**6
+@pytest.mark.parametrize(("trees_per_fit", "sizes"), [(2, [1, 2, 2]), (100, [5])])
+def test_the_layout_alone_divides_the_work(data, monkeypatch, trees_per_fit, sizes):
+    fit, seen = RandomForestRegressor.fit, []
+
+    def watched(estimator, rows):
+        seen.append((estimator.getNumTrees(), rows.rdd.getNumPartitions()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    forest = fit_forest(data.train, HOUSING, ForestParams(5, 2), layout=Layout(110, trees_per_fit))
+    assert sorted(seen) == [(size, 4) for size in sizes]
+    assert forest.model.getNumTrees == len(forest.model.trees) == 5
+    assert forest.model.getMaxDepth() == 2
+
+
+def test_a_fresh_forest_scores_in_the_jvm_what_its_node_table_does(data, forest):
+    scored = forest.transform(data.all_rows)
+    assert "Python" not in plan_of(scored)
+    from_nodes = Forest(forest.nodes, FEATURES).transform(data.all_rows)
+    assert_same_rows(scored.toArrow(), from_nodes.toArrow())
 
 
 def test_what_cannot_be_fitted_is_refused(data):
@@ -101,12 +117,14 @@ def test_what_cannot_be_fitted_is_refused(data):
             fit_forest(data.train, HOUSING, params)
 
 
-def test_a_forest_too_large_to_broadcast_scores_the_same_by_joins(spark, odd_dir):
-    nodes = read_stored_forest(spark, odd_dir).cut(num_trees=100, max_depth=6).nodes
+def test_a_forest_too_large_for_one_broadcast_scores_the_same_without_a_shuffle(spark, odd_dir):
+    nodes = read_stored_forest(spark, odd_dir).nodes
     rows = derive(read_blocks(spark, odd_dir), HOUSING.derived)
-    both = Forest(nodes, FEATURES), Forest(nodes, FEATURES, max_broadcast_nodes=10)
-    assert_same_rows(*(forest.transform(rows).toArrow() for forest in both))
-    assert_same_rows(*(forest.with_staged_predictions(rows).toArrow() for forest in both))
+    whole, grouped = Forest(nodes, FEATURES), Forest(nodes, FEATURES, max_broadcast_nodes=150)
+    for use in (Forest.transform, Forest.with_staged_predictions, Forest.explain):
+        in_groups = use(grouped, rows)
+        assert "Exchange" not in plan_of(in_groups) and "zip_with" in plan_of(in_groups)
+        assert_same_rows(in_groups.toArrow(), use(whole, rows).toArrow())
 
 
 def test_without_a_root_nothing_is_predicted(data, forest):

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabreg.operators.forest_training import node_table
 from tabreg.plans import training, tuning, validation
 from tabreg.sources.models import load_model
 from tabreg.sources.tables import read_blocks
@@ -20,6 +21,8 @@ from tests.brute_force import (
     usable_blocks,
 )
 
+PREPROCESSING = ["SQLTransformer", "VectorAssembler", "StandardScalerModel"]
+
 
 @pytest.fixture(scope="module")
 def rows(spark, odd_dir):
@@ -82,7 +85,10 @@ def test_comparison_and_importance_reports(spark, odd_dir, rows, linear, tmp_pat
 
 def test_reloaded_models_value_the_raw_feed(spark, odd_dir, rows, linear, tmp_path):
     scored = training.save_reload_and_score(spark, odd_dir, str(tmp_path))
-    stored = load_model(f"{tmp_path}/models/forest").stages[-1].nodes.collect()
+    stages = {name: load_model(f"{tmp_path}/models/{name}").stages for name in ("linear", "forest")}
+    for loaded in stages.values():
+        assert [type(stage).__name__ for stage in loaded[:-1]] == PREPROCESSING
+    stored = node_table(spark, stages["forest"][-1], FEATURES).collect()
     nodes = {node[:2]: node[2:5] for node in stored}
 
     def walked(table):
