@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class NoTrainingRows(ValueError):
     """A fit was asked for on a table, split or fold that has no usable rows."""
+
+
+class OutOfOrder(ValueError):
+    """New records are older than some that a job depending on their order has already used."""

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tabreg.functions.numeric import all_finite
 
 
-def drop_copies(df: DataFrame, row_id: str) -> DataFrame:
-    """Keep one row per value of the never-null `row_id`, in a table or a stream.
+def thin_out_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """Drop, without a shuffle, most rows that repeat a nearby row's never-null `row_id`.
 
-    For a table Spark drops most copies before it shuffles. For a stream it doesn't, and a row
-    that is sent over and over would flood one task, so each task first thins out its own.
+    Before it removes duplicates Spark does so by itself for a table, but not for a stream, where
+    a row that is sent over and over would flood one task. It costs a pass through Python.
     """
 
     @F.arrow_udf("boolean")
@@ -27,9 +27,7 @@ def drop_copies(df: DataFrame, row_id: str) -> DataFrame:
         is_first[np.unique(ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
         return pa.array(is_first)
 
-    if df.isStreaming:
-        df = df.where(first_in_batch.asNondeterministic()(row_id))
-    return df.dropDuplicates([row_id])
+    return df.where(first_in_batch.asNondeterministic()(row_id))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

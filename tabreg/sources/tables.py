@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.housing import HOUSING
 from tabreg.operators.forest import NODE_SCHEMA, Forest
-from tabreg.operators.revisions import drop_copies
+from tabreg.operators.revisions import thin_out_copies
 from tabreg.sources import files
 
 MEASURES_SCHEMA = ", ".join(f"{name} double" for name in HOUSING.measures)
@@ -13,6 +13,9 @@ FEED_SCHEMA = (
     f"received_at timestamp, {MEASURES_SCHEMA}, remark string"
 )
 
+# A stream takes a backlog in batches of at most so many files, and commits after each.
+FILES_PER_BATCH = 64
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -35,23 +38,28 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_stream(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    thin_copies: bool = False,
 ) -> DataFrame:
-    """`read_feed` as a stream, which takes up new files in the order that they were written."""
+    """`read_feed` as a stream, which takes up new files in the order that they were written.
+
+    Set `thin_copies` for a feed in which one reading is redelivered very often.
+    """
     path = table_path(data_dir, "block_feed")
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern, so a lone file is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{files.escape_glob(folder)}/{{{name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(path)
+    return thin_out_copies(feed, "record_id") if thin_copies else feed
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Each reading once. A stream remembers every id, as a copy may come any time later."""
-    return drop_copies(feed, "record_id")
+    return feed.dropDuplicates(["record_id"])
 
 
 def read_stored_forest(spark: SparkSession, data_dir: str) -> Forest:

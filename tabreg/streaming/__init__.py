@@ -2,5 +2,6 @@
 
 Each job is a `StreamJob` bound to an output folder. The functions named `stream_*` run one on a
 data folder until it has caught up, and return its result. Called again with the same `output_dir`
-they go on from where they stopped, so they can be scheduled as they are.
+they go on from where they stopped, so they can be scheduled as they are. A backlog is taken
+`files_per_batch` files at a time.
 """

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabreg.functions import sql_text
 from tabreg.runtime import cached, lookup_table, write_through
 from tabreg.sources import deliveries
+from tabreg.sources.tables import FILES_PER_BATCH
 from tabreg.streaming.job import StreamJob
 
 _LINE = "file_id bigint, line_no bigint"
@@ -21,15 +22,15 @@ def read_landing(
     spark: SparkSession,
     folder: str,
     file_id_pattern: str = r"(\d+)[^/\d]*$",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The lines of the files under a folder, as a stream. A large file is read by many tasks.
 
     The pattern finds a file's id in its path; by default it is the last number in its name.
     """
-    reader = spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(
+        lineSep="\n", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    )
     path = F.col("_metadata.file_path")
     file_id = F.regexp_extract(path, file_id_pattern, 1).try_cast("bigint")
     no_id = F.raise_error(F.concat(F.lit("no file id in "), path))
@@ -78,7 +79,10 @@ class CsvLoader(StreamJob):
         return stream.writeStream.foreachBatch(self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(deliveries.judge_lines(number_lines(batch), self._columns)) as judged:
+        with (
+            self.staging(),
+            cached(deliveries.judge_lines(number_lines(batch), self._columns)) as judged,
+        ):
             self.rows.write(deliveries.accepted_rows(judged, self._columns), batch_id)
             self.quarantine.write(deliveries.rejected_lines(judged), batch_id)
             self.tally.write(deliveries.tally_files(judged), batch_id)

@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabreg.runtime import scratch_path
+from tabreg.runtime import reusing_scratch, scratch_path
 from tabreg.sources.versions import VersionedTable
 
 # The ids of all readings ever seen don't fit on a heap. RocksDB keeps them on disk, and its change
@@ -52,17 +52,25 @@ class StreamJob(ABC):
         """One of the job's tables, with a version per batch."""
         return VersionedTable(self.spark, f"{self.output_dir}/{name}", schema, "batch")
 
+    def staging(self) -> AbstractContextManager[None]:
+        """Put a batch's intermediate tables where the next batch will overwrite them."""
+        return reusing_scratch(f"{self.output_dir}/staging")
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
         writer = self.sink(stream).option("checkpointLocation", f"{self.output_dir}/checkpoint")
         with _defaults(self.spark, _STATE_STORE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
+    def consume(self, stream: DataFrame) -> None:
+        """Send all that has arrived through the sink, batch by batch, and stop."""
         query = self.start(stream, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived, stop, and return the result."""
+        self.consume(stream)
         return self.result()

@@ -1,13 +1,12 @@
 """Pair the valuations of unlabelled readings with the true values that arrive later.
 
 A stream-stream join would pair each request with every later label of its block, and per-key
-state would put a busy block into one task. Here each batch is matched, together with the requests
+state would put a busy block into one task. Here each step is matched, together with the requests
 still waiting, by one ordered scan that can split any block.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tabreg.functions.dates import MICROS_PER_HOUR
 from tabreg.functions.numeric import all_finite
@@ -15,9 +14,13 @@ from tabreg.housing import HOUSING
 from tabreg.operators.features import derive
 from tabreg.operators.forest import Forest
 from tabreg.operators.ordering import fill_forward
-from tabreg.runtime import cached
-from tabreg.sources.tables import read_feed_stream, read_stored_forest, without_redeliveries
-from tabreg.streaming.job import StreamJob
+from tabreg.sources.tables import (
+    FILES_PER_BATCH,
+    read_feed_stream,
+    read_stored_forest,
+    without_redeliveries,
+)
+from tabreg.streaming.ordered import OrderedJob
 
 _PAIR_SCHEMA = (
     "record_id bigint, block_id bigint, prediction double, answer_record_id bigint, actual double"
@@ -29,13 +32,13 @@ _EVENT_SCHEMA = (
 )
 
 
-class LateLabelMatcher(StreamJob):
+class LateLabelMatcher(OrderedJob):
     """Answers each valued, unlabelled reading with its block's next label, within `wait_hours`.
 
-    Batches must come in the order of `received_at`. Of labels received at the same instant the
-    smallest id wins, and such a tie may straddle two batches. A pair therefore enters the table
-    `pairs` only once the stream has moved past its label; until then it stays in `waiting`, with
-    the unanswered requests that may still get one.
+    Of labels received at the same instant the smallest id wins, and such a tie may straddle two
+    deliveries. A pair therefore enters the table `pairs` only once the stream has moved past its
+    label; until then it stays in `waiting`, with the unanswered requests that may still get one.
+    `ordering` goes to `OrderedJob`.
     """
 
     def __init__(
@@ -44,32 +47,31 @@ class LateLabelMatcher(StreamJob):
         forest: Forest,
         output_dir: str | None = None,
         wait_hours: int = 720,
+        **ordering,
     ) -> None:
-        super().__init__(spark, output_dir)
+        super().__init__(spark, _EVENT_SCHEMA, output_dir, **ordering)
         self._forest = forest
         self._deadline = F.col("time") + wait_hours * MICROS_PER_HOUR
         self._pairs = self.table("pairs", _PAIR_SCHEMA)
         self._waiting = self.table("waiting", _EVENT_SCHEMA)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
+    def records(self, stream: DataFrame) -> DataFrame:
         valued = self._forest.transform(derive(without_redeliveries(stream), HOUSING.derived))
         own = F.struct("block_id", "time", "record_id", F.col(HOUSING.label).alias("actual"))
-        events = (
+        return (
             valued.withColumn("time", F.unix_micros("received_at"))
             .withColumn("answer", F.when(all_finite(HOUSING.label), own))
             .withColumn("is_request", F.isnull("answer"))
             .select("record_id", "block_id", "time", "is_request", "prediction", "answer")
         )
-        return events.writeStream.foreachBatch(self._match)
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            arrived = batch.where("NOT is_request OR prediction IS NOT NULL")
-            events = self._with_next_labels(self._waiting.latest(before=batch_id).union(arrived))
+    def advance(self, records: DataFrame, step: int) -> None:
+        arrived = records.where("NOT is_request OR prediction IS NOT NULL")
+        events = self._with_next_labels(self._waiting.latest(before=step).union(arrived))
         now = F.lit(events.agg(F.max("time")).first()[0]).cast("bigint")
         settled = F.coalesce(F.col("answer.time"), self._deadline) < now
-        self._pairs.write(_pairs(events.where(settled)), batch_id)
-        self._waiting.write(events.where(~settled), batch_id)
+        self._pairs.write(_pairs(events.where(settled)), step)
+        self._waiting.write(events.where(~settled), step)
 
     def _with_next_labels(self, events: DataFrame) -> DataFrame:
         """Go back in time through each block, and hand every request the label seen last."""
@@ -93,8 +95,11 @@ def _pairs(events: DataFrame) -> DataFrame:
 
 
 def stream_match_late_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pair each valuation of an unlabelled reading with the value that comes in within 30 days."""
     job = LateLabelMatcher(spark, read_stored_forest(spark, data_dir), output_dir)
-    return job.catch_up(read_feed_stream(spark, data_dir))
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch))

@@ -21,7 +21,12 @@ from tabreg.operators.moments import MOMENTS_SCHEMA, as_vector, merge_moments, v
 from tabreg.operators.profile import describe_columns
 from tabreg.operators.reshape import for_every_column
 from tabreg.runtime import local_frame
-from tabreg.sources.tables import read_feed_stream, read_stored_forest, without_redeliveries
+from tabreg.sources.tables import (
+    FILES_PER_BATCH,
+    read_feed_stream,
+    read_stored_forest,
+    without_redeliveries,
+)
 from tabreg.streaming.job import StreamJob
 
 
@@ -116,23 +121,33 @@ class LinearRefit(StreamJob):
 
 
 def stream_daily_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Monitor the stored forest's error per day, setting readings over a week late apart."""
     job = DailyError(spark, read_stored_forest(spark, data_dir), output_dir)
-    return job.catch_up(read_feed_stream(spark, data_dir))
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch))
 
 
 def stream_column_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the summary statistics of every measure current over all readings received."""
-    return ColumnProfile(spark, output_dir).catch_up(read_feed_stream(spark, data_dir))
+    job = ColumnProfile(spark, output_dir)
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch))
 
 
 def stream_linear_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the linear model fitted to all labelled readings received."""
-    model = LinearRefit(spark, output_dir).catch_up(read_feed_stream(spark, data_dir))
-    return model.drop("raw_coefficient")
+    job = LinearRefit(spark, output_dir)
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch)).drop("raw_coefficient")

@@ -1,7 +1,7 @@
 """Serve a forest on the feed, retrain it when its error drifts up, and switch only for the better.
 
 Decisions are taken per UTC month of arrival, when the first reading of a later month comes in.
-They therefore don't depend on how the feed is cut into batches, as long as it comes in order.
+They therefore don't depend on how the feed is cut into files and batches.
 """
 
 from dataclasses import asdict, dataclass, replace
@@ -9,26 +9,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tabreg.dataset import Dataset
 from tabreg.errors import NoTrainingRows
 from tabreg.functions.dates import utc_month
 from tabreg.housing import HOUSING, READING_ORDER
 from tabreg.operators.evaluation import evaluate_models, evaluate_predictions
-from tabreg.operators.features import derive, usable_rows
+from tabreg.operators.features import derive
 from tabreg.operators.forest import NODE_SCHEMA, Forest
-from tabreg.operators.forest_training import ForestParams, fit_forest
+from tabreg.operators.forest_training import ForestParams, Layout, fit_forest
 from tabreg.operators.revisions import upsert_revisions
-from tabreg.runtime import cached, local_frame, write_through
+from tabreg.runtime import local_frame, write_through
 from tabreg.sources import files, tables
 from tabreg.sources.versions import VersionedTable
-from tabreg.streaming.job import StreamJob
+from tabreg.streaming.ordered import OrderedJob
 
-_SERVED_SCHEMA = (
-    f"record_id bigint, block_id bigint, surveyed_at timestamp, {tables.MEASURES_SCHEMA}, "
-    "model_version int, prediction double"
-)
+_READING = f"record_id bigint, block_id bigint, surveyed_at timestamp, {tables.MEASURES_SCHEMA}"
+_SERVED_SCHEMA = f"{_READING}, model_version int, prediction double"
 _DECISION_SCHEMA = (
     "received_month string, model_version int, n_readings bigint, n_labelled bigint, rmse double, "
     "expected_rmse double, action string, n_holdout bigint, serving_holdout_rmse double, "
@@ -40,24 +37,29 @@ _DECISION_SCHEMA = (
 class RetrainingPolicy:
     """Retrain when a month's RMSE exceeds the expected one by the share `tolerance`.
 
-    A month with fewer than `min_labelled` labels is too noisy to act on. A challenger learns from
-    the last `window_months`, since older values are what the feed has drifted away from. Only if
-    those hold fewer than `min_window_rows` usable readings are they merged into the snapshot.
+    By default every month with a label is judged, and a challenger learns from all readings so
+    far. Raise `min_labelled` to leave months with few labels undecided, and set `window_months`
+    to merge only the readings of the latest months into the snapshot.
     """
 
     tolerance: float = 0.05
-    min_labelled: int = 100
-    window_months: int = 2
-    min_window_rows: int = 5000
+    min_labelled: int = 1
+    window_months: int | None = None
     forest: ForestParams = ForestParams()
+    layout: Layout = Layout()
 
 
 @dataclass(frozen=True)
 class Decision:
     """How a month went and what was done about it.
 
-    `action` is 'open' while the month lasts, then 'kept' (no drift), 'rejected' (a challenger did
-    no better) or 'promoted' (it serves from the next month on).
+    `action` is 'open' while the month lasts, and then one of:
+
+    - 'undecided': there were too few labels to tell whether the error has drifted
+    - 'kept': it hasn't
+    - 'unchallenged': it has, but there were no rows to train a challenger on, or to test it on
+    - 'rejected': a challenger did no better
+    - 'promoted': a challenger did better, and serves from the next month on
     """
 
     received_month: str
@@ -72,12 +74,13 @@ class Decision:
     challenger_holdout_rmse: float | None = None
 
 
-class RetrainingServer(StreamJob):
+class RetrainingServer(OrderedJob):
     """Writes valuations to `served`, promoted forests to `models` and its log to `decisions`.
 
     Version 0 is the forest given, and is expected to do as well as on the snapshot's test blocks.
     A challenger learns from train blocks only. It meets the serving forest on the month's readings
-    of test blocks, and if it wins, its error there is the new expectation.
+    of test blocks, and if it wins, its error there is the new expectation. `ordering` goes to
+    `OrderedJob`.
     """
 
     def __init__(
@@ -86,18 +89,20 @@ class RetrainingServer(StreamJob):
         forest: Forest,
         output_dir: str | None = None,
         policy: RetrainingPolicy = RetrainingPolicy(),
+        **ordering,
     ) -> None:
-        super().__init__(snapshot.sparkSession, output_dir)
+        record_schema = f"{_READING}, month string, time bigint"
+        super().__init__(snapshot.sparkSession, record_schema, output_dir, **ordering)
         self._snapshot = snapshot.select(*HOUSING.key, *HOUSING.measures)
         self._initial, self._policy = forest, policy
         self._in_use = (0, forest)
         self._models = VersionedTable(self.spark, f"{self.output_dir}/models", NODE_SCHEMA)
         self._log = VersionedTable(self.spark, f"{self.output_dir}/decisions", _DECISION_SCHEMA)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        month = utc_month("received_at").alias("month")
-        readings = stream.select(*HOUSING.key, *READING_ORDER, *HOUSING.measures, month)
-        return tables.without_redeliveries(readings).writeStream.foreachBatch(self._serve)
+    def records(self, stream: DataFrame) -> DataFrame:
+        times = utc_month("received_at").alias("month"), F.unix_micros("received_at").alias("time")
+        readings = stream.select(*HOUSING.key, *READING_ORDER, *HOUSING.measures, *times)
+        return tables.without_redeliveries(readings)
 
     def result(self) -> DataFrame:
         """One `Decision` per month, in order."""
@@ -109,17 +114,28 @@ class RetrainingServer(StreamJob):
         """A month's readings, each with its valuation and the version of the model that gave it."""
         return self.table(f"served/month={month}", _SERVED_SCHEMA)
 
-    def _serve(self, batch: DataFrame, batch_id: int) -> None:
+    def training_rows(self, through: str) -> DataFrame:
+        """What a challenger learns from after this month, at any size of the feed.
+
+        These are the train blocks of the snapshot, upserted with the readings so far.
+        """
+        months = [month for month in self._months() if month <= through]
+        readings = self._readings(months[-(self._policy.window_months or len(months)) :])
+        merged = upsert_revisions(
+            self._snapshot, readings, HOUSING.key, READING_ORDER, HOUSING.label, "record_id"
+        )
+        return Dataset(merged, HOUSING).train
+
+    def advance(self, records: DataFrame, step: int) -> None:
         log = self._decisions()
-        with cached(batch):
-            for (month,) in sorted(batch.select("month").distinct().collect()):
-                for ended in (m for m in self._open_months(log) if m < month):
-                    log.append(self._decide(self._measure(ended, log)))
-                    self._log.write(self._as_table(log[-1:]), len(log))
-                version = sum(d.action == "promoted" for d in log if d.received_month < month)
-                readings = derive(batch.where(F.col("month") == month), HOUSING.derived)
-                readings = readings.withColumn("model_version", F.lit(version))
-                self.served(month).write(self._forest(version).transform(readings), batch_id)
+        for (month,) in sorted(records.select("month").distinct().collect()):
+            for ended in (m for m in self._open_months(log) if m < month):
+                log.append(self._decide(self._measure(ended, log)))
+                self._log.write(self._as_table(log[-1:]), len(log))
+            version = sum(d.action == "promoted" for d in log if d.received_month < month)
+            readings = derive(records.where(F.col("month") == month), HOUSING.derived)
+            readings = readings.withColumn("model_version", F.lit(version))
+            self.served(month).write(self._forest(version).transform(readings), step)
 
     def _measure(self, month: str, log: list[Decision]) -> Decision:
         """The state of a month that follows those in the log."""
@@ -135,16 +151,18 @@ class RetrainingServer(StreamJob):
     def _decide(self, month: Decision) -> Decision:
         policy = self._policy
         limit = (month.expected_rmse or 0.0) * (1 + policy.tolerance)
-        if month.n_labelled < max(policy.min_labelled, 1) or month.rmse <= limit:
+        if month.n_labelled < max(policy.min_labelled, 1):
+            return replace(month, action="undecided")
+        if month.rmse <= limit:
             return replace(month, action="kept")
 
         holdout = Dataset(self._readings([month.received_month]), HOUSING).test
         if holdout.isEmpty():
-            return replace(month, action="kept", n_holdout=0)
+            return replace(month, action="unchallenged", n_holdout=0)
         try:
             challenger = self._retrain(through=month.received_month)
         except NoTrainingRows:
-            return replace(month, action="kept")
+            return replace(month, action="unchallenged")
         rivals = {"challenger": challenger, "serving": self._forest(month.model_version)}
         new, old = sorted(evaluate_models(rivals, holdout, HOUSING.label, by=()).collect())
         wins = old.rmse is None or new.rmse < old.rmse
@@ -159,15 +177,8 @@ class RetrainingServer(StreamJob):
         )
 
     def _retrain(self, through: str) -> Forest:
-        policy, months = self._policy, [month for month in self._months() if month <= through]
-        rows = usable_rows(self._readings(months[-policy.window_months :]), HOUSING)
-        if rows.count() < policy.min_window_rows:
-            rows = upsert_revisions(
-                self._snapshot, rows, HOUSING.key, READING_ORDER, HOUSING.label, "record_id"
-            )
-        # With the reading's id in the key, even one block's identical readings are spread out.
-        by_reading = replace(HOUSING, key=(*HOUSING.key, "record_id"))
-        return fit_forest(write_through(Dataset(rows, HOUSING).train), by_reading, policy.forest)
+        train = write_through(self.training_rows(through))
+        return fit_forest(train, HOUSING, self._policy.forest, layout=self._policy.layout)
 
     def _forest(self, version: int) -> Forest:
         """The forest of this version. The last one used stays broadcast from batch to batch."""
@@ -195,9 +206,12 @@ class RetrainingServer(StreamJob):
 
 
 def stream_retrain_on_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = tables.FILES_PER_BATCH,
 ) -> DataFrame:
     """Serve the stored forest on the feed, replacing it when it drifts; one log row per month."""
     forest = tables.read_stored_forest(spark, data_dir)
     server = RetrainingServer(tables.read_blocks(spark, data_dir), forest, output_dir)
-    return server.catch_up(tables.read_feed_stream(spark, data_dir))
+    return server.catch_up(tables.read_feed_stream(spark, data_dir, files_per_batch))

@@ -8,7 +8,12 @@ from tabreg.housing import HOUSING, READING_ORDER
 from tabreg.operators.features import derive, scorable_rows
 from tabreg.operators.forest import Forest
 from tabreg.operators.revisions import latest_per_key
-from tabreg.sources.tables import read_feed_stream, read_stored_forest, without_redeliveries
+from tabreg.sources.tables import (
+    FILES_PER_BATCH,
+    read_feed_stream,
+    read_stored_forest,
+    without_redeliveries,
+)
 from tabreg.sources.versions import KeyedTable
 from tabreg.streaming.job import StreamJob
 
@@ -62,16 +67,22 @@ class BlockValues(StreamJob):
 
 
 def stream_score_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Value each incoming reading with the stored forest, once, marking those that can't be."""
     job = FeedScorer(spark, read_stored_forest(spark, data_dir), output_dir)
-    return job.catch_up(read_feed_stream(spark, data_dir))
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch))
 
 
 def stream_upsert_block_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each block's current valuation. A late, older reading never replaces a newer one."""
     job = BlockValues(spark, read_stored_forest(spark, data_dir), output_dir)
-    return job.catch_up(read_feed_stream(spark, data_dir))
+    return job.catch_up(read_feed_stream(spark, data_dir, files_per_batch))

@@ -5,21 +5,22 @@ import random
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tabreg.dataset import Dataset
-from tabreg.functions.metrics import bias
+from tabreg.errors import OutOfOrder
 from tabreg.housing import CSV_COLUMNS, HOUSING
 from tabreg.operators.forest_training import ForestParams, fit_forest
-from tabreg.plans.exchange_sql import INGEST_CSV_FILES_SQL
+from tabreg.plans import shared_sql
+from tabreg.plans.exchange_sql import INGEST_CSV_FILES_SQL, MERGE_FEED_INTO_BLOCKS_SQL
 from tabreg.runtime import local_frame
-from tabreg.sources.tables import read_blocks, read_feed, read_feed_stream
+from tabreg.sources.tables import read_blocks, read_feed_stream, read_stored_forest
 from tabreg.sources.versions import KeyedTable, VersionedTable
 from tabreg.streaming import (
     late_labels,
     late_labels_sql,
     monitoring,
     monitoring_sql,
+    retraining,
     valuations,
     valuations_sql,
 )
@@ -27,7 +28,7 @@ from tabreg.streaming.csv_landing import CsvLoader, read_landing
 from tabreg.streaming.retraining import RetrainingPolicy, RetrainingServer
 from tests import made_up
 from tests.brute_force import LABEL, ElasticNet, assert_rows, usable_readings
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 def crash_after_writing(monkeypatch, run, table=""):
@@ -39,7 +40,7 @@ def crash_after_writing(monkeypatch, run, table=""):
         if self.path.endswith(table):
             raise ConnectionError("made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(VersionedTable, "write", write_and_die)
         run()
 
@@ -118,6 +119,72 @@ def test_requests_wait_across_a_restart_and_so_do_tied_labels(spark, tmp_path, m
     assert result.where("record_id = -1").first().answer_record_id == -3
 
 
+def test_a_backlog_is_taken_in_bounded_batches_that_cover_every_file(spark, odd_dir, tmp_path):
+    profile = monitoring.stream_column_profile(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(profile, odd_dir, monitoring_sql.COLUMN_PROFILE_SQL)
+    assert len(list(tmp_path.glob("profile/batch=*"))) == 3
+
+
+def test_thinning_out_copies_changes_no_result(spark, disordered, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, {"block_feed": disordered[1]})
+    stream = read_feed_stream(spark, data_dir, thin_copies=True)
+    profile = monitoring.ColumnProfile(spark).catch_up(stream)
+    assert_matches_sql(profile, data_dir, monitoring_sql.COLUMN_PROFILE_SQL)
+
+
+class TestOrderOfArrival:
+    @pytest.fixture
+    def thirds(self):
+        feed = made_up.readings(300, fault_rate=0.02)
+        return feed[:110], feed[110:220], feed[220:]
+
+    @pytest.fixture
+    def matcher(self, spark, tmp_path):
+        forest = read_stored_forest(spark, empty_feed(tmp_path))
+        return lambda **ordering: late_labels.LateLabelMatcher(
+            spark, forest, f"{tmp_path}/out", **ordering
+        )
+
+    def test_a_backlog_with_its_newest_file_first_loses_no_pair(
+        self, spark, thirds, matcher, tmp_path, monkeypatch
+    ):
+        for part in reversed(thirds):
+            made_up.add_file(tmp_path, "block_feed", part)
+
+        def run():
+            return matcher(rows_per_step=150).catch_up(read_feed_stream(spark, tmp_path, 1))
+
+        crash_after_writing(monkeypatch, run, "steps")
+        assert_matches_sql(run(), tmp_path, late_labels_sql.LATE_LABEL_PAIRS_SQL)
+        assert len(list(tmp_path.glob("out/steps/batch=*"))) == 3
+
+    def test_older_records_in_a_later_run_are_refused_or_set_aside(
+        self, spark, thirds, matcher, tmp_path
+    ):
+        made_up.add_file(tmp_path, "block_feed", thirds[2])
+        before = matcher().catch_up(read_feed_stream(spark, tmp_path)).toArrow()
+        made_up.add_file(tmp_path, "block_feed", thirds[0])
+        with pytest.raises(OutOfOrder):
+            matcher().catch_up(read_feed_stream(spark, tmp_path))
+
+        lenient = matcher(quarantine_late=True)
+        assert_same_rows(lenient.catch_up(read_feed_stream(spark, tmp_path)).toArrow(), before)
+        late_ids = {(row["record_id"],) for row in thirds[0]}
+        assert_rows(lenient.quarantine.read().select("record_id"), late_ids)
+
+    def test_a_running_job_reuses_its_working_folders(self, spark, thirds, matcher, tmp_path):
+        def working_folders():
+            return {*tmp_path.glob("out/staging/*"), *tmp_path.glob("out/inbox/*")}
+
+        job, seen = matcher(), []
+        for part in thirds:
+            made_up.add_file(tmp_path, "block_feed", part)
+            job.consume(read_feed_stream(spark, tmp_path))
+            seen.append(working_folders())
+        assert seen[0] and seen[0] == seen[1] == seen[2]
+        assert_matches_sql(job.result(), tmp_path, late_labels_sql.LATE_LABEL_PAIRS_SQL)
+
+
 def test_landing_files_are_loaded_once_and_numbered_across_splits(
     spark, odd_dir, tmp_path, monkeypatch
 ):
@@ -138,12 +205,14 @@ def test_landing_files_are_loaded_once_and_numbered_across_splits(
 
     land(parity=0)
     run()
+    staged = set(tmp_path.glob("out/staging/*"))
     land(parity=1)
     crash_after_writing(monkeypatch, run)
     tally = run().toPandas().set_index("file_id")
     assert_matches_sql(loader.rows.read(), odd_dir, INGEST_CSV_FILES_SQL)
     assert dict(tally.n_accepted + tally.n_rejected + tally.n_skipped) == dict(files.size() - 1)
     assert loader.quarantine.read().count() == tally.n_rejected.sum()
+    assert staged and staged == set(tmp_path.glob("out/staging/*"))
 
 
 def test_a_running_loader_picks_up_files_as_they_land(spark, tmp_path):
@@ -222,20 +291,43 @@ class TestRetraining:
             errors = served.prediction - served[LABEL]
             assert month.rmse == pytest.approx(math.sqrt((errors**2).mean()))
 
-    def test_enough_recent_readings_replace_the_snapshot(self, spark, months, serve, tmp_path):
-        elsewhere = [{**row, "block_id": row["record_id"] + 1000} for row in sum(months[:3], [])]
+    @pytest.mark.parametrize("n_readings", [60, 9000])
+    def test_the_job_trains_on_the_merged_snapshot_at_every_size(
+        self, spark, tmp_path, monkeypatch, n_readings
+    ):
+        rng, trained_on = random.Random(7), []
+        feed = [reading(rng, i, 150 + i * 5 // 6, i % 3 * 750) for i in range(n_readings)]
+        drifted = [{**row, LABEL: row[LABEL] + 30} for row in feed]
+        tables = {"block_groups": made_up.blocks(range(200)), "block_feed": drifted}
+        data_dir = made_up.write_tables(empty_feed(tmp_path), tables)
+        merged = shared_sql.featured(f"({MERGE_FEED_INTO_BLOCKS_SQL})")
+        is_train = f"usable AND {shared_sql.draw('split')} < 0.8"
+        expected = run_sql(data_dir, f"SELECT block_id, {LABEL} FROM ({merged}) WHERE {is_train}")
+
+        def fit_small_forest(train, spec, *_, **__):
+            trained_on.append(train.select("block_id", LABEL).toArrow())
+            return fit_forest(train.withColumn(LABEL, train[LABEL] + 99), spec, ForestParams(1, 0))
+
+        monkeypatch.setattr(retraining, "fit_forest", fit_small_forest)
+        made_up.add_file(data_dir, "block_feed", [reading(rng, -1, 1, 3000)])
+        log = retraining.stream_retrain_on_drift(spark, data_dir).collect()
+        assert [month.action for month in log] == ["rejected"] * 3 + ["open"]
+        assert_same_rows(trained_on[-1], expected)
+
+    def test_a_window_is_only_used_if_asked_for(self, months, serve, tmp_path):
+        elsewhere = [{**row, "block_id": row["record_id"] + 1000} for row in months[0] + months[1]]
         made_up.add_file(tmp_path, "block_feed", elsewhere)
-        server, log = serve(ForestParams(10, 7), window_months=1, min_window_rows=500)
-        assert [month.action for month in log] == ["kept", "promoted", "open"]
-
-        feed = read_feed(spark, str(tmp_path))
-        window = Dataset(feed.where("record_id BETWEEN 600 AND 1199"), HOUSING)
-        alone = fit_forest(window.train, HOUSING, ForestParams(10, 7))
-        expected = alone.transform(Dataset(feed.where("record_id >= 1200"), HOUSING).rows)
-        served = server.served("2024-03").read()
-        columns = ["record_id", "prediction"]
-        assert_rows(served.select(*columns), expected.select(*columns).collect(), tolerance=0)
-        assert abs(served.agg(bias(LABEL)).first()[0]) < 0.06
+        server, _ = serve(ForestParams(1, 0), window_months=1)
+        blocks = [*range(600), *range(1600, 2200)]
+        expected = [(block,) for block in blocks if made_up.draw("split", block) < 0.8]
+        assert_rows(server.training_rows("2024-02").select("block_id"), expected)
+
+    def test_months_that_cannot_be_judged_say_so(self, months, serve, tmp_path):
+        unlabelled = [{**row, LABEL: None} for row in months[0]]
+        untestable = [row for row in months[1] if made_up.draw("split", row["block_id"]) < 0.8]
+        made_up.add_file(tmp_path, "block_feed", unlabelled + untestable + months[2][:1])
+        _, log = serve(ForestParams(1, 0))
+        assert [month.action for month in log] == ["undecided", "unchallenged", "open"]
 
     def test_a_worse_forest_does_not_take_over(self, months, serve, tmp_path):
         made_up.add_file(tmp_path, "block_feed", months[1] + months[2])
