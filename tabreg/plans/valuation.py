@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabreg.functions.numeric import TOLERANCE, all_finite
 from tabreg.housing import HOUSING
 from tabreg.operators import diagnostics, inspection
 from tabreg.operators.features import derive, scorable_rows, usable_rows
 from tabreg.operators.forest import Forest, feature_importances
+from tabreg.operators.ranges import with_margins
+from tabreg.operators.sampling import TEST, TRAIN, split_rows
 from tabreg.runtime import scratch_path, spread, write_through
 from tabreg.sources.tables import read_blocks, read_stored_forest, read_table
 
@@ -30,6 +33,36 @@ def score_saved_forest(
     return write_through(scored, f"{output_dir or scratch_path(spark, 'scores')}/valuations")
 
 
+def explain_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each scorable block's valuation apart into a base value and every feature's effect."""
+    blocks = scorable_rows(spread(read_blocks(spark, data_dir)), HOUSING)
+    features = blocks.select("block_id", *HOUSING.features)
+    return read_stored_forest(spark, data_dir).explain(features).drop(*HOUSING.features)
+
+
+def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around each valuation, from the errors on its county's train blocks.
+
+    `covered` tells for each labelled test block whether its true value lies in the range.
+    """
+    blocks = scorable_rows(spread(read_blocks(spark, data_dir)), HOUSING)
+    valued = read_stored_forest(spark, data_dir).transform(blocks)
+    narrow = valued.select("block_id", "county_id", HOUSING.label, "prediction")
+    scored = write_through(split_rows(narrow, key=HOUSING.key)).where(all_finite("prediction"))
+    prediction, margin = F.col("prediction"), F.col("margin")
+    is_inside = F.abs(F.col(HOUSING.label) - prediction) <= margin + TOLERANCE
+    is_test = (F.col("split") == TEST) & all_finite(HOUSING.label)
+    return with_margins(scored, HOUSING.label, F.col("split") == TRAIN, ["county_id"]).select(
+        "block_id",
+        "county_id",
+        "prediction",
+        "n_calibration",
+        (prediction - margin).alias("lo"),
+        (prediction + margin).alias("hi"),
+        F.when(is_test, is_inside).alias("covered"),
+    )
+
+
 def saved_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's importance, recovered from the gains stored in the forest's nodes."""
     return feature_importances(read_stored_forest(spark, data_dir))

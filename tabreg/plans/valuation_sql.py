@@ -4,6 +4,7 @@ from tabreg.plans.shared_sql import (
     BLOCKS,
     FEATURES,
     SCORED_BLOCKS,
+    each,
     error_metrics,
     forest_walk,
     names,
@@ -11,6 +12,32 @@ from tabreg.plans.shared_sql import (
 
 SCORE_SAVED_FOREST_SQL = f"WITH RECURSIVE {SCORED_BLOCKS} SELECT block_id, prediction FROM scored"
 
+_EFFECT = "coalesce(sum(credit) FILTER (cut_on = '$'), 0) / nullif(count(root), 0) AS $_effect"
+
+EXPLAIN_VALUATIONS_SQL = f"""
+    WITH RECURSIVE {SCORED_BLOCKS},
+    steps AS (
+        SELECT row_key, IF(node_no = 1, node_value, NULL) AS root, lag(feature) OVER way AS cut_on,
+               node_value - lag(node_value) OVER way AS credit
+        FROM walk WINDOW way AS (PARTITION BY row_key, tree_id ORDER BY node_no))
+    SELECT block_id, prediction, avg(root) AS base_value, {each(_EFFECT, FEATURES)}
+    FROM scored LEFT JOIN steps ON row_key = block_id WHERE scorable
+    GROUP BY block_id, prediction"""
+
+VALUATION_RANGES_SQL = f"""
+    WITH RECURSIVE {SCORED_BLOCKS},
+    valued AS (
+        SELECT *, IF(usable, abs(med_house_val - prediction), NULL) AS error
+        FROM scored WHERE isfinite(prediction)),
+    margins AS (
+        SELECT county_id AS county, count(*) AS n,
+               list(error ORDER BY error)[(9 * (count(*) + 1) + 9) // 10] AS margin
+        FROM valued WHERE usable AND split = 'train' GROUP BY county_id)
+    SELECT block_id, county_id, prediction, coalesce(n, 0) AS n_calibration,
+           prediction - margin AS lo, prediction + margin AS hi,
+           IF(split = 'test', error <= margin + 1e-9, NULL) AS covered
+    FROM valued LEFT JOIN margins ON county IS NOT DISTINCT FROM county_id"""
+
 SAVED_FOREST_IMPORTANCES_SQL = f"""
     WITH counted AS (
         SELECT tree_id, feature,

@@ -1,19 +1,25 @@
 """The whole workflow, from Python and from the command line."""
 
 import random
+import time
+from threading import Timer
 
 import pandas as pd
 import pytest
 
+from tabreg import SchemaError
 from tabreg.cli import main
+from tabreg.dataset import Dataset
 from tabreg.housing import CSV_COLUMNS, HOUSING
 from tabreg.jobs import JOBS
 from tabreg.operators.forest_training import ForestParams
+from tabreg.operators.sampling import with_content_key
 from tabreg.plans import tuning
+from tabreg.plans.keyless import read_housing_csv, train_from_csv
 from tabreg.runtime import local_frame
 from tabreg.sources.models import load_model
 from tabreg.sources.tables import read_blocks
-from tabreg.workflow import run_workflow, stage_as_csv
+from tabreg.workflow import run_workflow, stage_as_csv, train_models, tune_forest
 from tests import made_up
 from tests.brute_force import (
     LABEL,
@@ -76,6 +82,64 @@ def test_a_rerun_replaces_all_outputs_even_without_test_rows(spark, tmp_path):
     assert read_csv_folder(tmp_path / "out/samples/tuned").empty
 
 
+def test_a_cancelled_search_keeps_the_earlier_model(spark, odd_dir, tmp_path, monkeypatch):
+    base = train_models(Dataset(read_blocks(spark, odd_dir), HOUSING), ForestParams(2, 1))
+    tune_forest(base, str(tmp_path), [ForestParams(3, 2)])
+
+    def stall(batches):
+        time.sleep(60)
+        yield from batches
+
+    def cancelled_search(*_, **__):
+        Timer(2, spark.sparkContext.cancelAllJobs).start()
+        spark.range(1, numPartitions=1).mapInArrow(stall, "id bigint").collect()
+
+    monkeypatch.setattr("tabreg.operators.tuning.cross_validate", cancelled_search)
+    with pytest.raises(Exception, match="cancelled"):
+        tune_forest(base, str(tmp_path), [ForestParams(4, 2)])
+    assert load_model(f"{tmp_path}/models/tuned").stages[-1].getNumTrees == 3
+
+
+class TestFilesWithoutIds:
+    @pytest.fixture
+    def train(self, spark, tmp_path):
+        def train(lines):
+            (tmp_path / "in.csv").write_text("".join(f"{line}\n" for line in lines))
+            small = {"forest_params": ForestParams(3, 2), "grid": [ForestParams(5, 6)]}
+            return train_from_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", **small)
+
+        return train
+
+    def test_every_usable_line_is_valued_and_copies_share_a_split(self, train, tmp_path):
+        rng = random.Random(8)
+        rows = [tuple(made_up.measures(rng).values()) for _ in range(300)]
+        rows += rows[:100]
+        lines = [",".join(map(str, row)) for row in rows]
+        scored = train([made_up.HEADER, *lines, "1,2,3,0,5,6,7,8,9", "NaN,,,,,,,,"]).toPandas()
+
+        assert sorted(map(tuple, scored[list(HOUSING.measures)].values)) == sorted(rows)
+        assert len(scored.drop_duplicates()) == 300
+        test = scored[scored.split == "test"]
+        errors = [metrics(test[LABEL], test[f"{name}_prediction"])[0] for name in MODELS]
+        board = read_report(tmp_path / "out/reports/leaderboard")
+        assert list(board.test_rmse) == pytest.approx(errors)
+
+    def test_a_line_keeps_its_key_whatever_types_other_lines_call_for(self, spark, tmp_path):
+        def first_key(name, *others):
+            (tmp_path / name).write_text("\n".join([made_up.HEADER, "1,2,3,4,5,6,7,8,9", *others]))
+            table = read_housing_csv(spark, f"{tmp_path}/{name}")
+            return with_content_key(table, HOUSING.measures).first().row_hash
+
+        assert first_key("whole.csv") == first_key("mixed.csv", made_up.GOOD_LINE)
+
+    def test_bad_columns_are_refused_and_empty_ones_give_no_rows(self, train):
+        with pytest.raises(SchemaError, match="med_inc is string"):
+            train([made_up.HEADER, "n/a,2,3,4,5,6,7,8,9"])
+        with pytest.raises(SchemaError, match="house_age is missing"):
+            train(["MedInc", "1"])
+        assert train([made_up.HEADER, "1,2,3,4,5,6,7,8,"]).isEmpty()
+
+
 def test_staging_keeps_text_that_looks_like_numbers(spark, tmp_path):
     rows = [("007", "two\nlines", 1.5), ("1e3", None, None)]
     table = local_frame(spark, rows, "id string, note string, x double")
