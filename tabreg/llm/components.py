@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import salted_join, stage
+from tabreg.llm.staging import stage
+from tabreg.operators.skew import salted_join
 
 
 def component_roots(links: DataFrame) -> DataFrame:

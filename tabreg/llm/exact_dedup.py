@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import salted_join, stage
+from tabreg.llm.staging import stage
 from tabreg.llm.texts import column, document_key, join_back, text_of
+from tabreg.operators.skew import salted_join
 
 BLOCK_BYTES = 1024
 

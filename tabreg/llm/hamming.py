@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import salted_join, stage
 from tabreg.llm.spans import chunks, ranges, running_total
+from tabreg.llm.staging import stage
+from tabreg.operators.skew import salted_join
 from tabreg.runtime import local_frame
 
 MAX_BUCKET = 1024

@@ -24,7 +24,7 @@ PHRASES = (
 )
 
 _LICENSE = "(license | licence)"
-_UNDER = "(licensed | released | distributed | published | available) under [the terms of] [the | a]"
+_UNDER = "(licensed | released | distributed | available) under [the terms of] [the | a]"
 
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted

@@ -10,23 +10,31 @@ Everything is DataFrame code; no Python runs on executors.
 """
 
 import math
+import zlib
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import salted_join, stage
+from tabreg.llm.staging import setting, stage
 from tabreg.llm.texts import column, document_key, join_back, text_of, unused_name
+from tabreg.operators.skew import salted_join
 
 THRESHOLD = 0.8
 
 # Words are counted in this many hashed slots. A slot takes one byte of the table of rarities.
-_SLOTS = 2**20
+_SLOT_BITS = 20
 _SLOTS_PER_ROW = 2**10
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
-# So many lines that share two rare words form a crowd, which is first compared with its leader.
+# The quickest way from a byte to a number in Spark is its CRC-32. So the table spells the rarity
+# classes 0, 1, 2 and on with the bytes whose checksums ascend.
+_CHECKSUMS, _RARITY_BYTES = zip(*sorted((zlib.crc32(bytes([byte])), byte) for byte in range(256)))
+
+# So many lines that share two rare words are a crowd, which is dealt into teams with a leader each.
 _CROWD_LINES = 128
+_TEAMS = 4
 
 # Lines meet only within classes of sizes, each this many times as large as the one before.
 _SIZE_CLASS_RATIO = 1.5
@@ -106,27 +114,30 @@ def _split_at_spaces(text: Column, spaces: str = _SPACES_IN_LINES) -> Column:
     return F.split(text, " ")
 
 
-def _words(line: Column) -> Column:
-    """The distinct words of a line."""
-    return F.array_except(_split_at_spaces(line), F.array(F.lit("")))
-
-
 def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _slot(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 32 - _SLOT_BITS)
+
+
 def _rarities(texts: DataFrame) -> bytes:
-    """For each slot, the binary logarithm of how often its words occur in the whole corpus."""
-    slot = F.hash("word").bitwiseAND(_SLOTS - 1).alias("slot")
+    """Each slot's rarity class: the binary logarithm of its words' count in the whole corpus."""
     words = _split_at_spaces(F.col("text"), _SPACES_IN_LINES + "\n")
-    counts = texts.select(F.explode(words).alias("word")).groupBy(slot).count()
-    rows = counts.groupBy(F.floor(F.col("slot") / _SLOTS_PER_ROW)).agg(
-        F.collect_list(F.col("slot") * 64 + F.floor(F.log2("count")).cast("int"))
+    entry = F.col("slot") * 64 + F.floor(F.log2("count")).cast("int")
+    rows = (
+        texts.select(F.explode(words).alias("word"))
+        .groupBy(_slot(F.hash("word")).alias("slot"))
+        .count()
+        .groupBy(F.floor(F.col("slot") / _SLOTS_PER_ROW))
+        .agg(F.collect_list(entry))
     )
-    table = bytearray(_SLOTS)
-    for _, entries in rows.collect():
-        for entry in entries:
-            table[entry // 64] = entry % 64
+    table = bytearray(2**_SLOT_BITS)
+    with setting(texts.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS - 1)):
+        for _, entries in rows.collect():
+            for entry in entries:
+                table[entry // 64] = _RARITY_BYTES[entry % 64]
     return bytes(table)
 
 
@@ -134,30 +145,31 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The first of each set of identical lines, by SHA-256, numbered in order as `line`.
 
     Instead of its text a line carries its `size`, its `prefix` of tokens and 128 parity bits. A
-    token is a word's rarity followed by 32 bits of its hash. Each word flips one parity bit, so
-    two lines differ in at least as many words as bits.
+    token is a word's rarity followed by its hash. Each word flips one parity bit, so two lines
+    differ in at least as many words as bits.
     """
-    rarities = F.lit(_rarities(texts))
+    # Places in a string count from 1, and 0 reads as 1: the first two slots share a byte.
+    rarities = F.lit(_rarities(texts)[1:])
 
     def token(hashed: Column) -> Column:
-        rarity = F.ascii(F.substring(rarities, hashed.bitwiseAND(_SLOTS - 1) + 1, 1).cast("string"))
-        return F.shiftleft(rarity.cast("bigint"), 32) + hashed
+        return F.shiftleft(F.crc32(F.substring(rarities, _slot(hashed), 1)), 31) + hashed
 
-    def parity(flip: str) -> Column:
-        return F.expr(f"aggregate(hashes, 0L, (bits, hashed) -> bits ^ shiftleft({flip}, hashed))")
+    def parity(is_counted: str) -> Column:
+        flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
+        return F.expr(f"aggregate(hashes, 0L, (bits, hashed) -> {flipped})")
 
-    size = F.size("hashes")
+    words = F.array_except(_split_at_spaces(F.col("text")), F.array(F.lit("")))
+    tokens, size = F.sort_array(F.transform("hashes", token)), F.size("hashes")
     sketches = (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(_has_words(F.col("text")))
-        .withColumn("hashes", F.transform(_words(F.col("text")), lambda word: F.hash(word)))
+        .withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
         .select(
             F.unhex(F.sha2("text", 256)).alias("digest"),
             size.alias("size"),
-            F.slice(F.sort_array(F.transform("hashes", token)), 1, jaccard.probe_length(size))
-            .alias("prefix"),
-            parity("bigint(hashed < 0)").alias("parity_0"),
-            parity("bigint(hashed >= 0)").alias("parity_1"),
+            F.slice(tokens, 1, jaccard.probe_length(size)).alias("prefix"),
+            parity("hashed < 0").alias("parity_0"),
+            parity("hashed >= 0").alias("parity_1"),
             F.struct("doc", "line_no").alias("place"),
         )
     )
@@ -182,26 +194,28 @@ def _may_match(jaccard: _Jaccard, *overlap_bounds: str) -> Column:
 
 
 def _leader_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Pair each line of a crowd with the crowd's earliest line.
+    """Pair each line of a crowd with the earliest line of its team.
 
     A line needs only one earlier match. This finds it for nearly all of a large group of near
     copies, with a few pairs per line, so that the join that follows never pairs up that group.
     """
-    prefix = F.slice("prefix", 1, jaccard.index_length(F.col("size")))
-    frequent_enough = (int(math.log2(_CROWD_LINES)) << 32) - 2**31
+    indexed = F.slice("prefix", 1, jaccard.index_length(F.col("size")))
+    frequent_enough = (_CHECKSUMS[int(math.log2(_CROWD_LINES))] - 1) << 31
+    crowd = F.col("token"), F.get("prefix", F.col("position") + 1)
+    team = F.xxhash64(*crowd, F.pmod(F.hash("line", "token"), F.lit(_TEAMS)))
     members = (
-        lines.select(*_SKETCH, "prefix", F.posexplode(prefix).alias("position", "token"))
+        lines.select(*_SKETCH, "prefix", F.posexplode(indexed).alias("position", "token"))
         .where(F.col("token") >= frequent_enough)
-        .select(*_SKETCH, F.xxhash64(F.slice("prefix", F.col("position") + 1, 2)).alias("crowd"))
+        .select(*_SKETCH, team.alias("team"))
     )
     leaders = stage(
-        members.groupBy("crowd")
+        members.groupBy("team")
         .agg(F.count("*").alias("count"), *(F.min_by(n, "line").alias(n) for n in _SKETCH))
-        .where(F.col("count") >= _CROWD_LINES)
+        .where(F.col("count") >= _CROWD_LINES // _TEAMS)
     )
-    others = _as_other(leaders, *_SKETCH).hint("shuffle_hash")
+    others = _as_other(leaders, *_SKETCH)
     return (
-        salted_join(members, others, ["crowd"], F.col("line"), counts=leaders)
+        salted_join(members, others, ["team"], F.col("line"), counts=leaders)
         .where((F.col("other_line") < F.col("line")) & _may_match(jaccard, "size", "other_size"))
         .select("line", "other_line")
     )
@@ -225,7 +239,7 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
         return F.floor(F.log(_SIZE_CLASS_RATIO, words))
 
     def bucket(size_class: Column) -> Column:
-        return (F.col("token") * 128 + size_class).alias("bucket")
+        return (F.col("token").bitwiseAND(2**32 - 1) * 64 + size_class).alias("bucket")
 
     probes = postings(lines.where(~is_settled), jaccard.probe_length(size)).select(
         bucket(size_class(size)), *_SKETCH, "words_left"
@@ -249,35 +263,38 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each `line` that really is similar to an `other_line` that it is paired with."""
     pairs = stage(pairs.distinct())
+    fetched = stage(_fetch_lines(pairs, lines, texts))
+    both = pairs
+    for side, spread, lookup in (
+        ("line", "other_line", fetched),
+        ("other_line", "line", _as_other(fetched, *fetched.columns)),
+    ):
+        both = salted_join(both, lookup, [side], F.col(spread), counts=pairs.groupBy(side).count())
+    shared = F.array_intersect(*(_split_at_spaces(F.col(name)) for name in ("text", "other_text")))
+    overlap = F.size(F.array_remove(shared, "")).alias("overlap")
+    return (
+        both.groupBy("line", (F.col("size") + F.col("other_size")).alias("sizes"))
+        .agg(F.max(overlap).alias("overlap"))
+        .where(jaccard.overlap_suffices(F.col("overlap"), F.col("sizes")))
+        .select("line")
+        .distinct()
+    )
+
+
+def _fetch_lines(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `size` and `text` of each `line` that is part of a pair."""
     involved = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
     wanted = (
         lines.join(involved.hint("shuffle_hash"), "line", "left_semi")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
-    )
-    fetched = stage(
-        texts.join(wanted.hint("shuffle_hash"), "doc")
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("line", F.col("lines")[F.col("line_no")].alias("text"))
+        .agg(F.collect_list(F.struct("line", "size", "line_no")).alias("wanted"))
     )
-    own = salted_join(pairs, fetched, ["line"], F.col("other_line"))
-    both = salted_join(
-        own,
-        _as_other(fetched, "line", "text"),
-        ["other_line"],
-        F.col("line"),
-        counts=pairs.groupBy("other_line").count(),
-    )
-    words, other_words = F.col("words"), F.col("other_words")
-    overlap = F.size(F.array_intersect(words, other_words))
-    similar = jaccard.overlap_suffices(overlap, F.size(words) + F.size(other_words))
+    joined, name = join_back(texts, F.col("doc"), wanted.hint("shuffle_hash"), mark_first=True)
     return (
-        both.withColumns({"words": _words(both["text"]), "other_words": _words(both["other_text"])})
-        .groupBy("line")
-        .agg(F.bool_or(similar).alias("matched"))
-        .where("matched")
-        .select("line")
+        joined.where(F.col(name)["is_first"])
+        .select(F.split("text", "\n").alias("lines"), F.col(name)["wanted"].alias("wanted"))
+        .select("lines", F.inline("wanted"))
+        .select("line", "size", F.col("lines")[F.col("line_no")].alias("text"))
     )
 
 

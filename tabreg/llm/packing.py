@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.bpe import ID_BYTES, count_ids, encode
-from tabreg.llm.shuffles import stage
+from tabreg.llm.staging import stage
 from tabreg.llm.texts import column, unused_name, with_fields
 from tabreg.llm.vocabulary import Vocabulary
 from tabreg.runtime import local_frame, lookup_table

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import salted_join, stage
+from tabreg.llm.staging import stage
+from tabreg.operators.skew import salted_join
 from tabreg.runtime import local_frame
 
 # No label of a real host name is longer. Longer runs of letters are taken as several names.

@@ -11,9 +11,10 @@ from xxhash import xxh64_intdigest
 
 from tabreg.llm.components import component_roots
 from tabreg.llm.hamming import MAX_BUCKET, link_close_fingerprints
-from tabreg.llm.shuffles import salted_join, stage
 from tabreg.llm.spans import flatten, ranges, split_runs
+from tabreg.llm.staging import stage
 from tabreg.llm.texts import document_key, join_back, per_text, text_of
+from tabreg.operators.skew import salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

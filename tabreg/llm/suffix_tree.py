@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.shuffles import stage
 from tabreg.llm.spans import distinct, split_runs
+from tabreg.llm.staging import stage
 from tabreg.llm.term_sums import FREQUENT_BYTES, Terms, count_terms, sum_weights
 from tabreg.llm.texts import document_key, join_back, text_of
 from tabreg.runtime import local_frame

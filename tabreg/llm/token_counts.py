@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.bpe import ID_BYTES, merge_pre_tokens, tokenizer_input
 from tabreg.llm.pretokens import PreTokenizer
-from tabreg.llm.shuffles import stage
 from tabreg.llm.spans import distinct
+from tabreg.llm.staging import stage
 from tabreg.llm.term_sums import FREQUENT_BYTES, Terms, count_terms, sum_weights
 from tabreg.llm.texts import document_key, join_back, per_text
 from tabreg.llm.vocabulary import Vocabulary

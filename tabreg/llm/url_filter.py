@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.llm.segmentation import names_in, segment_names
-from tabreg.llm.shuffles import salted_join, stage
+from tabreg.llm.staging import stage
 from tabreg.llm.texts import lower_ascii, text_of, unused_name, with_fields
+from tabreg.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -128,7 +129,7 @@ def fit_url_model(labelled: DataFrame, smoothing: float = 0.01) -> UrlModel:
 
 
 def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """Each tokenized `host` and `path` with its `log_odds` of blocking. New tokens count nothing."""
+    """Each tokenized `host` and `path` with its `log_odds` of blocking. New tokens add nothing."""
     tokens = urls.select("host", "path", F.explode("tokens").alias("token"))
     weighted = salted_join(tokens, model.weights, ["token"], F.struct("host", "path"))
     priors = urls.select("host", "path", F.lit(model.prior).alias("weight"))
