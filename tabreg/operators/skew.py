@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabreg.runtime import fits_broadcast, write_through
 
+SALT = "_salt"
+
 # Splitting a key into shares smaller than this costs more than it saves.
 _MIN_SHARE_ROWS = 64
 
@@ -29,12 +31,24 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which no key puts more than a fair share of `rows` into one task.
+    """An inner or left join in which no key puts over a fair share of `rows` into one task."""
+    dealt, copied = salt_hot_keys(rows, lookup, on, spread, counts)
+    return dealt.join(copied, [*on, SALT], how).drop(SALT)
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread: Column,
+    counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with the further key `SALT`, which splits keys of over a fair share.
 
-    The rows of a larger key are dealt out by the value of `spread`, and each share gets a copy of
-    the key's `lookup` rows. Fewer keys than there are shuffle partitions can be that large, which
-    bounds the list of them that is broadcast. A table of the keys with their `count` of rows
-    saves the pass that counts them.
+    Their rows are dealt out by the value of `spread`, and each share gets a copy of the key's
+    `lookup` rows. Fewer keys than there are shuffle partitions can be that large, which bounds the
+    list of them that is broadcast. A table of the keys with their `count` of rows saves the pass
+    that counts them.
     """
     counts = rows.groupBy(*on).count() if counts is None else counts
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -47,8 +61,7 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
+        return df.join(hot, list(on), "left").withColumn(SALT, salt).drop("_salts")
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread), salts).cast("int"))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
