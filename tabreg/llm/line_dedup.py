@@ -5,33 +5,27 @@ lines can only reach the threshold if they share a word among their first few (p
 have enough words left from there on (positional filter), and are of similar size (length
 filter). The pairs that pass are verified on the words themselves. Hashes and approximate counts
 only steer this search: they may cost time, but can't add or lose a match.
-
-Everything is DataFrame code; no Python runs on executors.
 """
 
-import math
-import zlib
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.staging import setting, stage
+from tabreg.llm.line_sketches import (
+    first_token_of,
+    sketch_with_builtins,
+    sketch_with_numpy,
+    split_at_spaces,
+)
+from tabreg.llm.staging import stage
 from tabreg.llm.texts import column, document_key, join_back, text_of, unused_name
-from tabreg.operators.skew import salted_join
+from tabreg.operators.skew import SALT, salt_hot_keys, salted_join
+from tabreg.runtime import lookup_table
 
 THRESHOLD = 0.8
 
-# Words are counted in this many hashed slots. A slot takes one byte of the table of rarities.
-_SLOT_BITS = 20
-_SLOTS_PER_ROW = 2**10
-_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
-
-# The quickest way from a byte to a number in Spark is its CRC-32. So the table spells the rarity
-# classes 0, 1, 2 and on with the bytes whose checksums ascend.
-_CHECKSUMS, _RARITY_BYTES = zip(*sorted((zlib.crc32(bytes([byte])), byte) for byte in range(256)))
-
 # So many lines that share two rare words are a crowd, which is dealt into teams with a leader each.
 _CROWD_LINES = 128
 _TEAMS = 4
@@ -39,8 +33,6 @@ _TEAMS = 4
 # Lines meet only within classes of sizes, each this many times as large as the one before.
 _SIZE_CLASS_RATIO = 1.5
 
-_SPACES_IN_LINES = "\t\v\f\r"
-
 _SKETCH = ("line", "size", "parity_0", "parity_1")
 
 
@@ -53,8 +45,8 @@ class _Jaccard:
 
     def overlap_suffices(self, overlap: Column, sizes: Column) -> Column:
         """Whether sets whose sizes add up to `sizes` are similar if they share so many words."""
-        overlap = overlap.cast("bigint")
-        return overlap * self.below >= (sizes - overlap) * self.above
+        weighted = overlap.cast("bigint") * (self.above + self.below)
+        return weighted >= sizes.cast("bigint") * self.above
 
     def probe_length(self, size: Column) -> Column:
         """The prefix in which a set shares a word with any similar set."""
@@ -75,7 +67,11 @@ class _Jaccard:
 
 
 def dedup_lines(
-    docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    builtins_only: bool = False,
 ) -> DataFrame:
     """Take out of each text the lines that some earlier line matches.
 
@@ -87,14 +83,18 @@ def dedup_lines(
     Returns every row, with the shortened text, `n_lines` (those with words, before) and
     `n_removed`. A null text stays null. Rows with the same id and text are one document, and get
     the same result.
+
+    The join is DataFrame code. With `builtins_only`, so is the counting and ordering of words:
+    the result is the same and no Python runs on executors, but it takes more CPU time.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    fraction = Fraction(threshold).limit_denominator(10**6)
+    jaccard = _Jaccard(*fraction.as_integer_ratio())
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), text_of(text_col).alias("text"))
 
-    lines = stage(_distinct_lines(texts, jaccard))
+    lines = stage(_distinct_lines(texts, fraction, builtins_only))
     followers = stage(_verified(_leader_pairs(lines, jaccard), lines, texts, jaccard))
     others = _verified(_prefix_pairs(lines, followers, jaccard), lines, texts, jaccard)
     kept = (
@@ -107,76 +107,19 @@ def dedup_lines(
     return _keep_lines(joined, line_nos, text_col).drop(name)
 
 
-def _split_at_spaces(text: Column, spaces: str = _SPACES_IN_LINES) -> Column:
-    """Splitting at one fixed character is three times as fast as splitting at a pattern."""
-    for space in spaces:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, " ")
-
-
 def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _slot(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 32 - _SLOT_BITS)
-
-
-def _rarities(texts: DataFrame) -> bytes:
-    """Each slot's rarity class: the binary logarithm of its words' count in the whole corpus."""
-    words = _split_at_spaces(F.col("text"), _SPACES_IN_LINES + "\n")
-    entry = F.col("slot") * 64 + F.floor(F.log2("count")).cast("int")
-    rows = (
-        texts.select(F.explode(words).alias("word"))
-        .groupBy(_slot(F.hash("word")).alias("slot"))
-        .count()
-        .groupBy(F.floor(F.col("slot") / _SLOTS_PER_ROW))
-        .agg(F.collect_list(entry))
-    )
-    table = bytearray(2**_SLOT_BITS)
-    with setting(texts.sparkSession, _FAST_MAP_BITS, str(_SLOT_BITS - 1)):
-        for _, entries in rows.collect():
-            for entry in entries:
-                table[entry // 64] = _RARITY_BYTES[entry % 64]
-    return bytes(table)
-
-
-def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The first of each set of identical lines, by SHA-256, numbered in order as `line`.
-
-    Instead of its text a line carries its `size`, its `prefix` of tokens and 128 parity bits. A
-    token is a word's rarity followed by its hash. Each word flips one parity bit, so two lines
-    differ in at least as many words as bits.
-    """
-    # Places in a string count from 1, and 0 reads as 1: the first two slots share a byte.
-    rarities = F.lit(_rarities(texts)[1:])
-
-    def token(hashed: Column) -> Column:
-        return F.shiftleft(F.crc32(F.substring(rarities, _slot(hashed), 1)), 31) + hashed
-
-    def parity(is_counted: str) -> Column:
-        flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
-        return F.expr(f"aggregate(hashes, 0L, (bits, hashed) -> {flipped})")
-
-    words = F.array_except(_split_at_spaces(F.col("text")), F.array(F.lit("")))
-    tokens, size = F.sort_array(F.transform("hashes", token)), F.size("hashes")
-    sketches = (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(_has_words(F.col("text")))
-        .withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
-        .select(
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            size.alias("size"),
-            F.slice(tokens, 1, jaccard.probe_length(size)).alias("prefix"),
-            parity("hashed < 0").alias("parity_0"),
-            parity("hashed >= 0").alias("parity_1"),
-            F.struct("doc", "line_no").alias("place"),
-        )
-    )
+def _distinct_lines(texts: DataFrame, threshold: Fraction, builtins_only: bool) -> DataFrame:
+    """The first of each set of identical lines, by SHA-256, sketched and numbered as `line`."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    sketch = sketch_with_builtins if builtins_only else sketch_with_numpy
     return (
-        sketches.groupBy(*sketches.columns[:-1])
-        .agg(F.min("place").alias("place"))
-        .select("place.*", "size", "prefix", "parity_0", "parity_1")
+        sketch(lines.where(_has_words(F.col("text"))), texts, threshold)
+        .groupBy(F.unhex(F.sha2("text", 256)))
+        .agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
+        .select("first.doc", "first.line_no", "first.sketch.*")
         .orderBy("doc.id", "doc.variant", "line_no")
         .withColumn("line", F.monotonically_increasing_id())
     )
@@ -200,12 +143,11 @@ def _leader_pairs(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
     copies, with a few pairs per line, so that the join that follows never pairs up that group.
     """
     indexed = F.slice("prefix", 1, jaccard.index_length(F.col("size")))
-    frequent_enough = (_CHECKSUMS[int(math.log2(_CROWD_LINES))] - 1) << 31
     crowd = F.col("token"), F.get("prefix", F.col("position") + 1)
     team = F.xxhash64(*crowd, F.pmod(F.hash("line", "token"), F.lit(_TEAMS)))
     members = (
         lines.select(*_SKETCH, "prefix", F.posexplode(indexed).alias("position", "token"))
-        .where(F.col("token") >= frequent_enough)
+        .where(F.col("token") >= first_token_of(_CROWD_LINES))
         .select(*_SKETCH, team.alias("team"))
     )
     leaders = stage(
@@ -232,14 +174,14 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
 
     def postings(df: DataFrame, length: Column) -> DataFrame:
         tokens = F.posexplode(F.slice("prefix", 1, length)).alias("position", "token")
-        listed = df.select(*_SKETCH, "settled", tokens)
+        listed = df.select(*_SKETCH, "settled", tokens).where(F.col("token") >= first_token_of(2))
         return listed.withColumn("words_left", size - F.col("position"))
 
     def size_class(words: Column) -> Column:
         return F.floor(F.log(_SIZE_CLASS_RATIO, words))
 
     def bucket(size_class: Column) -> Column:
-        return (F.col("token").bitwiseAND(2**32 - 1) * 64 + size_class).alias("bucket")
+        return (F.col("token") * 64 + size_class).alias("bucket")
 
     probes = postings(lines.where(~is_settled), jaccard.probe_length(size)).select(
         bucket(size_class(size)), *_SKETCH, "words_left"
@@ -264,37 +206,33 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Ja
     """Each `line` that really is similar to an `other_line` that it is paired with."""
     pairs = stage(pairs.distinct())
     fetched = stage(_fetch_lines(pairs, lines, texts))
-    both = pairs
-    for side, spread, lookup in (
-        ("line", "other_line", fetched),
-        ("other_line", "line", _as_other(fetched, *fetched.columns)),
-    ):
-        both = salted_join(both, lookup, [side], F.col(spread), counts=pairs.groupBy(side).count())
-    shared = F.array_intersect(*(_split_at_spaces(F.col(name)) for name in ("text", "other_text")))
-    overlap = F.size(F.array_remove(shared, "")).alias("overlap")
-    return (
-        both.groupBy("line", (F.col("size") + F.col("other_size")).alias("sizes"))
-        .agg(F.max(overlap).alias("overlap"))
-        .where(jaccard.overlap_suffices(F.col("overlap"), F.col("sizes")))
-        .select("line")
-        .distinct()
-    )
+    others = _as_other(fetched, *fetched.columns)
+    partners = salted_join(pairs, others, ["other_line"], F.col("line"))
+    counts = pairs.groupBy("line").count()
+    partners, own = salt_hot_keys(partners, fetched, ["line"], F.col("other_line"), counts)
+    shared = F.array_intersect(*(split_at_spaces(F.col(name)) for name in ("text", "other_text")))
+    overlap = F.size(F.array_remove(shared, ""))
+    similar = jaccard.overlap_suffices(overlap, F.col("size") + F.col("other_size"))
+    # A semi-join stops at a line's first match.
+    is_partner = F.expr(f"own.line = partner.line AND own.{SALT} = partner.{SALT}")
+    matched = own.alias("own").join(partners.alias("partner"), is_partner & similar, "left_semi")
+    return matched.select("line").distinct()
 
 
 def _fetch_lines(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The `size` and `text` of each `line` that is part of a pair."""
     involved = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
     wanted = (
-        lines.join(involved.hint("shuffle_hash"), "line", "left_semi")
+        lines.join(lookup_table(involved), "line", "left_semi")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("line", "size", "line_no")).alias("wanted"))
     )
-    joined, name = join_back(texts, F.col("doc"), wanted.hint("shuffle_hash"), mark_first=True)
     return (
-        joined.where(F.col(name)["is_first"])
-        .select(F.split("text", "\n").alias("lines"), F.col(name)["wanted"].alias("wanted"))
+        texts.join(lookup_table(wanted), "doc")
+        .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("line", "size", F.col("lines")[F.col("line_no")].alias("text"))
+        .distinct()
     )
 
 

@@ -8,6 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+# 2**64 divided by the golden ratio: the multiplier of Fibonacci hashing.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def byte_class(pattern: bytes) -> bytes:
     """A table that gives 1 for the bytes that match the pattern, and 0 for the others."""
@@ -68,12 +71,13 @@ def split_runs(texts: pa.Array, wanted: bytes = NOT_SPACE) -> Pieces:
     """The longest runs of wanted bytes in each text; by default, its words."""
     data, offsets = flatten(texts)
     inside = translate(data, wanted).view(bool)
-    after_gap = np.append(True, ~inside)
-    after_gap[offsets] = True
-    begins = inside & after_gap[:-1]
-    kept = data[inside]
-    values = unflatten(kept, np.append(np.flatnonzero(begins[inside]), len(kept)))
-    return Pieces(values, np.searchsorted(np.flatnonzero(begins), offsets))
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = inside[1:] != inside[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    runs = np.flatnonzero(inside[cuts[:-1]])
+    bounds = np.searchsorted(runs, np.searchsorted(cuts, offsets))
+    return Pieces(unflatten(data, cuts).take(runs), bounds)
 
 
 def running_total(counts: np.ndarray) -> np.ndarray:

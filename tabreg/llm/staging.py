@@ -1,30 +1,21 @@
 """Stored steps for jobs that shuffle a corpus several times."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tabreg.runtime import write_through
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the actions inside a `with` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Store a step in the shared scratch folder, and let Spark free the shuffles that led to it.
 
     Later steps read the stored rows, whatever executors are lost in the meantime.
     """
-    with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
         return write_through(df)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)

@@ -11,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 
 from tabreg.llm.pretokens import PreTokenizer, character_kinds
+from tabreg.llm.spans import HASH_MULTIPLIER
 
 NO_RANK = np.iinfo(np.int32).max
 
 _FREE_SLOT = np.iinfo(np.int64).min
 
-# 2**64 divided by the golden ratio: the multiplier of Fibonacci hashing.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 class PairRanks:
     """An open-addressing hash table from pairs of ids to the rank of their merge."""
@@ -41,7 +39,7 @@ class PairRanks:
     def rank(self, left: int, right: int) -> int:
         """The rank of a single pair of ids."""
         key = left << 32 | right
-        slot = key * int(_MULTIPLIER) % 2**64 >> (64 - self.bits)
+        slot = key * int(HASH_MULTIPLIER) % 2**64 >> (64 - self.bits)
         while self.keys.item(slot) not in (key, _FREE_SLOT):
             slot = (slot + 1) % len(self.keys)
         return self.ranks.item(slot)
@@ -52,7 +50,7 @@ class PairRanks:
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot that holds each key, or the free one where it would go."""
-        slots = (keys.view(np.uint64) * _MULTIPLIER >> (64 - self.bits)).view(np.int64)
+        slots = (keys.view(np.uint64) * HASH_MULTIPLIER >> (64 - self.bits)).view(np.int64)
         held = self.keys[slots]
         probing = np.flatnonzero((held != keys) & (held != _FREE_SLOT))
         while len(probing):

@@ -34,8 +34,10 @@ def edited(rng, line, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
-def test_lines_on_both_sides_of_the_threshold(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "builtins_only"), [(0.8, False), (0.8, True), (0.5, False), (1.0, False)]
+)
+def test_lines_on_both_sides_of_the_threshold(spark, threshold, builtins_only):
     rng = random.Random(1)
     originals = [sentence(rng, n) for n in [*range(1, 30), 45, 90, 200, 400]]
     lines = [
@@ -44,18 +46,20 @@ def test_lines_on_both_sides_of_the_threshold(spark, threshold):
     ]
     rng.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::200])) for doc_id in range(200)]
-    deduped = line_dedup.dedup_lines(documents(spark, rows), threshold)
+    deduped = line_dedup.dedup_lines(documents(spark, rows), threshold, builtins_only=builtins_only)
     assert_exactly(deduped, dedup_by_all_pairs(rows, threshold))
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_odd_rows_and_a_chain_through_a_removed_line(spark):
+@pytest.mark.parametrize("builtins_only", [False, True])
+def test_odd_rows_and_a_chain_through_a_removed_line(spark, builtins_only):
     chain = [(100, "a b c d"), (101, "a b c d e\n\nend"), (102, "b c d e\nlast")]
     texts = dict(odd_rows())
     rows = [*(row for row in odd_rows() if texts[row[0]] == row[1]), *chain, chain[1]]
     expected = dedup_by_all_pairs(rows, 0.8)
     assert expected[-3:-1] == [(101, "\nend", 2, 1), (102, "last", 2, 1)]
-    assert_exactly(line_dedup.dedup_lines(documents(spark, rows)), expected)
+    deduped = line_dedup.dedup_lines(documents(spark, rows), builtins_only=builtins_only)
+    assert_exactly(deduped, expected)
 
 
 def test_a_large_group_of_near_copies_is_never_paired_up(spark, monkeypatch):

@@ -2,14 +2,17 @@
 
 import re
 import zlib
+from functools import partial
 from hashlib import sha256
 
 import pytest
 
 from tabreg.llm import queries, queries_sql, staging
+from tabreg.llm.exact_dedup import mark_exact_duplicates
+from tabreg.llm.line_dedup import dedup_lines
 from tests.brute_force import assert_rows
 from tests.compare import assert_same_rows, plan_of, run_sql
-from tests.llm.corpora import assert_exactly, odd_rows, packed, stored_rows, write_tables
+from tests.llm.corpora import assert_exactly, documents, odd_rows, packed, stored_rows, write_tables
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_suffix_tree import PlainTree
 
@@ -109,9 +112,9 @@ def test_row_by_row_jobs_take_one_python_step_and_no_shuffle(spark, small_dir, j
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("job", [queries.deduplicated_lines, queries.exact_duplicates])
-def test_deduplication_needs_neither_python_nor_products(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize("dedup", [partial(dedup_lines, builtins_only=True), mark_exact_duplicates])
+def test_deduplication_needs_neither_python_nor_products(spark, monkeypatch, dedup):
     plans, write = [], staging.write_through
     monkeypatch.setattr(staging, "write_through", lambda df: plans.append(plan_of(df)) or write(df))
-    plans.append(plan_of(job(spark, write_tables(tmp_path, documents=[(1, "x" * 1500)]))))
+    plans.append(plan_of(dedup(documents(spark, [(1, "x" * 1500)]))))
     assert len(plans) > 3 and not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(plans))
