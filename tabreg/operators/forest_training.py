@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -59,8 +60,8 @@ class Layout:
     So raise `rows_per_partition` until a large table has just a few partitions per core.
 
     The trees are grown in groups of `trees_per_fit`, side by side, and each group makes its own
-    passes over the cached rows. Small groups keep their histograms in the CPU's cache and their
-    task descriptions short. With at least as many as there are trees, it is one plain MLlib fit.
+    passes over the cached rows. That costs about the same CPU time as a single fit, and keeps all
+    cores busy where partitions are few. With room for all trees, it is one plain MLlib fit.
     """
 
     rows_per_partition: int = 30_000
@@ -78,10 +79,13 @@ class FittedForest(Forest):
     """
 
     def __init__(
-        self, spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
+        self,
+        spark: SparkSession,
+        groups: Sequence[RandomForestRegressionModel],
+        features: Sequence[str],
     ) -> None:
-        super().__init__(partial(node_table, spark, model, features), features)
-        self.model = model
+        super().__init__(partial(node_table, spark, groups, features), features)
+        self.model = _as_one_model(spark, groups)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.features)
@@ -144,7 +148,7 @@ def fit_forest(
         groups = in_parallel(spark, grow_group, starts, threads)
     finally:
         vectors.unpersist()
-    return FittedForest(spark, _as_one_model(spark, groups), spec.features)
+    return FittedForest(spark, groups, spec.features)
 
 
 def _as_one_model(
@@ -164,15 +168,17 @@ def _as_one_model(
 
 
 def node_table(
-    spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
+    spark: SparkSession, models: Sequence[RandomForestRegressionModel], features: Sequence[str]
 ) -> DataFrame:
-    """An MLlib forest as a stored node table. Only a saved model shows its inner nodes."""
+    """The trees of MLlib forests as one stored node table. Only saved models show their nodes."""
     folder = scratch_path(spark, "trees")
-    model.write().overwrite().save(folder)
+    starts = accumulate((model.getNumTrees for model in models), initial=0)
+    paths = {f"{folder}/trees_before={start}": model for start, model in zip(starts, models)}
+    in_parallel(spark, lambda path: paths[path].write().overwrite().save(path), paths, threads=8)
     names = ", ".join(map(sql_text.string, features))
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    linked = saved.selectExpr(
-        "bigint(treeID) + 1 AS tree_id",
+    saved = spark.read.option("basePath", folder).parquet(*(f"{path}/data" for path in paths))
+    linked = saved.select("trees_before", "treeID", "nodeData.*").selectExpr(
+        "bigint(trees_before) + treeID + 1 AS tree_id",
         f"get(array({names}), split.featureIndex) AS feature",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         "prediction AS node_value",

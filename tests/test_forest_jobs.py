@@ -88,7 +88,7 @@ def test_reloaded_models_value_the_raw_feed(spark, odd_dir, rows, linear, tmp_pa
     stages = {name: load_model(f"{tmp_path}/models/{name}").stages for name in ("linear", "forest")}
     for loaded in stages.values():
         assert [type(stage).__name__ for stage in loaded[:-1]] == PREPROCESSING
-    stored = node_table(spark, stages["forest"][-1], FEATURES).collect()
+    stored = node_table(spark, stages["forest"][-1:], FEATURES).collect()
     nodes = {node[:2]: node[2:5] for node in stored}
 
     def walked(table):
