@@ -12,6 +12,8 @@ from tabreg.operators.features import require_columns, require_free
 TRAIN, TEST = "train", "test"
 CONTENT_KEY = "row_hash"
 
+_COPIES_PER_RUN = 1000
+
 
 def with_content_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Append `row_hash`, a key for a table that has none, from the values of numeric columns.
@@ -81,8 +83,17 @@ def materialize(df: DataFrame, key: Sequence[str], partitions: int = 8) -> DataF
     """Cache the rows for repeated passes, in a layout that depends on their content alone.
 
     Seeded learners draw by partition and position, so this is what makes them repeatable, also
-    when a lost partition is rebuilt. All columns enter the hash, which spreads a hot key.
-    The caller unpersists the result.
+    when a lost partition is rebuilt. All columns enter the hash, which spreads a hot key, and
+    identical rows are counted and then dealt out in runs. The caller unpersists the result.
     """
     columns = [sql_text.name(name) for name in dict.fromkeys([*key, *df.columns])]
-    return df.repartition(partitions, *columns).sortWithinPartitions(*columns).persist()
+    return (
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_PER_RUN}))"))
+        .repartition(partitions, *columns, "_left")
+        .sortWithinPartitions(*columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_RUN})))"))
+        .select(*map(sql_text.name, df.columns))
+        .persist()
+    )
