@@ -66,7 +66,7 @@ def _bounded_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> I
         finer = [(parent, mask) for parent in masks for mask in _refine(masks[parent], radius)]
         rows = [(layout, parent, mask) for layout, (parent, mask) in enumerate(finer)]
         layouts = local_frame(members.sparkSession, rows, "layout int, parent int, mask bigint")
-        members = members.join(layouts, "parent").selectExpr(
+        members = members.join(F.broadcast(layouts), "parent").selectExpr(
             "fingerprint", "layout", "fingerprint & mask AS fixed_bits"
         )
         crowded = stage(members.groupBy(*bucket).count().where(F.col("count") > max_bucket))

@@ -25,6 +25,7 @@ from tabreg.llm.segmentation import build_lexicon
 from tabreg.llm.texts import text_of
 from tabreg.llm.url_filter import ALLOW, BLOCK, Rule
 from tabreg.llm.vocabulary import load_vocabulary, tokenizer_path
+from tabreg.sources import files
 from tabreg.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -119,7 +120,9 @@ def document_token_counts(
 
 
 def line_model(spark: SparkSession, data_dir: str) -> ChainModel:
-    """The content model, fitted on a bounded sample of the folder's labelled documents."""
+    """The line model, fitted on a bounded sample of the folder's labelled documents, if any."""
+    if not files.glob(spark, str(data_dir), "labels.parquet"):
+        return quality.UNTRAINED
     labels = read_table(spark, data_dir, "labels")
     return quality.fit_line_model(_documents(spark, data_dir), labels)
 

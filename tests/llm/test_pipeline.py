@@ -1,11 +1,12 @@
 """The corpus pipeline on a made-up corpus in which every stage has something to do."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabreg.llm import staging
 from tabreg.sources.tables import read_table
-from tests.llm.corpora import assert_exactly, prose, write_tables
+from tests.llm.corpora import assert_exactly, documents, prose, write_tables
 
 FOOTER = "Sign up for our letter to hear about new stories first."
 
@@ -60,5 +61,16 @@ def test_losing_shuffle_output_at_every_step_changes_nothing(spark, corpus, resu
     assert_exactly(corpus_pipeline.run(spark, corpus), results[-1].collect())
 
 
+@pytest.mark.parametrize(("number", "n_rows"), [(0, 3), (1, 5), (2, 3), (3, 5)])
+def test_every_stage_takes_nulls_repeats_and_clashing_columns(spark, tmp_path, number, n_rows):
+    rows = [(None, prose(1)), (1, prose(2)), (1, prose(2)), (2, None), (3, "")]
+    names = ["others", "n_removed", "n_lines", "kept", "row", "length", "offset", "_doc", "a.b"]
+    docs = documents(spark, rows).withColumns({name: F.lit(name) for name in names})
+    result = corpus_pipeline.STAGES[number][1](spark, docs, str(tmp_path)).collect()
+    assert len(result) == n_rows
+    if number < 3:
+        assert set(result) <= set(docs.collect())
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
