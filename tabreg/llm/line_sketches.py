@@ -6,8 +6,8 @@ bits of its hash. Each word flips one parity bit, so two lines differ in at leas
 as bits.
 
 Words are counted over the whole corpus in a fixed number of hashed slots, and a word's class is
-the binary logarithm of its slot's count. So the table that tasks need takes one byte per slot,
-and no word is more frequent than its class says.
+the binary logarithm of its slot's count. So the table that tasks need has a fixed size, and no
+word is more frequent than its class says.
 """
 
 from collections.abc import Iterator
@@ -28,15 +28,25 @@ from tabreg.llm.spans import (
     split_runs,
     unflatten,
 )
-from tabreg.llm.staging import stage
+from tabreg.llm.staging import settings, stage
 from tabreg.llm.texts import per_text, text_chunks
 
 HASH_BITS = 32
 
-# The built-in form has fewer slots, since its table is a literal in the query plan.
-_SLOT_BITS, _LITERAL_SLOT_BITS = 22, 20
+# The built-in form has fewer slots, so that they fit into the aggregation's fast hash map.
+_SLOT_BITS, _BUILTIN_SLOT_BITS = 22, 20
+_LARGE_FAST_MAP = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_BUILTIN_SLOT_BITS),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 _SLOTS_PER_ROW = 2**12
 
+# As a literal the table would be printed in every plan. Spark bars subqueries from lambdas since
+# they can't see the lambda's variables, which this one doesn't need.
+_SUBQUERY_IN_LAMBDA = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+}
+
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,11 +66,10 @@ def split_at_spaces(line: Column) -> Column:
 
 def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """Append the `sketch` of each line's `text`, with no Python on the executors."""
-    rarities = F.lit(_literal_rarities(corpus))
+    bases = _token_bases(corpus).scalar()
 
     def token(hashed: Column) -> Column:
-        rarity = F.ascii(F.substring(rarities, _literal_slot(hashed) + 1, 1).cast("string"))
-        return F.shiftleft(rarity.cast("bigint"), HASH_BITS) + hashed + 2 ** (HASH_BITS - 1)
+        return bases[_builtin_slot(hashed)] + hashed
 
     def parity(is_counted: str) -> Column:
         flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
@@ -75,25 +84,26 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
         parity("hashed < 0").alias("parity_0"),
         parity("hashed >= 0").alias("parity_1"),
     )
-    hashes = F.transform(words, lambda word: F.hash(word))
-    return lines.withColumn("hashes", hashes).withColumn("sketch", sketch).drop("hashes")
+    hashed = lines.withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
+    with settings(lines.sparkSession, _SUBQUERY_IN_LAMBDA):
+        return hashed.withColumn("sketch", sketch).drop("hashes")
 
 
-def _literal_slot(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, HASH_BITS - _LITERAL_SLOT_BITS)
+def _builtin_slot(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, HASH_BITS - _BUILTIN_SLOT_BITS)
 
 
-def _literal_rarities(corpus: DataFrame) -> bytes:
-    words = split_at_spaces(F.replace("text", F.lit("\n"), F.lit(" ")))
-    slots = (
-        corpus.select(F.explode(words).alias("word"))
-        .groupBy(_literal_slot(F.hash("word")).alias("slot"))
-        .count()
-        .toArrow()
-    )
-    counts = np.zeros(2**_LITERAL_SLOT_BITS, np.int64)
+def _token_bases(corpus: DataFrame) -> DataFrame:
+    """One row with an array: what each slot adds to a word's signed hash to make its token."""
+    lines = corpus.select(F.explode(F.split("text", "\n")).alias("text"))
+    words = lines.select(F.explode(split_at_spaces(F.col("text"))).alias("word"))
+    counted = words.groupBy(_builtin_slot(F.hash("word")).alias("slot")).count()
+    with settings(corpus.sparkSession, _LARGE_FAST_MAP):
+        slots = stage(counted).toArrow()
+    counts = np.zeros(2**_BUILTIN_SLOT_BITS, np.int64)
     counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-    return _classes(counts).tobytes()
+    bases = (_classes(counts).astype(np.int64) << HASH_BITS) + 2 ** (HASH_BITS - 1)
+    return corpus.sparkSession.createDataFrame(pa.table({"bases": [bases]}))
 
 
 def _classes(counts: np.ndarray) -> np.ndarray:

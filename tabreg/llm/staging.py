@@ -1,10 +1,26 @@
 """Stored steps for jobs that shuffle a corpus several times."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.runtime import write_through
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -12,10 +28,5 @@ def stage(df: DataFrame) -> DataFrame:
 
     Later steps read the stored rows, whatever executors are lost in the meantime.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with settings(df.sparkSession, _RELEASE_SHUFFLES):
         return write_through(df)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
