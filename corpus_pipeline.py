@@ -27,7 +27,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     `n_chars` follows a shortened text. Null and blank texts have no lines to lose, and stay.
     """
     others = F.struct(*map(column, docs.drop("text").columns)).alias("others")
-    deduped = line_dedup.dedup_lines(docs.select("doc_id", "text", others))
+    deduped = line_dedup.dedup_lines(docs.select("doc_id", "text", others), builtins_only=True)
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         shortened = F.when(F.col("n_removed") > 0, F.length("text"))
