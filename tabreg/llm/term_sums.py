@@ -18,6 +18,9 @@ from tabreg.llm.texts import text_chunks
 
 FREQUENT_BYTES = 16 * 2**20
 
+# While a task's share of the other terms is no larger, it hashes them and sorts no occurrences.
+_MAX_HASHED_BYTES = 16 * 2**20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -59,7 +62,7 @@ def sum_weights(
     `table` is a stored table with one row per `term`, its `count` and the weights. Terms that it
     lacks weigh nothing. At most `frequent_bytes` of it are sent to the tasks.
     """
-    frequent = _most_frequent(table, weights, frequent_bytes)
+    frequent, rare = _split_by_frequency(table, weights, frequent_bytes)
 
     def join_frequent(batches: Batches) -> Batches:
         for batch in batches:
@@ -75,29 +78,32 @@ def sum_weights(
         texts.select("doc", "text")
         .mapInArrow(join_frequent, schema)
         .withColumn("term", F.coalesce("term", stand_in))
-        .join(table.select("term", *weights), "term", "left")
-    )
-    listings = F.count("subtotals")
-    return joined.groupBy("doc").agg(
-        *(
-            (F.sum(F.coalesce(F.col("subtotals")[i], F.col("frequency") * F.col(name))) / listings)
-            .alias(name)
-            for i, name in enumerate(weights)
-        )
+        .join(rare, "term", "left")
     )
+    frequency, subtotals = F.col("frequency"), F.col("subtotals")
+    sums = (F.sum(F.coalesce(subtotals[i], frequency * F.col(w))) for i, w in enumerate(weights))
+    # A document that is listed several times has been added up as often.
+    per_listing = ((total / F.count(subtotals)).alias(name) for total, name in zip(sums, weights))
+    return joined.groupBy("doc").agg(*per_listing)
 
 
-def _most_frequent(table: DataFrame, weights: Sequence[str], limit: int) -> pa.Table:
-    """Measure the terms by bands of similar count, and fetch the top bands that fit the limit."""
+def _split_by_frequency(
+    table: DataFrame, weights: Sequence[str], limit: int
+) -> tuple[pa.Table, DataFrame]:
+    """Measure the terms by bands of similar count: fetch the top bands that fit, leave the rest."""
     band = F.floor(4 * F.log2("count")).alias("band")
     size = F.sum(F.octet_length("term") + 8 * (len(weights) + 1))
-    fitting = []
+    fitting, total_bytes = [], 0
     for number, band_bytes in sorted(table.groupBy(band).agg(size).collect(), reverse=True):
-        limit -= band_bytes
-        if limit >= 0:
+        total_bytes += band_bytes
+        if total_bytes <= limit:
             fitting.append(number)
-    columns = [F.col(name).cast("double") for name in weights]
-    return table.where(band.isin(fitting)).select("term", *columns).toArrow().combine_chunks()
+
+    columns = "term", *(F.col(name).cast("double") for name in weights)
+    frequent = table.where(band.isin(fitting)).select(*columns).toArrow().combine_chunks()
+    rare = table.where(~band.isin(fitting)).select(*columns)
+    share = total_bytes / int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frequent, rare.hint("shuffle_hash" if share <= _MAX_HASHED_BYTES else "merge")
 
 
 def _join_frequent(
