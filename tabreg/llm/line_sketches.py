@@ -66,10 +66,10 @@ def split_at_spaces(line: Column) -> Column:
 
 def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """Append the `sketch` of each line's `text`, with no Python on the executors."""
-    bases = _token_bases(corpus).scalar()
+    rarities = _rarity_row(corpus).scalar()
 
     def token(hashed: Column) -> Column:
-        return bases[_builtin_slot(hashed)] + hashed
+        return rarities[_builtin_slot(hashed)] * 2**HASH_BITS + hashed + 2 ** (HASH_BITS - 1)
 
     def parity(is_counted: str) -> Column:
         flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
@@ -93,21 +93,17 @@ def _builtin_slot(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, HASH_BITS - _BUILTIN_SLOT_BITS)
 
 
-def _token_bases(corpus: DataFrame) -> DataFrame:
-    """One row with an array: what each slot adds to a word's signed hash to make its token."""
+def _rarity_row(corpus: DataFrame) -> DataFrame:
+    """One row with the array of all slots' classes. They are fetched in four bytes each."""
     lines = corpus.select(F.explode(F.split("text", "\n")).alias("text"))
     words = lines.select(F.explode(split_at_spaces(F.col("text"))).alias("word"))
     counted = words.groupBy(_builtin_slot(F.hash("word")).alias("slot")).count()
     with settings(corpus.sparkSession, _LARGE_FAST_MAP):
-        slots = stage(counted).toArrow()
-    counts = np.zeros(2**_BUILTIN_SLOT_BITS, np.int64)
-    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-    bases = (_classes(counts).astype(np.int64) << HASH_BITS) + 2 ** (HASH_BITS - 1)
-    return corpus.sparkSession.createDataFrame(pa.table({"bases": [bases]}))
-
-
-def _classes(counts: np.ndarray) -> np.ndarray:
-    return np.log2(counts.clip(1)).astype(np.uint8)
+        stored = stage(counted.where("count > 1").selectExpr("slot * 64 + int(log2(count)) entry"))
+    entries = stored.toArrow()["entry"].to_numpy()
+    classes = np.zeros(2**_BUILTIN_SLOT_BITS, np.int8)
+    classes[entries // 64] = entries % 64
+    return corpus.sparkSession.createDataFrame(pa.table({"classes": [classes]}))
 
 
 def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
@@ -174,7 +170,8 @@ def _rarities(corpus: DataFrame) -> np.ndarray:
             entries = flatten(batch["entries"])[0].view(np.int64)
             np.add.at(counts, entries % len(counts), entries >> _SLOT_BITS)
             seen[batch["row"].to_numpy()] = True
-        classes = pa.array(map(bytes, _classes(counts.reshape(n_rows, -1)[seen])), pa.binary())
+        logarithms = np.log2(counts.reshape(n_rows, -1)[seen].clip(1)).astype(np.uint8)
+        classes = pa.array(map(bytes, logarithms), pa.binary())
         yield pa.record_batch({"row": np.flatnonzero(seen), "classes": classes})
 
     counted = corpus.select("text").mapInArrow(count, "row bigint, entries binary")
