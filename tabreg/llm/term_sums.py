@@ -18,6 +18,9 @@ from tabreg.llm.texts import text_chunks
 
 FREQUENT_BYTES = 16 * 2**20
 
+# A task merges and sends on the counts of its chunks when they reach this size.
+_MAX_HELD_BYTES = 32 * 2**20
+
 # While a task's share of the other terms is no larger, it hashes them and sorts no occurrences.
 _MAX_HASHED_BYTES = 16 * 2**20
 
@@ -39,15 +42,27 @@ FindTerms = Callable[[pa.Array], Terms]
 def count_terms(docs: DataFrame, text: Column, find_terms: FindTerms) -> DataFrame:
     """Each `term` of the corpus, as bytes, with its `count`. Tasks count before they shuffle."""
 
+    def merge(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_batches(held).group_by("term", use_threads=False)
+        totals = grouped.aggregate([("count", "sum")]).select(["term", "count_sum"])
+        return totals.rename_columns(["term", "count"]).to_batches()
+
     def count(batches: Batches) -> Batches:
+        held = []
         for batch in batches:
             for rows in text_chunks(batch["text"]):
                 terms = find_terms(batch["text"][rows])
                 counts = np.bincount(terms.which, minlength=len(terms.different))
-                yield pa.record_batch({"term": terms.different.cast(pa.binary()), "count": counts})
+                different = terms.different.cast(pa.binary())
+                held.append(pa.record_batch({"term": different, "count": counts}))
+                if sum(counted.nbytes for counted in held) > _MAX_HELD_BYTES:
+                    yield from merge(held)
+                    held = []
+        yield from merge(held) if held else ()
 
     partial_counts = docs.select(text.alias("text")).mapInArrow(count, "term binary, count bigint")
-    return partial_counts.groupBy("term").agg(F.sum("count").alias("count"))
+    # Shuffling first keeps Spark from merging once more what each task has just merged.
+    return partial_counts.repartition("term").groupBy("term").agg(F.sum("count").alias("count"))
 
 
 def sum_weights(
