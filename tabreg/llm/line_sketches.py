@@ -31,15 +31,14 @@ from tabreg.llm.spans import (
 from tabreg.llm.staging import settings, stage
 from tabreg.llm.texts import per_text, text_chunks
 
-HASH_BITS = 32
+_HASH_BITS = 32
 
-# The built-in form has fewer slots, so that they fit into the aggregation's fast hash map.
-_SLOT_BITS, _BUILTIN_SLOT_BITS = 22, 20
-_LARGE_FAST_MAP = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_BUILTIN_SLOT_BITS),
+# So few slots still fit into the aggregation's fast hash map.
+_SLOT_BITS = 20
+_COUNTING = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
 }
-_SLOTS_PER_ROW = 2**12
 
 # As a literal the table would be printed in every plan. Spark bars subqueries from lambdas since
 # they can't see the lambda's variables, which this one doesn't need.
@@ -47,6 +46,8 @@ _SUBQUERY_IN_LAMBDA = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
 }
 
+_NUMPY_SLOT_BITS = 22
+_SLOTS_PER_ROW = 2**12
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
@@ -54,7 +55,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def first_token_of(count: int) -> int:
     """No word that occurs so often has a smaller token."""
-    return (count.bit_length() - 1) << HASH_BITS
+    return ((count.bit_length() - 1) << _HASH_BITS) - 2 ** (_HASH_BITS - 1)
 
 
 def split_at_spaces(line: Column) -> Column:
@@ -69,7 +70,7 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
     rarities = _rarity_row(corpus).scalar()
 
     def token(hashed: Column) -> Column:
-        return rarities[_builtin_slot(hashed)] * 2**HASH_BITS + hashed + 2 ** (HASH_BITS - 1)
+        return F.shiftleft(rarities[_slot(hashed)].cast("bigint"), _HASH_BITS) + hashed
 
     def parity(is_counted: str) -> Column:
         flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
@@ -89,21 +90,23 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
         return hashed.withColumn("sketch", sketch).drop("hashes")
 
 
-def _builtin_slot(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, HASH_BITS - _BUILTIN_SLOT_BITS)
+def _slot(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, _HASH_BITS - _SLOT_BITS)
 
 
 def _rarity_row(corpus: DataFrame) -> DataFrame:
-    """One row with the array of all slots' classes. They are fetched in four bytes each."""
+    """One stored row with the array of all slots' classes, a byte each."""
+    spark = corpus.sparkSession
     lines = corpus.select(F.explode(F.split("text", "\n")).alias("text"))
     words = lines.select(F.explode(split_at_spaces(F.col("text"))).alias("word"))
-    counted = words.groupBy(_builtin_slot(F.hash("word")).alias("slot")).count()
-    with settings(corpus.sparkSession, _LARGE_FAST_MAP):
-        stored = stage(counted.where("count > 1").selectExpr("slot * 64 + int(log2(count)) entry"))
-    entries = stored.toArrow()["entry"].to_numpy()
-    classes = np.zeros(2**_BUILTIN_SLOT_BITS, np.int8)
-    classes[entries // 64] = entries % 64
-    return corpus.sparkSession.createDataFrame(pa.table({"classes": [classes]}))
+    counted = words.groupBy(_slot(F.hash("word")).alias("slot")).count()
+    slots = spark.range(2**_SLOT_BITS).selectExpr("int(id) AS slot")
+    entries = slots.join(counted.hint("shuffle_hash"), "slot", "left").selectExpr(
+        "coalesce(int(log2(count)), 0) + slot * 64 AS entry"
+    )
+    classes = F.transform(F.sort_array(F.collect_list("entry")), lambda e: (e % 64).cast("tinyint"))
+    with settings(spark, _COUNTING):
+        return stage(entries.agg(classes.alias("classes")))
 
 
 def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
@@ -114,8 +117,8 @@ def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction)
         words = split_runs(texts)
         different, which = distinct(words.values)
         hashes = _hash_words(different)
-        classes = rarities[hashes >> HASH_BITS - _SLOT_BITS].astype(np.int64)
-        vocabulary = classes << HASH_BITS | hashes
+        classes = rarities[hashes >> 32 - _NUMPY_SLOT_BITS].astype(np.int64)
+        vocabulary = (classes << _HASH_BITS) + hashes - 2 ** (_HASH_BITS - 1)
         order = vocabulary.argsort()
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
@@ -143,7 +146,7 @@ def _hash_words(words: pa.Array) -> np.ndarray:
     eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
     head = (eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) * HASH_MULTIPLIER
     tail = eight_bytes_at[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
-    hashes = (((head ^ head >> 32) + tail) * HASH_MULTIPLIER >> 64 - HASH_BITS).view(np.int64)
+    hashes = (((head ^ head >> 32) + tail) * HASH_MULTIPLIER >> 32).view(np.int64)
     longer = np.flatnonzero(lengths > 16)
     hashes[longer] = list(map(xxh32_intdigest, words.take(longer).to_numpy(zero_copy_only=False)))
     return hashes
@@ -151,24 +154,24 @@ def _hash_words(words: pa.Array) -> np.ndarray:
 
 def _rarities(corpus: DataFrame) -> np.ndarray:
     """Tasks count their own words, and send the filled slots on in rows of neighbouring ones."""
-    n_rows = 2**_SLOT_BITS // _SLOTS_PER_ROW
+    n_rows = 2**_NUMPY_SLOT_BITS // _SLOTS_PER_ROW
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(2**_SLOT_BITS, np.int64)
+        counts = np.zeros(2**_NUMPY_SLOT_BITS, np.int64)
         for batch in batches:
             for rows in text_chunks(batch["text"]):
                 hashes = _hash_words(split_runs(batch["text"][rows]).values)
-                np.add.at(counts, hashes >> HASH_BITS - _SLOT_BITS, 1)
+                np.add.at(counts, hashes >> 32 - _NUMPY_SLOT_BITS, 1)
         slots = np.flatnonzero(counts)
         bounds = np.searchsorted(slots, np.arange(n_rows + 1) * _SLOTS_PER_ROW)
-        entries = unflatten(counts[slots] << _SLOT_BITS | slots, bounds)
+        entries = unflatten(counts[slots] << _NUMPY_SLOT_BITS | slots, bounds)
         yield pa.record_batch({"row": np.arange(n_rows), "entries": entries})
 
     def classify(batches: Batches) -> Batches:
-        counts, seen = np.zeros(2**_SLOT_BITS, np.int64), np.zeros(n_rows, bool)
+        counts, seen = np.zeros(2**_NUMPY_SLOT_BITS, np.int64), np.zeros(n_rows, bool)
         for batch in batches:
             entries = flatten(batch["entries"])[0].view(np.int64)
-            np.add.at(counts, entries % len(counts), entries >> _SLOT_BITS)
+            np.add.at(counts, entries % len(counts), entries >> _NUMPY_SLOT_BITS)
             seen[batch["row"].to_numpy()] = True
         logarithms = np.log2(counts.reshape(n_rows, -1)[seen].clip(1)).astype(np.uint8)
         classes = pa.array(map(bytes, logarithms), pa.binary())
