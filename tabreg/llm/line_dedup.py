@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.line_sketches import (
     first_token_of,
+    has_words,
     sketch_with_builtins,
     sketch_with_numpy,
     split_at_spaces,
@@ -107,16 +108,12 @@ def dedup_lines(
     return _keep_lines(joined, line_nos, text_col).drop(name)
 
 
-def _has_words(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
 def _distinct_lines(texts: DataFrame, threshold: Fraction, builtins_only: bool) -> DataFrame:
     """The first of each set of identical lines, by SHA-256, sketched and numbered as `line`."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     sketch = sketch_with_builtins if builtins_only else sketch_with_numpy
     return (
-        sketch(lines.where(_has_words(F.col("text"))), texts, threshold)
+        sketch(lines.where(has_words(F.col("text"))), texts, threshold)
         .groupBy(F.unhex(F.sha2("text", 256)))
         .agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
         .select("first.doc", "first.line_no", "first.sketch.*")
@@ -239,7 +236,7 @@ def _fetch_lines(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
 def _keep_lines(docs: DataFrame, line_nos: Column, text_col: str) -> DataFrame:
     """Rebuild each text from the lines with these numbers and those without words."""
     lines, blank = unused_name(docs, "_lines"), unused_name(docs, "_blank")
-    if_blank = F.transform(lines, lambda line, number: F.when(~_has_words(line), number))
+    if_blank = F.transform(lines, lambda line, number: F.when(~has_words(line), number))
     staying = F.transform(F.sort_array(F.concat(line_nos, blank)), lambda no: F.col(lines)[no])
     n_lines = (F.size(lines) - F.size(blank)).cast("bigint")
     results = {

@@ -12,6 +12,8 @@ word is more frequent than its class says.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,16 @@ from tabreg.llm.texts import per_text, text_chunks
 
 _HASH_BITS = 32
 
-# So few slots still fit into the aggregation's fast hash map.
+# The white space within a line other than the blank.
+_RARE_SPACES = "\t\v\f\r"
+
+# So few slots still fit into the aggregation's fast hash map. A task sends on nearly all of them
+# however little it reads, so it reads a lot.
 _SLOT_BITS = 20
 _COUNTING = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 # As a literal the table would be printed in every plan. Spark bars subqueries from lambdas since
@@ -58,11 +65,15 @@ def first_token_of(count: int) -> int:
     return ((count.bit_length() - 1) << _HASH_BITS) - 2 ** (_HASH_BITS - 1)
 
 
+def has_words(line: Column) -> Column:
+    """Whether a line holds anything but white space."""
+    return F.btrim(line, F.lit(" " + _RARE_SPACES)) != ""
+
+
 def split_at_spaces(line: Column) -> Column:
-    """A line's words, and empty strings. One fixed separator is much faster than a pattern."""
-    for space in "\t\v\f\r":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.split(line, " ")
+    """A line's words, and empty strings. Most lines need no pattern, which is much slower."""
+    needs_pattern = reduce(or_, map(line.contains, _RARE_SPACES))
+    return F.when(needs_pattern, F.split(line, f"[ {_RARE_SPACES}]")).otherwise(F.split(line, " "))
 
 
 def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
@@ -70,7 +81,9 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
     rarities = _rarity_row(corpus).scalar()
 
     def token(hashed: Column) -> Column:
-        return F.shiftleft(rarities[_slot(hashed)].cast("bigint"), _HASH_BITS) + hashed
+        # No class is null. Saying so lets Spark sort the tokens without boxing them.
+        rarity = F.coalesce(rarities[_slot(hashed)].cast("bigint"), F.lit(0))
+        return F.shiftleft(rarity, _HASH_BITS) + hashed
 
     def parity(is_counted: str) -> Column:
         flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"

@@ -62,6 +62,16 @@ def test_odd_rows_and_a_chain_through_a_removed_line(spark, builtins_only):
     assert_exactly(deduped, expected)
 
 
+@pytest.mark.parametrize("builtins_only", [False, True])
+def test_every_ascii_space_separates_words_and_no_other_does(spark, builtins_only):
+    spaces = [" ", "\t", "\v", "\f", "\r", " \t ", "\u00a0", "\u2003", "\x1f"]
+    rows = [(doc_id, f"one{s}two{s}three\n{s}") for doc_id, s in enumerate(spaces)]
+    expected = dedup_by_all_pairs(rows, 0.8)
+    assert [row[2:] for row in expected] == [(1, 0), *[(1, 1)] * 5, *[(2, 0)] * 3]
+    deduped = line_dedup.dedup_lines(documents(spark, rows), builtins_only=builtins_only)
+    assert_exactly(deduped, expected)
+
+
 def test_a_large_group_of_near_copies_is_never_paired_up(spark, monkeypatch):
     rng, verify, verified = random.Random(2), line_dedup._verified, []
 
