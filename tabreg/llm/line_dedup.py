@@ -34,6 +34,9 @@ _TEAMS = 4
 # Lines meet only within classes of sizes, each this many times as large as the one before.
 _SIZE_CLASS_RATIO = 1.5
 
+# A bucket is named by a hash of its token and size class. Buckets that collide only add candidates.
+_BUCKET_BITS = 40
+
 _SKETCH = ("line", "size", "parity_0", "parity_1")
 
 
@@ -177,19 +180,20 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     def size_class(words: Column) -> Column:
         return F.floor(F.log(_SIZE_CLASS_RATIO, words))
 
-    def bucket(size_class: Column) -> Column:
-        return (F.col("token") * 64 + size_class).alias("bucket")
+    def shuffled(size_class: Column) -> list[Column | str]:
+        """A posting's columns, which compress best with all their random bytes in one run."""
+        bucket = F.shiftleft(F.xxhash64("token", size_class), 64 - _BUCKET_BITS).alias("bucket")
+        return ["size", "words_left", bucket, "parity_0", "parity_1", "line"]
 
-    probes = postings(lines.where(~is_settled), jaccard.probe_length(size)).select(
-        bucket(size_class(size)), *_SKETCH, "words_left"
-    )
+    open_lines = lines.where(~is_settled)
+    probes = postings(open_lines, jaccard.probe_length(size)).select(*shuffled(size_class(size)))
     indexed = F.when(is_settled, jaccard.probe_length(size)).otherwise(jaccard.index_length(size))
     smallest = F.when(is_settled, jaccard.smallest_partner(size)).otherwise(size)
     largest = jaccard.largest_partner(size, F.col("words_left"))
     index = (
         postings(lines, indexed)
         .withColumn("size_class", F.explode(F.sequence(size_class(smallest), size_class(largest))))
-        .select(bucket(F.col("size_class")), *_SKETCH, "words_left", "settled")
+        .select("settled", *shuffled(F.col("size_class")))
     )
     is_its_turn = F.expr("IF(settled OR other_size = size, other_line < line, other_size < size)")
     return (
