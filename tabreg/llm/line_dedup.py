@@ -37,6 +37,7 @@ _SIZE_CLASS_RATIO = 1.5
 # A bucket is named by a hash of its token and size class. Buckets that collide only add candidates.
 _BUCKET_BITS = 40
 
+_PLACE = ("doc", "line_no")
 _SKETCH = ("line", "size", "parity_0", "parity_1")
 
 
@@ -101,11 +102,7 @@ def dedup_lines(
     lines = stage(_distinct_lines(texts, fraction, builtins_only))
     followers = stage(_verified(_leader_pairs(lines, jaccard), lines, texts, jaccard))
     others = _verified(_prefix_pairs(lines, followers, jaccard), lines, texts, jaccard)
-    kept = (
-        lines.join(followers.union(others), "line", "left_anti")
-        .groupBy("doc")
-        .agg(F.collect_list("line_no").alias("line_nos"))
-    )
+    kept = _unmatched(lines, followers.union(others))
     joined, name = join_back(docs, key, stage(kept).hint("shuffle_hash"), "left")
     line_nos = F.coalesce(F.col(name)["line_nos"], F.array())
     return _keep_lines(joined, line_nos, text_col).drop(name)
@@ -170,7 +167,7 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
     prefix only. A settled line looks up nothing, and is indexed for partners of any size.
     """
     size, is_settled = F.col("size"), F.col("settled")
-    lines = lines.join(settled.withColumn("settled", F.lit(True)), "line", "left").fillna(False)
+    lines = lines.join(settled.selectExpr("line", "true AS settled"), "line", "left").fillna(False)
 
     def postings(df: DataFrame, length: Column) -> DataFrame:
         tokens = F.posexplode(F.slice("prefix", 1, length)).alias("position", "token")
@@ -204,10 +201,10 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each `line` that really is similar to an `other_line` that it is paired with."""
+    """Each `line` that really is similar to an `other_line` of its pairs, and its place."""
     pairs = stage(pairs.distinct())
     fetched = stage(_fetch_lines(pairs, lines, texts))
-    others = _as_other(fetched, *fetched.columns)
+    others = _as_other(fetched.drop(*_PLACE), "line", "size", "text")
     partners = salted_join(pairs, others, ["other_line"], F.col("line"))
     counts = pairs.groupBy("line").count()
     partners, own = salt_hot_keys(partners, fetched, ["line"], F.col("other_line"), counts)
@@ -217,11 +214,11 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Ja
     # A semi-join stops at a line's first match.
     is_partner = F.expr(f"own.line = partner.line AND own.{SALT} = partner.{SALT}")
     matched = own.alias("own").join(partners.alias("partner"), is_partner & similar, "left_semi")
-    return matched.select("line").distinct()
+    return matched.select("line", *_PLACE).distinct()
 
 
 def _fetch_lines(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `size` and `text` of each `line` that is part of a pair."""
+    """The place, `size` and `text` of each `line` that is part of a pair."""
     involved = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
     wanted = (
         lines.join(lookup_table(involved), "line", "left_semi")
@@ -230,13 +227,22 @@ def _fetch_lines(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
     )
     return (
         texts.join(lookup_table(wanted), "doc")
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("line", "size", F.col("lines")[F.col("line_no")].alias("text"))
+        .select("doc", F.split("text", "\n").alias("lines"), "wanted")
+        .select("doc", "lines", F.inline("wanted"))
+        .select("line", *_PLACE, "size", F.col("lines")[F.col("line_no")].alias("text"))
         .distinct()
     )
 
 
+def _unmatched(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """The `line_nos` that stay of each `doc`. Its lines lie together, so they move as one row."""
+    listed = lines.selectExpr("doc", "line_no", "int(NULL) AS matched").union(
+        matched.selectExpr("doc", "int(NULL)", "line_no")
+    )
+    staying = F.array_except(F.collect_list("line_no"), F.collect_list("matched"))
+    return listed.groupBy("doc").agg(staying.alias("line_nos"))
+
+
 def _keep_lines(docs: DataFrame, line_nos: Column, text_col: str) -> DataFrame:
     """Rebuild each text from the lines with these numbers and those without words."""
     lines, blank = unused_name(docs, "_lines"), unused_name(docs, "_blank")
