@@ -38,7 +38,7 @@ _SIZE_CLASS_RATIO = 1.5
 _BUCKET_BITS = 40
 
 _PLACE = ("doc", "line_no")
-_SKETCH = ("line", "size", "parity_0", "parity_1")
+_SKETCH = ("line", "size", "parity", "half_parity")
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,8 @@ def _as_other(df: DataFrame, *names: str) -> DataFrame:
 def _may_match(jaccard: _Jaccard, *overlap_bounds: str) -> Column:
     """Whether a line and the other one pass the parity filter and the given bounds on overlap."""
     sizes = F.col("size") + F.col("other_size")
-    flips = F.expr("bit_count(parity_0 ^ other_parity_0) + bit_count(parity_1 ^ other_parity_1)")
+    in_half = "coalesce(half_parity ^ other_half_parity, 0L)"
+    flips = F.expr(f"bit_count({in_half}) + bit_count(parity ^ other_parity ^ {in_half})")
     return jaccard.overlap_suffices(F.least(F.shiftright(sizes - flips, 1), *overlap_bounds), sizes)
 
 
@@ -178,9 +179,9 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
         return F.floor(F.log(_SIZE_CLASS_RATIO, words))
 
     def shuffled(size_class: Column) -> list[Column | str]:
-        """A posting's columns, which compress best with all their random bytes in one run."""
+        """A posting's columns, which compress best with their random bytes close together."""
         bucket = F.shiftleft(F.xxhash64("token", size_class), 64 - _BUCKET_BITS).alias("bucket")
-        return ["size", "words_left", bucket, "parity_0", "parity_1", "line"]
+        return ["size", "words_left", "half_parity", bucket, "parity", "line"]
 
     open_lines = lines.where(~is_settled)
     probes = postings(open_lines, jaccard.probe_length(size)).select(*shuffled(size_class(size)))

@@ -1,9 +1,9 @@
 """What a line carries through the similarity join instead of its text.
 
 A sketch is a struct of the line's `size` in distinct words, its `prefix` of tokens in ascending
-order, and 128 bits in `parity_0` and `parity_1`. A token is a word's rarity class followed by 32
-bits of its hash. Each word flips one parity bit, so two lines differ in at least as many words
-as bits.
+order, and its `parity`. A token is a word's rarity class followed by 27 bits of its hash. Each word
+flips one of 64 parity bits, so two lines differ in at least as many words as bits. A long line
+also has the `half_parity` of a fixed half of all words, which makes that 128 bits.
 
 Words are counted over the whole corpus in a fixed number of hashed slots, and a word's class is
 the binary logarithm of its slot's count. So the table that tasks need has a fixed size, and no
@@ -33,7 +33,12 @@ from tabreg.llm.spans import (
 from tabreg.llm.staging import settings, stage
 from tabreg.llm.texts import per_text, text_chunks
 
-_HASH_BITS = 32
+# A token's other five bits hold its class, as a signed number.
+_HASH_BITS = 27
+_RAREST_CLASS, _COMMONEST_CLASS = -16, 15
+
+# Up to this size, 64 parity bits tell nearly all unrelated lines apart.
+_SHORT_LINE_WORDS = 64
 
 # The white space within a line other than the blank.
 _RARE_SPACES = "\t\v\f\r"
@@ -62,7 +67,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def first_token_of(count: int) -> int:
     """No word that occurs so often has a smaller token."""
-    return ((count.bit_length() - 1) << _HASH_BITS) - 2 ** (_HASH_BITS - 1)
+    return min(_RAREST_CLASS + count.bit_length() - 1, _COMMONEST_CLASS) << _HASH_BITS
 
 
 def has_words(line: Column) -> Column:
@@ -82,21 +87,22 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
 
     def token(hashed: Column) -> Column:
         # No class is null. Saying so lets Spark sort the tokens without boxing them.
-        rarity = F.coalesce(rarities[_slot(hashed)].cast("bigint"), F.lit(0))
-        return F.shiftleft(rarity, _HASH_BITS) + hashed
+        rarity = F.coalesce(F.shiftleft(rarities[_slot(hashed)], _HASH_BITS), F.lit(0))
+        return rarity.bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS))
 
-    def parity(is_counted: str) -> Column:
-        flipped = f"IF({is_counted}, bits ^ shiftleft(1L, hashed), bits)"
+    def parity(flipped: str) -> Column:
         return F.expr(f"aggregate(hashes, 0L, (bits, hashed) -> {flipped})")
 
+    flip = "bits ^ shiftleft(1L, hashed)"
+    half_parity = parity(f"IF(hashed < 0, {flip}, bits)")
     words = F.array_except(split_at_spaces(F.col("text")), F.array(F.lit("")))
     size = F.size("hashes")
     needed = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator).cast("int")
     sketch = F.struct(
         size.alias("size"),
         F.slice(F.sort_array(F.transform("hashes", token)), 1, size - needed + 1).alias("prefix"),
-        parity("hashed < 0").alias("parity_0"),
-        parity("hashed >= 0").alias("parity_1"),
+        parity(flip).alias("parity"),
+        F.when(size > _SHORT_LINE_WORDS, half_parity).alias("half_parity"),
     )
     hashed = lines.withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
     with settings(lines.sparkSession, _SUBQUERY_IN_LAMBDA):
@@ -104,7 +110,7 @@ def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fractio
 
 
 def _slot(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, _HASH_BITS - _SLOT_BITS)
+    return F.shiftrightunsigned(hashed, 32 - _SLOT_BITS)
 
 
 def _rarity_row(corpus: DataFrame) -> DataFrame:
@@ -115,9 +121,13 @@ def _rarity_row(corpus: DataFrame) -> DataFrame:
     counted = words.groupBy(_slot(F.hash("word")).alias("slot")).count()
     slots = spark.range(2**_SLOT_BITS).selectExpr("int(id) AS slot")
     entries = slots.join(counted.hint("shuffle_hash"), "slot", "left").selectExpr(
-        "coalesce(int(log2(count)), 0) + slot * 64 AS entry"
+        "slot * 64 + coalesce(length(bin(count)) - 1, 0) AS entry"
     )
-    classes = F.transform(F.sort_array(F.collect_list("entry")), lambda e: (e % 64).cast("tinyint"))
+
+    def class_of(entry: Column) -> Column:
+        return F.least(entry % 64 + _RAREST_CLASS, F.lit(_COMMONEST_CLASS)).cast("tinyint")
+
+    classes = F.transform(F.sort_array(F.collect_list("entry")), class_of)
     with settings(spark, _COUNTING):
         return stage(entries.agg(classes.alias("classes")))
 
@@ -131,7 +141,8 @@ def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction)
         different, which = distinct(words.values)
         hashes = _hash_words(different)
         classes = rarities[hashes >> 32 - _NUMPY_SLOT_BITS].astype(np.int64)
-        vocabulary = (classes << _HASH_BITS) + hashes - 2 ** (_HASH_BITS - 1)
+        classes = np.minimum(classes + _RAREST_CLASS, _COMMONEST_CLASS)
+        vocabulary = classes << _HASH_BITS | hashes >> 32 - _HASH_BITS
         order = vocabulary.argsort()
         ranks = np.empty_like(order)
         ranks[order] = np.arange(len(order))
@@ -142,13 +153,18 @@ def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction)
 
         starts, sizes = bounds[:-1], np.diff(bounds)
         lengths = sizes + -sizes * threshold.numerator // threshold.denominator + 1
-        prefix = pa.ListArray.from_arrays(running_total(lengths), tokens[ranges(starts, lengths)])
-        bits, half = 1 << (tokens & 63), tokens >> 6 & 1
-        parities = [np.bitwise_xor.reduceat(bits * (half == i), starts) for i in (0, 1)]
-        fields = [sizes.astype(np.int32), prefix, *parities]
-        return pa.StructArray.from_arrays(fields, ["size", "prefix", "parity_0", "parity_1"])
-
-    sketch = per_text(kernel, "size int, prefix array<bigint>, parity_0 bigint, parity_1 bigint")
+        rarest = tokens[ranges(starts, lengths)].astype(np.int32)
+        bits = 1 << (tokens & 63)
+        half_parity = np.bitwise_xor.reduceat(bits * (tokens >> 6 & 1), starts)
+        fields = {
+            "size": sizes.astype(np.int32),
+            "prefix": pa.ListArray.from_arrays(running_total(lengths), rarest),
+            "parity": np.bitwise_xor.reduceat(bits, starts),
+            "half_parity": pa.array(half_parity, mask=sizes <= _SHORT_LINE_WORDS),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    sketch = per_text(kernel, "size int, prefix array<int>, parity bigint, half_parity bigint")
     return lines.withColumn("sketch", sketch(F.col("text")))
 
 
