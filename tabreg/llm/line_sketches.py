@@ -71,8 +71,8 @@ def first_token_of(count: int) -> int:
 
 
 def has_words(line: Column) -> Column:
-    """Whether a line holds anything but white space."""
-    return F.btrim(line, F.lit(" " + _RARE_SPACES)) != ""
+    """Whether a line holds anything but white space. It is read up to its first word only."""
+    return F.ltrim(line, F.lit(" " + _RARE_SPACES)) != ""
 
 
 def split_at_spaces(line: Column) -> Column:
