@@ -3,8 +3,9 @@
 A line is the set of its words, put in one order for the whole corpus, rare words first. Two
 lines can only reach the threshold if they share a word among their first few (prefix filter),
 have enough words left from there on (positional filter), and are of similar size (length
-filter). The pairs that pass are verified on the words themselves. Hashes and approximate counts
-only steer this search: they may cost time, but can't add or lose a match.
+filter). The pairs that pass are verified on the words themselves. Short hashes and approximate
+counts only steer this search: they may cost time, but can't add or lose a match. All of it is
+DataFrame code; no Python runs on executors.
 """
 
 from dataclasses import dataclass
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from tabreg.llm.line_sketches import (
     first_token_of,
     has_words,
-    sketch_with_builtins,
-    sketch_with_numpy,
+    hash_words,
+    sketch_lines,
     split_at_spaces,
 )
-from tabreg.llm.staging import stage
+from tabreg.llm.staging import spooled, stage
 from tabreg.llm.texts import column, document_key, join_back, text_of, unused_name
 from tabreg.operators.skew import SALT, salt_hot_keys, salted_join
 from tabreg.runtime import lookup_table
@@ -72,11 +73,7 @@ class _Jaccard:
 
 
 def dedup_lines(
-    docs: DataFrame,
-    threshold: float = THRESHOLD,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    builtins_only: bool = False,
+    docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Take out of each text the lines that some earlier line matches.
 
@@ -89,8 +86,7 @@ def dedup_lines(
     `n_removed`. A null text stays null. Rows with the same id and text are one document, and get
     the same result.
 
-    The join is DataFrame code. With `builtins_only`, so is the counting and ordering of words:
-    the result is the same and no Python runs on executors, but it takes more CPU time.
+    Lines with the same SHA-256 count as identical, and so do words of one line with the same XXH64.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -99,7 +95,7 @@ def dedup_lines(
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), text_of(text_col).alias("text"))
 
-    lines = stage(_distinct_lines(texts, fraction, builtins_only))
+    lines = _distinct_lines(texts, jaccard)
     followers = stage(_verified(_leader_pairs(lines, jaccard), lines, texts, jaccard))
     others = _verified(_prefix_pairs(lines, followers, jaccard), lines, texts, jaccard)
     kept = _unmatched(lines, followers.union(others))
@@ -108,18 +104,22 @@ def dedup_lines(
     return _keep_lines(joined, line_nos, text_col).drop(name)
 
 
-def _distinct_lines(texts: DataFrame, threshold: Fraction, builtins_only: bool) -> DataFrame:
-    """The first of each set of identical lines, by SHA-256, sketched and numbered as `line`."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    sketch = sketch_with_builtins if builtins_only else sketch_with_numpy
-    return (
-        sketch(lines.where(has_words(F.col("text"))), texts, threshold)
-        .groupBy(F.unhex(F.sha2("text", 256)))
-        .agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
-        .select("first.doc", "first.line_no", "first.sketch.*")
-        .orderBy("doc.id", "doc.variant", "line_no")
-        .withColumn("line", F.monotonically_increasing_id())
+def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The first of each set of identical lines, sketched, numbered as `line`, and stored."""
+    lines = (
+        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(has_words(F.col("text")))
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
+    with spooled(hash_words(lines)) as hashed:
+        return stage(
+            sketch_lines(hashed, jaccard.probe_length)
+            .groupBy("digest")
+            .agg(F.min(F.struct("doc", "line_no", "sketch")).alias("first"))
+            .select("first.doc", "first.line_no", "first.sketch.*")
+            .orderBy("doc.id", "doc.variant", "line_no")
+            .withColumn("line", F.monotonically_increasing_id())
+        )
 
 
 def _as_other(df: DataFrame, *names: str) -> DataFrame:

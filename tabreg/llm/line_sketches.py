@@ -5,33 +5,19 @@ order, and its `parity`. A token is a word's rarity class followed by 27 bits of
 flips one of 64 parity bits, so two lines differ in at least as many words as bits. A long line
 also has the `half_parity` of a fixed half of all words, which makes that 128 bits.
 
-Words are counted over the whole corpus in a fixed number of hashed slots, and a word's class is
-the binary logarithm of its slot's count. So the table that tasks need has a fixed size, and no
-word is more frequent than its class says.
+Words are counted over the whole corpus, once per line, in a fixed number of hashed slots, and a
+word's class is the binary logarithm of its slot's count. So the table that tasks need has a fixed
+size, and no word is in more lines than its class says.
 """
 
-from collections.abc import Iterator
-from fractions import Fraction
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
-
-from tabreg.llm.spans import (
-    HASH_MULTIPLIER,
-    distinct,
-    flatten,
-    ranges,
-    running_total,
-    split_runs,
-    unflatten,
-)
+
 from tabreg.llm.staging import settings, stage
-from tabreg.llm.texts import per_text, text_chunks
 
 # A token's other five bits hold its class, as a signed number.
 _HASH_BITS = 27
@@ -58,15 +44,11 @@ _SUBQUERY_IN_LAMBDA = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
 }
 
-_NUMPY_SLOT_BITS = 22
-_SLOTS_PER_ROW = 2**12
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
-
-Batches = Iterator[pa.RecordBatch]
+_WRAPPING_CASTS = {"spark.sql.ansi.enabled": "false"}
 
 
 def first_token_of(count: int) -> int:
-    """No word that occurs so often has a smaller token."""
+    """No word that is in so many lines has a smaller token."""
     return min(_RAREST_CLASS + count.bit_length() - 1, _COMMONEST_CLASS) << _HASH_BITS
 
 
@@ -81,44 +63,51 @@ def split_at_spaces(line: Column) -> Column:
     return F.when(needs_pattern, F.split(line, f"[ {_RARE_SPACES}]")).otherwise(F.split(line, " "))
 
 
-def sketch_with_builtins(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
-    """Append the `sketch` of each line's `text`, with no Python on the executors."""
-    rarities = _rarity_row(corpus).scalar()
+def hash_words(lines: DataFrame) -> DataFrame:
+    """Replace each line's `text` by `hashes`: 32 bits for each of its distinct words.
+
+    A line's words are told apart by 64 bits, which is several times faster than by their bytes.
+    """
+    hashes = F.transform(split_at_spaces(F.col("text")), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    with settings(lines.sparkSession, _WRAPPING_CASTS):
+        return lines.withColumn("hashes", distinct.cast("array<int>")).drop("text")
+
+
+def sketch_lines(lines: DataFrame, prefix_length: Callable[[Column], Column]) -> DataFrame:
+    """Replace each line's `hashes` by its `sketch`. The lines are read twice, first to count."""
+    rarities = _rarity_row(lines).scalar()
 
     def token(hashed: Column) -> Column:
-        # No class is null. Saying so lets Spark sort the tokens without boxing them.
-        rarity = F.coalesce(F.shiftleft(rarities[_slot(hashed)], _HASH_BITS), F.lit(0))
-        return rarity.bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS))
+        rarity = F.shiftleft(rarities[_slot(hashed)], _HASH_BITS)
+        # No token is null. Saying so lets Spark sort them without boxing them.
+        return F.coalesce(rarity.bitwiseOR(F.shiftrightunsigned(hashed, 32 - _HASH_BITS)), F.lit(0))
 
     def parity(flipped: str) -> Column:
         return F.expr(f"aggregate(hashes, 0L, (bits, hashed) -> {flipped})")
 
     flip = "bits ^ shiftleft(1L, hashed)"
     half_parity = parity(f"IF(hashed < 0, {flip}, bits)")
-    words = F.array_except(split_at_spaces(F.col("text")), F.array(F.lit("")))
     size = F.size("hashes")
-    needed = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator).cast("int")
     sketch = F.struct(
         size.alias("size"),
-        F.slice(F.sort_array(F.transform("hashes", token)), 1, size - needed + 1).alias("prefix"),
+        F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_length(size)).alias("prefix"),
         parity(flip).alias("parity"),
         F.when(size > _SHORT_LINE_WORDS, half_parity).alias("half_parity"),
     )
-    hashed = lines.withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
     with settings(lines.sparkSession, _SUBQUERY_IN_LAMBDA):
-        return hashed.withColumn("sketch", sketch).drop("hashes")
+        return lines.withColumn("sketch", sketch).drop("hashes")
 
 
 def _slot(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 32 - _SLOT_BITS)
 
 
-def _rarity_row(corpus: DataFrame) -> DataFrame:
+def _rarity_row(lines: DataFrame) -> DataFrame:
     """One stored row with the array of all slots' classes, a byte each."""
-    spark = corpus.sparkSession
-    lines = corpus.select(F.explode(F.split("text", "\n")).alias("text"))
-    words = lines.select(F.explode(split_at_spaces(F.col("text"))).alias("word"))
-    counted = words.groupBy(_slot(F.hash("word")).alias("slot")).count()
+    spark = lines.sparkSession
+    words = lines.select(F.explode("hashes").alias("hashed"))
+    counted = words.groupBy(_slot(F.col("hashed")).alias("slot")).count()
     slots = spark.range(2**_SLOT_BITS).selectExpr("int(id) AS slot")
     entries = slots.join(counted.hint("shuffle_hash"), "slot", "left").selectExpr(
         "slot * 64 + coalesce(length(bin(count)) - 1, 0) AS entry"
@@ -130,85 +119,3 @@ def _rarity_row(corpus: DataFrame) -> DataFrame:
     classes = F.transform(F.sort_array(F.collect_list("entry")), class_of)
     with settings(spark, _COUNTING):
         return stage(entries.agg(classes.alias("classes")))
-
-
-def sketch_with_numpy(lines: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
-    """The same for a third of the work. Every line must have a word."""
-    rarities = _rarities(corpus)
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        words = split_runs(texts)
-        different, which = distinct(words.values)
-        hashes = _hash_words(different)
-        classes = rarities[hashes >> 32 - _NUMPY_SLOT_BITS].astype(np.int64)
-        classes = np.minimum(classes + _RAREST_CLASS, _COMMONEST_CLASS)
-        vocabulary = classes << _HASH_BITS | hashes >> 32 - _HASH_BITS
-        order = vocabulary.argsort()
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        cells = np.sort(words.owners() << 32 | ranks[which])
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        tokens = vocabulary[order][cells & 0xFFFFFFFF]
-        bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
-
-        starts, sizes = bounds[:-1], np.diff(bounds)
-        lengths = sizes + -sizes * threshold.numerator // threshold.denominator + 1
-        rarest = tokens[ranges(starts, lengths)].astype(np.int32)
-        bits = 1 << (tokens & 63)
-        half_parity = np.bitwise_xor.reduceat(bits * (tokens >> 6 & 1), starts)
-        fields = {
-            "size": sizes.astype(np.int32),
-            "prefix": pa.ListArray.from_arrays(running_total(lengths), rarest),
-            "parity": np.bitwise_xor.reduceat(bits, starts),
-            "half_parity": pa.array(half_parity, mask=sizes <= _SHORT_LINE_WORDS),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    sketch = per_text(kernel, "size int, prefix array<int>, parity bigint, half_parity bigint")
-    return lines.withColumn("sketch", sketch(F.col("text")))
-
-
-def _hash_words(words: pa.Array) -> np.ndarray:
-    """32 bits for each word. Those of up to 16 bytes are hashed all at once, as two numbers."""
-    data, offsets = flatten(words)
-    starts, lengths = offsets[:-1], np.diff(offsets)
-    eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
-    head = (eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")) * HASH_MULTIPLIER
-    tail = eight_bytes_at[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
-    hashes = (((head ^ head >> 32) + tail) * HASH_MULTIPLIER >> 32).view(np.int64)
-    longer = np.flatnonzero(lengths > 16)
-    hashes[longer] = list(map(xxh32_intdigest, words.take(longer).to_numpy(zero_copy_only=False)))
-    return hashes
-
-
-def _rarities(corpus: DataFrame) -> np.ndarray:
-    """Tasks count their own words, and send the filled slots on in rows of neighbouring ones."""
-    n_rows = 2**_NUMPY_SLOT_BITS // _SLOTS_PER_ROW
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(2**_NUMPY_SLOT_BITS, np.int64)
-        for batch in batches:
-            for rows in text_chunks(batch["text"]):
-                hashes = _hash_words(split_runs(batch["text"][rows]).values)
-                np.add.at(counts, hashes >> 32 - _NUMPY_SLOT_BITS, 1)
-        slots = np.flatnonzero(counts)
-        bounds = np.searchsorted(slots, np.arange(n_rows + 1) * _SLOTS_PER_ROW)
-        entries = unflatten(counts[slots] << _NUMPY_SLOT_BITS | slots, bounds)
-        yield pa.record_batch({"row": np.arange(n_rows), "entries": entries})
-
-    def classify(batches: Batches) -> Batches:
-        counts, seen = np.zeros(2**_NUMPY_SLOT_BITS, np.int64), np.zeros(n_rows, bool)
-        for batch in batches:
-            entries = flatten(batch["entries"])[0].view(np.int64)
-            np.add.at(counts, entries % len(counts), entries >> _NUMPY_SLOT_BITS)
-            seen[batch["row"].to_numpy()] = True
-        logarithms = np.log2(counts.reshape(n_rows, -1)[seen].clip(1)).astype(np.uint8)
-        classes = pa.array(map(bytes, logarithms), pa.binary())
-        yield pa.record_batch({"row": np.flatnonzero(seen), "classes": classes})
-
-    counted = corpus.select("text").mapInArrow(count, "row bigint, entries binary")
-    classified = counted.repartition("row").mapInArrow(classify, "row bigint, classes binary")
-    table = np.zeros((n_rows, _SLOTS_PER_ROW), np.uint8)
-    for row, classes in stage(classified).collect():
-        table[row] = np.frombuffer(classes, np.uint8)
-    return table.ravel()

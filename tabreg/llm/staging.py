@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.runtime import write_through
@@ -30,3 +31,13 @@ def stage(df: DataFrame) -> DataFrame:
     """
     with settings(df.sparkSession, _RELEASE_SHUFFLES):
         return write_through(df)
+
+
+@contextmanager
+def spooled(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks for a `with` block. Those that get lost are made again."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist(blocking=True)

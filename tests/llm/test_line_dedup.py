@@ -4,8 +4,10 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabreg.llm import line_dedup
+from tabreg.llm.line_sketches import hash_words
 from tests.llm.corpora import assert_exactly, documents, odd_rows, sentence, words_of
 
 
@@ -34,10 +36,8 @@ def edited(rng, line, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(
-    ("threshold", "builtins_only"), [(0.8, False), (0.8, True), (0.5, False), (1.0, False)]
-)
-def test_lines_on_both_sides_of_the_threshold(spark, threshold, builtins_only):
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
+def test_lines_on_both_sides_of_the_threshold(spark, threshold):
     rng = random.Random(1)
     originals = [sentence(rng, n) for n in [*range(1, 30), 45, 90, 200, 400]]
     lines = [
@@ -46,32 +46,45 @@ def test_lines_on_both_sides_of_the_threshold(spark, threshold, builtins_only):
     ]
     rng.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::200])) for doc_id in range(200)]
-    deduped = line_dedup.dedup_lines(documents(spark, rows), threshold, builtins_only=builtins_only)
+    deduped = line_dedup.dedup_lines(documents(spark, rows), threshold)
     assert_exactly(deduped, dedup_by_all_pairs(rows, threshold))
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("builtins_only", [False, True])
-def test_odd_rows_and_a_chain_through_a_removed_line(spark, builtins_only):
+def test_odd_rows_and_a_chain_through_a_removed_line(spark):
     chain = [(100, "a b c d"), (101, "a b c d e\n\nend"), (102, "b c d e\nlast")]
     texts = dict(odd_rows())
     rows = [*(row for row in odd_rows() if texts[row[0]] == row[1]), *chain, chain[1]]
     expected = dedup_by_all_pairs(rows, 0.8)
     assert expected[-3:-1] == [(101, "\nend", 2, 1), (102, "last", 2, 1)]
-    deduped = line_dedup.dedup_lines(documents(spark, rows), builtins_only=builtins_only)
+    deduped = line_dedup.dedup_lines(documents(spark, rows))
     assert_exactly(deduped, expected)
 
 
-@pytest.mark.parametrize("builtins_only", [False, True])
-def test_every_ascii_space_separates_words_and_no_other_does(spark, builtins_only):
+def test_every_ascii_space_separates_words_and_no_other_does(spark):
     spaces = [" ", "\t", "\v", "\f", "\r", " \t ", "\u00a0", "\u2003", "\x1f"]
     rows = [(doc_id, f"one{s}two{s}three\n{s}") for doc_id, s in enumerate(spaces)]
     expected = dedup_by_all_pairs(rows, 0.8)
     assert [row[2:] for row in expected] == [(1, 0), *[(1, 1)] * 5, *[(2, 0)] * 3]
-    deduped = line_dedup.dedup_lines(documents(spark, rows), builtins_only=builtins_only)
+    deduped = line_dedup.dedup_lines(documents(spark, rows))
     assert_exactly(deduped, expected)
 
 
+def test_two_words_with_the_same_short_hash_stay_two_words(spark):
+    words = spark.range(300_000).selectExpr("concat('w', id) AS word", "concat('w', id) AS text")
+    by_hash = hash_words(words).groupBy("hashes").agg(F.collect_list("word").alias("words"))
+    one, twin = by_hash.where("size(words) = 2").first().words
+    lines = [f"{one} {twin} a b", f"{one} {twin} a b c", f"{one} x", f"{twin} x"]
+    rows = list(enumerate(lines))
+    expected = dedup_by_all_pairs(rows, 0.8)
+    assert [row[-1] for row in expected] == [0, 1, 0, 0]
+    settings, cached = spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert_exactly(line_dedup.dedup_lines(documents(spark, rows)), expected)
+    assert settings.items() <= spark.conf.getAll.items()
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_a_large_group_of_near_copies_is_never_paired_up(spark, monkeypatch):
     rng, verify, verified = random.Random(2), line_dedup._verified, []
 

@@ -2,7 +2,6 @@
 
 import re
 import zlib
-from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -112,7 +111,7 @@ def test_row_by_row_jobs_take_one_python_step_and_no_shuffle(spark, small_dir, j
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("dedup", [partial(dedup_lines, builtins_only=True), mark_exact_duplicates])
+@pytest.mark.parametrize("dedup", [dedup_lines, mark_exact_duplicates])
 def test_deduplication_needs_neither_python_nor_products(spark, monkeypatch, dedup):
     plans, write = [], staging.write_through
     monkeypatch.setattr(staging, "write_through", lambda df: plans.append(plan_of(df)) or write(df))
