@@ -21,7 +21,7 @@ from tabreg.llm.line_sketches import (
     sketch_lines,
     split_at_spaces,
 )
-from tabreg.llm.staging import spooled, stage
+from tabreg.llm.staging import settings, spooled, stage
 from tabreg.llm.texts import column, document_key, join_back, text_of, unused_name
 from tabreg.operators.skew import SALT, salt_hot_keys, salted_join
 from tabreg.runtime import lookup_table
@@ -38,6 +38,12 @@ _SIZE_CLASS_RATIO = 1.5
 # A bucket is named by a hash of its token and size class. Buckets that collide only add candidates.
 _BUCKET_BITS = 40
 
+# Sketches are random numbers in lists: dictionaries and a group around each one only cost time.
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.writeLegacyFormat": "true",
+}
+
 _PLACE = ("doc", "line_no")
 _SKETCH = ("line", "size", "parity", "half_parity")
 
@@ -111,7 +117,7 @@ def _distinct_lines(texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
         .where(has_words(F.col("text")))
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
-    with spooled(hash_words(lines)) as hashed:
+    with spooled(hash_words(lines)) as hashed, settings(texts.sparkSession, _PLAIN_PARQUET):
         return stage(
             sketch_lines(hashed, jaccard.probe_length)
             .groupBy("digest")

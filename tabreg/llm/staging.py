@@ -14,14 +14,17 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 @contextmanager
 def settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in wanted}
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stage(df: DataFrame) -> DataFrame:
