@@ -44,6 +44,9 @@ _PLAIN_PARQUET = {
     "spark.sql.parquet.writeLegacyFormat": "true",
 }
 
+# Postings are joined without sorting them if every partition is measured to be so small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 _PLACE = ("doc", "line_no")
 _SKETCH = ("line", "size", "parity", "half_parity")
 
@@ -209,7 +212,8 @@ def _prefix_pairs(lines: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> Da
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each `line` that really is similar to an `other_line` of its pairs, and its place."""
-    pairs = stage(pairs.distinct())
+    with settings(pairs.sparkSession, _HASH_JOINS):
+        pairs = stage(pairs.distinct())
     fetched = stage(_fetch_lines(pairs, lines, texts))
     others = _as_other(fetched.drop(*_PLACE), "line", "size", "text")
     partners = salted_join(pairs, others, ["other_line"], F.col("line"))
