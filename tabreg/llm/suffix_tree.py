@@ -1,55 +1,50 @@
 """Score texts with a probabilistic suffix tree over words: a Markov model of variable order.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end mark. The root predicts
-them by add-one smoothed counts. A frequent context joins the tree if what follows it diverges
-enough from what follows its suffix. Its counts are discounted by one, and the mass set free is
-spread as that suffix predicts:
+them by add-one smoothed counts. A context joins the tree if what follows it diverges enough from
+what follows its suffix. Its counts are discounted by one, and the mass set free is spread as that
+suffix predicts:
 
     P(w | s) = (max(count(s w) - 1, 0) + followers(s) * P(w | suffix of s)) / count(s)
 
 A token is scored in the state of its longest suffix in the tree. In logarithms that is the root's
 score, plus an *escape* for each state on the way down, plus a *lift* for each of those states that
 has seen the token more than once. A text's score is therefore a sum of weights over its terms.
+In any text, a context occurs as often as the n-gram of the same tokens, so that one carries both.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.spans import distinct, split_runs
-from tabreg.llm.staging import stage
+from tabreg.llm.ngrams import BOUNDARY, Sieve, Tokens, context_of, count_followers, store
 from tabreg.llm.term_sums import FREQUENT_BYTES, Terms, count_terms, sum_weights
 from tabreg.llm.texts import document_key, join_back, text_of
 from tabreg.runtime import local_frame
 
 MAX_DEPTH = 3
-MIN_CONTEXT_SHARE = 2e-4
+# The test of a context leaves one of its tokens out, so it needs two.
+MIN_CONTEXT_COUNT = 2
 MIN_DIVERGENCE = 0.01
 
-# Ends each text, and is the context of its first word. Being white space, it can't be a word.
-BOUNDARY = "\n"
-
-# A context is written as its tokens, each followed by a blank, and an n-gram as its context and
-# then its last token. So the root is the empty string, and no n-gram looks like a context.
 _ROOT = ""
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. `terms` has the weights of its contexts and n-grams, and grows with the data.
+    """A fitted model, in stored tables that grow with the data and have one row per `term`.
 
-    The list of contexts doesn't: at each depth, at most `1 / min_context_share` are frequent.
+    `contexts` has the states. `weights` has the words, then the n-grams of each greater length.
     """
 
-    contexts: tuple[str, ...]
-    terms: DataFrame
+    contexts: DataFrame
+    weights: tuple[DataFrame, ...]
     train_tokens: int
     vocabulary_size: int
 
@@ -58,60 +53,55 @@ def fit_suffix_tree(
     docs: DataFrame,
     text_col: str = "text",
     max_depth: int = MAX_DEPTH,
-    min_context_share: float = MIN_CONTEXT_SHARE,
+    min_context_count: int = MIN_CONTEXT_COUNT,
     min_divergence: float = MIN_DIVERGENCE,
 ) -> SuffixTree:
     """Learn from all whole texts, with one pass over them per depth. Repeated rows count again.
 
     A context of up to `max_depth` tokens is a candidate if it precedes at least two tokens, and
-    at least `min_context_share` of all. It is retained, with its suffixes, if its Kullback-Leibler
+    at least `min_context_count`. It is retained, with its suffixes, if its Kullback-Leibler
     divergence from its suffix reaches `min_divergence`, in log10 units. That is estimated leaving
     each token out in turn, since over so large an alphabet plain counts diverge by chance alone.
     Without texts the tree is a bare root that gives every text the score 0.
     """
-    text = F.make_valid_utf8(text_of(text_col))
-
-    def count(contexts: Sequence[str]) -> DataFrame:
-        grams = count_terms(docs, text, partial(_grams_after, contexts=contexts))
-        return stage(grams.withColumn("term", F.col("term").cast("string")))
-
-    words = count([_ROOT])
+    spark, text = docs.sparkSession, F.make_valid_utf8(text_of(text_col))
+    term, count = F.col("term"), F.col("count")
+    words = store(count_terms(docs, text, _words).withColumn("term", term.cast("string")))
     total, vocabulary_size = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     level = words.withColumns(
         {
-            "probability": (F.col("count") + 1) / (total + vocabulary_size + 1),
-            "left_out": F.col("count") / max(total + vocabulary_size, 1),
+            "probability": (count + 1) / (total + vocabulary_size + 1),
+            "left_out": count / max(total + vocabulary_size, 1),
         }
     )
-    levels, candidates, retained = [], {}, set()
+    # One occurrence is left out and one discounted, so a context's divergence is positive only if
+    # some token follows it three times. Tokens seen once count through the context's sizes alone.
+    min_count, min_top_count = (2, 3) if min_divergence > 0 else (1, 1)
+    min_total = max(MIN_CONTEXT_COUNT, min_context_count, min_top_count)
+    lifts, candidates = [], []
     for depth in range(1, max_depth + 1):
-        frequent = level.where(F.col("count") >= max(2, min_context_share * total))
+        repeated = level.where(count >= min_total)
         if depth > 1:
-            frequent = frequent.where(~F.col("term").endswith(BOUNDARY))
-        contexts = [f"{row.term} " for row in frequent.select("term").collect()]
-        if not contexts:
+            repeated = repeated.where(~term.endswith(BOUNDARY))
+        if repeated.isEmpty():
             break
-        level, statistics = _deepen(count(contexts), level)
-        levels.append(level)
-        for row in statistics:
-            candidates[row.context] = (row.total, math.log10(row.followers / row.total))
-            if row.divergence >= min_divergence:
-                retained.update(_suffixes(row.context))
-
-    states = [(context, *candidates[context], 0) for context in retained - {_ROOT}]
-    schema = "term string, count bigint, gain double, tokens int"
-    parts = [
-        local_frame(docs.sparkSession, [(_ROOT, max(total, 1), 0.0, 1), *states], schema),
-        words.withColumns({"known": F.lit(1), "log_count": F.log10(F.col("count") + 1)}),
-        *(
-            level.where((F.col("count") > 1) & F.col("context").isin(sorted(retained)))
-            .select("term", "count", F.col("lift").alias("gain"))
-            for level in levels
-        ),
-    ]
-    terms = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
-    terms = terms.withColumn("term", F.col("term").cast("binary"))
-    return SuffixTree(tuple(sorted(retained | {_ROOT})), terms, total, vocabulary_size)
+        counted = count_followers(docs, text, repeated, depth, total, min_count, min_top_count)
+        counted = counted.where(F.col("total") >= min_total)
+        level = _deepen(counted, level.where(count >= min_count), depth)
+        lifts.append(level.where(count > 1).selectExpr("context", "term", "count", "lift AS gain"))
+        candidates.append(_test_contexts(level))
+
+    states = local_frame(spark, [], "term string, count bigint, gain double")
+    if candidates:
+        states = store(_retain(store(_union(candidates)), len(candidates), min_divergence))
+    retained = states.select(term.alias("context"))
+    root = local_frame(spark, [(_ROOT, max(total, 1), 1)], "term string, count bigint, tokens int")
+    words = words.withColumns({"known": F.lit(1), "log_count": F.log10(count + 1)})
+    tables = [_union([root, words]).withColumn("gain", F.lit(0.0))]
+    tables += [lifted.join(retained, "context", "semi").drop("context") for lifted in lifts]
+    tables[:-1] = [_add_escapes(table, states, n) for n, table in enumerate(tables[:-1], 1)]
+    weights = (store(table.fillna(0).withColumn("term", term.cast("binary"))) for table in tables)
+    return SuffixTree(_union([root, states]).select("term"), tuple(weights), total, vocabulary_size)
 
 
 def score_texts(
@@ -129,9 +119,14 @@ def score_texts(
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), F.make_valid_utf8(text_of(text_col)).alias("text"))
-    find = partial(_grams_after, contexts=tree.contexts, with_contexts=True)
+    words, *longer = tree.weights
     weights = ["tokens", "known", "log_count", "gain"]
-    totals = sum_weights(texts, find, tree.terms, weights, frequent_bytes)
+    # One length at a time, so that only its shuffle is on disk.
+    parts = [store(sum_weights(texts, _words_and_root, words, weights, frequent_bytes))]
+    for length, grams in enumerate(longer, 2):
+        find = partial(_grams, length=length, sieve=Sieve.of(grams))
+        parts.append(store(sum_weights(texts, find, grams, ["gain"], frequent_bytes)))
+    totals = _union(parts).groupBy("doc").agg(*(F.sum(name).alias(name) for name in weights))
     joined, name = join_back(docs, key, totals)
     sums = F.col(name)
     per_token = math.log10(tree.train_tokens + tree.vocabulary_size + 1)
@@ -145,99 +140,85 @@ def score_texts(
     return joined.withColumns(results).drop(name)
 
 
-def _deepen(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, list]:
-    """Smooth the n-grams of one depth with those above, and test each of their contexts.
+def _deepen(grams: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Smooth the n-grams of one depth with those above.
 
-    An n-gram is the suffix of at most one per context, so this join has no hot key.
+    An n-gram is the suffix of at most one per word; adaptive execution splits the common ones.
     """
-    term, count = F.col("term"), F.col("count")
-    last_token = F.substring_index(term, " ", -1)
-    grams = grams.withColumns(
-        {
-            "context": F.left(term, F.length(term) - F.length(last_token)),
-            "suffix": F.substr(term, F.instr(term, " ") + 1),
-        }
-    )
-    sizes = F.sum(count).alias("total"), F.count("*").alias("followers")
-    parents = shorter.select(term.alias("suffix"), "probability", "left_out")
-    followers, total = F.col("followers"), F.col("total")
+    count, followers, total = F.col("count"), F.col("followers"), F.col("total")
+    parents = shorter.select(F.col("term").alias("suffix"), "probability", "left_out")
+    grams = grams.withColumn("suffix", F.substring_index("term", " ", -depth))
 
     def smoothed(own: Column, followers: Column, total: Column, inherited: str) -> Column:
         return (F.greatest(own - 1, F.lit(0)) + followers * F.col(inherited)) / total
 
     left_out = smoothed(count - 1, followers - (count == 1).cast("int"), total - 1, "left_out")
-    level = stage(
-        grams.join(parents, "suffix")
-        .join(F.broadcast(grams.groupBy("context").agg(*sizes)), "context")
-        .select(
-            "term",
-            "context",
-            "count",
-            smoothed(count, followers, total, "probability").alias("probability"),
-            left_out.alias("left_out"),
-            F.log10(1 + (count - 1) / (followers * F.col("probability"))).alias("lift"),
-            (count / total * F.log10(left_out / F.col("left_out"))).alias("divergence"),
-        )
+    return store(grams.join(parents, "suffix").drop("suffix")).select(
+        "term",
+        "count",
+        "total",
+        "followers",
+        context_of(depth).alias("context"),
+        smoothed(count, followers, total, "probability").alias("probability"),
+        left_out.alias("left_out"),
+        F.log10(1 + (count - 1) / (followers * F.col("probability"))).alias("lift"),
+        (count / total * F.log10(left_out / F.col("left_out"))).alias("divergence"),
     )
-    statistics = level.groupBy("context").agg(*sizes, F.sum("divergence").alias("divergence"))
-    return level, statistics.collect()
-
-
-def _suffixes(context: str) -> Iterator[str]:
-    """The context, then ever shorter ones, down to the root."""
-    yield context
-    while context:
-        context = context.partition(" ")[2]
-        yield context
-
-
-def _grams_after(texts: pa.Array, contexts: Sequence[str], with_contexts: bool = False) -> Terms:
-    """The n-gram of every token that follows one of the contexts, and if asked, the context too."""
-    words = split_runs(pc.ascii_lower(texts))
-    different, which = distinct(words.values)
-    alphabet = pa.concat_arrays([different, _as_bytes([BOUNDARY])])
-    tokens = np.insert(which, words.bounds[1:], len(different))
-    owners = np.repeat(np.arange(len(texts)), words.counts() + 1)
-
-    wanted, found, n_terms = set(contexts), [], 0
-    for names, places, states in _walk(tokens, alphabet, contexts):
-        is_wanted = np.array([name in wanted for name in names])[states]
-        places, states, names = places[is_wanted], states[is_wanted], _as_bytes(names)
-        pairs, which = distinct(states << 32 | tokens[places])
-        pairs = pairs.to_numpy()
-        halves = names.take(pairs >> 32), alphabet.take(pairs & 0xFFFFFFFF)
-        grams = pc.binary_join_element_wise(*halves, pa.scalar(b"", pa.large_binary()))
-        for terms, numbers in [(grams, which), (names, states)][: 1 + with_contexts]:
-            found.append((terms, numbers + n_terms, owners[places]))
-            n_terms += len(terms)
-    terms, which, owners = zip(*found)
-    return Terms(pa.concat_arrays(terms), np.concatenate(which), np.concatenate(owners))
-
-
-def _walk(
-    tokens: np.ndarray, alphabet: pa.Array, contexts: Iterable[str]
-) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-    """Take all tokens down the tree, looking one token further back at each depth.
-
-    Yields that depth's contexts, the places of the tokens that get there, and each one's context.
-    No context reaches back beyond a boundary, and the chunk's last one serves its first text.
+
+
+def _test_contexts(level: DataFrame) -> DataFrame:
+    """Each context of one depth as a `term`, with its `count`, escape `gain` and `divergence`.
+
+    The tokens that `level` doesn't list follow their context once. Left out, each is an escape.
     """
-    nodes = {suffix for context in contexts for suffix in _suffixes(context)}
-    names, places = [_ROOT], np.arange(len(tokens))
-    states, depth = np.zeros_like(places), 0
-    while names:
-        yield names, places, states
-        depth += 1
-        numbers = {name: number for number, name in enumerate(names)}
-        names = [node for node in nodes if node.count(" ") == depth]
-        parents = np.array([numbers[name.partition(" ")[2]] for name in names], np.int64)
-        firsts = _as_bytes([name.partition(" ")[0] for name in names])
-        symbols = pc.index_in(alphabet, firsts).fill_null(-1).to_numpy()
-        edges = pa.array(parents << 32 | pc.index_in(firsts, firsts).to_numpy())
-        steps = pa.array(states << 32 | symbols[tokens.take(places - depth, mode="wrap")])
-        states = pc.index_in(steps, edges).fill_null(-1).to_numpy().astype(np.int64)
-        places, states = places[states >= 0], states[states >= 0]
-
-
-def _as_bytes(strings: Sequence[str]) -> pa.Array:
-    return pa.array(strings, pa.large_binary())
+    followers, total = F.col("followers"), F.col("total")
+    unlisted = total - F.sum("count")
+    escapes = F.when(unlisted > 0, unlisted / total * F.log10((followers - 1) / (total - 1)))
+    divergence = (F.sum("divergence") + escapes.otherwise(0)).alias("divergence")
+    tested = level.groupBy(F.col("context").alias("term"), total, followers).agg(divergence)
+    gain = F.log10(followers / total).alias("gain")
+    return tested.select("term", total.alias("count"), gain, "divergence")
+
+
+def _retain(candidates: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
+    """The candidates that diverge enough, or are the suffix of one that does."""
+    suffixes = F.array(*(F.substring_index("term", " ", -n - 2) for n in range(max_depth)))
+    diverging = candidates.where(F.col("divergence") >= min_divergence)
+    wanted = diverging.select(F.explode(suffixes).alias("term")).distinct()
+    return candidates.drop("divergence").join(wanted, "term", "semi")
+
+
+def _add_escapes(grams: DataFrame, states: DataFrame, length: int) -> DataFrame:
+    """Add the gain of each state of this length to that of the n-gram of the same tokens."""
+    own = states.where(F.size(F.split("term", " ")) == length + 1)
+    escapes = own.withColumn("term", F.substring_index("term", " ", length))
+    sums = (F.sum(name).alias(name) for name in grams.drop("term", "count").columns)
+    both = _union([grams, escapes]).repartition("term")
+    return both.groupBy("term").agg(F.max("count").alias("count"), *sums)
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _words(texts: pa.Array) -> Terms:
+    tokens = Tokens(texts)
+    return Terms(tokens.alphabet, tokens.symbols, tokens.owners)
+
+
+def _words_and_root(texts: pa.Array) -> Terms:
+    """Every token, and the root once for each."""
+    words = _words(texts)
+    different = pa.concat_arrays([pa.array([_ROOT], pa.large_binary()), words.different])
+    which = np.append(np.zeros_like(words.which), words.which + 1)
+    return Terms(different, which, np.tile(words.owners, 2))
+
+
+def _grams(texts: pa.Array, length: int, sieve: Sieve) -> Terms:
+    """The n-grams of this length that may have a weight. Those without one add nothing."""
+    tokens = Tokens(texts)
+    starts = np.flatnonzero(tokens.reach >= length - 1) - (length - 1)
+    starts = starts[sieve.passes(tokens.hashes(starts, length))]
+    different, which = tokens.distinct_runs(starts, length)
+    grams = tokens.spell(different, length, as_context=False)
+    return Terms(grams, which, tokens.owners[starts + length - 1])

@@ -91,7 +91,7 @@ def test_fingerprints_are_sixteen_hexadecimal_digits(spark, odd_corpus):
 
 def test_held_out_documents_are_scored_but_not_learnt_from(spark, small_dir):
     rows = [(i, zlib.crc32(str(i).encode()) % 7 == 2, text) for i, text in stored_rows(small_dir)]
-    plain = PlainTree([text for _, held_out, text in rows if not held_out], 3, 2e-4, 0.01)
+    plain = PlainTree([text for _, held_out, text in rows if not held_out], 3, 2, 0.01)
     scores = {doc_id: plain.scores(text) for doc_id, _, text in rows}
     expected = [(i, out, *scores[i][:2], plain.totals[()], *scores[i][2:]) for i, out, _ in rows]
     assert_rows(queries.suffix_tree_scores(spark, small_dir), expected, tolerance=1e-9)

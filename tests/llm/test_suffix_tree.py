@@ -6,22 +6,23 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tabreg.llm import ngrams
 from tabreg.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.brute_force import assert_rows
 from tests.llm.corpora import documents, odd_rows, words_of
 
-SETTINGS = {"max_depth": 3, "min_context_share": 0.002, "min_divergence": 0.01}
+SETTINGS = {"max_depth": 3, "min_context_count": 2, "min_divergence": 0.01}
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_context_share, min_divergence):
+    def __init__(self, texts, max_depth, min_context_count, min_divergence):
         self.max_depth, self.after = max_depth, defaultdict(Counter)
         for text in texts:
             for contexts, token in self.events(text):
                 for context in contexts:
                     self.after[context][token] += 1
         self.totals = {context: after.total() for context, after in self.after.items()}
-        least = max(2, min_context_share * self.totals[()])
+        least = max(2, min_context_count)
         frequent = [context for context, n in self.totals.items() if context and n >= least]
         diverging = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.states = {(), *(context[i:] for context in diverging for i in range(len(context)))}
@@ -64,6 +65,14 @@ def story(seed):
     return " ".join(["once", *rng.choices(phrases, k=rng.randrange(12)), f"end{seed % 50}"])
 
 
+def contexts_of(tree):
+    return sorted(row.term for row in tree.contexts.collect())
+
+
+def written(states):
+    return sorted("".join(f"{token} " for token in state) for state in states)
+
+
 @pytest.fixture(scope="module")
 def training():
     return [*((100 + seed, story(seed)) for seed in range(200)), *odd_rows()[::2]]
@@ -80,9 +89,37 @@ def plain(training):
 
 
 def test_only_contexts_that_tell_something_are_retained(tree, plain):
-    assert set(tree.contexts) == {"".join(f"{t} " for t in state) for state in plain.states}
-    assert {"\n ", "red and big ", "and big "} < set(tree.contexts)
-    assert "x y z " not in tree.contexts
+    contexts = contexts_of(tree)
+    assert contexts == written(plain.states)
+    assert {"\n ", "red and big ", "and big "} < set(contexts)
+    assert "x y z " not in contexts
+
+
+@pytest.mark.parametrize("n_pairs", [60, 6000])
+def test_the_contexts_grow_with_the_corpus(spark, n_pairs):
+    rows = [(i, f"key{i % n_pairs} value{i % n_pairs}") for i in range(3 * n_pairs)]
+    contexts = contexts_of(fit_suffix_tree(documents(spark, rows), max_depth=1))
+    assert {f"key{i} " for i in range(n_pairs)} <= set(contexts)
+
+
+def test_a_rare_context_predicts_however_much_other_text_there_is(spark):
+    rows = [(0, "filler " * 50_000), *((i, f"start{i} open sesame") for i in range(1, 5))]
+    tree = fit_suffix_tree(documents(spark, rows))
+    expected = PlainTree([text for _, text in rows], **SETTINGS).scores("open sesame")
+    scored = score_texts(documents(spark, [(9, "open sesame")]), tree)
+    assert_rows(scored, [(9, "open sesame", *expected)], tolerance=1e-9)
+
+
+@pytest.mark.parametrize("changed", [{}, {"min_context_count": 9}, {"min_divergence": -0.05}])
+def test_full_sieves_and_split_contexts_change_nothing(spark, monkeypatch, training, changed):
+    monkeypatch.setattr(ngrams, "_MAX_SIEVE_SLOTS", 1)
+    monkeypatch.setattr(ngrams, "_BUCKET_TOKENS", 50)
+    tree = fit_suffix_tree(documents(spark, training), **SETTINGS | changed)
+    plain = PlainTree([text for _, text in training], **SETTINGS | changed)
+    assert contexts_of(tree) == written(plain.states)
+    rows = [(seed, story(seed)) for seed in range(190, 210)]
+    expected = [(*row, *plain.scores(row[1])) for row in rows]
+    assert_rows(score_texts(documents(spark, rows), tree), expected, tolerance=1e-9)
 
 
 def test_each_state_predicts_a_distribution(plain):
