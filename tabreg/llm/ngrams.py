@@ -32,11 +32,14 @@ from tabreg.llm.texts import text_chunks
 # Ends each text, and is the context of its first word. Being white space, it can't be a word.
 BOUNDARY = "\n"
 
+PARCEL_SCHEMA = "bucket bigint, n_grams bigint, n_bytes bigint, packed binary"
+
 # N-grams are merged in buckets, of which there is at least one per so many tokens.
 _BUCKET_TOKENS = 2**20
 
 # Slots have 64 bits. A crowded sieve lets more strangers through, but never stops a member.
 _MAX_SIEVE_SLOTS = 2**20
+_SLOTS_PER_ROW = 2**12
 
 _NOT_BLANK = byte_class(rb"[^ ]")
 
@@ -69,21 +72,23 @@ class Tokens:
         return _word_hashes(self.alphabet)[self.symbols]
 
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """What `_term_hashes` gives for the runs at these places."""
+        """What `term_hashes` gives for the runs at these places."""
         return sum(self._hashes[starts + i] * power for i, power in enumerate(_powers(length)))
 
-    def distinct_runs(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """One start for each different run, and each run's place among those."""
-        which = np.zeros_like(starts)
+    def changes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Which of the runs at these places differ from the one listed before."""
+        differs = np.zeros(len(starts), bool)
         for i in range(length):
-            different, which = distinct(which.astype(np.int64) << 32 | self.symbols[starts + i])
-        return _one_of_each(starts, which, len(different)), which
+            differs |= np.diff(self.symbols[starts + i], prepend=-1) != 0
+        return np.flatnonzero(differs)
 
-    def spell(self, starts: np.ndarray, length: int, as_context: bool) -> pa.Array:
-        """The runs at these places, written as contexts or as n-grams."""
+    def spell(self, starts: np.ndarray, length: int) -> pa.Array:
+        """The runs at these places, with a blank after each token."""
         nothing, blank = pa.array([b"", b" "], pa.large_binary())
-        words = [self.alphabet.take(self.symbols[starts + i]) for i in range(length)]
-        return pc.binary_join_element_wise(*words, *[nothing] * as_context, blank)
+        spaced = pc.binary_join_element_wise(self.alphabet, nothing, blank)
+        symbols = np.column_stack([self.symbols[starts + i] for i in range(length)])
+        data, offsets = flatten(spaced.take(symbols.ravel()))
+        return unflatten(data, offsets[::length])
 
 
 @dataclass(frozen=True)
@@ -98,14 +103,24 @@ class Sieve:
         size = min(table.count() + 1, _MAX_SIEVE_SLOTS)
 
         def mark(batches: Batches) -> Batches:
+            slots = np.zeros(size, np.int64)
             for batch in batches:
-                slot, bits = _slots_and_bits(_term_hashes(batch["term"]), size)
-                yield pa.record_batch({"slot": slot, "bits": bits})
-
-        marks = table.select("term").mapInArrow(mark, "slot bigint, bits bigint")
-        merged = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-        slots = np.zeros(size, np.int64)
-        slots[merged["slot"].to_numpy()] = merged["bits"].to_numpy()
+                np.bitwise_or.at(slots, *_slots_and_bits(term_hashes(batch["term"]), size))
+            for first in range(0, size, _SLOTS_PER_ROW):
+                if (bits := slots[first : first + _SLOTS_PER_ROW]).any():
+                    yield pa.record_batch({"first": [first], "bits": [bits.tobytes()]})
+
+        def merge(marks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = 0
+            for batch in marks:
+                for bits in batch["bits"]:
+                    merged |= np.frombuffer(bits.as_py(), np.int64)
+            yield pa.record_batch({"first": batch["first"][:1], "bits": [merged.tobytes()]})
+
+        schema, slots = "first bigint, bits binary", np.zeros(size, np.int64)
+        marks = table.select("term").mapInArrow(mark, schema)
+        for first, bits in marks.groupBy("first").applyInArrow(merge, schema).collect():
+            slots[first : first + _SLOTS_PER_ROW] = np.frombuffer(bits, np.int64)
         return cls(slots)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
@@ -136,7 +151,7 @@ def count_followers(
     # Fewer contexts than there are buckets would overfill one. Their n-grams are spread over
     # buckets with negative numbers, each of which reports its share in a row with the count 0.
     overfull = contexts.where(F.col("count") > n_tokens / n_buckets).select("term").toArrow()
-    hot = _term_hashes(overfull["term"].combine_chunks())
+    hot = term_hashes(overfull["term"].combine_chunks())
 
     def send(batches: Batches) -> Batches:
         for batch in batches:
@@ -150,7 +165,7 @@ def count_followers(
 
     counted = store(
         docs.select(text.alias("text"))
-        .mapInArrow(send, "bucket bigint, n_grams bigint, n_bytes bigint, packed binary")
+        .mapInArrow(send, PARCEL_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(merge, "term string, count bigint, total bigint, followers bigint")
     )
@@ -181,36 +196,52 @@ def _parcels(
 ) -> Iterator[dict]:
     """Count a chunk's n-grams, and pack each bucket's into one row, which is cheap to shuffle."""
     starts = np.flatnonzero(tokens.reach >= depth) - depth
-    starts = starts[sieve.passes(tokens.hashes(starts, depth))]
-    starts, which = tokens.distinct_runs(starts, depth + 1)
     hashes = tokens.hashes(starts, depth)
-    buckets, is_hot = _scaled(hashes, n_buckets), np.isin(hashes, hot)
-    buckets[is_hot] = ~_scaled(tokens.hashes(starts[is_hot], depth + 1), n_buckets)
-
-    order = pc.sort_indices(buckets).to_numpy().astype(np.int64)
-    counts = np.bincount(which).astype(np.int32)[order]
-    data, offsets = flatten(tokens.spell(starts[order], depth + 1, as_context=True))
-    buckets, firsts = np.unique(buckets[order], return_index=True)
+    passing = np.flatnonzero(sieve.passes(hashes))
+    starts, hashes = starts[passing], hashes[passing]
+    whole = tokens.hashes(starts, depth + 1)
+    buckets = np.where(np.isin(hashes, hot), ~scaled(whole, n_buckets), scaled(hashes, n_buckets))
+
+    # Ordered by context first, parcels compress well. Equal n-grams that a colliding one keeps
+    # apart are sent twice, and added up in their bucket.
+    order = bucket_order(buckets, hashes >> 24 << 50 | whole >> 14, n_buckets)
+    firsts = tokens.changes(starts[order], depth + 1)
+    counts, order = np.diff(firsts, append=len(order)).astype(np.int32), order[firsts]
+    return pack(buckets[order], counts, tokens.spell(starts[order], depth + 1))
+
+
+def bucket_order(buckets: np.ndarray, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The order by bucket, then by as much of the hash as fits one number with bucket and place."""
+    place_bits, free_bits = len(buckets).bit_length(), 63 - n_buckets.bit_length()
+    keys = buckets << free_bits | (hashes >> 64 - free_bits).view(np.int64)
+    places = (1 << place_bits) - 1
+    return np.sort(keys & ~places | np.arange(len(keys))) & places
+
+
+def pack(buckets: np.ndarray, values: np.ndarray, grams: pa.Array) -> Iterator[dict]:
+    """One parcel per bucket, for n-grams that are sorted by bucket and have one value each."""
+    data, offsets = flatten(grams)
+    firsts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1)).tolist()
     codec = pa.Codec("zstd")
-    for bucket, (first, end) in zip(buckets.tolist(), pairwise([*firsts.tolist(), len(order)])):
-        raw = counts[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes()
+    for bucket, (first, end) in zip(buckets[firsts].tolist(), pairwise([*firsts, len(buckets)])):
+        raw = values[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes()
         packed = codec.compress(raw, asbytes=True)
         yield {"bucket": bucket, "n_grams": end - first, "n_bytes": len(raw), "packed": packed}
 
 
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The counts in all parcels, and their n-grams' tokens, each followed by a blank."""
-    codec, counts, data = pa.Codec("zstd"), [], []
-    for parcel in parcels.to_pylist():
+def unpack(parcels: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all parcels, and their n-grams' tokens, each followed by a blank."""
+    codec, values, data = pa.Codec("zstd"), [], []
+    for parcel in parcels.select(["n_grams", "n_bytes", "packed"]).to_pylist():
         raw = codec.decompress(parcel["packed"], parcel["n_bytes"])
-        counts.append(np.frombuffer(raw, np.int32, parcel["n_grams"]))
-        data.append(np.frombuffer(raw, np.uint8, offset=counts[-1].nbytes))
-    return np.concatenate(counts), np.concatenate(data)
+        values.append(np.frombuffer(raw, dtype, parcel["n_grams"]))
+        data.append(np.frombuffer(raw, np.uint8, offset=values[-1].nbytes))
+    return np.concatenate(values), np.concatenate(data)
 
 
 def _merge_bucket(parcels: pa.Table, depth: int, min_count: int, min_top_count: int) -> pa.Table:
     """Add up one bucket's n-grams and their contexts, and list those that were asked for."""
-    counts, data = _unpack(parcels)
+    counts, data = unpack(parcels, np.int32)
     ends = np.flatnonzero(data == ord(" ")).reshape(-1, depth + 1) + 1
     grams, which = distinct(unflatten(data, np.append(0, ends[:, -1])))
     counts = np.bincount(which, counts).astype(np.int64)
@@ -238,7 +269,8 @@ def _one_of_each(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nd
     return chosen
 
 
-def _term_hashes(terms: pa.Array) -> np.ndarray:
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """A hash of each term's tokens, be it written as a context or as an n-gram."""
     words = split_runs(terms, _NOT_BLANK)
     return _polynomials(_word_hashes(words.values), words.bounds)
 
@@ -260,11 +292,11 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.full(n, HASH_MULTIPLIER))
 
 
-def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
+def scaled(hashes: np.ndarray, size: int) -> np.ndarray:
     """A number below `size` from the upper half of each hash."""
     return ((hashes >> 32) * size >> 32).view(np.int64)
 
 
 def _slots_and_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     bits = 1 << (hashes >> 26 & 63) | 1 << (hashes >> 20 & 63) | 1 << (hashes >> 14 & 63)
-    return _scaled(hashes, size), bits.view(np.int64)
+    return scaled(hashes, size), bits.view(np.int64)

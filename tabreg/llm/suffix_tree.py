@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.ngrams import BOUNDARY, Sieve, Tokens, context_of, count_followers, store
+from tabreg.llm.gram_sums import sum_gains
+from tabreg.llm.ngrams import BOUNDARY, Tokens, context_of, count_followers, store
 from tabreg.llm.term_sums import FREQUENT_BYTES, Terms, count_terms, sum_weights
 from tabreg.llm.texts import document_key, join_back, text_of
 from tabreg.runtime import local_frame
@@ -123,9 +124,9 @@ def score_texts(
     weights = ["tokens", "known", "log_count", "gain"]
     # One length at a time, so that only its shuffle is on disk.
     parts = [store(sum_weights(texts, _words_and_root, words, weights, frequent_bytes))]
+    n_tokens = int(parts[0].agg(F.sum("tokens")).first()[0] or 0)
     for length, grams in enumerate(longer, 2):
-        find = partial(_grams, length=length, sieve=Sieve.of(grams))
-        parts.append(store(sum_weights(texts, find, grams, ["gain"], frequent_bytes)))
+        parts.append(store(sum_gains(texts, grams, length, n_tokens, frequent_bytes)))
     totals = _union(parts).groupBy("doc").agg(*(F.sum(name).alias(name) for name in weights))
     joined, name = join_back(docs, key, totals)
     sums = F.col(name)
@@ -212,13 +213,3 @@ def _words_and_root(texts: pa.Array) -> Terms:
     different = pa.concat_arrays([pa.array([_ROOT], pa.large_binary()), words.different])
     which = np.append(np.zeros_like(words.which), words.which + 1)
     return Terms(different, which, np.tile(words.owners, 2))
-
-
-def _grams(texts: pa.Array, length: int, sieve: Sieve) -> Terms:
-    """The n-grams of this length that may have a weight. Those without one add nothing."""
-    tokens = Tokens(texts)
-    starts = np.flatnonzero(tokens.reach >= length - 1) - (length - 1)
-    starts = starts[sieve.passes(tokens.hashes(starts, length))]
-    different, which = tokens.distinct_runs(starts, length)
-    grams = tokens.spell(different, length, as_context=False)
-    return Terms(grams, which, tokens.owners[starts + length - 1])

@@ -102,21 +102,26 @@ def sum_weights(
     return joined.groupBy("doc").agg(*per_listing)
 
 
-def _split_by_frequency(
-    table: DataFrame, weights: Sequence[str], limit: int
-) -> tuple[pa.Table, DataFrame]:
-    """Measure the terms by bands of similar count: fetch the top bands that fit, leave the rest."""
+def frequent_terms(table: DataFrame, n_weights: int, limit: int) -> tuple[Column, int]:
+    """A test for the top bands of similar count that fit the limit, and the size of all terms."""
     band = F.floor(4 * F.log2("count")).alias("band")
-    size = F.sum(F.octet_length("term") + 8 * (len(weights) + 1))
+    size = F.sum(F.octet_length("term") + 8 * (n_weights + 1))
     fitting, total_bytes = [], 0
     for number, band_bytes in sorted(table.groupBy(band).agg(size).collect(), reverse=True):
         total_bytes += band_bytes
         if total_bytes <= limit:
             fitting.append(number)
+    return band.isin(fitting), total_bytes
+
 
+def _split_by_frequency(
+    table: DataFrame, weights: Sequence[str], limit: int
+) -> tuple[pa.Table, DataFrame]:
+    """Fetch the most frequent terms that fit, and leave the rest."""
+    is_frequent, total_bytes = frequent_terms(table, len(weights), limit)
     columns = "term", *(F.col(name).cast("double") for name in weights)
-    frequent = table.where(band.isin(fitting)).select(*columns).toArrow().combine_chunks()
-    rare = table.where(~band.isin(fitting)).select(*columns)
+    frequent = table.where(is_frequent).select(*columns).toArrow().combine_chunks()
+    rare = table.where(~is_frequent).select(*columns)
     share = total_bytes / int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return frequent, rare.hint("shuffle_hash" if share <= _MAX_HASHED_BYTES else "merge")
 

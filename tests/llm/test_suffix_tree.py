@@ -136,6 +136,28 @@ def test_tokens_are_scored_in_their_longest_state(spark, tree, plain, frequent_b
     assert_rows(scored, [(*row, *plain.scores(row[1])) for row in rows], tolerance=1e-9)
 
 
+def test_rare_ngrams_are_scored_without_a_row_for_each(spark, monkeypatch):
+    text = " ".join(random.Random(1).choices([f"w{i}" for i in range(40)], k=3000))
+    rows = [(i, text) for i in range(30)]
+    docs = documents(spark, rows)
+    tree = fit_suffix_tree(docs)
+    map_in_arrow, rows_made = type(docs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counting(df, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                rows_made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(df, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    expected = PlainTree([text] * len(rows), **SETTINGS).scores(text)
+    scored = score_texts(docs, tree, frequent_bytes=0)
+    assert_rows(scored, [(*row, *expected) for row in rows], tolerance=1e-9)
+    assert rows_made.value < 3000 * len(rows) / 10
+
+
 def test_held_out_text_scores_far_better_in_its_own_order(spark, tree):
     words = story(2001).split()
     rows = [(1, " ".join(words)), (2, " ".join(reversed(words)))]
