@@ -33,6 +33,7 @@ from tabreg.runtime import heap_bytes, in_parallel, scratch_path, write_through
 from tabreg.spec import TableSpec
 
 _MAX_DEPTH = 30
+_FEW_PARTITIONS = 4
 _HEAP_BYTES_PER_FIT = 2**29
 
 
@@ -57,7 +58,8 @@ class Layout:
     """How the work of a fit is divided. Like the seed, it decides the random draws.
 
     At each tree level, every task sends one histogram per open node, however few rows it holds.
-    So raise `rows_per_partition` until a large table has just a few partitions per core.
+    So partitions of `rows_per_partition` only serve to spread a small table over a few tasks. From
+    there on they fill up to `max_rows_per_partition`, if that is more, before another is added.
 
     The trees are grown in groups of `trees_per_fit`, side by side, and each group makes its own
     passes over the cached rows. That costs about the same CPU time as a single fit, and keeps all
@@ -66,11 +68,17 @@ class Layout:
 
     rows_per_partition: int = 30_000
     trees_per_fit: int = 10
+    max_rows_per_partition: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.rows_per_partition, self.trees_per_fit) < 1:
+        if min(self.rows_per_partition, self.trees_per_fit, self.max_rows_per_partition) < 1:
             raise ValueError(f"partitions need rows, and fits need trees: {self}")
 
+    def partitions(self, n_rows: int) -> int:
+        """Over how many partitions so many train rows are dealt."""
+        filled = max(math.ceil(n_rows / self.max_rows_per_partition), _FEW_PARTITIONS)
+        return min(math.ceil(n_rows / self.rows_per_partition), filled)
+
 
 class FittedForest(Forest):
     """A forest that is at hand as an MLlib `model` of the vector `raw_features`.
@@ -114,7 +122,8 @@ def fit_forest(
     spark = train.sparkSession
     params.check()
     rows = train.select(*map(sql_text.name, (*spec.key, *spec.variables)))
-    partitions = math.ceil(rows.count() / layout.rows_per_partition)
+    n_rows = rows.count()
+    partitions = layout.partitions(n_rows)
     if not partitions:
         raise NoTrainingRows("no usable rows to fit a forest on")
 

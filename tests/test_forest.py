@@ -102,6 +102,20 @@ def test_the_layout_alone_divides_the_work(data, monkeypatch, trees_per_fit, siz
     assert forest.model.getMaxDepth() == 2
 
 
+def test_a_larger_table_fills_its_partitions_before_it_gets_more(spark, monkeypatch):
+    fit, seen = RandomForestRegressor.fit, []
+
+    def watched(estimator, rows):
+        seen.append((rows.count(), rows.rdd.getNumPartitions()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    train = spark.range(200_000).selectExpr("id", "double(id) AS x", "double(id % 7) AS y")
+    fit_forest(train, TableSpec(("id",), "y", ("x",)), ForestParams(1, 1))
+    assert seen == [(200_000, 4)]
+    assert [Layout().partitions(n) for n in (0, 1, 60_000, 10**6, 10**8)] == [0, 1, 2, 4, 100]
+
+
 def test_a_fresh_forest_scores_in_the_jvm_what_its_node_table_does(data, forest):
     scored = forest.transform(data.all_rows)
     assert "Python" not in plan_of(scored)
