@@ -11,6 +11,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,13 @@ from tabreg.spec import TableSpec
 
 _MAX_DEPTH = 30
 _FEW_PARTITIONS = 4
+
+# Deeper trees are too large to travel with every task, so each row remembers its nodes instead.
+_MAX_SENT_DEPTH = 10
+
 _HEAP_BYTES_PER_FIT = 2**29
+_HEAP_BYTES_PER_LEAF = 2**12
+_CACHED_BYTES_PER_CORE = 384 * 2**20
 
 
 @dataclass(frozen=True, order=True)
@@ -135,14 +142,16 @@ def fit_forest(
         "featureSubsetStrategy": "onethird",
         # Room for the histograms of a whole level, which then takes a single pass.
         "maxMemoryInMB": 1024,
-        "cacheNodeIds": True,
+        "cacheNodeIds": params.max_depth > _MAX_SENT_DEPTH,
         # Lost node ids are rebuilt without a shuffle, so they are rarely worth storing.
         "checkpointInterval": 30,
         **options,
     }
     vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)
+    vectors = vectors.withColumnRenamed(spec.label, LABEL)
     # Sorted by their features, neighbors tend to reach the same nodes, which suits the CPU's cache.
-    vectors = materialize(vectors.withColumnRenamed(spec.label, LABEL), [RAW_FEATURES], partitions)
+    # They wait on disk, and leave the memory to MLlib's binned copies, which every level reads.
+    vectors = materialize(vectors, [RAW_FEATURES], partitions, StorageLevel.DISK_ONLY)
 
     def grow_group(trees_before: int) -> RandomForestRegressionModel:
         size = min(layout.trees_per_fit, params.num_trees - trees_before)
@@ -153,13 +162,31 @@ def fit_forest(
     try:
         vectors.count()
         starts = range(0, params.num_trees, layout.trees_per_fit)
-        threads = max(heap_bytes(spark) // _HEAP_BYTES_PER_FIT, 1)
+        row_bytes = _row_bytes(len(spec.features), layout.trees_per_fit, settings["cacheNodeIds"])
+        n_leaves = layout.trees_per_fit << params.max_depth
+        threads = _groups_at_once(spark, n_rows * row_bytes, n_leaves)
         groups = in_parallel(spark, grow_group, starts, threads)
     finally:
         vectors.unpersist()
     return FittedForest(spark, groups, spec.features)
 
 
+def _row_bytes(n_features: int, n_trees: int, with_node_ids: bool) -> int:
+    """About what MLlib caches per row: its bins and draws, and maybe three levels' node ids."""
+    per_tree = 20 + 4 * n_trees
+    return 80 + 4 * n_features + per_tree * (4 if with_node_ids else 1)
+
+
+def _groups_at_once(spark: SparkSession, cached_bytes: int, n_leaves: int) -> int:
+    """How many groups of trees fit side by side. That changes no draw.
+
+    Each caches its own copy of the rows, and one that spills is read back at every tree level.
+    """
+    on_executors = spark.sparkContext.defaultParallelism * _CACHED_BYTES_PER_CORE // cached_bytes
+    in_session = heap_bytes(spark) // min(n_leaves * _HEAP_BYTES_PER_LEAF, _HEAP_BYTES_PER_FIT)
+    return max(min(on_executors, in_session), 1)
+
+
 def _as_one_model(
     spark: SparkSession, groups: Sequence[RandomForestRegressionModel]
 ) -> RandomForestRegressionModel:

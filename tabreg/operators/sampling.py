@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,12 @@ def sample_rows(
     return df.where(draw_below(key, fraction, "sample", seed))
 
 
-def materialize(df: DataFrame, key: Sequence[str], partitions: int = 8) -> DataFrame:
+def materialize(
+    df: DataFrame,
+    key: Sequence[str],
+    partitions: int = 8,
+    storage: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+) -> DataFrame:
     """Cache the rows for repeated passes, in a layout that depends on their content alone.
 
     Seeded learners draw by partition and position, so this is what makes them repeatable, also
@@ -95,5 +101,5 @@ def materialize(df: DataFrame, key: Sequence[str], partitions: int = 8) -> DataF
         .sortWithinPartitions(*columns)
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_RUN})))"))
         .select(*map(sql_text.name, df.columns))
-        .persist()
+        .persist(storage)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabreg import NoTrainingRows, TableSpec
 from tabreg.dataset import Dataset
 from tabreg.housing import HOUSING
+from tabreg.operators import forest_training
 from tabreg.operators.features import RAW_FEATURES, assemble_features, derive
 from tabreg.operators.forest import Forest, feature_importances
 from tabreg.operators.forest_training import ForestParams, Layout, fit_forest
@@ -116,6 +117,23 @@ def test_a_larger_table_fills_its_partitions_before_it_gets_more(spark, monkeypa
     assert [Layout().partitions(n) for n in (0, 1, 60_000, 10**6, 10**8)] == [0, 1, 2, 4, 100]
 
 
+def test_groups_whose_rows_would_spill_take_turns_and_grow_the_same(data, forest, monkeypatch):
+    fit, running, seen = RandomForestRegressor.fit, set(), []
+
+    def watched(estimator, rows):
+        running.add(estimator)
+        model = fit(estimator, rows)
+        seen.append((len(running), rows.storageLevel.useMemory, estimator.getCacheNodeIds()))
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr(forest_training, "_CACHED_BYTES_PER_CORE", 100)
+    in_turns = fit_forest(data.train, HOUSING, SMALL)
+    assert seen == [(1, False, False)] * 2
+    assert_same_rows(in_turns.nodes.toArrow(), forest.nodes.toArrow(), tolerance=0)
+
+
 def test_a_fresh_forest_scores_in_the_jvm_what_its_node_table_does(data, forest):
     scored = forest.transform(data.all_rows)
     assert "Python" not in plan_of(scored)
