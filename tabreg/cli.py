@@ -43,7 +43,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     table, spec = _with_roles(_read_input(spark, args).drop(*args.ignore), args)
     base = ForestParams(args.trees, args.depth)
     grid = parameter_grid(args.try_trees, args.try_depth)
-    layout = Layout(args.rows_per_partition, args.trees_per_fit, args.max_rows_per_partition)
+    sizes = args.rows_per_partition, args.trees_per_fit, args.max_rows_per_partition
+    layout = Layout(*sizes, args.max_mllib_rows)
     run_workflow(table, spec, args.output, base, grid, layout).leaderboard.show(truncate=False)
 
 
@@ -78,6 +79,7 @@ def _add_train(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows-per-partition", type=int, default=Layout.rows_per_partition)
     parser.add_argument("--max-rows-per-partition", type=int, default=Layout.max_rows_per_partition)
     parser.add_argument("--trees-per-fit", type=int, default=Layout.trees_per_fit)
+    parser.add_argument("--max-mllib-rows", type=int, default=Layout.max_mllib_rows)
     parser.set_defaults(run=_train)
 
 

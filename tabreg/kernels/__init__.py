@@ -1,7 +1,7 @@
 """NumPy helpers that run inside Spark tasks, on one Arrow batch or one small matrix at a time.
 
 They travel with the tasks that use them, so executors need not have this package installed.
-For the same reason they import nothing else from it.
+For the same reason they import nothing from it but each other.
 """
 
 import sys

@@ -1,17 +1,18 @@
-"""Train random forests with MLlib, by one plan for tables of every size.
+"""Train random forests: with MLlib, or from packed bins where its copies of the rows cost too much.
 
-The result is a standard MLlib model. It scores rows inside the JVM, and any Spark installation
-can load it once it is saved.
+The method is the same, and either result is at hand as a standard MLlib model, which any Spark
+installation can load once it is saved.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml import Transformer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from tabreg.errors import NoTrainingRows
 from tabreg.functions import sql_text
 from tabreg.functions.draws import SEED
 from tabreg.functions.numeric import all_finite
+from tabreg.kernels.histograms import Growth
 from tabreg.kernels.trees import heap_numbers
+from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.features import (
     LABEL,
     RAW_FEATURES,
@@ -29,8 +32,10 @@ from tabreg.operators.features import (
     require_free,
 )
 from tabreg.operators.forest import NODE_SCHEMA, Forest
+from tabreg.operators.forest_export import save_as_mllib, to_mllib
 from tabreg.operators.sampling import materialize
 from tabreg.runtime import heap_bytes, in_parallel, scratch_path, write_through
+from tabreg.sources.models import chain, save_model
 from tabreg.spec import TableSpec
 
 _MAX_DEPTH = 30
@@ -71,11 +76,15 @@ class Layout:
     The trees are grown in groups of `trees_per_fit`, side by side, and each group makes its own
     passes over the cached rows. That costs about the same CPU time as a single fit, and keeps all
     cores busy where partitions are few. With room for all trees, it is one plain MLlib fit.
+
+    MLlib caches some 200 bytes per row and group. A table of more than `max_mllib_rows` is cached
+    once instead, at a byte per feature, and all trees are grown from that: see `binned_growth`.
     """
 
     rows_per_partition: int = 30_000
     trees_per_fit: int = 10
     max_rows_per_partition: int = 1_000_000
+    max_mllib_rows: int = 250_000
 
     def __post_init__(self) -> None:
         if min(self.rows_per_partition, self.trees_per_fit, self.max_rows_per_partition) < 1:
@@ -88,10 +97,35 @@ class Layout:
 
 
 class FittedForest(Forest):
-    """A forest that is at hand as an MLlib `model` of the vector `raw_features`.
+    """A forest that is at hand as an MLlib `model` of the vector `raw_features`."""
+
+    model: RandomForestRegressionModel
+
+    def save_behind(self, preprocessor: Transformer, path: str) -> None:
+        """Save the preprocessing and `model` as one standard pipeline, replacing an older one."""
+        save_model(chain(preprocessor, self.model), path)
 
-    It scores through that model. Its node table is only made if something asks for it.
-    """
+
+class _BinnedForest(FittedForest):
+    """It scores from its node table. Its model is only made if something asks for it."""
+
+    def __init__(
+        self, grown: DataFrame, features: Sequence[str], settings: RandomForestRegressor
+    ) -> None:
+        super().__init__(grown.drop("impurity"), features)
+        self._export = grown, self.features, settings
+        self._model = cache(partial(to_mllib, *self._export))
+
+    @property
+    def model(self) -> RandomForestRegressionModel:
+        return self._model()
+
+    def save_behind(self, preprocessor: Transformer, path: str) -> None:
+        save_as_mllib(preprocessor, *self._export, path)
+
+
+class _MllibForest(FittedForest):
+    """It scores through its model. Its node table is only made if something asks for it."""
 
     def __init__(
         self,
@@ -124,7 +158,7 @@ def fit_forest(
     `train` holds usable rows, and every tree samples from all of them. Trees are indifferent to
     scaling, so they are grown on the features' own units. The same rows, seed and `layout` give
     the same draws, however the rows are stored and however large the cluster is.
-    `options` go to `RandomForestRegressor`, such as `maxBins`.
+    `options` go to `RandomForestRegressor`, such as `maxBins`; with any, it fits every table.
     """
     spark = train.sparkSession
     params.check()
@@ -147,6 +181,13 @@ def fit_forest(
         "checkpointInterval": 30,
         **options,
     }
+    if n_rows > layout.max_mllib_rows and not options:
+        width = len(spec.features)
+        growth = Growth(width, math.ceil(width / 3), params.max_depth, params.min_rows, seed)
+        grown = grow_nodes(rows, spec, n_rows, partitions, params.num_trees, growth)
+        described = RandomForestRegressor(numTrees=params.num_trees, seed=seed, **settings)
+        return _BinnedForest(grown, spec.features, described)
+
     vectors = assembly_stage(spec.features).transform(rows).drop(*spec.features)
     vectors = vectors.withColumnRenamed(spec.label, LABEL)
     # Sorted by their features, neighbors tend to reach the same nodes, which suits the CPU's cache.
@@ -168,7 +209,7 @@ def fit_forest(
         groups = in_parallel(spark, grow_group, starts, threads)
     finally:
         vectors.unpersist()
-    return FittedForest(spark, groups, spec.features)
+    return _MllibForest(spark, groups, spec.features)
 
 
 def _row_bytes(n_features: int, n_trees: int, with_node_ids: bool) -> int:

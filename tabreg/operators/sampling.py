@@ -86,11 +86,16 @@ def materialize(
     partitions: int = 8,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
 ) -> DataFrame:
-    """Cache the rows for repeated passes, in a layout that depends on their content alone.
+    """Cache the rows of `deal_rows` for repeated passes. The caller unpersists the result."""
+    return deal_rows(df, key, partitions).persist(storage)
+
+
+def deal_rows(df: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """The rows in a layout that depends on their content alone.
 
     Seeded learners draw by partition and position, so this is what makes them repeatable, also
     when a lost partition is rebuilt. All columns enter the hash, which spreads a hot key, and
-    identical rows are counted and then dealt out in runs. The caller unpersists the result.
+    identical rows are counted and then dealt out in runs.
     """
     columns = [sql_text.name(name) for name in dict.fromkeys([*key, *df.columns])]
     return (
@@ -101,5 +106,4 @@ def materialize(
         .sortWithinPartitions(*columns)
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_RUN})))"))
         .select(*map(sql_text.name, df.columns))
-        .persist(storage)
     )
