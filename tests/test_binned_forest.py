@@ -103,3 +103,18 @@ def test_edges_fill_the_bins_evenly_also_beside_a_very_common_value():
     assert list(filled) == [100] * BINS
     edges = bin_edges(values, np.append(np.ones(3199), 3201))
     assert (len(edges), edges[0], edges[-1]) == (BINS // 2, 199.5, 3198.5)
+
+
+def test_a_deep_tree_needs_no_pass_per_level_and_is_the_same(train, monkeypatch):
+    growth, passes = Growth(3, 2, 11, 1, 42), []
+    by_levels = grow_nodes(train, SPEC, N_ROWS, 2, 1, growth, max_branch_rows=0).toArrow()
+    map_in_arrow = type(train).mapInArrow
+
+    def counting(df, function, schema):
+        passes.append(schema)
+        return map_in_arrow(df, function, schema)
+
+    monkeypatch.setattr(type(train), "mapInArrow", counting)
+    by_branches = grow_nodes(train, SPEC, N_ROWS, 2, 1, growth, max_branch_rows=700).toArrow()
+    assert len(passes) < 9 and max(by_branches["node_no"].to_pylist()) >= 2**11
+    assert_same_rows(*(tree.select(["node_value", "n_rows"]) for tree in (by_branches, by_levels)))
