@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from tabreg import TableSpec
+from tabreg.dataset import Dataset
 from tabreg.kernels.histograms import BINS, Growth, bin_edges
 from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.features import assemble_features
@@ -118,3 +119,24 @@ def test_a_deep_tree_needs_no_pass_per_level_and_is_the_same(train, monkeypatch)
     by_branches = grow_nodes(train, SPEC, N_ROWS, 2, 1, growth, max_branch_rows=700).toArrow()
     assert len(passes) < 9 and max(by_branches["node_no"].to_pylist()) >= 2**11
     assert_same_rows(*(tree.select(["node_value", "n_rows"]) for tree in (by_branches, by_levels)))
+
+
+def test_saving_gathers_only_the_roots_and_plain_spark_loads_all_nodes(
+    spark, train, tmp_path, monkeypatch
+):
+    forest = fit_forest(train, SPEC, ForestParams(2, 12), layout=BINNED)
+    load, gathered = RandomForestRegressionModel.load, []
+
+    def watched(path):
+        gathered.append((model := load(path)).totalNumNodes)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressionModel, "load", watched)
+    forest.save_behind(Dataset(train, SPEC).preprocessor, path := f"{tmp_path}/model")
+    assert gathered == [2]
+    in_jvm = spark._jvm.org.apache.spark.ml.PipelineModel.load(path)
+    trees = in_jvm.stages()[3]
+    assert (trees.getNumTrees(), trees.getMaxDepth()) == (2, 12)
+    assert trees.totalNumNodes() == forest.nodes.count()
+    scored = type(train)(in_jvm.transform(train._jdf), spark), forest.transform(train)
+    assert_same_rows(*(rows.select("id", "prediction").toArrow() for rows in scored))
