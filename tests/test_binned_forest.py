@@ -9,11 +9,13 @@ from tabreg import TableSpec
 from tabreg.dataset import Dataset
 from tabreg.kernels.histograms import BINS, Growth, bin_edges
 from tabreg.operators.binned_growth import grow_nodes
+from tabreg.operators.evaluation import evaluate_predictions
 from tabreg.operators.features import assemble_features
 from tabreg.operators.forest import Forest, feature_importances
 from tabreg.operators.forest_training import ForestParams, Layout, fit_forest
 from tabreg.operators.validation import refit_on_top_features
 from tabreg.runtime import write_through
+from tabreg.workflow import run_workflow
 from tests.brute_force import assert_rows
 from tests.compare import assert_same_rows
 
@@ -140,3 +142,12 @@ def test_saving_gathers_only_the_roots_and_plain_spark_loads_all_nodes(
     assert trees.totalNumNodes() == forest.nodes.count()
     scored = type(train)(in_jvm.transform(train._jdf), spark), forest.transform(train)
     assert_same_rows(*(rows.select("id", "prediction").toArrow() for rows in scored))
+
+
+def test_the_workflow_tunes_saves_and_reloads_binned_forests(train, tmp_path):
+    grid = [ForestParams(3, 0), ForestParams(3, 2)]
+    outcome = run_workflow(train, SPEC, str(tmp_path), ForestParams(2, 0), grid, BINNED)
+    summary = outcome.summary.first()
+    assert (summary.status, summary.max_depth) == ("ok", 2)
+    trained = evaluate_predictions(outcome.forest.transform(outcome.data.test), "y").first()
+    assert summary.test_rmse == pytest.approx(trained.rmse, rel=1e-12)
