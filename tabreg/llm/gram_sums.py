@@ -20,6 +20,7 @@ from tabreg.llm.ngrams import (
     Tokens,
     bucket_order,
     pack,
+    releasing,
     scaled,
     term_hashes,
     unpack,
@@ -54,12 +55,14 @@ def sum_gains(
     frequent = _Frequent.of(table.where(is_frequent).select(*columns, "count").toArrow())
     sieve = Sieve.of(table)
 
+    @releasing
     def send_table(batches: Batches) -> Batches:
         for rows in _hashed(batches):
             buckets, order = _by_bucket(rows["hash"].to_numpy(), n_buckets)
             terms, gains = rows["term"].combine_chunks().take(order), rows["gain"].to_numpy()[order]
             yield pa.RecordBatch.from_pylist(list(pack(buckets, gains, terms)))
 
+    @releasing
     def send_texts(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_chunks(batch["text"]):

@@ -5,7 +5,7 @@ its last token. So no n-gram looks like a context. Hashes only say where a run i
 it is worth looking up; runs are told apart by their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -27,7 +27,7 @@ from tabreg.llm.spans import (
 )
 from tabreg.llm.staging import settings, stage
 from tabreg.llm.term_sums import Batches
-from tabreg.llm.texts import text_chunks
+from tabreg.llm.texts import CHUNK_BYTES, text_chunks
 
 # Ends each text, and is the context of its first word. Being white space, it can't be a word.
 BOUNDARY = "\n"
@@ -41,6 +41,12 @@ _BUCKET_TOKENS = 2**20
 _MAX_SIEVE_SLOTS = 2**20
 _SLOTS_PER_ROW = 2**12
 
+# Texts reach a task a few chunks at a time, since the JVM and the worker both hold each batch.
+_STORE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
+}
+
 _NOT_BLANK = byte_class(rb"[^ ]")
 
 
@@ -102,6 +108,7 @@ class Sieve:
         """A sieve that passes the tokens of every `term` of a stored table."""
         size = min(table.count() + 1, _MAX_SIEVE_SLOTS)
 
+        @releasing
         def mark(batches: Batches) -> Batches:
             slots = np.zeros(size, np.int64)
             for batch in batches:
@@ -153,6 +160,7 @@ def count_followers(
     overfull = contexts.where(F.col("count") > n_tokens / n_buckets).select("term").toArrow()
     hot = term_hashes(overfull["term"].combine_chunks())
 
+    @releasing
     def send(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_chunks(batch["text"]):
@@ -182,10 +190,24 @@ def count_followers(
 
 def store(table: DataFrame) -> DataFrame:
     """Stage a table of terms, compressed in the way that suits text best."""
-    with settings(table.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with settings(table.sparkSession, _STORE_SETTINGS):
         return stage(table)
 
 
+def releasing(step: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The step, with Arrow's spare memory handed back before and after it.
+
+    A worker outlives its tasks, and would otherwise keep what the largest of them has needed.
+    """
+
+    def run(batches: Batches) -> Batches:
+        pa.default_memory_pool().release_unused()
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def context_of(depth: int) -> Column:
     """The context, of `depth` tokens, of the n-gram in the column `term`."""
     return F.concat(F.substring_index("term", " ", depth), F.lit(" "))

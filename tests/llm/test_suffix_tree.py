@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tabreg.llm import ngrams
@@ -158,6 +159,16 @@ def test_rare_ngrams_are_scored_without_a_row_for_each(spark, monkeypatch):
     assert rows_made.value < 3000 * len(rows) / 10
 
 
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_texts": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('word ', 20000) AS text")
+    batches = ngrams.store(texts.mapInArrow(sizes, "n_texts bigint, n_bytes bigint")).toPandas()
+    assert batches.n_texts.sum() == 200 and batches.n_bytes.max() < 5 * 2**20
+
+
 def test_held_out_text_scores_far_better_in_its_own_order(spark, tree):
     words = story(2001).split()
     rows = [(1, " ".join(words)), (2, " ".join(reversed(words)))]
