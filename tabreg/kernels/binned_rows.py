@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tabreg.kernels.histograms import Growth, Sample
+from tabreg.kernels.histograms import Growth, Partition, Sample
 
 # A run's working arrays fit the CPU's cache.
 _ROWS_PER_RUN = 2**14
@@ -44,8 +44,9 @@ def send_histograms(growth: Growth, wanted: Sequence[tuple], batches: Batches) -
     """For each wanted tree with its cuts and nodes, parcels of those nodes' histograms."""
     if not (runs := _unpack(growth, batches)):
         return
+    partition = Partition(runs)
     for tree, cuts, nodes in wanted:
-        sums = growth.add_up(growth.draw(runs, tree, cuts, nodes), tree, nodes)
+        sums = growth.add_up(growth.draw(partition, tree, cuts, nodes), tree, nodes)
         firsts = np.arange(0, len(nodes), _NODES_PER_PARCEL)
         yield _parcels(tree, nodes[firsts], runs[0][0], firsts, nodes, sums)
 
@@ -61,8 +62,9 @@ def send_rows(growth: Growth, wanted: Sequence[tuple], batches: Batches) -> Batc
     """For each wanted tree with its cuts and nodes, a parcel of each node's drawn rows."""
     if not (runs := _unpack(growth, batches)):
         return
+    partition = Partition(runs)
     for tree, cuts, nodes in wanted:
-        samples = growth.draw(runs, tree, cuts, nodes)
+        samples = growth.draw(partition, tree, cuts, nodes)
         parts = [(s.slots, s.bins.take(s.rows, axis=0), s.labels, s.times) for s in samples]
         slots, *arrays = map(np.concatenate, zip(*parts))
         if slots.size:

@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from tabreg import TableSpec
 from tabreg.dataset import Dataset
-from tabreg.kernels.histograms import BINS, Growth, bin_edges
+from tabreg.kernels.histograms import BINS, Growth, Partition, bin_edges, children
 from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.evaluation import evaluate_predictions
 from tabreg.operators.features import assemble_features
@@ -159,3 +159,29 @@ def test_a_fit_within_a_streams_batch_keeps_its_nodes_in_the_reused_folders(trai
         nodes = fit_forest(train, SPEC, ForestParams(2, 1), layout=BINNED).nodes
     assert nodes.count() == 6
     assert {str(tmp_path) in file for file in nodes.inputFiles()} == {True}
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 8, 11])
+def test_masks_lead_every_row_to_the_node_that_a_walk_reaches(depth):
+    rng = np.random.default_rng(depth)
+    bins = rng.integers(0, BINS, (333, 40), dtype=np.uint8)
+    labels = np.arange(333.0)
+    partition = Partition([(0, bins[:70], labels[:70]), (70, bins[70:], labels[70:])])
+    growth = Growth(40, 1, depth, 1, 42, bootstrap=False)
+    for tree in range(12):
+        cut_at, level = {}, np.array([1])
+        for _ in range(depth):
+            level = level[(level < 3) | (rng.random(len(level)) < 0.85)]
+            cut_at |= {node: (rng.integers(40), rng.integers(BINS - 1)) for node in level.tolist()}
+            level = children(level)
+        walked = []
+        for row in bins:
+            node = 1
+            while node in cut_at:
+                node = 2 * node + int(row[cut_at[node][0]] > cut_at[node][1])
+            walked.append(node)
+        wanted = np.unique(walked)[::2]
+        cuts = np.array([(node, *cut) for node, cut in cut_at.items()], np.int64).reshape(-1, 3)
+        samples = growth.draw(partition, tree, cuts, wanted)
+        found = [pair for sample in samples for pair in zip(sample.labels, wanted[sample.slots])]
+        assert found == [(row, node) for row, node in enumerate(walked) if node in wanted]
