@@ -1,129 +1,139 @@
 """Send a batch of rows down regression trees.
 
-Walking node by node is slow in NumPy, so each tree's first 63 cuts, its crown, are passed in one
-go. The 64 ways out of a crown are the bits of a word. A feature's value rules some of them out,
-and one table lookup per feature gives those words for many trees at once (Lucchese et al.,
-"QuickScorer", 2015). Only rows that end up below a crown are walked.
+A row's values are replaced by their ranks among the thresholds of their features. A node is one
+word. From the top, it holds the slot of its left child, a field that overflows when a rank above
+its threshold's is added, and its feature. The right child lies in the next slot, so that overflow
+is the turn to the right, and a level takes two lookups. A leaf leads to itself.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-_EXITS = 64
-_ALL_EXITS = 2**_EXITS - 1
-# Lookup tables grow with the square of the trees in a block. A run of rows fits the CPU's cache.
-_TREES_PER_BLOCK = 100
-_ROWS_PER_RUN = 256
+# So many pairs of a row and a tree walk together. With their trees, they fit the CPU's cache.
+_WALKERS = 2**14
+_MAX_VOTES_PER_RUN = 2**20
+_CREDITED_AT_ONCE = 100
 
 
-def pack_trees(nodes: pa.Table) -> list[dict]:
-    """Turn node rows into blocks of flat arrays, for the trees with a root, by ascending tree_id.
+@dataclass(frozen=True)
+class PackedTrees:
+    """Each slot's word and value, each tree's root slot and depth, each feature's thresholds."""
+
+    words: np.ndarray
+    values: np.ndarray
+    roots: np.ndarray
+    depths: list[int]
+    thresholds: dict[int, np.ndarray]
+    rank_shift: int
+    slot_shift: int
+
+
+def pack_trees(nodes: pa.Table) -> PackedTrees:
+    """Turn node rows into flat arrays, for the trees with a root, by ascending tree_id.
 
     The columns are tree_id, node_no (at least 1), position (the feature's place in a row, -1 at
     a node that doesn't cut), threshold and node_value.
     """
-    nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-    tree_id, *columns = (column.to_numpy() for column in nodes.columns)
-    starts = np.flatnonzero(tree_id[1:] != tree_id[:-1]) + 1
-    trees = zip(*(np.split(column, starts) for column in columns))
-    rooted = (tree for tree in trees if 1 in tree[0][:1])
-    return [_pack_block(block) for block in batched(rooted, _TREES_PER_BLOCK)]
-
-
-def _pack_block(trees: Sequence[tuple]) -> dict:
-    numbers, position, threshold, value = map(np.concatenate, zip(*trees))
-    # Slots 2i and 2i + 1 of `step` say where rows go from node i: to i again if they can't go on.
-    step = np.arange(len(value), dtype=np.int32).repeat(2)
-    exits, cuts, root = np.zeros((len(trees), _EXITS), dtype=np.intp), {}, 0
-    for tree, (node_no, cuts_on, *_) in enumerate(trees):
-        parent = np.searchsorted(node_no, node_no // 2)
-        child = np.flatnonzero((node_no[parent] == node_no // 2) & (cuts_on[parent] >= 0))
-        step[2 * (root + parent[child]) + node_no[child] % 2] = root + child
-        crown, ways_out = set(root + np.flatnonzero(cuts_on >= 0)[: _EXITS - 1]), []
-        for node, still_open in _visit(root, crown, step, ways_out):
-            cuts.setdefault(position[node], []).append((threshold[node], tree, still_open))
-        exits[tree, : len(ways_out)] = ways_out
-        root += len(node_no)
-    tables = {feature: _lookup(sorted(own), len(trees)) for feature, own in cuts.items()}
-    nodes = dict(position=position, threshold=threshold, step=step, value=value)
-    return dict(tables=tables, exits=exits, roots=np.flatnonzero(numbers == 1), **nodes)
-
-
-def _visit(node: int, crown: set, step: np.ndarray, ways_out: list) -> Iterator[tuple[int, int]]:
-    """List a crown's exits left to right; yield each cut with the exits open to values above it."""
-    if node not in crown:
-        ways_out.append(node)
-        return
-    crown.remove(node)
-    first = len(ways_out)
-    yield from _visit(step[2 * node], crown, step, ways_out)
-    yield node, _ALL_EXITS - (2 ** len(ways_out) - 2**first)
-    yield from _visit(step[2 * node + 1], crown, step, ways_out)
-
-
-def _lookup(cuts: list[tuple], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
-    """One feature's sorted thresholds, and per tree the exits open after passing k of them."""
-    thresholds, trees, still_open = zip(*cuts)
-    words = np.full((len(cuts) + 1, n_trees), _ALL_EXITS, dtype=np.uint64)
-    words[np.arange(len(cuts)) + 1, trees] = np.array(still_open, dtype=np.uint64)
-    return np.array(thresholds), np.bitwise_and.accumulate(words)
-
-
-def tree_votes(blocks: Sequence[dict], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    tree_id, node_no = (column.to_numpy() for column in nodes.columns[:2])
+    order = np.lexsort((node_no, tree_id))
+    tree_id, node_no, position, threshold, value = (c.to_numpy()[order] for c in nodes.columns)
+    roots, depths, below = _link(tree_id, node_no)
+
+    cutting = np.flatnonzero(position >= 0)
+    features, ranks, thresholds = position[cutting], np.empty(len(cutting), np.int64), {}
+    for feature in np.unique(features).tolist():
+        own = np.flatnonzero(features == feature)
+        thresholds[feature] = np.unique(threshold[cutting[own]])
+        ranks[own] = thresholds[feature].searchsorted(threshold[cutting[own]])
+    rank_shift = max(thresholds, default=0).bit_length()
+    slot_shift = rank_shift + max(map(len, thresholds.values()), default=0).bit_length()
+    right_slots, cut_words = 2 * np.arange(len(cutting)) + 1, np.zeros(len(value), np.int64)
+    cut_words[cutting] = (right_slots << slot_shift) - ((ranks + 1) << rank_shift) + features
+
+    # Each cut has two slots, and the roots follow. A missing child is its parent, as a leaf.
+    shown = np.append(below[cutting], roots)
+    is_leaf = position[shown] < 0
+    is_leaf[: 2 * len(cutting)] |= shown[: 2 * len(cutting)] == cutting.repeat(2)
+    words = np.where(is_leaf, np.arange(len(shown)) << slot_shift, cut_words[shown])
+    root_slots = np.arange(2 * len(cutting), len(shown))
+    return PackedTrees(words, value[shown], root_slots, depths, thresholds, rank_shift, slot_shift)
+
+
+def _link(tree_id: np.ndarray, node_no: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """Of sorted nodes: the roots, their trees' depths, and each node's children, or else itself."""
+    starts = np.flatnonzero(np.diff(tree_id, prepend=tree_id[:1] - 1)).tolist()
+    roots, depths, below = [], [], np.arange(len(node_no), dtype=np.int32).repeat(2)
+    for root, end in pairwise([*starts, len(node_no)]):
+        own = node_no[root:end]
+        if own[0] == 1:
+            parent = own.searchsorted(own >> 1)
+            child = np.flatnonzero(own[parent] == own >> 1)
+            below[2 * (root + parent[child]) + (own[child] & 1)] = root + child
+            roots.append(root)
+            depths.append(int(own[-1]).bit_length() - 1)
+    return np.array(roots, np.int32), depths, below.reshape(-1, 2)
+
+
+def tree_votes(trees: PackedTrees, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
     """The votes for rows given column by column: one array of rows by trees per run of rows."""
-    for run in _runs(columns):
-        yield np.hstack([_block_votes(run, block) for block in blocks])
-
-
-def path_credits(blocks: Sequence[dict], columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+    run_rows = min(_MAX_VOTES_PER_RUN // len(trees.roots) + 1, _WALKERS)
+    for run in _runs(trees, columns, run_rows):
+        votes = np.empty((len(trees.roots), len(run)))
+        for some in _in_turns(trees, _WALKERS // max(len(run), 1)):
+            at = trees.roots[some, None]
+            for _, to in _walk(trees, run, at, max(trees.depths[some])):
+                at = to
+            votes[some] = trees.values.take(at)
+        yield votes.T
+
+
+def path_credits(trees: PackedTrees, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
     """Per run of rows, the summed votes taken apart: the roots' values, then each feature's credit.
 
     A step down a tree credits its change of value to the feature that was cut on.
     """
-    for run in _runs(columns):
+    for run in _runs(trees, columns, _WALKERS // _CREDITED_AT_ONCE):
         credits, at_roots = np.zeros(run.size), 0.0
-        for block in blocks:
-            value, roots = block["value"], block["roots"]
-            at_roots += value[roots].sum()
-            for cell, at, to in _walk(run, np.tile(roots, len(run)), block):
-                credits += np.bincount(cell, value.take(to) - value.take(at), run.size)
+        for some in _in_turns(trees, _CREDITED_AT_ONCE):
+            at = trees.roots[some, None]
+            at_roots += trees.values[at].sum()
+            for cells, to in _walk(trees, run, at, max(trees.depths[some])):
+                change = np.where(to == at, 0.0, trees.values.take(to) - trees.values.take(at))
+                credits += np.bincount(cells.ravel(), change.ravel(), run.size)
+                at = to
         yield np.column_stack([np.full(len(run), at_roots), credits.reshape(run.shape)])
 
 
-def _runs(columns: Sequence[pa.Array]) -> list[np.ndarray]:
-    rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    return np.split(rows, range(_ROWS_PER_RUN, len(rows), _ROWS_PER_RUN))
-
-
-def _block_votes(rows: np.ndarray, block: dict) -> np.ndarray:
-    exits = block["exits"]
-    words = np.full((len(rows), len(exits)), _ALL_EXITS, dtype=np.uint64)
-    for feature, (thresholds, still_open) in block["tables"].items():
-        words &= still_open.take(thresholds.searchsorted(rows[:, feature]), axis=0)
-    leftmost = np.bitwise_count(~words & (words - 1))
-    node = exits.take(leftmost + np.arange(len(exits)) * _EXITS).ravel()
-    for _ in _walk(rows, node, block):
-        pass
-    return block["value"].take(node).reshape(words.shape)
-
-
-def _walk(rows: np.ndarray, node: np.ndarray, block: dict) -> Iterator[tuple[np.ndarray, ...]]:
-    """Move each row's `node` in each tree down as far as it goes, in place.
-
-    Yields, level by level, the cells of `rows` that are read and the nodes left and reached.
-    """
-    position, threshold, step = block["position"], block["threshold"], block["step"]
-    walking = np.flatnonzero(position.take(node) >= 0)
-    while walking.size:
-        at = node.take(walking)
-        cell = walking // len(block["roots"]) * rows.shape[1] + position.take(at)
-        goes_right = rows.take(cell) > threshold.take(at)
-        node[walking] = to = step.take(2 * at + goes_right).astype(np.intp)
-        yield cell, at, to
-        walking = walking.compress((to != at) & (position.take(to) >= 0))
+def _in_turns(trees: PackedTrees, at_once: int) -> Iterator[slice]:
+    return (slice(first, first + at_once) for first in range(0, len(trees.roots), at_once))
+
+
+def _runs(trees: PackedTrees, columns: Sequence[pa.Array], size: int) -> list[np.ndarray]:
+    """Runs of rows, with each value's rank where a node's word has the field for it."""
+    ranks = np.zeros((len(columns[0]), len(columns)), np.int64)
+    for feature, thresholds in trees.thresholds.items():
+        values = columns[feature].to_numpy(zero_copy_only=False)
+        ranks[:, feature] = thresholds.searchsorted(values) << trees.rank_shift
+    return np.split(ranks, range(size, len(ranks), size))
+
+
+def _walk(
+    trees: PackedTrees, run: np.ndarray, slots: np.ndarray, levels: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Level by level from these `slots`, the cells of `run` that are read and the slots reached."""
+    starts, feature_mask = np.arange(len(run)) * run.shape[1], (1 << trees.rank_shift) - 1
+    for _ in range(levels):
+        # No index is out of range; wrapping is merely the cheapest way not to check that.
+        words = trees.words.take(slots, mode="wrap")
+        cells = (words & feature_mask) + starts
+        slots = run.take(cells, mode="wrap")
+        slots += words
+        slots >>= trees.slot_shift
+        yield cells, slots
 
 
 def heap_numbers(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions import sql_text
 from tabreg.functions.numeric import all_finite, comparable
-from tabreg.kernels.trees import pack_trees, path_credits, tree_votes
+from tabreg.kernels.trees import PackedTrees, pack_trees, path_credits, tree_votes
 from tabreg.operators.features import require_columns, require_free
 from tabreg.operators.reshape import for_every_column, rank_columns
 from tabreg.runtime import write_through
@@ -24,7 +24,7 @@ NODE_SCHEMA = (
     "gain double, n_rows bigint"
 )
 
-# Room for 100 full trees of depth 15. A packed node takes 28 bytes.
+# Room for 100 full trees of depth 15. A packed node takes 16 bytes.
 MAX_BROADCAST_NODES = 7_000_000
 
 # What a group of trees adds to each row's result, for one run of rows after the other.
@@ -64,9 +64,16 @@ class Forest(Transformer, HasInputCols, MLReadable, MLWritable):
         """The columns that the trees may cut on, in their own units."""
         return self.getInputCols()
 
+    @staticmethod
+    def _add_votes(votes: np.ndarray) -> np.ndarray:
+        """Each row's total, which rounds alike however many rows there are."""
+        return np.ascontiguousarray(votes).sum(axis=1)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def total_vote(blocks: list[dict], columns: Sequence[pa.Array], _: int) -> _Sums:
-            return (votes.sum(axis=1, keepdims=True) for votes in tree_votes(blocks, columns))
+        add_votes = self._add_votes
+
+        def total_vote(trees: PackedTrees, columns: Sequence[pa.Array], _: int) -> _Sums:
+            return (add_votes(votes)[:, None] for votes in tree_votes(trees, columns))
 
         summed = self._trees.add_up(dataset, "prediction", total_vote)
         return summed.withColumn("prediction", self._mean(F.col("prediction")[0]))
@@ -78,8 +85,8 @@ class Forest(Transformer, HasInputCols, MLReadable, MLWritable):
         counts = np.array(tree_counts or range(1, self._trees.count + 1), int)
         counts = counts.clip(max=self._trees.count)
 
-        def shares(blocks: list[dict], columns: Sequence[pa.Array], trees_before: int) -> _Sums:
-            for votes in tree_votes(blocks, columns):
+        def shares(trees: PackedTrees, columns: Sequence[pa.Array], trees_before: int) -> _Sums:
+            for votes in tree_votes(trees, columns):
                 so_far = np.pad(votes, ((0, 0), (1, 0))).cumsum(axis=1)
                 yield so_far[:, (counts - trees_before).clip(0, votes.shape[1])] / counts
 

@@ -1,6 +1,7 @@
 """The NumPy helpers on generated input, without Spark."""
 
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,28 @@ def test_packed_trees_vote_as_if_walked(rng, shape):
     np.testing.assert_allclose(votes.mean(axis=1), expected)
 
 
+def test_deep_trees_take_16_bytes_a_node_and_vote_alike_in_batches_of_any_length():
+    rng, numbers = np.random.default_rng(3), np.tile(np.arange(1, 2**13), 3)
+    nodes = {
+        "tree_id": np.arange(3).repeat(2**13 - 1),
+        "node_no": numbers,
+        "position": np.where(numbers < 2**12, rng.integers(5, size=len(numbers)), -1),
+        "threshold": rng.integers(32, size=len(numbers)).astype(float),
+        "node_value": rng.random(len(numbers)),
+    }
+    trees, rows = pack_trees(pa.table(nodes)), rng.integers(-1, 33, size=(20_000, 5)).astype(float)
+    assert len(pickle.dumps(trees)) < 17 * len(numbers)
+
+    def votes(rows):
+        return np.vstack(list(tree_votes(trees, list(map(pa.array, rows.T)))))
+
+    by_number = {node[:2]: node[2:] for node in zip(*(own.tolist() for own in nodes.values()))}
+    expected = [forest_vote(by_number, dict(enumerate(row))) for row in rows[::400]]
+    np.testing.assert_allclose(votes(rows)[::400].mean(axis=1), expected)
+    for length in (0, 1, 6000):
+        np.testing.assert_array_equal(votes(rows[:length]), votes(rows)[:length])
+
+
 def test_child_links_become_node_numbers():
     left, right = np.array([1, -1, 3, -1, -1]), np.array([2, -1, 4, -1, -1])
     assert heap_numbers(left, right).tolist() == [1, 2, 3, 6, 7]
