@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from tests import made_up
@@ -39,6 +40,16 @@ def many_partitions(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def without_mllib_scoring(monkeypatch):
+    """Fail if rows are scored by an MLlib forest, which serializes all its nodes to do so."""
+
+    def refuse(*_):
+        raise AssertionError("an MLlib forest was asked to score")
+
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", refuse)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

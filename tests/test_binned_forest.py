@@ -12,9 +12,11 @@ from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.evaluation import evaluate_predictions
 from tabreg.operators.features import assemble_features
 from tabreg.operators.forest import Forest, feature_importances
+from tabreg.operators.forest_export import load_forest_pipeline
 from tabreg.operators.forest_training import ForestParams, Layout, fit_forest
 from tabreg.operators.validation import refit_on_top_features
 from tabreg.runtime import reusing_scratch, write_through
+from tabreg.sources.models import load_model
 from tabreg.workflow import run_workflow
 from tests.brute_force import assert_rows
 from tests.compare import assert_same_rows
@@ -185,3 +187,14 @@ def test_masks_lead_every_row_to_the_node_that_a_walk_reaches(depth):
         samples = growth.draw(partition, tree, cuts, wanted)
         found = [pair for sample in samples for pair in zip(sample.labels, wanted[sample.slots])]
         assert found == [(row, node) for row, node in enumerate(walked) if node in wanted]
+
+
+@pytest.mark.parametrize("layout", [BINNED, Layout()])
+def test_saved_nodes_predict_to_the_last_bit_what_plain_spark_does(spark, train, tmp_path, layout):
+    rows = train.toDF("id", "a.1", "`b`", "c", "y")
+    spec, path = TableSpec(("id",), "y", ("c", "`b`", "a.1")), f"{tmp_path}/model"
+    forest = fit_forest(rows, spec, ForestParams(10, 4), layout=layout)
+    forest.save_behind(Dataset(rows, spec).preprocessor, path)
+    models = load_forest_pipeline(spark, path), load_model(path)
+    ours, theirs = (dict(m.transform(rows).select("id", "prediction").collect()) for m in models)
+    assert ours == theirs and len(ours) == N_ROWS
