@@ -198,3 +198,17 @@ def test_saved_nodes_predict_to_the_last_bit_what_plain_spark_does(spark, train,
     models = load_forest_pipeline(spark, path), load_model(path)
     ours, theirs = (dict(m.transform(rows).select("id", "prediction").collect()) for m in models)
     assert ours == theirs and len(ours) == N_ROWS
+
+
+def test_the_workflow_gathers_the_tuned_nodes_only_on_request(train, tmp_path, monkeypatch):
+    load, gathered = RandomForestRegressionModel.load, []
+
+    def watched(path):
+        gathered.append((model := load(path)).totalNumNodes)
+        return model
+
+    monkeypatch.setattr(RandomForestRegressionModel, "load", watched)
+    grid = [ForestParams(2, 1)]
+    outcome = run_workflow(train, SPEC, str(tmp_path), ForestParams(2, 0), grid, BINNED)
+    assert set(gathered) == {2}
+    assert outcome.model.stages[-1].totalNumNodes == outcome.forest.nodes.count() == 6
