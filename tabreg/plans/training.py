@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tabreg.housing import HOUSING
 from tabreg.operators.evaluation import FOREST, LINEAR, METRICS, predict, predicted_vs_actual
 from tabreg.operators.forest import feature_importances, top_features
+from tabreg.operators.forest_export import load_forest_pipeline
 from tabreg.operators.forest_training import fit_forest
 from tabreg.operators.linear import PENALTY
 from tabreg.operators.linear_family import regularization_path, solve_linear
 from tabreg.operators.sampling import train_rows
 from tabreg.plans.blocks import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
-from tabreg.runtime import concurrently, in_parallel, scratch_path, write_through
+from tabreg.runtime import concurrently, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports
 from tabreg.sources.models import load_model, save_models
 from tabreg.sources.tables import read_feed, without_redeliveries
@@ -99,7 +100,10 @@ def save_reload_and_score(
     """Save both models, and value the raw feed with nothing but what is loaded back."""
     folder = f"{output_dir or scratch_path(spark, 'base-models')}/models"
     paths = save_models(spark, train_models(block_dataset(spark, data_dir)).pipelines(), folder)
+    models = concurrently(
+        spark, lambda: load_model(paths[LINEAR]), lambda: load_forest_pipeline(spark, paths[FOREST])
+    )
     readings = without_redeliveries(read_feed(spark, data_dir))
-    for name, model in zip(paths, in_parallel(spark, load_model, paths.values())):
+    for name, model in zip((LINEAR, FOREST), models):
         readings = predict(model, readings, f"{name}_prediction")
     return readings
