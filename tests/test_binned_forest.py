@@ -1,5 +1,7 @@
 """Forests that are grown from packed bins, as those of large tables are."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from tabreg import TableSpec
 from tabreg.dataset import Dataset
-from tabreg.kernels.histograms import BINS, Growth, Partition, bin_edges, children
+from tabreg.kernels.histograms import BINS, Growth, Partition, Sample, bin_edges, children
 from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.evaluation import evaluate_predictions
 from tabreg.operators.features import assemble_features
@@ -212,3 +214,34 @@ def test_the_workflow_gathers_the_tuned_nodes_only_on_request(train, tmp_path, m
     outcome = run_workflow(train, SPEC, str(tmp_path), ForestParams(2, 0), grid, BINNED)
     assert set(gathered) == {2}
     assert outcome.model.stages[-1].totalNumNodes == outcome.forest.nodes.count() == 6
+
+
+def test_cuts_of_many_small_nodes_are_weighed_without_copies_of_their_histograms():
+    rng, rows, nodes = np.random.default_rng(2), np.arange(4 * 4096), np.arange(4096, 8192)
+    bins, labels = rng.integers(0, BINS, (len(rows), 5), dtype=np.uint8), rng.normal(size=len(rows))
+    growth = Growth(5, 5, 15, 1, 42)
+    sums = growth.add_up([Sample(bins, rows, labels, np.ones_like(rows), rows // 4)], 1, nodes)
+    tracemalloc.start()
+    try:
+        gains = growth.choose(sums, 1, nodes)["gain"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sums.nbytes / 4
+    for gain, own, y in zip(gains[::37], bins.reshape(-1, 4, 5)[::37], labels.reshape(-1, 4)[::37]):
+        lefts = [column <= last for column in own.T for last in column if last < column.max()]
+        rest = min(y[left].var() * left.mean() + y[~left].var() * (~left).mean() for left in lefts)
+        assert gain == pytest.approx(y.var() - rest)
+
+
+def test_a_branch_grown_in_runs_is_the_one_grown_at_once():
+    rng = np.random.default_rng(3)
+    bins, labels = rng.integers(0, BINS, (900, 6), dtype=np.uint8), rng.normal(size=900)
+
+    def branch(n_runs):
+        runs = np.split(np.arange(900), n_runs)
+        samples = [Sample(bins, rows, labels[rows], rows % 3 + 1, 0 * rows) for rows in runs]
+        return pa.concat_tables(map(pa.table, Growth(6, 2, 14, 2, 42).finish(samples, 1, 3)))
+
+    assert branch(9).drop_columns("impurity") == branch(1).drop_columns("impurity")
+    assert branch(9)["impurity"].to_numpy() == pytest.approx(branch(1)["impurity"].to_numpy())
