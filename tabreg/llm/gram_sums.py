@@ -146,11 +146,11 @@ def _parcels(
 ) -> pa.RecordBatch:
     """A row with the chunk's `docs` and subtotals so far, then parcels of its rare n-grams."""
     tokens, number = Tokens(chunk["text"]), chunk["row"][0].as_py()
-    starts = np.flatnonzero(tokens.reach >= length - 1) - (length - 1)
+    starts = tokens.starts(length)
     hashes = tokens.hashes(starts, length)
     passing = np.flatnonzero(sieve.passes(hashes))
     starts, hashes = starts[passing], hashes[passing]
-    owners = tokens.owners[starts + length - 1].astype(np.int32)
+    owners = tokens.owners[starts].astype(np.int32)
     found, gains = frequent.find(tokens, starts, hashes, length)
     subtotals = _subtotals(owners[found], gains)
 

@@ -90,17 +90,19 @@ def fit_suffix_tree(
         counted = counted.where(F.col("total") >= min_total)
         level = _deepen(counted, level.where(count >= min_count), depth)
         lifts.append(level.where(count > 1).selectExpr("context", "term", "count", "lift AS gain"))
-        candidates.append(_test_contexts(level))
+        candidates.append(_test_contexts(level).withColumn("depth", F.lit(depth)))
 
-    states = local_frame(spark, [], "term string, count bigint, gain double")
+    states = local_frame(spark, [], "term string, count bigint, gain double, depth int")
     if candidates:
         states = store(_retain(store(_union(candidates)), len(candidates), min_divergence))
-    retained = states.select(term.alias("context"))
+    by_depth = [states.where(F.col("depth") == n + 1).drop("depth") for n in range(len(lifts))]
     root = local_frame(spark, [(_ROOT, max(total, 1), 1)], "term string, count bigint, tokens int")
     words = words.withColumns({"known": F.lit(1), "log_count": F.log10(count + 1)})
     tables = [_union([root, words]).withColumn("gain", F.lit(0.0))]
-    tables += [lifted.join(retained, "context", "semi").drop("context") for lifted in lifts]
-    tables[:-1] = [_add_escapes(table, states, n) for n, table in enumerate(tables[:-1], 1)]
+    for lifted, own in zip(lifts, by_depth):
+        retained = own.select(term.alias("context"))
+        tables[-1] = _add_escapes(tables[-1], own, len(tables))
+        tables.append(lifted.join(retained, "context", "semi").drop("context"))
     weights = (store(table.fillna(0).withColumn("term", term.cast("binary"))) for table in tables)
     return SuffixTree(_union([root, states]).select("term"), tuple(weights), total, vocabulary_size)
 
@@ -184,18 +186,21 @@ def _test_contexts(level: DataFrame) -> DataFrame:
 def _retain(candidates: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
     """The candidates that diverge enough, or are the suffix of one that does."""
     suffixes = F.array(*(F.substring_index("term", " ", -n - 2) for n in range(max_depth)))
-    diverging = candidates.where(F.col("divergence") >= min_divergence)
-    wanted = diverging.select(F.explode(suffixes).alias("term")).distinct()
-    return candidates.drop("divergence").join(wanted, "term", "semi")
+    diverges = (F.col("divergence") >= min_divergence).eqNullSafe(True)
+    diverging = candidates.where(diverges)
+    wanted = diverging.select(F.explode(F.slice(suffixes, 1, F.col("depth") - 1)).alias("term"))
+    others = candidates.where(~diverges).join(wanted.distinct(), "term", "semi")
+    return _union([diverging, others]).drop("divergence")
 
 
 def _add_escapes(grams: DataFrame, states: DataFrame, length: int) -> DataFrame:
-    """Add the gain of each state of this length to that of the n-gram of the same tokens."""
-    own = states.where(F.size(F.split("term", " ")) == length + 1)
-    escapes = own.withColumn("term", F.substring_index("term", " ", length))
-    sums = (F.sum(name).alias(name) for name in grams.drop("term", "count").columns)
-    both = _union([grams, escapes]).repartition("term")
-    return both.groupBy("term").agg(F.max("count").alias("count"), *sums)
+    """Add the gain of each state, of this length, to that of the n-gram of the same tokens."""
+    tokens = F.substring_index("term", " ", length)
+    escapes = states.select(tokens, "count", "gain").toDF("term", "total", "escape")
+    gain = F.zeroifnull("gain") + F.zeroifnull("escape")
+    both = grams.join(escapes, "term", "full")
+    merged = both.withColumns({"count": F.greatest("count", "total"), "gain": gain})
+    return merged.drop("total", "escape")
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -204,7 +209,7 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
 
 def _words(texts: pa.Array) -> Terms:
     tokens = Tokens(texts)
-    return Terms(tokens.alphabet, tokens.symbols, tokens.owners)
+    return Terms(*tokens.words(), tokens.owners)
 
 
 def _words_and_root(texts: pa.Array) -> Terms:

@@ -126,6 +126,15 @@ def _split_by_frequency(
     return frequent, rare.hint("shuffle_hash" if share <= _MAX_HASHED_BYTES else "merge")
 
 
+def _places(different: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
+    """Each term's place among the known ones, or -1. Only the shorter list is hashed to a table."""
+    if len(known) <= len(different):
+        return pc.index_in(different, known).fill_null(-1).to_numpy()
+    places = np.full(len(different) + 1, -1)
+    places[pc.index_in(known, different).fill_null(-1).to_numpy()] = np.arange(len(known))
+    return places[:-1]
+
+
 def _join_frequent(
     docs: pa.Array, terms: Terms, frequent: pa.Table, weights: Sequence[str]
 ) -> Batches:
@@ -133,12 +142,12 @@ def _join_frequent(
     different = terms.different.cast(pa.binary())
     pairs, frequency = np.unique(terms.owners << 32 | terms.which, return_counts=True)
     owners, which = pairs >> 32, pairs & 0xFFFFFFFF
-    places = pc.index_in(different, frequent["term"]).fill_null(-1).to_numpy()[which]
-    rare = places < 0
+    places = _places(different, frequent["term"])
+    rare = np.flatnonzero((places < 0)[which])
 
     subtotals = np.zeros((len(docs), len(weights)))
     for i, name in enumerate(weights):
-        weight = np.append(frequent[name].to_numpy(), 0.0)[places]
+        weight = np.append(frequent[name].to_numpy(), 0.0)[places][which]
         subtotals[:, i] = np.bincount(owners, weight * frequency, len(docs))
     lists = pa.ListArray.from_arrays(np.arange(len(docs) + 1) * len(weights), subtotals.ravel())
 

@@ -180,3 +180,27 @@ def test_held_out_text_scores_far_better_in_its_own_order(spark, tree):
 def test_a_tree_without_training_texts_knows_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree), [(1, "a b", 3, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize("length", [2, 3, 4, 6])
+@pytest.mark.parametrize(
+    "texts", [[None], ["", " \t", "a"], ["A\x00 a\r\n É  " + "long" * 9, None, "b c d e f " * 4000]]
+)
+def test_runs_are_found_without_a_dictionary_of_the_words(monkeypatch, texts, length):
+    monkeypatch.delattr(ngrams, "distinct")
+    rows = [["\n", *words_of(text, lower=True), "\n"] for text in texts]
+    runs = [(n, row[i : i + length]) for n, row in enumerate(rows) for i in range(len(row))]
+    runs = [(n, f"{' '.join(run)} ".encode()) for n, run in runs if len(run) == length]
+    tokens = ngrams.Tokens(pa.array(texts, pa.string()))
+    starts = tokens.starts(length)
+    assert list(zip(tokens.owners[starts], tokens.spell(starts, length).to_pylist())) == runs
+    for end in (None, -1):
+        hashes = ngrams.term_hashes(pa.array([run[:end] for _, run in runs], pa.binary()))
+        assert list(hashes) == list(tokens.hashes(starts, length))
+
+
+@pytest.mark.parametrize("form", ["{}", "word{:04}", "a/long/common/start/{}/and/a/common/end"])
+def test_similar_words_spread_evenly_over_the_buckets(form):
+    hashes = ngrams.term_hashes(pa.array([form.format(i) for i in range(8000)]))
+    filled = Counter(ngrams.scaled(hashes, 16))
+    assert len(set(hashes)) == 8000 and len(filled) == 16 and max(filled.values()) < 600
