@@ -35,17 +35,24 @@ class Dataset:
     def _split(self) -> DataFrame:
         return split_rows(self.raw.drop(*filter(is_reserved, self.raw.columns)), key=self.spec.key)
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """Rows are judged once, so that a later pass reads only the columns that it works on."""
+        rows = derive(self._split, self.spec.derived)
+        return write_through(rows.withColumn("_usable", all_finite(*self.spec.variables)))
+
     @cached_property
     def all_rows(self) -> DataFrame:
         """Every row, usable or not, with its unscaled features and its `split`."""
-        rows = derive(self._split, self.spec.derived)
-        return write_through(rows) if self.store else rows
+        if self.store:
+            return self._stored.drop("_usable")
+        return derive(self._split, self.spec.derived)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The usable ones of `all_rows`."""
         if self.store:
-            return self.all_rows.where(all_finite(*self.spec.variables))
+            return self._stored.where("_usable").drop("_usable")
         return usable_rows(self._split, self.spec)
 
     @property
