@@ -48,13 +48,28 @@ def send_histograms(growth: Growth, wanted: Sequence[tuple], batches: Batches) -
     for tree, cuts, nodes in wanted:
         sums = growth.add_up(growth.draw(partition, tree, cuts, nodes), tree, nodes)
         firsts = np.arange(0, len(nodes), _NODES_PER_PARCEL)
-        yield _parcels(tree, nodes[firsts], runs[0][0], firsts, nodes, sums)
+        contents = ((own, *_filled_cells(part)) for own, part in _stretches(firsts, nodes, sums))
+        yield _parcels(tree, nodes[firsts], runs[0][0], contents)
+
+
+def _filled_cells(sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes' squares, a bit per cell, and the counts and label sums of the cells with rows."""
+    is_filled = sums[:, 1:].real > 0
+    filled = sums[:, 1:].take(np.flatnonzero(is_filled))
+    counts = filled.real.astype(np.min_scalar_type(int(filled.real.max(initial=0))))
+    return sums[:, 0].real, np.packbits(is_filled), counts, filled.imag.copy()
 
 
 def choose_cuts(growth: Growth, parcels: pa.Table) -> pa.Table:
     """The nodes that these parcels have the histograms of."""
-    numbers, sums = _open(parcels, np.int64, complex)
-    total = sum(sums).reshape(len(numbers[0]), -1)
+    numbers, squares, marks, *filled = _open(parcels, np.int64, float, np.uint8, np.uint8, float)
+    cells = np.zeros(8 * len(marks[0]), complex)
+    for is_filled, counts, labels in zip(marks, *filled):
+        if labels.size:
+            added = counts.view(f"u{counts.size // labels.size}").astype(complex)
+            added.imag = labels
+            np.add.at(cells, np.flatnonzero(np.unpackbits(is_filled).view(bool)), added)
+    total = np.column_stack([sum(squares), cells.reshape(len(numbers[0]), -1)])
     return pa.table(growth.choose(total, parcels["tree_id"][0].as_py(), numbers[0]))
 
 
@@ -71,7 +86,8 @@ def send_rows(growth: Growth, wanted: Sequence[tuple], batches: Batches) -> Batc
             order = slots.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable")
             firsts = np.flatnonzero(np.diff(slots[order], prepend=-1))
             arrays = (array.take(order, axis=0) for array in arrays)
-            yield _parcels(tree, nodes[slots[order[firsts]]], runs[0][0], firsts, *arrays)
+            contents = _stretches(firsts, *arrays)
+            yield _parcels(tree, nodes[slots[order[firsts]]], runs[0][0], contents)
 
 
 def grow_branch(growth: Growth, parcels: pa.Table) -> pa.Table:
@@ -94,15 +110,17 @@ def _unpack(growth: Growth, batches: Batches) -> list[tuple]:
     ]
 
 
-def _parcels(
-    tree: int, nodes: np.ndarray, run: int, firsts: np.ndarray, *arrays: np.ndarray
-) -> pa.RecordBatch:
-    """A parcel per node, with each array's stretch from the node's first place to the next one."""
-    stretches = zip(*(np.split(array, firsts[1:]) for array in arrays))
+def _stretches(firsts: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each first place, every array's stretch from there to the next one."""
+    return zip(*(np.split(array, firsts[1:]) for array in arrays))
+
+
+def _parcels(tree: int, nodes: np.ndarray, run: int, contents: Iterable[tuple]) -> pa.RecordBatch:
+    """A parcel per node, with the arrays that are listed for it."""
     return pa.RecordBatch.from_pylist(
         [
             {"tree_id": tree, "node_no": node, "run": run, "arrays": [a.tobytes() for a in own]}
-            for node, own in zip(nodes.tolist(), stretches)
+            for node, own in zip(nodes.tolist(), contents)
         ]
     )
 

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from tabreg import TableSpec
 from tabreg.dataset import Dataset
+from tabreg.kernels import binned_rows
 from tabreg.kernels.histograms import BINS, Growth, Partition, Sample, bin_edges, children
 from tabreg.operators.binned_growth import grow_nodes
 from tabreg.operators.evaluation import evaluate_predictions
@@ -245,3 +246,18 @@ def test_a_branch_grown_in_runs_is_the_one_grown_at_once():
 
     assert branch(9).drop_columns("impurity") == branch(1).drop_columns("impurity")
     assert branch(9)["impurity"].to_numpy() == pytest.approx(branch(1)["impurity"].to_numpy())
+
+
+def test_histograms_travel_without_their_empty_cells_and_lose_nothing():
+    rng, growth = np.random.default_rng(4), Growth(6, 6, 5, 1, 42, bootstrap=False)
+    cuts, nodes = np.array([[1, 0, 0], [3, 1, 1]]), np.array([6, 7])
+    parcels, sums = [], 0
+    for run, (n_rows, n_bins) in enumerate([(5, 1), (50, 3), (5000, 3), (400_000, 3)]):
+        bins, labels = rng.integers(0, n_bins, (n_rows, 6), dtype=np.uint8), rng.normal(size=n_rows)
+        batch = pa.record_batch({"run": [run], "bins": [bins.tobytes()], "y": [labels.tobytes()]})
+        parcels += binned_rows.send_histograms(growth, [(1, cuts, nodes)], [batch])
+        drawn = growth.draw(Partition([(run, bins, labels)]), 1, cuts, nodes)
+        sums += growth.add_up(drawn, 1, nodes)
+    assert max(parcel.nbytes for parcel in parcels) < sums.nbytes / 8
+    chosen = binned_rows.choose_cuts(growth, pa.Table.from_batches(parcels[::-1]))
+    assert chosen == pa.table(growth.choose(sums, 1, nodes))
