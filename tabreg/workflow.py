@@ -78,22 +78,30 @@ def _timed[Model](fit: Callable[..., Model], *args, **kwargs) -> tuple[Model, fl
     return fit(*args, **kwargs), time.perf_counter() - start
 
 
-def _score_once(models: Mapping[str, Transformer], rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Store each row's key, label and split with one `_<name>` prediction per model."""
-    for name, model in models.items():
-        rows = evaluation.predict(model, rows, f"_{name}")
-    kept = [*spec.key, spec.label, "split", *(f"_{name}" for name in models)]
-    return write_through(rows.select(*map(sql_text.name, kept)))
+@dataclass(frozen=True)
+class _Scores:
+    """Some models' `metrics`, and the stored `test` rows with one `_<name>` prediction for each."""
+
+    metrics: DataFrame
+    test: DataFrame
 
+    def test_rows(self, spec: TableSpec, name: str) -> DataFrame:
+        kept = map(sql_text.name, (*spec.key, spec.label))
+        return self.test.select(*kept, F.col(f"_{name}").alias("prediction"))
 
-def _measure(scored: DataFrame, spec: TableSpec, *names: str) -> DataFrame:
-    columns = {name: f"_{name}" for name in names}
-    return compute_once(evaluation.evaluate_columns(columns, scored, spec.label))
 
+def _score_once(models: Mapping[str, Transformer], rows: DataFrame, spec: TableSpec) -> _Scores:
+    """Score every row. Only the metrics need the train rows' predictions, so none is stored."""
+    columns = {name: f"_{name}" for name in models}
 
-def _test_rows(scored: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    kept = map(sql_text.name, (*spec.key, spec.label))
-    return held_out_rows(scored).select(*kept, F.col(f"_{name}").alias("prediction"))
+    def score(side: DataFrame) -> DataFrame:
+        for name, model in models.items():
+            side = evaluation.predict(model, side, columns[name])
+        return side.select(*map(sql_text.name, (*spec.key, spec.label, "split", *columns.values())))
+
+    test = write_through(score(held_out_rows(rows)))
+    metrics = evaluation.evaluate_columns(columns, score(train_rows(rows)).union(test), spec.label)
+    return _Scores(compute_once(metrics), test)
 
 
 @dataclass(frozen=True)
@@ -108,18 +116,19 @@ class BaseModels:
     fit_seconds: dict[str, float]
 
     @cached_property
-    def _scored(self) -> DataFrame:
-        models = {LINEAR: self.linear, FOREST: self.forest}
-        return _score_once(models, self.data.scaled, self.data.spec)
+    def _scores(self) -> _Scores:
+        _, *scaling = self.data.preprocessor.stages
+        models = {LINEAR: chain(*scaling, self.linear), FOREST: self.forest}
+        return _score_once(models, self.data.rows, self.data.spec)
 
-    @cached_property
+    @property
     def metrics(self) -> DataFrame:
         """Both models' metrics on both splits."""
-        return _measure(self._scored, self.data.spec, LINEAR, FOREST)
+        return self._scores.metrics
 
     def scored_test(self) -> DataFrame:
         """The test rows' key and label, with the forest's `prediction` that `metrics` rest on."""
-        return _test_rows(self._scored, self.data.spec, FOREST)
+        return self._scores.test_rows(self.data.spec, FOREST)
 
     def pipelines(self) -> dict[str, PipelineModel]:
         """Each model behind its preprocessing, ready to score raw rows or to be saved."""
@@ -220,8 +229,8 @@ def tune_forest(
     model_path = f"{output_dir}/models/{TUNED}"
     tuned.forest.save_behind(data.preprocessor, model_path)
     reloaded = load_forest_pipeline(data.raw.sparkSession, model_path)
-    scored = _score_once({TUNED: reloaded}, data.underived, spec)
-    final = _measure(scored, spec, TUNED)
+    scores = _score_once({TUNED: reloaded}, data.underived, spec)
+    final = scores.metrics
 
     # Comparisons recognize a fallback by the absence of tuned metrics.
     metrics = base.metrics if tuned.error else base.metrics.union(final)
@@ -230,7 +239,7 @@ def tune_forest(
         "leaderboard": _leaderboard(metrics, tuned, fit_seconds),
         "tuning": _tuning_summary(metrics, final, tuned),
     }
-    _publish(reports, TUNED, _test_rows(scored, spec, TUNED), spec, output_dir)
+    _publish(reports, TUNED, scores.test_rows(spec, TUNED), spec, output_dir)
     stored = (_read_report(report, output_dir, name) for name, report in reports.items())
     return Outcome(data, tuned.forest, model_path, reloaded, *stored)
 
