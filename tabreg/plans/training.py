@@ -15,7 +15,7 @@ from tabreg.plans.blocks import block_dataset, usable_blocks
 from tabreg.plans.results import doubles, fitted_result
 from tabreg.runtime import concurrently, scratch_path, write_through
 from tabreg.sources.csv_files import write_reports
-from tabreg.sources.models import load_model, save_models
+from tabreg.sources.models import load_model
 from tabreg.sources.tables import read_feed, without_redeliveries
 from tabreg.workflow import compare_models, train_models
 
@@ -72,7 +72,7 @@ def train_base_models(
     concurrently(
         spark,
         lambda: write_through(base.scored_test(), f"{output_dir}/scored_test"),
-        lambda: save_models(spark, base.pipelines(), f"{output_dir}/models"),
+        lambda: base.save(f"{output_dir}/models"),
         lambda: write_reports({"feature_importance": base.top_features()}, f"{output_dir}/reports"),
     )
     return base.metrics
@@ -99,7 +99,7 @@ def save_reload_and_score(
 ) -> DataFrame:
     """Save both models, and value the raw feed with nothing but what is loaded back."""
     folder = f"{output_dir or scratch_path(spark, 'base-models')}/models"
-    paths = save_models(spark, train_models(block_dataset(spark, data_dir)).pipelines(), folder)
+    paths = train_models(block_dataset(spark, data_dir)).save(folder)
     models = concurrently(
         spark, lambda: load_model(paths[LINEAR]), lambda: load_forest_pipeline(spark, paths[FOREST])
     )

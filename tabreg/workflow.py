@@ -34,7 +34,7 @@ from tabreg.operators.sampling import held_out_rows, sample_rows, train_rows
 from tabreg.operators.tuning import DEFAULT_GRID, Tuned, tune_with_fallback
 from tabreg.runtime import compute_once, concurrently, local_frame, scratch_path, write_through
 from tabreg.sources.csv_files import read_csv, write_csv, write_reports
-from tabreg.sources.models import chain, load_model, save_models
+from tabreg.sources.models import chain, load_model, save_model
 from tabreg.spec import TableSpec
 
 
@@ -137,6 +137,16 @@ class BaseModels:
             FOREST: chain(self.data.preprocessor, self.forest.model),
         }
 
+    def save(self, folder: str) -> dict[str, str]:
+        """Save `pipelines` under `folder/<name>` without gathering any nodes; return the paths."""
+        paths = {name: f"{folder}/{name}" for name in (LINEAR, FOREST)}
+        concurrently(
+            self.data.raw.sparkSession,
+            lambda: save_model(chain(self.data.preprocessor, self.linear), paths[LINEAR]),
+            lambda: self.forest.save_behind(self.data.preprocessor, paths[FOREST]),
+        )
+        return paths
+
     def top_features(self) -> DataFrame:
         """The forest's ten most important features."""
         return top_features(feature_importances(self.forest))
@@ -304,6 +314,6 @@ def run_workflow(
     concurrently(
         df.sparkSession,
         lambda: compare_models(base, output_dir),
-        lambda: save_models(df.sparkSession, base.pipelines(), f"{output_dir}/models"),
+        lambda: base.save(f"{output_dir}/models"),
     )
     return tune_forest(base, output_dir, grid)
